@@ -1,0 +1,270 @@
+"""Reports on a raw delivery that show what loading it would lose, reject or misread.
+
+They work on one row per cell, so a single scan serves all sources however their columns differ.
+"""
+
+from collections.abc import Callable, Collection, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ledgerlens.functions import cells
+from ledgerlens.functions.columns import conform, small_table
+from ledgerlens.functions.records import cell_count, is_blank, split_cells
+from ledgerlens.operators import cleaning
+from ledgerlens.operators.accounts import sender_limits
+from ledgerlens.operators.inference import inferred_type
+from ledgerlens.operators.joins import lookup
+from ledgerlens.policy import DEFAULT_POLICY, Policy
+from ledgerlens.schemas import BANK_TABLES
+from ledgerlens.sources.delivery import Delivery
+from ledgerlens.sources.manifest import Source
+
+_COLUMN_KEY = ["entry_key", "column_no", "column_name"]
+
+
+def header_drift(manifest: DataFrame, files: DataFrame) -> DataFrame:
+    """Hold the headers of a landed delivery against its manifest, without reading any record.
+
+    Each header cell is ``decoded`` or ``unmapped``. A listed code that no cell uses is ``absent``,
+    and the id of a file without one is ``generated``.
+    """
+    entry = F.from_json("entry_json", "file string, columns map<string, string>")
+    sources = (
+        manifest.where(F.col("entry_key").rlike(r"\A[0-9]+\z"))
+        .select("entry_key", entry["file"].alias("file_name"), entry["columns"].alias("columns"))
+        .where("columns IS NOT NULL")
+        .join(files, "file_name")
+        .select(
+            "entry_key",
+            split_cells(F.col("header_text")).alias("header"),
+            F.expr("transform_keys(columns, (code, name) -> entry_key || '-' || code) AS names"),
+        )
+    )
+    names, nothing = F.col("names"), F.lit(None)
+
+    def column(number: Column, cell: Column, name: Column, origin: Column) -> Column:
+        return F.struct(
+            number.cast("int").alias("column_no"),
+            cell.cast("string").alias("raw_header"),
+            F.regexp_replace(name, r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z", "").alias("name"),
+            origin.alias("origin"),
+        )
+
+    def from_header(cell: Column, index: Column) -> Column:
+        origin = F.when(names[cell].isNull(), "unmapped").otherwise("decoded")
+        return column(index + 1, cell, F.coalesce(names[cell], cell), origin)
+
+    unused_codes = F.array_except(F.map_keys(names), "header")
+    present = F.transform("header", from_header)
+    absent = F.transform(unused_codes, lambda c: column(nothing, nothing, names[c], F.lit("absent")))
+    lacks_id = ~F.array_contains(present["name"], "id")
+    generated = F.array_repeat(
+        column(nothing, nothing, F.lit("id"), F.lit("generated")), lacks_id.cast("int")
+    )
+    name = F.col("column_name")
+    return (
+        sources.select("entry_key", F.inline(F.concat(present, absent, generated)))
+        .withColumnRenamed("name", "column_name")
+        .withColumn(
+            "cleaning",
+            F.when(name.isin(*cleaning.FLAG_COLUMNS), "flag")
+            .when(name.isin(*cleaning.NUMBER_COLUMNS), "number")
+            .when(name.endswith("_at") | name.contains("date"), "time")
+            .otherwise("none"),
+        )
+    )
+
+
+def malformed_records(delivery: Delivery, sources: Sequence[Source]) -> DataFrame:
+    """The non-blank records of delivered sources whose cell count is not their header's."""
+    widths = small_table(
+        delivery.spark,
+        [(source.key, source.file, len(delivery.header(source))) for source in sources],
+        "entry_key string, file_name string, expected_cells int",
+    )
+    text = F.col("record_text")
+    return (
+        delivery.records(*sources)
+        .where(~is_blank(text))
+        .withColumn("found_cells", cell_count(text))
+        .join(widths, "file_name")
+        .where("found_cells <> expected_cells")
+        .selectExpr(
+            "entry_key",
+            "record_no",
+            "expected_cells",
+            "found_cells",
+            "if(found_cells < expected_cells, 'too_few', 'too_many') AS problem",
+            "record_text",
+        )
+    )
+
+
+def loadable_sources(delivery: Delivery, *tables: str) -> list[Source]:
+    """The sources, of the given tables or of all, that a strict load would accept."""
+    sources = delivery.delivered(*tables)
+    too_long = malformed_records(delivery, sources).where("problem = 'too_many'")
+    failing = {row.entry_key for row in too_long.select("entry_key").distinct().collect()}
+    return [source for source in sources if source.key not in failing]
+
+
+def infer_source_schema(delivery: Delivery) -> DataFrame:
+    """Per column of each loadable source: its inferred type and its present and missing cells."""
+    values = _cells(delivery, loadable_sources(delivery), lambda _: True, keep_empty=True)
+    return values.groupBy(_COLUMN_KEY).agg(
+        inferred_type(F.col("cell"), F.col("column_name")).alias("inferred_type"),
+        F.count("cell").alias("present_cells"),
+        F.expr("count(record_no) - count(cell) AS missing_cells"),
+    )
+
+
+def coercion_losses(delivery: Delivery) -> DataFrame:
+    """Count, per flag, number and time column, the cells that cleaning would replace unnoticed."""
+    values = _cells(
+        delivery,
+        loadable_sources(delivery),
+        lambda name: cleaning.cleaning_of(name) != "none",
+        keep_empty=True,
+    )
+    cell, kind = F.col("cell"), F.col("cleaning")
+    readable = (
+        F.when(kind == "time", cells.to_time(cell).isNotNull())
+        .when((kind == "flag") & cells.is_truth_word(cell), True)
+        .otherwise(cells.to_number(cell).isNotNull())
+    )
+    # All readable and missing cells of a column fall into one group before the shuffle.
+    by_text = values.groupBy(*_COLUMN_KEY, kind, F.when(~readable, cell).alias("bad")).agg(
+        F.count("record_no").alias("records"), F.count("cell").alias("present")
+    )
+    commonest = "min(CASE WHEN bad IS NOT NULL THEN struct(-records, bad) END).bad"
+    return (
+        by_text.groupBy(*_COLUMN_KEY, kind)
+        .agg(
+            F.expr("sum(records) AS total_rows"),
+            F.expr("sum(records - present) AS missing_cells"),
+            F.expr("sum(if(bad IS NULL, 0, records)) AS bad_cells"),
+            F.expr(commonest).alias("commonest_bad"),
+        )
+        .drop("column_no")
+    )
+
+
+def parsed_times(
+    delivery: Delivery,
+    forms: Sequence[cells.TimeForm] = cells.LOCAL_TIME_FORMS,
+    exclude: Collection[str] = (),
+) -> DataFrame:
+    """Every cell of every time column, with the time it holds and the form it is written in."""
+    values = _cells(
+        delivery,
+        loadable_sources(delivery),
+        lambda name: cleaning.is_time_column(name) and name not in exclude,
+    )
+    readings = {f"_as_{form.name}": form for form in forms}
+    matched = [F.when(F.isnotnull(name), form.name) for name, form in readings.items()]
+    return values.withColumns(
+        {name: form.read(F.col("cell")) for name, form in readings.items()}
+    ).select(
+        "entry_key",
+        "record_no",
+        "column_name",
+        F.coalesce(*readings).alias("parsed_at"),
+        F.coalesce(*matched, F.expr("if(cell IS NULL, 'missing', 'bad')")).alias("form"),
+    )
+
+
+def parsed_balances(delivery: Delivery, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Every user and card balance, unknown where unreadable, and whether its rule lists it."""
+    tables = _text_tables(delivery, "users", "cards")
+
+    def balances(table: str, column: str, rule: str) -> DataFrame:
+        raw = tables[table].selectExpr(
+            "record_no", f"'{table}' AS table_name", "id", f"{column} AS raw_value", f"{column} AS balance"
+        )
+        parsed = cleaning.coerce_numeric_null(cleaning.coerce_keys(raw), ["balance"])
+        return parsed.selectExpr("*", f"({rule}) IS TRUE AS meets_rule")
+
+    of_users = balances("users", "total_balance", f"balance > {policy.high_balance}")
+    return of_users.union(balances("cards", "balance", "balance < 0"))
+
+
+def lost_limit_flags(delivery: Delivery, known_cards: DataFrame) -> DataFrame:
+    """Card records whose unreadable limit a load turns into 0, and the fraud flags that causes.
+
+    ``still_flagged`` is how many of those flags the card's limit in ``known_cards`` would uphold.
+    """
+    tables = _text_tables(delivery, "cards", "transactions")
+    lost = (
+        cleaning.coerce_keys(tables["cards"])
+        .where(cells.to_money(F.col("limit_amount")).isNull())
+        .selectExpr("record_no", "id AS card_id", "limit_amount AS raw_limit")
+    )
+    sent = cleaning.coerce_values(cleaning.coerce_keys(tables["transactions"].select("from_card_id", "amount")))
+    flags = (
+        lookup(sent, sender_limits(known_cards), "from_card_id", "left")
+        .groupBy(F.col("from_card_id").alias("card_id"))
+        .agg(
+            F.expr("count_if(amount > 0) AS flagged_transactions"),
+            F.expr("sum(greatest(amount, 0)) AS flagged_amount"),
+            F.min("limit_amount").alias("known_limit"),
+            F.expr("sum(int(amount > limit_amount)) FILTER (WHERE amount > 0) AS still_flagged"),
+        )
+    )
+    return lookup(lost, flags.where("flagged_transactions > 0"), "card_id")
+
+
+def _text_tables(delivery: Delivery, *tables: str) -> dict[str, DataFrame]:
+    """The bank's delivered tables as text, with ``record_no``; empty if a load would fail."""
+    loadable = {source.table: source for source in loadable_sources(delivery, *tables)}
+
+    def text_table(table: str) -> DataFrame:
+        columns = StructType.fromDDL(BANK_TABLES[table]).names
+        schema = ", ".join(["record_no bigint", *(f"{name} string" for name in columns)])
+        if table not in loadable:
+            return small_table(delivery.spark, [], schema)
+        source = loadable[table]
+        raw = cleaning.text_table(delivery.records(source), delivery.header(source))
+        named = cleaning.name_columns(raw, source)
+        return conform(named.withColumn("record_no", F.col(cleaning.RECORD_NO)), schema)
+
+    return {table: text_table(table) for table in tables}
+
+
+def _cells(
+    delivery: Delivery,
+    sources: Sequence[Source],
+    wanted: Callable[[str], bool],
+    keep_empty: bool = False,
+) -> DataFrame:
+    """One row per record and wanted column, with the ``cell``, which is null if missing.
+
+    ``keep_empty`` adds a row without ``record_no`` per column, so that totals by column also
+    cover files without records.
+    """
+
+    def wanted_columns(source: Source) -> list[dict]:
+        names = enumerate(source.column_names(delivery.header(source)), start=1)
+        return [
+            {"column_no": number, "column_name": name, "cleaning": cleaning.cleaning_of(name)}
+            for number, name in names
+            if wanted(name)
+        ]
+
+    layouts = small_table(
+        delivery.spark,
+        [(source.file, source.key, wanted_columns(source)) for source in sources],
+        """file_name string, entry_key string,
+           columns array<struct<column_no int, column_name string, cleaning string>>""",
+    )
+    text = F.col("record_text")
+    records = delivery.records(*sources).where(~is_blank(text))
+    rows = records.withColumn("cells", split_cells(text)).join(layouts, "file_name")
+    if keep_empty:
+        rows = rows.unionByName(layouts, allowMissingColumns=True)
+    return (
+        rows.select("entry_key", "record_no", "cells", F.inline("columns"))
+        .withColumn("cell", F.expr(cells.unless_missing_sql("get(cells, column_no - 1)")))
+        .drop("cells")
+    )
