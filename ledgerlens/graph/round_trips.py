@@ -1,0 +1,87 @@
+"""Money that passes through two other cards and returns to its sender."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ledgerlens.functions.times import DAY, interval, time_slot
+from ledgerlens.operators.accounts import completed_transfers
+from ledgerlens.operators.joins import lookup
+from ledgerlens.runtime.scratch import Scratch
+
+_TRIP = ["first_card", "second_card", "third_card"]
+_ROUTE = ["sender", "receiver", "period"]
+
+
+def circular_transfers(transactions: DataFrame, within: timedelta = DAY) -> DataFrame:
+    """Ordered triples of cards with three transfers, each later than the last, that close a circle.
+
+    The last transfer is at most ``within`` after the first. ``trip_starts`` counts the distinct
+    times at which a trip begins.
+
+    A trip fits into a period of two slots of that length, starting in the first. Circles are found
+    among each period's distinct routes, and only their transfers are then put in time order.
+    """
+    hops = (
+        completed_transfers(transactions)
+        .where("created_at IS NOT NULL")
+        .withColumn("slot", time_slot(F.col("created_at"), within))
+        .withColumn("period", F.expr("explode(array(slot - 1, slot))"))
+    )
+    scratch = Scratch(transactions.sparkSession, "round-trips")
+    routes = scratch.keep(_routes_by_traffic(hops.select(_ROUTE).distinct()))
+    legs = _circles(routes).selectExpr(
+        "*",
+        """stack(3, 1, first_card, second_card, 2, second_card, third_card, 3, third_card, first_card)
+           AS (leg, sender, receiver)""",
+    )
+    transfers = lookup(hops, legs, _ROUTE).select(*_TRIP, "period", "slot", "leg", "created_at")
+
+    # Going back in time, carry the soonest third leg to each second leg, and on to each first.
+    # Among equal times earlier legs come first, so that only strictly later legs are seen.
+    later = (
+        Window.partitionBy(*_TRIP, "period")
+        .orderBy(F.desc("created_at"), "leg")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        transfers.distinct()
+        .withColumn("next_third", F.min(F.expr("if(leg = 3, created_at, NULL)")).over(later))
+        .withColumn("back_at", F.min(F.expr("if(leg = 2, next_third, NULL)")).over(later))
+        .where("leg = 1 AND slot = period")
+        .where(F.col("back_at") <= F.col("created_at") + interval(within))
+        .groupBy(_TRIP)
+        .agg(F.count("*").alias("trip_starts"), F.min("created_at").alias("first_started_at"))
+    )
+
+
+def _routes_by_traffic(routes: DataFrame) -> DataFrame:
+    """Routes between cards that both send and receive; ``uphill`` if the receiver is the busier."""
+    traffic = (
+        routes.selectExpr("period", "stack(2, sender, true, receiver, false) AS (card, sends)")
+        .groupBy("card", "period")
+        .agg(F.count("*").alias("routes"), F.count_if("sends").alias("outgoing"))
+        .where("outgoing BETWEEN 1 AND routes - 1")
+    )
+    for end in ("sender", "receiver"):
+        of_end = traffic.selectExpr(f"card AS {end}", "period", f"routes AS {end}_routes")
+        routes = lookup(routes, of_end, [end, "period"])
+    uphill = "array(sender_routes, sender) < array(receiver_routes, receiver) AS uphill"
+    return routes.selectExpr(*_ROUTE, uphill)
+
+
+def _circles(routes: DataFrame) -> DataFrame:
+    """Each circle of three routes in a period, once from each of its cards.
+
+    A circle is sought only from its quietest card, so a hub never pairs its senders with its
+    receivers. That keeps the work within m^1.5 for m routes, the least possible in the worst case
+    (Schank and Wagner, "Finding, counting and listing all triangles in large graphs", 2005).
+    """
+    into_quiet = routes.where("NOT uphill").selectExpr("receiver AS quiet", "sender AS a", "period")
+    from_quiet = routes.where("uphill").selectExpr("sender AS quiet", "receiver AS b", "period")
+    closing = routes.selectExpr("sender AS b", "receiver AS a", "period")
+    paths = lookup(into_quiet, from_quiet, ["quiet", "period"])
+    return lookup(paths, closing, ["a", "b", "period"], "left_semi").selectExpr(
+        "period", f"stack(3, a, quiet, b, quiet, b, a, b, a, quiet) AS ({', '.join(_TRIP)})"
+    )
