@@ -46,13 +46,16 @@ def _whole_cell(pattern: str) -> str:
 # Exponents stop at three digits: far beyond any value that fits, and cheap to expand.
 _EXPONENT = r"(?:[eE][+-]?0*\d{1,3})?"
 _NUMBER = _whole_cell(rf"[+-]?(?:\d++\.?\d*+|\.\d++){_EXPONENT}")
-_ZERO = rf"[+-]?(?:0++\.?0*+|\.0++){_EXPONENT}"
-_INTEGER = _whole_cell(r"[+-]?0*\d{1,18}")
+_ZERO = _whole_cell(rf"[+-]?(?:0++\.?0*+|\.0++){_EXPONENT}")
+_INTEGER = _whole_cell(r"[+-]?0*\d{1,18}+")
 _TRUTH_WORD = _whole_cell("(?i:true|false)")
-_FALSE = _whole_cell(f"(?i:false)|{_ZERO}")
+_FALSE = f"{_whole_cell('(?i:false)')}|{_ZERO}"
 
-# Holds every number below 10^18 in size, to 20 decimal places.
+# Holds every number below 10^18 in size, to 20 decimal places. The two patterns after it keep
+# digits beyond those places from rounding a fraction into a whole number.
 _WIDE_DECIMAL = "decimal(38,20)"
+_SHORT_NUMBER = rf"\A(?![^1-9]*+[1-9][\d.]{{19}}[0.]*+[1-9]){_NUMBER}"
+_NINE_THAT_ROUNDS_UP = r"(?<=[1-9][\d.]{19})9"
 
 
 def unless_missing_sql(cell: str) -> str:
@@ -63,7 +66,8 @@ def unless_missing_sql(cell: str) -> str:
 
 def to_number(cell: Column, decimal_type: str = _WIDE_DECIMAL) -> Column:
     """A plain or exponent-form number, rounded half away from zero to the type's scale."""
-    return F.when(cell.rlike(_NUMBER), cell.try_cast(decimal_type))
+    value = F.coalesce(cell.try_cast(decimal_type), F.when(cell.rlike(_ZERO), 0))
+    return F.when(cell.rlike(_NUMBER), value)
 
 
 def to_money(cell: Column) -> Column:
@@ -72,7 +76,7 @@ def to_money(cell: Column) -> Column:
 
 def to_count(cell: Column) -> Column:
     """A number with its fraction cut off."""
-    return to_number(cell).cast("bigint")
+    return to_number(F.regexp_replace(cell, _NINE_THAT_ROUNDS_UP, "0")).cast("bigint")
 
 
 def is_integer_text(cell: Column) -> Column:
@@ -82,9 +86,11 @@ def is_integer_text(cell: Column) -> Column:
 
 def to_whole_number(cell: Column) -> Column:
     """A number whose fraction is zero, such as ``7``, ``007``, ``7.0`` or ``7e0``."""
-    number = to_number(cell)
-    return F.when(is_integer_text(cell), cell.try_cast("bigint")).when(
-        number % 1 == 0, number.cast("bigint")
+    number = F.when(cell.rlike(_SHORT_NUMBER), cell.try_cast(_WIDE_DECIMAL))
+    return (
+        F.when(is_integer_text(cell), cell.try_cast("bigint"))
+        .when(cell.rlike(_ZERO), 0)
+        .when((number % 1 == 0) & (number != 0), number.cast("bigint"))
     )
 
 

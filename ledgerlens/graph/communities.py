@@ -5,6 +5,8 @@ This is the Louvain method (Blondel et al., "Fast unfolding of communities in la
 that a card's size alone explains, so shops and other hubs do not pull everyone into one community.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ _MOVING_PERCENT = 75
 
 
 def transfer_communities(
-    transactions: DataFrame, resolution: float = 1.0, min_gain: float = 0.01, levels: int = 2
+    transactions: DataFrame, resolution: float = 1.0, min_gain: float = 0.02, levels: int = 2
 ) -> DataFrame:
     """One row per card with a completed transfer to or from another card.
 
@@ -39,20 +41,22 @@ def transfer_communities(
         .agg(F.count("*").alias("weight")),
         weight=F.sum("weight"),
     )
-    ties, members = card_ties, None
-    for level in range(levels):
-        groups = _group(ties, found["weight"] or 1, resolution, min_gain, scratch)
-        if members is None:
-            members = groups
-        else:
-            onward = groups.selectExpr("node AS community", "community AS wider")
-            members = lookup(members, onward, "community").selectExpr("node", "wider AS community")
-        if level < levels - 1:
-            ties = scratch.keep(
-                _with_communities(ties, groups)
-                .groupBy(F.col("community").alias("node"), F.col("other").alias("neighbour"))
-                .agg(F.sum("weight").alias("weight"))
-            )
+    total = found["weight"] or 1
+
+    def group(ties: DataFrame) -> DataFrame:
+        return _group(ties, resolution / total, min_gain * total, scratch)
+
+    ties = card_ties
+    members = groups = group(ties)
+    for _ in range(levels - 1):
+        ties = scratch.keep(
+            _with_communities(ties, groups)
+            .groupBy(F.col("community").alias("node"), F.col("other").alias("neighbour"))
+            .agg(F.sum("weight").alias("weight"))
+        )
+        groups = group(ties)
+        wider = groups.selectExpr("node AS community", "community AS wider")
+        members = lookup(members, wider, "community").selectExpr("node", "wider AS community")
 
     sizes = members.groupBy("community").agg(
         F.min("node").alias("community_id"), F.count("*").alias("community_size")
@@ -69,31 +73,39 @@ def transfer_communities(
 
 def _with_communities(ties: DataFrame, members: DataFrame) -> DataFrame:
     """Add the ``community`` of each tie's node and the ``other`` one of its neighbour."""
+    of_node = members.select("node", "community")
     of_neighbour = members.selectExpr("node AS neighbour", "community AS other")
-    return lookup(lookup(ties, members.select("node", "community"), "node"), of_neighbour, "neighbour")
+    return lookup(lookup(ties, of_node, "node"), of_neighbour, "neighbour")
 
 
-def _group(
-    ties: DataFrame, total: int, resolution: float, min_gain: float, scratch: Scratch
-) -> DataFrame:
-    """Start with every node alone, and sweep until little is left to gain."""
-    alone = ties.groupBy("node").agg(F.sum("weight").alias("strength"))
-    members = scratch.keep(alone.withColumn("community", F.col("node")))
-    sweep, best = 0, float("-inf")
-    while True:
-        sweep += 1
-        moved, found = scratch.measure(
-            _sweep(ties, members, resolution / total, sweep), fit=F.sum("fit") / total, gain=F.sum("gain") / total
+def _group(ties: DataFrame, chance: float, min_gain: float, scratch: Scratch) -> DataFrame:
+    """Start with every node alone, and sweep until little was gained or is left to gain.
+
+    Modularity is bounded and must grow by ``min_gain`` each time, so this always ends.
+    """
+    strengths = ties.groupBy("node").agg(F.sum("weight").alias("strength"))
+    members = scratch.keep(strengths.withColumn("community", F.col("node")))
+    last_fit = float("-inf")
+    for seed in count():
+        previous = members
+        members, found = scratch.measure(
+            _sweep(ties, members, chance, seed),
+            fit=F.zeroifnull(F.sum("fit")),
+            best_fit=F.zeroifnull(F.sum("best_fit")),
         )
-        scratch.release(members)
-        members = moved
-        if (found["gain"] or 0) < min_gain or (found["fit"] or 0) < best + min_gain:
-            return members
-        best = found["fit"]
+        scratch.release(previous)
+        if min(found["fit"] - last_fit, found["best_fit"] - found["fit"]) <= min_gain:
+            break
+        last_fit = found["fit"]
+    return members
+
 
+def _sweep(ties: DataFrame, members: DataFrame, chance: float, seed: int) -> DataFrame:
+    """Move nodes to the neighbouring community that fits them best.
 
-def _sweep(ties: DataFrame, members: DataFrame, expected: float, seed: int) -> DataFrame:
-    """Move nodes to the neighbouring community that fits them best; ``fit`` is that before."""
+    A fit is the weight of a node's ties to a community, less what ``chance`` would give for their
+    sizes. The result has each node's ``fit`` before the sweep and its ``best_fit``.
+    """
     of_neighbour = members.selectExpr("node AS neighbour", "community")
     offers = (
         lookup(ties.where("node <> neighbour"), of_neighbour, "neighbour")
@@ -104,17 +116,18 @@ def _sweep(ties: DataFrame, members: DataFrame, expected: float, seed: int) -> D
     )
     volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
     homes = members.selectExpr("node", "strength", "community AS home")
-    fit = f"weight - {expected}D * strength * (volume - if(community = home, strength, 0))"
+    fit = f"weight - {chance}D * strength * (volume - if(community = home, strength, 0))"
+    # Equal fits are settled the same way by all nodes, and never by the order of the rows.
+    tie_break = "if(community = home, 1e-6, xxhash64(community) * 1e-25)"
     choices = (
         lookup(lookup(offers, volumes, "community"), homes, "node")
-        .withColumn("fit", F.expr(fit))
         .groupBy("node", "strength", "home")
         .agg(
-            F.expr("max(struct(fit, community = home, xxhash64(community), community)) AS best"),
-            F.expr("max(fit) FILTER (WHERE community = home) AS fit"),
+            F.expr(f"max_by(community, {fit} + {tie_break}) AS best"),
+            F.expr(f"max({fit}) AS best_fit"),
+            F.expr(f"max({fit}) FILTER (WHERE community = home) AS fit"),
         )
     )
     moves = f"pmod(xxhash64({seed}, node), 100) < {_MOVING_PERCENT}"
-    return choices.selectExpr(
-        "node", "strength", f"if({moves}, best.community, home) AS community", "fit", "best.fit - fit AS gain"
-    )
+    community = f"if({moves}, best, home) AS community"
+    return choices.selectExpr("node", "strength", community, "fit", "best_fit")

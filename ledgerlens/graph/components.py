@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import small_table
 from ledgerlens.operators.accounts import flagged_transactions
 from ledgerlens.operators.joins import lookup
 from ledgerlens.policy import DEFAULT_POLICY, Policy
@@ -38,8 +39,8 @@ def duplicate_user_clusters(users: DataFrame) -> DataFrame:
     return clusters.drop("degree").toDF("user_id", "cluster_id", "cluster_size")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For undirected links between ids ``a`` and ``b``: ``node``, ``component``, ``size``, ``degree``.
+def connected_components(links: DataFrame, finish_below: int = 20_000) -> DataFrame:
+    """For undirected links of ids ``a`` and ``b``: ``node``, ``component``, ``size``, ``degree``.
 
     A component is named after its smallest id. Loops and links with a null end are ignored.
 
@@ -47,31 +48,51 @@ def connected_components(links: DataFrame) -> DataFrame:
     analysis", 2020). In each pass every node merges into its neighbour of least hash, which
     removes a constant share of the nodes. So even a long chain takes only logarithmically many
     passes, each over fewer links, and no step gathers a node's neighbours or a component.
+
+    The last passes would be a dozen cluster-wide jobs on next to nothing. Once a pass leaves fewer
+    than ``finish_below`` links, those are collected and joined up directly.
     """
     scratch = Scratch(links.sparkSession, "components")
-    links, found = scratch.measure(_simple(links), links=F.count("*"))
-    merges = []
+    links, merges = scratch.keep(_simple(links)), []
     for seed in count():
         merges.append(scratch.keep(_leaders(links, seed)))
         contracted, found = scratch.measure(_contract(links, merges[-1]), links=F.count("*"))
         scratch.release(links)
         links = contracted
-        if not found["links"]:
+        if found["links"] < max(finish_below, 1):
             break
 
-    # Names are reused from pass to pass, but only ever inside one component.
-    roots = merges[-1]
-    for merged in reversed(merges[:-1]):
-        onward = roots.selectExpr("node AS leader", "leader AS root")
-        roots = lookup(merged, onward, "leader", "left").selectExpr(
+    # A leader's id always stays within its component, so it can name the component at any pass.
+    members = _finish(links)
+    for merged in reversed(merges):
+        onward = members.selectExpr("node AS leader", "leader AS root")
+        members = lookup(merged, onward, "leader", "left").selectExpr(
             "node", "coalesce(root, leader) AS leader", "degree"
         )
-    members = scratch.keep(roots)
+    members = scratch.keep(members)
     scratch.release(links, *merges)
-    sizes = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    sizes = members.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return lookup(members, sizes, "leader").select("node", "component", "size", "degree")
 
 
+def _finish(few_links: DataFrame) -> DataFrame:
+    """One ``leader`` for all nodes of each component, by union-find."""
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for a, b in few_links.collect():
+        parent[root(a)] = root(b)
+    leaders = [(node, root(node)) for node in parent]
+    return small_table(few_links.sparkSession, leaders, "node bigint, leader bigint")
+
+
 def _simple(links: DataFrame) -> DataFrame:
     return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 

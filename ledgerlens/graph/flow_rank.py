@@ -15,34 +15,37 @@ def card_flow_rank(transactions: DataFrame, iterations: int = 20, damping: float
     spread evenly over all cards.
     """
     scratch = Scratch(transactions.sparkSession, "flow-rank")
-    flows = completed_transfers(transactions).groupBy("sender", "receiver").agg(
-        F.sum("amount").alias("amount")
-    )
-    sent = flows.groupBy("sender").agg(F.sum("amount").alias("sent"))
-    shares = scratch.keep(
-        lookup(flows, sent, "sender").selectExpr(
-            "sender AS card_id", "receiver", "double(amount) / double(sent) AS share"
-        )
-    )
-    cards, found = scratch.measure(
-        shares.selectExpr("explode(array(card_id, receiver)) AS card_id").distinct(),
-        cards=F.count("*"),
-    )
+    is_own = F.col("card_id") == F.col("receiver")
+    shares, found = scratch.measure(_shares(transactions), cards=F.count_if(is_own))
     card_count = max(found["cards"], 1)
 
-    def rank(spread: float):
-        return spread + F.zeroifnull("inflow")
-
-    inflows, spread = cards.withColumn("inflow", F.lit(0.0)), 1 / card_count
-    for _ in range(iterations):
-        passed_on = (
-            lookup(shares, inflows, "card_id", "left")
-            .groupBy(F.col("receiver").alias("card_id"))
-            .agg((damping * F.sum(rank(spread) * F.col("share"))).alias("inflow"))
-        )
+    ranks = shares.where(is_own).select("card_id", F.lit(1 / card_count).alias("flow_rank"))
+    inflow, inflows = F.expr(f"{damping}D * sum(flow_rank * share) AS inflow"), None
+    for _ in range(iterations if found["cards"] else 0):
+        passed_on = lookup(shares, ranks, "card_id").groupBy("receiver").agg(inflow)
         previous = inflows
         inflows, found = scratch.measure(passed_on, flowed=F.sum("inflow"))
         scratch.release(previous)
-        spread = (1 - (found["flowed"] or 0)) / card_count
-    scratch.release(shares)
-    return cards.join(inflows, "card_id", "left").select("card_id", rank(spread).alias("flow_rank"))
+        spread = (1 - found["flowed"]) / card_count
+        ranks = inflows.selectExpr("receiver AS card_id", f"inflow + {spread}D AS flow_rank")
+    return ranks
+
+
+def _shares(transactions: DataFrame) -> DataFrame:
+    """The ``share`` of its money that each ``card_id`` sends to each ``receiver``.
+
+    Every card also sends a share of 0 to itself, which keeps it in each iteration's result.
+    """
+    flows = (
+        completed_transfers(transactions)
+        .selectExpr(
+            """stack(3, sender, receiver, amount, sender, sender, NULL, receiver, receiver, NULL)
+               AS (card_id, receiver, amount)"""
+        )
+        .groupBy("card_id", "receiver")
+        .agg(F.sum("amount").alias("amount"))
+    )
+    sent = flows.groupBy("card_id").agg(F.sum("amount").alias("sent"))
+    return lookup(flows, sent, "card_id").selectExpr(
+        "card_id", "receiver", "zeroifnull(double(amount) / double(sent)) AS share"
+    )

@@ -18,34 +18,49 @@ _CELLS_PER_DEVIATION = 10
 
 
 def user_segments(
-    users: DataFrame, cards: DataFrame, transactions: DataFrame, segments: int = 5, starts: int = 4
+    users: DataFrame, cards: DataFrame, transactions: DataFrame, segments: int = 5, starts: int = 3
 ) -> DataFrame:
     """Each user's three logarithmic levels, and a ``segment`` from k-means on the scaled levels.
 
     Users are first summed into the cells of a fine grid, whose number hardly grows with theirs.
     That makes it cheap to run k-means to the end from several ``starts`` and keep the best.
+    Segments are numbered from the lowest levels to the highest.
     """
-    spark = users.sparkSession
-    scratch = Scratch(spark, "segments")
+    scratch = Scratch(users.sparkSession, "segments")
     spreads = {name: F.stddev_pop(name) for name in _LEVELS}
     levels, found = scratch.measure(_levels(users, cards, transactions), **spreads, users=F.count("*"))
     if not found["users"]:
         return levels.withColumn("segment", F.lit(0))
 
     scaled = [f"{name} / {found[name] if found[name] > 1e-9 else 1:.12g}D" for name in _LEVELS]
-    cells = scratch.keep(
+    cells, found = scratch.measure(
         levels.groupBy(*(F.expr(f"round({level} * {_CELLS_PER_DEVIATION})") for level in scaled))
         .agg(F.count("*").alias("users"), *(F.avg(name).alias(name) for name in _LEVELS))
         .select("users", *_LEVELS)
-        .sortWithinPartitions(*_LEVELS)
-    ).select("users", feature_vector(scaled))
+        .sortWithinPartitions(*_LEVELS),
+        cells=F.count("*"),
+    )
+    points = cells.select("users", feature_vector(scaled))
+    if found["cells"] <= segments:
+        centres = [point.features for point in points.collect()]
+    else:
+        centres = _best_centres(points, segments, starts)
+    scratch.release(cells)
+
+    distances = ", ".join(
+        " + ".join(f"pow({level} - {at}D, 2)" for level, at in zip(scaled, centre, strict=True))
+        for centre in sorted(centres, key=sum)
+    )
+    nearest = f"int(array_position(array({distances}), array_min(array({distances})))) - 1"
+    return levels.withColumn("segment", F.expr(nearest))
+
 
+def _best_centres(points: DataFrame, segments: int, starts: int) -> list:
     def fit(seed: int) -> KMeansModel:
-        learner = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, weightCol="users")
-        return learner.setPredictionCol("segment").fit(cells)
+        return KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, weightCol="users").fit(points)
 
-    best = min(map_concurrently(spark, fit, range(starts)), key=lambda m: m.summary.trainingCost)
-    return best.transform(levels.select("*", feature_vector(scaled))).drop("features")
+    models = map_concurrently(points.sparkSession, fit, range(starts))
+    return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
 
 
 def _levels(users: DataFrame, cards: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from ledgerlens.errors import IntegrityError
 from ledgerlens.functions.cells import to_whole_number
 from ledgerlens.functions.columns import small_table, sql_name, sql_text, union_all
 from ledgerlens.operators.joins import lookup
+from ledgerlens.runtime.scratch import Scratch
 
-_INT_RANGE = f"BETWEEN {-(2**31)} AND {2**31 - 1}"
+INT_RANGE = f"BETWEEN {-(2**31)} AND {2**31 - 1}"
 _REPORT_SCHEMA = "table_name string, column_name string, kind string, violations bigint"
 
 
@@ -84,7 +85,7 @@ def narrow_keys(
     problem = f"""
         CASE WHEN raw_value IS NULL THEN 'missing'
              WHEN _number IS NULL THEN 'not_integer'
-             WHEN _number NOT {_INT_RANGE} THEN 'out_of_range' END"""
+             WHEN _number NOT {INT_RANGE} THEN 'out_of_range' END"""
     violations = (
         texts.unpivot(list(identify_by), list(columns), "column_name", "raw_value")
         .where(r"raw_value IS NULL OR raw_value NOT RLIKE r'\A\d{1,9}\z'")
@@ -103,15 +104,9 @@ def check_not_null(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def check_primary_key(table: DataFrame, key: str = "id") -> DataFrame:
-    """Keys that several rows share: their ``occurrences``, and how many ``versions`` differ."""
-    return (
-        table.where(F.isnotnull(key))
-        .groupBy(*map(sql_name, table.columns))
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(key)
-        .agg(F.sum("_copies").alias("occurrences"), F.count("*").alias("versions"))
-        .where("occurrences > 1")
-    )
+    """Non-null keys that several rows share, with their ``occurrences``."""
+    counts = table.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("occurrences"))
+    return counts.where("occurrences > 1")
 
 
 def check_foreign_key(
@@ -127,12 +122,32 @@ def check_foreign_key(
 
 
 def duplicate_keys(tables: Mapping[str, DataFrame], constraints: Constraints = BANK) -> DataFrame:
-    """``check_primary_key`` for every table, labelled by ``table_name``."""
-    return union_all(
+    """Each table's repeated primary keys: their ``occurrences``, and how many ``versions`` differ.
+
+    The keys alone are shuffled to find the repeats. Whole rows are compared only for those.
+    """
+    keys = constraints.among(tables).primary_keys
+    found = union_all(
         check_primary_key(tables[table], key).selectExpr(
-            f"{sql_text(table)} AS table_name", f"{key} AS id", "occurrences", "versions"
+            f"{sql_text(table)} AS table_name", f"bigint({key}) AS id"
         )
-        for table, key in constraints.among(tables).primary_keys.items()
+        for table, key in keys.items()
+    )
+    found = Scratch(found.sparkSession, "duplicate-keys").keep(found)
+
+    def versions(table: str, key: str) -> DataFrame:
+        repeated = found.where(F.col("table_name") == table).select(F.col("id").alias(key))
+        return (
+            lookup(tables[table], repeated, key, "left_semi")
+            .groupBy(*map(sql_name, tables[table].columns))
+            .agg(F.count("*").alias("_copies"))
+            .selectExpr(f"{sql_text(table)} AS table_name", f"{key} AS id", "_copies")
+        )
+
+    return (
+        union_all(versions(table, key) for table, key in keys.items())
+        .groupBy("table_name", "id")
+        .agg(F.sum("_copies").alias("occurrences"), F.count("*").alias("versions"))
     )
 
 
@@ -185,7 +200,7 @@ def integrity_report(
 
     checks = []
     for key in places:
-        checks.append(check(*key, "int_range", rows(*key), f"value NOT {_INT_RANGE}"))
+        checks.append(check(*key, "int_range", rows(*key), f"value NOT {INT_RANGE}"))
         checks.append(check(*key, "not_null", rows(*key), "value IS NULL"))
     for key in constraints.primary_keys.items():
         checks.append(check(*key, "primary_key", "1", f"value IS NOT NULL AND {rows(*key)} > 1"))
@@ -198,36 +213,6 @@ def integrity_report(
     return _require_clean(report, constraints) if strict else report
 
 
-def with_rejection(
-    table: DataFrame, name: str, parents: Mapping[str, DataFrame], constraints: Constraints = BANK
-) -> DataFrame:
-    """The table's distinct rows with ``rejected_as``: why no database could hold the row, or null.
-
-    ``parents`` holds this function's results for the tables that ``name`` refers to, so that a
-    rejection passes down to the rows that depend on it.
-    """
-    key, foreign_keys = constraints.primary_keys[name], constraints.foreign_keys_of(name)
-    rows = table.distinct()
-    repeated = rows.groupBy(key).agg(F.count("*").alias("_versions")).where("_versions > 1")
-    rows = lookup(rows, repeated, key, "left")
-    parent_accepted = [f"_parent_{number}" for number in range(len(foreign_keys))]
-    for fk, accepted in zip(foreign_keys, parent_accepted, strict=True):
-        parent_key = F.col(constraints.primary_keys[fk.parent]).alias(fk.column)
-        any_accepted = F.bool_or(F.isnull("rejected_as")).alias(accepted)
-        rows = lookup(rows, parents[fk.parent].groupBy(parent_key).agg(any_accepted), fk.column, "left")
-
-    reasons = {
-        "null_key": [f"{column} IS NULL" for column in constraints.key_columns(name)],
-        "out_of_range": [f"{column} NOT {_INT_RANGE}" for column in constraints.key_columns(name)],
-        "duplicate_key": ["_versions IS NOT NULL"],
-        "orphan": [f"{accepted} IS NULL" for accepted in parent_accepted],
-        "parent_rejected": [f"NOT {accepted}" for accepted in parent_accepted],
-    }
-    branches = (f"WHEN {test} THEN '{reason}'" for reason in reasons for test in reasons[reason])
-    first_reason = F.expr(f"CASE {' '.join(branches)} END")
-    return rows.withColumn("rejected_as", first_reason).drop("_versions", *parent_accepted)
-
-
 def _inline(structs) -> str:
     return "inline(array(" + ", ".join(f"struct({fields})" for fields in structs) + "))"
 

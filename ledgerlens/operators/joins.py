@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Equi-join on columns that both sides name alike; the first must be a number.
+    """Equi-join on columns that both sides name alike; the first must be an integer.
 
     Adaptive execution splits a hot key over many tasks only if both inputs come straight from
     a shuffle and no later step reuses the join's partitioning. An aggregate on the same key,
-    before or after the join, silently prevents that. Joining on ``key + 0`` hides the shared
-    key from the planner, so the split always applies. Spark still broadcasts a side that it
-    measures to be small.
+    before or after the join, silently prevents that. Joining on ``~key``, which matches the
+    same rows, hides the shared key from the planner, so the split applies. (Of two joins in a row
+    on the same keys, only one should be a lookup, or they share a partitioning again.) Spark still
+    broadcasts a side that it measures to be small.
     """
     first, *others = keys = [on] if isinstance(on, str) else list(on)
     twins = {key: f"_other_{key}" for key in keys}
-    condition = [F.expr(f"{first} + 0 = {twins[first]} + 0")]
+    condition = [F.expr(f"~{first} = ~{twins[first]}")]
     condition += [F.expr(f"{key} = {twins[key]}") for key in others]
     return rows.join(table.withColumnsRenamed(twins), condition, how).drop(*twins.values())

@@ -1,6 +1,7 @@
-"""Compare a DataFrame with what a DuckDB statement returns over the same Parquet tables."""
+"""Compare results with DuckDB statements and with expectations about their plans."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -35,3 +36,21 @@ def _close(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-15) or (abs(one - other) < 1e-12)
     return one == other
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after ``result.collect()``, the one that adaptive execution ran."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable_plan(result: DataFrame) -> None:
+    """No pairing of all rows, no Python per row, and no window over the whole table."""
+    plan = plan_of(result)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", plan)
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC) )", plan)
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The result's rows, or some of their columns, as sorted tuples with nulls first."""
+    rows = map(tuple, result.select(*columns or "*").collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
