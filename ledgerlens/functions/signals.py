@@ -66,11 +66,12 @@ def fraud_reason(policy: Policy = DEFAULT_POLICY) -> Column:
     return F.expr(fraud_reason_sql(policy))
 
 
-def reason_rank(reason: Column | str) -> Column:
-    """A fraud reason's place in the order of the rules, from 1."""
-    return F.array_position(F.lit(list(FRAUD_REASONS)), F.coalesce(reason)).cast("int")
+def reason_rank(column: str = "fraud_reason") -> Column:
+    """A fraud reason's place in the order of the rules, from 0; null without a reason."""
+    places = (f"WHEN {sql_text(reason)} THEN {place}" for place, reason in enumerate(FRAUD_REASONS))
+    return F.expr(f"CASE {column} {' '.join(places)} END")
 
 
-def reason_at(rank: Column) -> Column:
-    """The inverse of ``reason_rank``."""
-    return F.element_at(F.lit(list(FRAUD_REASONS)), rank)
+def gravest_reason(column: str = "fraud_reason") -> Column:
+    """Aggregate fraud reasons to the one whose rule comes first."""
+    return F.get(F.lit(list(FRAUD_REASONS)), F.min(reason_rank(column))).alias(column)

@@ -7,45 +7,72 @@ from ledgerlens.operators.accounts import completed_transfers
 from ledgerlens.operators.joins import lookup
 from ledgerlens.runtime.scratch import Scratch
 
+_SLICE = ["card_id", "slice"]
 
-def card_flow_rank(transactions: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+
+def card_flow_rank(
+    transactions: DataFrame, iterations: int = 20, damping: float = 0.85, slice_size: int = 10_000
+) -> DataFrame:
     """Weighted PageRank over completed transfers: ``card_id`` and a ``flow_rank`` that sums to 1.
 
     Whatever rank does not flow along a transfer, by damping or because its card sends nothing, is
     spread evenly over all cards.
+
+    The routes are partitioned once and stay put; only ranks move in each iteration. A hub's routes
+    are salted into slices of about ``slice_size``, and its rank is sent to each of them.
     """
-    scratch = Scratch(transactions.sparkSession, "flow-rank")
-    is_own = F.col("card_id") == F.col("receiver")
-    shares, found = scratch.measure(_shares(transactions), cards=F.count_if(is_own))
-    card_count = max(found["cards"], 1)
-
-    ranks = shares.where(is_own).select("card_id", F.lit(1 / card_count).alias("flow_rank"))
-    inflow, inflows = F.expr(f"{damping}D * sum(flow_rank * share) AS inflow"), None
-    for _ in range(iterations if found["cards"] else 0):
-        passed_on = lookup(shares, ranks, "card_id").groupBy("receiver").agg(inflow)
-        previous = inflows
-        inflows, found = scratch.measure(passed_on, flowed=F.sum("inflow"))
-        scratch.release(previous)
-        spread = (1 - found["flowed"]) / card_count
-        ranks = inflows.selectExpr("receiver AS card_id", f"inflow + {spread}D AS flow_rank")
-    return ranks
-
-
-def _shares(transactions: DataFrame) -> DataFrame:
-    """The ``share`` of its money that each ``card_id`` sends to each ``receiver``.
-
-    Every card also sends a share of 0 to itself, which keeps it in each iteration's result.
+    spark = transactions.sparkSession
+    scratch = Scratch(spark, "flow-rank")
+    written, found = scratch.measure(_shares(transactions, slice_size), cards=F.count("slices"))
+    cards = found["cards"]
+    ranks = written.where("slices IS NOT NULL").select(
+        "card_id", "slices", F.lit(1 / max(cards, 1)).alias("flow_rank")
+    )
+    if not cards or not iterations:
+        return ranks.drop("slices")
+
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-cards // slice_size))
+    shares = written.repartition(partitions, *_SLICE).sortWithinPartitions(_SLICE).persist()
+    totals = [F.expr(f"{damping}D * sum(flow_rank * share) AS inflow"), F.expr("max(slices) AS n")]
+    inflows = None
+    try:
+        for _ in range(iterations):
+            sliced = ranks.selectExpr("card_id", "flow_rank", "explode(sequence(1, slices)) slice")
+            passed_on = shares.join(sliced, _SLICE).groupBy("receiver").agg(*totals)
+            previous = inflows
+            inflows, found = scratch.measure(passed_on, flowed=F.sum("inflow"))
+            scratch.release(previous)
+            rank = f"inflow + {(1 - found['flowed']) / cards}D AS flow_rank"
+            ranks = inflows.selectExpr("receiver AS card_id", "n AS slices", rank)
+    finally:
+        shares.unpersist()
+    scratch.release(written)
+    return ranks.drop("slices")
+
+
+def _shares(transactions: DataFrame, slice_size: int) -> DataFrame:
+    """The ``share`` of its money that each ``card_id`` sends to each ``receiver``, by ``slice``.
+
+    Every card also sends a share of 0 to itself. That row keeps the card in each iteration's
+    result, and is the only one to carry the card's number of ``slices``.
     """
-    flows = (
+    routes = (
         completed_transfers(transactions)
-        .selectExpr(
-            """stack(3, sender, receiver, amount, sender, sender, NULL, receiver, receiver, NULL)
-               AS (card_id, receiver, amount)"""
-        )
-        .groupBy("card_id", "receiver")
+        .groupBy("sender", "receiver")
         .agg(F.sum("amount").alias("amount"))
     )
-    sent = flows.groupBy("card_id").agg(F.sum("amount").alias("sent"))
-    return lookup(flows, sent, "card_id").selectExpr(
-        "card_id", "receiver", "zeroifnull(double(amount) / double(sent)) AS share"
+    per_card = (
+        routes.selectExpr("stack(2, sender, amount, receiver, NULL) AS (card_id, amount)")
+        .groupBy("card_id")
+        .agg(F.expr("sum(amount) AS sent"), F.expr(f"count(amount) div {slice_size} + 1 AS slices"))
+    )
+    shares = lookup(routes.withColumnRenamed("sender", "card_id"), per_card, "card_id").selectExpr(
+        "card_id",
+        "pmod(xxhash64(receiver), slices) + 1 AS slice",
+        "receiver",
+        "double(amount) / double(sent) AS share",
+    )
+    to_itself = per_card.selectExpr(
+        "card_id", "1L AS slice", "card_id AS receiver", "0D AS share", "slices"
     )
+    return shares.unionByName(to_itself, allowMissingColumns=True)

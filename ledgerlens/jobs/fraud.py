@@ -19,6 +19,13 @@ def fraud_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud_cases.fraud_case_files(data.transactions, data.cards, data.read("logs"))
 
 
+def fraud_rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each fixed fraud rule against analysts' verdicts, and the fraud that all miss."""
+    data = Dataset(spark, data_dir)
+    reviews = data.read("fraud_reviews")
+    return fraud_cases.fraud_rule_precision(data.transactions, data.cards, reviews)
+
+
 def review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Draw a repeatable twentieth of each fraud reason's cases for analysts to look at."""
     data = Dataset(spark, data_dir)

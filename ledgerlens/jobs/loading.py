@@ -4,27 +4,15 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens import schemas
-from ledgerlens.functions.columns import conform, money_as_double, small_table, union_all
+from ledgerlens.functions.columns import conform, money_as_double, small_table
 from ledgerlens.jobs.defaults import RUN_AT, warehouse_at
-from ledgerlens.operators.rules import RULE_INPUTS
 from ledgerlens.plans import audit, ingest
-from ledgerlens.plans.refresh import refresh
+from ledgerlens.plans.refresh import refresh, rule_rows
 from ledgerlens.sources.dataset import Dataset
 from ledgerlens.sources.delivery import TableDelivery
 
-_RULE_ROW = """
-    table_name string, transaction_id bigint, card_id bigint, user_id bigint, reason string,
-    event_at timestamp_ntz"""
-_RULE_ROW_NAMES = {
-    "from_card_id": "card_id",
-    "created_at": "event_at",
-    "assigned_at": "event_at",
-    "blocked_at": "event_at",
-}
-
 
 def full_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, run_at: datetime = RUN_AT
@@ -36,12 +24,7 @@ def full_refresh(
     warehouse = warehouse_at(spark, output)
     audit.import_history(warehouse, Dataset(spark, data_dir).read("load_audit"))
     refresh(TableDelivery.at(spark, data_dir), warehouse, run_at)
-
-    def rule_rows(table: str) -> DataFrame:
-        rows = warehouse.read(table).withColumnsRenamed(_RULE_ROW_NAMES)
-        return conform(rows.withColumn("table_name", F.lit(table)), _RULE_ROW)
-
-    return union_all(map(rule_rows, RULE_INPUTS))
+    return rule_rows(warehouse)
 
 
 def ingest_manifest(

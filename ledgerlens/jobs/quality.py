@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.columns import money_as_double
 from ledgerlens.jobs.defaults import warehouse_at
-from ledgerlens.operators import delivery_checks, integrity, reliability
+from ledgerlens.operators import (
+    delivery_cells,
+    delivery_effects,
+    delivery_shape,
+    integrity,
+    reliability,
+)
 from ledgerlens.operators.rules import rule_tables
 from ledgerlens.plans import keys
 from ledgerlens.sources.dataset import Dataset
@@ -16,35 +22,42 @@ from ledgerlens.sources.delivery import TableDelivery
 def decode_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the name and cleaning that each delivered column gets, and drift from the manifest."""
     data = Dataset(spark, data_dir)
-    return delivery_checks.header_drift(data.read("source_manifest"), data.read("source_files"))
+    return delivery_shape.header_drift(data.read("source_manifest"), data.read("source_files"))
 
 
 def infer_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every delivered column from all of its cells."""
-    return delivery_checks.infer_source_schema(TableDelivery.at(spark, data_dir))
+    return delivery_cells.infer_source_schema(TableDelivery.at(spark, data_dir))
 
 
 def coerce_numeric_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read delivered balances so that bad ones are unknown, not 0, and apply the balance rules."""
-    return money_as_double(delivery_checks.parsed_balances(TableDelivery.at(spark, data_dir)))
+    return money_as_double(delivery_effects.parsed_balances(TableDelivery.at(spark, data_dir)))
 
 
 def coerce_timestamps(
     spark: SparkSession, data_dir: str, exclude: Collection[str] = ("updated_by",)
 ) -> DataFrame:
     """Read every delivered time, also in local forms, sparing the columns in ``exclude``."""
-    return delivery_checks.parsed_times(TableDelivery.at(spark, data_dir), exclude=exclude)
+    return delivery_cells.parsed_times(TableDelivery.at(spark, data_dir), exclude=exclude)
 
 
 def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cells that a load turns into 0, true or null without the audit showing it."""
-    return delivery_checks.coercion_losses(TableDelivery.at(spark, data_dir))
+    return delivery_cells.coercion_losses(TableDelivery.at(spark, data_dir))
 
 
 def lost_limit_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fraud flags that exist only because a card's unreadable limit was loaded as 0."""
     delivery, known_cards = TableDelivery.at(spark, data_dir), Dataset(spark, data_dir).cards
-    return money_as_double(delivery_checks.lost_limit_flags(delivery, known_cards))
+    return money_as_double(delivery_effects.lost_limit_flags(delivery, known_cards))
+
+
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the users and cards that loading the delivery would add, drop or change."""
+    data = Dataset(spark, data_dir)
+    stored = {"users": data.users, "cards": data.cards}
+    return delivery_effects.delivery_changes(TableDelivery.at(spark, data_dir), stored)
 
 
 def narrow_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -20,6 +20,11 @@ def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(summaries.daily_trend(Dataset(spark, data_dir).transactions))
 
 
+def daily_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each day arrived after 06:00 the next morning, when its summary was out."""
+    return money_as_double(summaries.daily_restatements(Dataset(spark, data_dir).transactions))
+
+
 def card_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write monthly statements per card: money out, money in and the running net flow."""
     return money_as_double(summaries.card_statements(Dataset(spark, data_dir).transactions))

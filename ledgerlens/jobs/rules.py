@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.functions.columns import money_as_double, sql_name, union_all
 from ledgerlens.jobs.defaults import AS_OF, warehouse_at
 from ledgerlens.operators import rules, views
+from ledgerlens.runtime.threads import map_concurrently
 from ledgerlens.sources.dataset import Dataset
 
 
@@ -84,4 +85,4 @@ def register_views(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
             f"count(DISTINCT {view.columns[0]}) AS distinct_keys",
         )
 
-    return union_all(map(describe, views.register_views(spark, tables, as_of)))
+    return union_all(map_concurrently(spark, describe, views.register_views(spark, tables, as_of)))

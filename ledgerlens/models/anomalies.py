@@ -9,9 +9,11 @@ from ledgerlens.policy import DEFAULT_POLICY, Policy
 from ledgerlens.runtime.scratch import Scratch
 
 # The whole bank's habits count as this many of a card's own transactions.
-_PRIOR_WEIGHT = 5
-_DAY_PARTS = 8
+_PRIOR = 5
 _MIN_VARIANCE = 0.01
+# Counters for the three-hour parts of the day.
+_DAY_PARTS = {f"in_part_{part}": f"count_if(day_part = {part})" for part in range(8)}
+_ROUTE = ["from_card_id", "route"]
 
 
 def transaction_anomaly_scores(
@@ -24,42 +26,23 @@ def transaction_anomaly_scores(
     behind its own influence. Cards with little history lean on the habits of the whole bank.
     ``rule_flagged`` tells whether the fixed rules have caught the transaction anyway.
     """
-    parts = range(_DAY_PARTS)
     described, bank = Scratch(transactions.sparkSession, "anomalies").measure(
         _describe(transactions, cards, policy),
-        mean=F.avg("size"),
-        variance=F.var_pop("size"),
-        **{f"part_{part}": F.expr(f"count_if(day_part = {part}) + 1") for part in parts},
-    )
-    habits = described.groupBy("from_card_id").agg(
-        F.count("size").alias("sizes"),
-        F.sum("size").alias("size_sum"),
-        F.expr("sum(size * size) AS size_squares"),
-        F.count("day_part").alias("timed"),
-        F.expr(f"array({', '.join(f'count_if(day_part = {part})' for part in parts)}) AS by_part"),
-        F.count("to_card_id").alias("addressed"),
-    )
-    route = ["from_card_id", "to_card_id"]
-    routes = described.groupBy(route).agg(F.count("*").alias("on_route"))
-
-    prior, mean, variance = _PRIOR_WEIGHT, bank["mean"] or 0, bank["variance"] or 0
-    timed = sum(bank[f"part_{part}"] for part in parts)
-    bank_shares = ", ".join(f"{bank[f'part_{part}'] / timed}D" for part in parts)
-    expectations = lookup(lookup(described, habits, "from_card_id", "left"), routes, route, "left").selectExpr(
-        "*",
-        f"(size_sum - size + {prior * mean}D) / (sizes - 1 + {prior}) AS usual_size",
-        f"""(size_squares - size * size + {prior * (variance + mean**2)}D) / (sizes - 1 + {prior})
-            - usual_size * usual_size AS size_variance""",
-        f"""(by_part[day_part] - 1 + {prior} * array({bank_shares})[day_part])
-            / (timed - 1 + {prior}) AS part_share""",
-        "on_route / addressed AS route_share",
+        size=F.expr("zeroifnull(avg(size))"),
+        square=F.expr("zeroifnull(avg(size * size))"),
+        **{name: F.expr(f"({count} + 1) / (count(day_part) + 8)") for name, count in _DAY_PARTS.items()},
     )
+    usual_size = f"(size_sum - size + {_PRIOR * bank['size']}D) / (sized - 1 + {_PRIOR})"
+    usual_square = f"(square_sum - size * size + {_PRIOR * bank['square']}D) / (sized - 1 + {_PRIOR})"
+    variance = f"greatest({usual_square} - pow({usual_size}, 2), {_MIN_VARIANCE})"
+    by_part = ", ".join(f"{name} - 1 + {_PRIOR * bank[name]}D" for name in _DAY_PARTS)
     surprises = {
-        "amount_surprise": f"pow(size - usual_size, 2) / greatest(size_variance, {_MIN_VARIANCE}) / 2",
-        "hour_surprise": "ln(1 / part_share)",
-        "receiver_surprise": "ln(1 / route_share)",
+        "amount_surprise": f"pow(size - {usual_size}, 2) / {variance} / 2",
+        "hour_surprise": f"ln((timed - 1 + {_PRIOR}) / get(array({by_part}), day_part))",
+        # A receiver used only once is as surprising as such one-offs are rare for this card.
+        "receiver_surprise": "if(on_route = 1, ln(addressed / one_offs), 0)",
     }
-    return expectations.selectExpr(
+    return lookup(described, _habits(described), _ROUTE, "left").selectExpr(
         "transaction_id",
         "from_card_id",
         *(f"zeroifnull({surprise}) AS {name}" for name, surprise in surprises.items()),
@@ -76,8 +59,27 @@ def _describe(transactions: DataFrame, cards: DataFrame, policy: Policy) -> Data
         .agg(
             F.min("from_card_id").alias("from_card_id"),
             F.min("to_card_id").alias("to_card_id"),
+            # Unlike the receiver itself, its hash is never null and always joins.
+            F.xxhash64(F.min("to_card_id")).alias("route"),
             F.expr("ln(max(abs(double(amount)))) AS size"),
-            F.expr(f"int(hour(min(created_at)) * {_DAY_PARTS} div 24) AS day_part"),
+            F.expr("int(hour(min(created_at)) div 3) AS day_part"),
             F.expr("count(fraud_reason) > 0 AS rule_flagged"),
         )
     )
+
+
+def _habits(described: DataFrame) -> DataFrame:
+    """Per card and receiver: the transactions ``on_route``, and the totals of the whole card."""
+    totals = _DAY_PARTS | {
+        "timed": "count(day_part)",
+        "sized": "count(size)",
+        "size_sum": "sum(size)",
+        "square_sum": "sum(size * size)",
+        "addressed": "count(to_card_id)",
+    }
+    per_card = described.groupBy("from_card_id").agg(
+        *(F.expr(total).alias(name) for name, total in totals.items())
+    )
+    routes = described.groupBy(_ROUTE).agg(F.count("to_card_id").alias("on_route"))
+    one_offs = routes.groupBy("from_card_id").agg(F.expr("count_if(on_route = 1) AS one_offs"))
+    return lookup(routes, per_card.join(one_offs, "from_card_id"), "from_card_id")

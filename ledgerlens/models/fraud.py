@@ -3,14 +3,14 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.signals import has_status, label
 from ledgerlens.functions.times import time_sql
-from ledgerlens.models.linear import fit_classifier, probability
+from ledgerlens.models.linear import LinearModel, fit_classifier, probability
 from ledgerlens.operators.accounts import sender_limits
+from ledgerlens.operators.fraud_cases import verdicts
 from ledgerlens.operators.joins import lookup
 from ledgerlens.runtime.scratch import Scratch
 
@@ -33,23 +33,18 @@ FEATURES = (
 class FraudModel:
     """A classifier, and the verdicts per receiving card that it takes as features."""
 
-    classifier: LogisticRegressionModel
+    classifier: LinearModel
     receivers: DataFrame
 
     @classmethod
     def train(
         cls, transactions: DataFrame, cards: DataFrame, reviews: DataFrame, before: datetime
     ) -> "FraudModel":
-        """Learn from the transactions made and the verdicts given before a time, and no others.
-
-        A transaction's label is its latest decided verdict; fraud wins a tie.
-        """
-        labels = (
-            reviews.where(f"is_fraud IS NOT NULL AND reviewed_at < {time_sql(before)}")
-            .groupBy("transaction_id")
-            .agg(F.expr("int(max(struct(reviewed_at, is_fraud)).is_fraud) AS fraud"))
+        """Learn from the transactions made and the verdicts given before a time, and no others."""
+        labels = verdicts(reviews.where(f"reviewed_at < {time_sql(before)}")).selectExpr(
+            "transaction_id", "int(is_fraud) AS fraud"
         )
-        reviewed = lookup(transactions, labels.selectExpr("transaction_id AS id"), "id", "left_semi")
+        reviewed = lookup(transactions, labels.selectExpr("transaction_id AS id"), "id")
         examples = Scratch(transactions.sparkSession, "fraud-examples").keep(
             _describe(reviewed, cards)
             .where(f"created_at < {time_sql(before)}")
@@ -81,7 +76,7 @@ class FraudModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FraudModel":
-        classifier = LogisticRegressionModel.load(f"{folder}/classifier")
+        classifier = LinearModel.load(f"{folder}/classifier")
         return cls(classifier, spark.read.parquet(f"{folder}/receivers"))
 
 

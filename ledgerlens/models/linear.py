@@ -1,34 +1,32 @@
-"""Linear models that can be fitted to any training set, even an empty or one-sided one."""
+"""Linear models that can be fitted to any training set, even an empty or one-sided one.
+
+Features are SQL expressions. True counts as 1, and false and unknown as 0.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegressionModel as LinearModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LinearModel = LinearRegressionModel | LogisticRegressionModel
-
 _PENALTY = 1e-3
 
 
 def feature_vector(features: Sequence[str]) -> Column:
-    """The column ``features`` from SQL expressions. True is 1; false and unknown are 0."""
     values = ", ".join(map(_as_number, features))
     return array_to_vector(F.expr(f"array({values})")).alias("features")
 
 
-def fit_classifier(rows: DataFrame, features: Sequence[str], label: str) -> LogisticRegressionModel:
-    """Logistic regression. A featureless example of each class keeps the odds finite."""
-    learner = LogisticRegression(regParam=_PENALTY, tol=1e-4, weightCol="weight")
-    return learner.fit(_with_prior(rows, features, label, weight=0.5))
+def fit_classifier(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
+    """Logistic regression by Newton steps, which with few features take only a handful of passes."""
+    return _fit(rows, features, label, "binomial", prior_weight=0.5)
 
 
-def fit_regression(rows: DataFrame, features: Sequence[str], label: str) -> LinearRegressionModel:
+def fit_regression(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Ridge regression, solved in one pass."""
-    learner = LinearRegression(regParam=_PENALTY, solver="normal", weightCol="weight")
-    return learner.fit(_with_prior(rows, features, label, weight=1e-6))
+    return _fit(rows, features, label, "gaussian", prior_weight=1e-6)
 
 
 def linear_term(model: LinearModel, features: Sequence[str]) -> Column:
@@ -38,8 +36,8 @@ def linear_term(model: LinearModel, features: Sequence[str]) -> Column:
     return F.expr(" + ".join([f"{model.intercept}D", *terms]))
 
 
-def probability(model: LogisticRegressionModel, features: Sequence[str]) -> Column:
-    """The probability of the positive class."""
+def probability(model: LinearModel, features: Sequence[str]) -> Column:
+    """A classifier's probability of the positive class."""
     return 1 / (1 + F.exp(-linear_term(model, features)))
 
 
@@ -47,11 +45,21 @@ def _as_number(feature: str) -> str:
     return f"zeroifnull(double({feature}))"
 
 
-def _with_prior(rows: DataFrame, features: Sequence[str], label: str, weight: float) -> DataFrame:
+def _fit(
+    rows: DataFrame, features: Sequence[str], label: str, family: str, prior_weight: float
+) -> LinearModel:
+    """Two light, featureless examples labelled 0 and 1 make sure that there is a solution."""
     examples = rows.select(
         feature_vector(features), F.expr(f"double({label}) AS label"), F.lit(1.0).alias("weight")
     )
     prior = rows.sparkSession.range(0, 2, 1, 1).select(
-        feature_vector(["0"] * len(features)), F.col("id").cast("double"), F.lit(weight)
+        feature_vector(["0"] * len(features)), F.col("id").cast("double"), F.lit(prior_weight)
+    )
+    learner = GeneralizedLinearRegression(
+        family=family, regParam=_PENALTY, tol=1e-2, weightCol="weight"
     )
-    return examples.union(prior)
+    training = examples.union(prior).persist()
+    try:
+        return learner.fit(training)
+    finally:
+        training.unpersist()

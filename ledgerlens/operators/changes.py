@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import sql_name
 from ledgerlens.functions.times import time_literal, time_sql
 from ledgerlens.policy import DEFAULT_POLICY, HIGH_BALANCE, Policy
 
@@ -41,6 +42,31 @@ def transaction_changes(stored: DataFrame, delivered: DataFrame, record_order: s
     )
 
 
+def snapshot_changes(stored: DataFrame, delivered: DataFrame, key: str = "id") -> DataFrame:
+    """The keys that are ``added``, ``dropped`` or ``changed`` if a snapshot replaces a table.
+
+    A key is changed if its distinct rows differ. Its rows on each side are counted.
+    """
+    sides = stored.withColumn("_new", F.lit(False)).unionByName(
+        delivered.withColumn("_new", F.lit(True))
+    )
+    change = """
+        CASE WHEN sum(_before) = 0 THEN 'added' WHEN sum(_after) = 0 THEN 'dropped'
+             WHEN any(_before = 0 OR _after = 0) THEN 'changed' END AS change"""
+    return (
+        sides.where(F.isnotnull(key))
+        .groupBy(*map(sql_name, stored.columns))
+        .agg(F.expr("count_if(NOT _new) AS _before"), F.expr("count_if(_new) AS _after"))
+        .groupBy(key)
+        .agg(
+            F.expr(change),
+            F.sum("_before").alias("stored_rows"),
+            F.sum("_after").alias("delivered_rows"),
+        )
+        .where("change IS NOT NULL")
+    )
+
+
 def card_states(cards: DataFrame, order: Sequence[str] = CARD_STATE) -> DataFrame:
     """One state per ``card_id``, from the card's row that is greatest by ``order``."""
     return greatest_per_key(cards, "id", order).selectExpr("id AS card_id", *CARD_STATE)

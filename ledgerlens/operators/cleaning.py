@@ -3,6 +3,7 @@
 Every step keeps all rows and passes over columns that the table lacks.
 """
 
+import re
 from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from ledgerlens.functions import cells
 from ledgerlens.functions.columns import named, sql_name
 from ledgerlens.functions.records import is_blank, split_cells
 from ledgerlens.operators.ordered import number_rows
+from ledgerlens.sources.delivery import Delivery
 from ledgerlens.sources.manifest import Source
 
 # Columns that are typed by name, in whichever table they appear.
@@ -20,24 +22,21 @@ FLAG_COLUMNS = ("is_vip", "is_blocked")
 MONEY_COLUMNS = ("amount", "total_balance", "balance", "limit_amount", "total_amount")
 COUNT_COLUMNS = ("total_transactions", "flagged_transactions")
 NUMBER_COLUMNS = MONEY_COLUMNS + COUNT_COLUMNS
+# Also catches names such as ``updated_by``, whose text is then lost.
+TIME_NAME = "_at$|date"
 
 # Where a row came from and how many cells it had. Both pass through cleaning untouched.
 RECORD_NO = "_record_no"
 CELL_COUNT = "_cell_count"
 
 
-def is_time_column(name: str) -> bool:
-    """A deliberately plain test, which also catches names such as ``updated_by``."""
-    return name.endswith("_at") or "date" in name
-
-
 def cleaning_of(name: str) -> str:
     """The lossy cleaning that a column gets: ``flag``, ``number``, ``time`` or ``none``."""
     if name in FLAG_COLUMNS:
         return "flag"
     if name in NUMBER_COLUMNS:
         return "number"
-    return "time" if is_time_column(name) else "none"
+    return "time" if re.search(TIME_NAME, name) else "none"
 
 
 def text_table(records: DataFrame, header: Sequence[str]) -> DataFrame:
@@ -115,7 +114,7 @@ def coerce_timestamps(
     table: DataFrame, forms: Sequence[cells.TimeForm] = (cells.ISO,), exclude: Collection[str] = ()
 ) -> DataFrame:
     """Read every column whose name suggests a time, but for ``exclude``. Bad values become null."""
-    columns = [name for name in table.columns if is_time_column(name) and name not in exclude]
+    columns = {name for name in table.columns if cleaning_of(name) == "time"} - set(exclude)
     return _convert(table, columns, lambda cell: cells.to_time(cell, forms))
 
 
@@ -134,6 +133,11 @@ def clean_table(table: DataFrame, source: Source) -> DataFrame:
     return ensure_id(coerce_values(coerce_keys(name_columns(table, source))))
 
 
+def clean_source(delivery: Delivery, source: Source) -> DataFrame:
+    """All non-blank records of a delivered source as a cleaned table."""
+    return clean_table(text_table(delivery.records(source), delivery.header(source)), source)
+
+
 def _convert(
     table: DataFrame, columns: Collection[str], read: Callable[[Column], Column]
 ) -> DataFrame:

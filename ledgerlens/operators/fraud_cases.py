@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.signals import reason_at, reason_rank
+from ledgerlens.functions.signals import gravest_reason, reason_rank
 from ledgerlens.functions.times import HOUR, day_of, time_slot
 from ledgerlens.operators.accounts import flagged_transactions, with_fraud_reason
 from ledgerlens.operators.joins import lookup
@@ -36,7 +36,7 @@ def fraud_cases(
 ) -> DataFrame:
     """One case per flagged ``transaction_id``: its row with the gravest reason, then the earliest."""
     gravest_first = Window.partitionBy("id").orderBy(
-        reason_rank("fraud_reason"), F.asc_nulls_last("created_at"), "from_card_id"
+        reason_rank(), F.asc_nulls_last("created_at"), "from_card_id"
     )
     return (
         flagged_transactions(transactions.where("id IS NOT NULL"), cards, policy)
@@ -79,6 +79,46 @@ def fraud_case_files(
     )
 
 
+def verdicts(reviews: DataFrame) -> DataFrame:
+    """``is_fraud`` per ``transaction_id`` by its latest decided review. Fraud wins a tie."""
+    return (
+        reviews.where("is_fraud IS NOT NULL")
+        .groupBy("transaction_id")
+        .agg(F.expr("max(struct(reviewed_at, is_fraud)).is_fraud AS is_fraud"))
+    )
+
+
+def fraud_rule_precision(
+    transactions: DataFrame, cards: DataFrame, reviews: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """How each fraud rule fares against analysts' verdicts. A null reason stands for no rule.
+
+    ``precision`` is the share of fraud among a reason's decided transactions, and ``recall`` its
+    share of all confirmed fraud. A transaction counts once, under its gravest reason.
+    """
+    per_transaction = (
+        with_fraud_reason(transactions.where("id IS NOT NULL"), cards, policy)
+        .groupBy(F.col("id").alias("transaction_id"))
+        .agg(gravest_reason())
+    )
+    per_reason = (
+        per_transaction.join(verdicts(reviews), "transaction_id", "left")
+        .groupBy("fraud_reason")
+        .agg(
+            F.count("*").alias("transactions"),
+            F.count("is_fraud").alias("decided"),
+            F.count_if("is_fraud").alias("confirmed"),
+        )
+    )
+    # One row per rule at most, so they are listed next to their total.
+    totalled = per_reason.selectExpr("collect_list(struct(*)) AS reasons", "sum(confirmed) AS frauds")
+    return totalled.selectExpr("inline(reasons)", "frauds").selectExpr(
+        *per_reason.columns,
+        "try_divide(confirmed, decided) AS precision",
+        "try_divide(confirmed, frauds) AS recall",
+    )
+
+
 def review_sample(
     transactions: DataFrame,
     cards: DataFrame,
@@ -94,7 +134,7 @@ def review_sample(
     cases = (
         flagged_transactions(transactions.where("id IS NOT NULL"), cards, policy)
         .groupBy(F.col("id").alias("transaction_id"))
-        .agg(reason_at(F.min(reason_rank("fraud_reason"))).alias("fraud_reason"))
+        .agg(gravest_reason())
         .withColumn("lot", F.xxhash64(F.lit(seed), "transaction_id"))
     )
     placed = running_total(

@@ -1,10 +1,12 @@
 """Summaries of transactions over months, over a gap-free calendar and per card."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.signals import has_status, label
-from ledgerlens.functions.times import day_of, month_of
+from ledgerlens.functions.times import DAY, day_of, interval, month_of
 
 
 def summary_rollup(transactions: DataFrame) -> DataFrame:
@@ -66,6 +68,28 @@ def daily_trend(transactions: DataFrame) -> DataFrame:
     )
 
 
+def daily_restatements(
+    transactions: DataFrame, published_after: timedelta = timedelta(hours=6)
+) -> DataFrame:
+    """Per day, what arrived after its summary was published, and so changed its figures.
+
+    A summary is taken to be published ``published_after`` its day ends. ``settled_at`` is the
+    day's last arrival so far.
+    """
+    day = day_of("created_at")
+    is_late = F.col("received_at") > day.cast("timestamp_ntz") + interval(DAY + published_after)
+    return (
+        transactions.where("created_at IS NOT NULL")
+        .groupBy(day.alias("transaction_date"))
+        .agg(
+            F.count("*").alias("all_rows"),
+            F.count_if(is_late).alias("late_rows"),
+            F.zeroifnull(F.sum(F.when(is_late, F.col("amount")))).alias("late_amount"),
+            F.max("received_at").alias("settled_at"),
+        )
+    )
+
+
 def card_statements(transactions: DataFrame) -> DataFrame:
     """Per card and month: money out and in from successful transactions, and the net so far."""
     postings = (

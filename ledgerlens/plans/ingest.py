@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 from ledgerlens.errors import SourceError
 from ledgerlens.functions.columns import conform
 from ledgerlens.functions.records import cell_count
-from ledgerlens.operators.cleaning import CELL_COUNT, RECORD_NO, clean_table, text_table
-from ledgerlens.operators.delivery_checks import malformed_records
+from ledgerlens.operators.cleaning import (
+    CELL_COUNT,
+    RECORD_NO,
+    clean_source,
+    clean_table,
+    text_table,
+)
+from ledgerlens.operators.delivery_shape import malformed_records
 from ledgerlens.plans.audit import AUDIT_TABLE, RUN_LOG, LoadResult, append_audit, audit_of_run
 from ledgerlens.runtime.scratch import Scratch
 from ledgerlens.runtime.threads import MAX_CONCURRENT_JOBS, in_session
@@ -40,7 +46,7 @@ def load_source(delivery: Delivery, source: Source, warehouse: Warehouse) -> Loa
 
     try:
         header = delivery.header(source)
-        rows = clean_table(text_table(delivery.records(source), header), source).observe(
+        rows = clean_source(delivery, source).observe(
             counts,
             F.count("*").alias("rows"),
             F.count_if(F.col(CELL_COUNT) > len(header)).alias("too_long"),
@@ -59,7 +65,7 @@ def stage_table(delivery: Delivery, table: str, scratch: Scratch) -> DataFrame |
     """
     for source in delivery.delivered(table):
         header = delivery.header(source)
-        rows = clean_table(text_table(delivery.records(source), header), source)
+        rows = clean_source(delivery, source)
         staged, found = scratch.measure(rows, too_long=F.count_if(F.col(CELL_COUNT) > len(header)))
         if not found["too_long"]:
             return conform(staged, f"{BANK_TABLES[table]}, {RECORD_NO} bigint")
@@ -114,7 +120,7 @@ def ingest_leniently(delivery: Delivery, warehouse: Warehouse, run_at: datetime)
 
     They go to ``MALFORMED_TABLE``, and the audit counts them as read but not stored.
     """
-    warehouse.replace(MALFORMED_TABLE, malformed_records(delivery, delivery.delivered()))
+    warehouse.replace(MALFORMED_TABLE, malformed_records(delivery))
     quarantined = dict(warehouse.read(MALFORMED_TABLE).groupBy("entry_key").count().collect())
 
     def load_sound_records(delivery: Delivery, source: Source, warehouse: Warehouse) -> LoadResult:

@@ -4,8 +4,10 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.errors import MissingTableError
+from ledgerlens.functions.columns import conform, union_all
 from ledgerlens.operators.rules import RULE_INPUTS, rule_tables
 from ledgerlens.operators.views import VIEW_INPUTS, register_views
 from ledgerlens.plans.audit import export_run_log
@@ -16,6 +18,16 @@ from ledgerlens.sources.database import Database
 from ledgerlens.sources.delivery import Delivery, FolderDelivery
 from ledgerlens.sources.warehouse import Warehouse
 
+_RULE_ROW = """
+    table_name string, transaction_id bigint, card_id bigint, user_id bigint, reason string,
+    event_at timestamp_ntz"""
+_RULE_ROW_NAMES = {
+    "from_card_id": "card_id",
+    "created_at": "event_at",
+    "assigned_at": "event_at",
+    "blocked_at": "event_at",
+}
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -80,6 +92,16 @@ def refresh(
     return Refresh(warehouse, audit, _stale_tables(delivery, audit))
 
 
+def rule_rows(warehouse: Warehouse) -> DataFrame:
+    """The stored rows of all three rule tables as one list, labelled by ``table_name``."""
+
+    def labelled(table: str) -> DataFrame:
+        rows = warehouse.read(table).withColumnsRenamed(_RULE_ROW_NAMES)
+        return conform(rows.withColumn("table_name", F.lit(table)), _RULE_ROW)
+
+    return union_all(map(labelled, RULE_INPUTS))
+
+
 def _stale_tables(delivery: Delivery, audit: DataFrame) -> frozenset[str]:
     loaded = {row.entry_key for row in audit.where("errors = 0").collect()}
     is_fresh = dict.fromkeys(VIEW_INPUTS, False)

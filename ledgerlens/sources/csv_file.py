@@ -1,8 +1,8 @@
-"""Read one headered CSV file of any size in parallel, as numbered records.
+"""Read a headered CSV file of any size, or a folder of such parts, as numbered records.
 
 Spark's CSV reader gives a file to a single task as soon as cells may hold line breaks, and keeps
-neither the order nor the text of records. Reading lines keeps every block of the file a task of
-its own, and the few records that span lines are put together afterwards.
+neither the order nor the text of records. Reading lines keeps every block of a file a task of its
+own, and the few records that span lines are put together afterwards.
 """
 
 import csv
@@ -11,30 +11,43 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.errors import SourceError
+from ledgerlens.functions.columns import small_table
 from ledgerlens.functions.records import ends_inside_quotes, has_odd_quotes, is_blank
 from ledgerlens.operators.ordered import running_total
 from ledgerlens.runtime.scratch import Scratch
 
 # A longer record means that a stray quote has swallowed the lines after it.
 MAX_RECORD_BYTES = 64 * 2**20
+# Bounds the list of parts, which is broadcast.
+MAX_PARTS = 2**18
 
-# The block's place in the file takes the upper 30 bits, the line's place in its task the lower 33.
-_LINE_NO = """
-    shiftleft(cast(_metadata.file_block_start / _metadata.file_size * pow(2, 30) AS bigint), 33)
-    + (monotonically_increasing_id() & (shiftleft(1L, 33) - 1))"""
+# A line's number is its block's place in the source, followed by its own place in its task.
+_BLOCK_BITS, _LINE_BITS = 30, 33
 _WITHOUT_LINE_END = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
 
 
 @dataclass(frozen=True)
 class CsvFile:
-    """A file's header cells, and the ``record_no`` and ``record_text`` of the records after it."""
+    """The header's cells, and the ``record_no`` and ``record_text`` of the records after it.
+
+    Record numbers always give the order. Unless ``is_landed``, they can differ from one job to the
+    next, because Spark may cut the file into other blocks.
+    """
 
     header: list[str]
     records: DataFrame
+    is_landed: bool
+
+    def landed(self) -> "CsvFile":
+        """The same records, written to the shared folder so that their numbers are fixed."""
+        if self.is_landed:
+            return self
+        scratch = Scratch(self.records.sparkSession, "csv-records")
+        return CsvFile(self.header, scratch.keep(self.records), is_landed=True)
 
 
 def header_cells(header_text: str) -> list[str]:
@@ -42,61 +55,91 @@ def header_cells(header_text: str) -> list[str]:
 
 
 def read_csv_file(spark: SparkSession, path: str) -> CsvFile:
-    """Read the file through once, so that a ``SourceError`` comes now and not during a write."""
-    try:
-        lines = spark.read.text(path, lineSep="\n")
-    except AnalysisException as error:
-        raise SourceError(f"file not found: {path}") from error
-    if len(lines.inputFiles()) > 1:
-        raise SourceError(f"not a single file: {path}")
-    lines = lines.selectExpr(f"{_LINE_NO} AS record_no", "value AS text")
+    """Read a source through once, so that a ``SourceError`` comes now and not during a write.
 
+    The parts of a folder must all have the same header, and follow each other by name.
+    """
+    scratch = Scratch(spark, "csv-lines")
+    lines = _numbered_lines(spark, path)
     try:
-        first, spans_lines = _inspect(lines)
+        parts = _inspect(lines)
     except (PySparkException, Py4JJavaError) as error:
         if "FAILED_READ_FILE" not in str(error):
             raise
         raise SourceError(f"file is unreadable: {path}") from error
-    if spans_lines:
-        lines = _join_continued_lines(lines, path)
-        first, _ = _inspect(lines)
-    if first is None:
-        raise SourceError(f"file has no header: {path}")
 
-    records = lines.selectExpr("record_no", f"{_WITHOUT_LINE_END} AS record_text")
-    return CsvFile(header_cells(first.text), records.where(F.col("record_no") > first.record_no))
+    spans_lines = any(part.spans_lines for part in parts)
+    is_landed = spans_lines or len(parts) > 1
+    if is_landed:
+        lines = scratch.keep(lines)
+        if spans_lines:
+            lines = _join_continued_lines(lines, scratch, path)
+        parts = _inspect(lines)
+
+    headers = {tuple(header_cells(part.header.text)) for part in parts}
+    if len(headers) != 1:
+        raise SourceError(f"{'headers differ' if headers else 'file has no header'}: {path}")
+    header_lines = small_table(spark, [[part.header.record_no] for part in parts], "record_no long")
+    records = lines.join(F.broadcast(header_lines), "record_no", "left_anti").selectExpr(
+        "record_no", f"{_WITHOUT_LINE_END} AS record_text"
+    )
+    return CsvFile(list(headers.pop()), records, is_landed)
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``part``, ``record_no`` and ``text`` of every line."""
+    try:
+        lines = spark.read.text(path, lineSep="\n")
+    except AnalysisException as error:
+        raise SourceError(f"file not found: {path}") from error
+    names = sorted(file.rpartition("/")[2] for file in lines.inputFiles())
+    if len(names) > MAX_PARTS or len(set(names)) < len(names):
+        raise SourceError(f"a folder must hold at most {MAX_PARTS} parts of distinct names: {path}")
+    parts = small_table(spark, enumerate(names), "part long, file_name string")
+    blocks = 2**_BLOCK_BITS // max(len(names), 1)
+    placed = lines.selectExpr(
+        "_metadata.file_name",
+        f"bigint(_metadata.file_block_start / _metadata.file_size * {blocks}) AS block",
+        f"monotonically_increasing_id() & {2**_LINE_BITS - 1} AS line",
+        "value AS text",
+    )
+    record_no = f"shiftleft(part * {blocks} + block, {_LINE_BITS}) + line AS record_no"
+    return placed.join(F.broadcast(parts), "file_name").selectExpr("part", record_no, "text")
 
 
-def _inspect(lines: DataFrame):
-    """The first line that is not blank, and whether any line leaves a quoted cell open."""
+def _inspect(lines: DataFrame) -> list[Row]:
+    """Per part that is not blank: its first line, and whether a quoted cell ``spans_lines``."""
     text = F.expr(_WITHOUT_LINE_END)
-    first = F.min(F.when(~is_blank(text), F.struct("record_no", text.alias("text"))))
-    return lines.agg(first, F.bool_or(ends_inside_quotes(F.col("text")))).first()
+    return (
+        lines.where(~is_blank(text))
+        .groupBy("part")
+        .agg(
+            F.min(F.struct("record_no", text.alias("text"))).alias("header"),
+            F.bool_or(ends_inside_quotes(F.col("text"))).alias("spans_lines"),
+        )
+        .collect()
+    )
 
 
-def _join_continued_lines(lines: DataFrame, path: str) -> DataFrame:
+def _join_continued_lines(lines: DataFrame, scratch: Scratch, path: str) -> DataFrame:
     """Merge the lines of each record that spans several.
 
     Lines with an odd number of quotes alternately open and close such a record, so a running
     count of them tells every line which record, if any, it is part of.
     """
-    scratch = Scratch(lines.sparkSession, "csv-lines")
-    landed = scratch.keep(
-        lines.withColumns({"file": F.lit(path), "turns": has_odd_quotes(F.col("text")).cast("int")})
-    )
     counted = running_total(
-        landed,
+        lines.withColumn("turns", has_odd_quotes(F.col("text")).cast("int")),
         "turns_so_far",
         F.col("turns"),
-        keys=["file"],
+        keys=["part"],
         order=["record_no"],
-        chunk=F.shiftright("record_no", 22),
+        chunk=F.shiftright("record_no", 18),
     )
     span = "CASE WHEN turns = 1 OR turns_so_far % 2 = 1 THEN (turns_so_far + 1) div 2 END"
-    marked = scratch.keep(counted.withColumn("span", F.expr(span)).drop("file"))
-    scratch.release(landed)
+    marked = scratch.keep(counted.withColumn("span", F.expr(span)))
+    scratch.release(lines)
 
-    spans = marked.where("span IS NOT NULL").groupBy("span")
+    spans = marked.where("span IS NOT NULL").groupBy("part", "span")
     opens = F.expr("turns = 1 AND turns_so_far % 2 = 1") & ends_inside_quotes(F.col("text"))
     whole = F.expr(f"sum(turns) = 2 AND sum(octet_length(text) + 1) <= {MAX_RECORD_BYTES}")
     if not spans.agg((F.bool_or(opens) & whole).alias("sound")).where("NOT sound").isEmpty():
@@ -106,4 +149,4 @@ def _join_continued_lines(lines: DataFrame, path: str) -> DataFrame:
     joined = spans.agg(
         F.min("record_no").alias("record_no"), F.array_join(F.expr(in_order), "\n").alias("text")
     )
-    return marked.where("span IS NULL").select("record_no", "text").union(joined.drop("span"))
+    return marked.where("span IS NULL").select(lines.columns).unionByName(joined.drop("span"))

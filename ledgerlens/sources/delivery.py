@@ -10,7 +10,6 @@ from ledgerlens import schemas
 from ledgerlens.errors import SourceError
 from ledgerlens.functions.columns import small_table, union_all
 from ledgerlens.runtime.filesystem import Folder
-from ledgerlens.runtime.scratch import Scratch
 from ledgerlens.sources.csv_file import CsvFile, header_cells, read_csv_file
 from ledgerlens.sources.dataset import Dataset
 from ledgerlens.sources.manifest import Source, sources_of
@@ -73,10 +72,9 @@ class FolderDelivery(Delivery):
     def _open(self, source: Source) -> CsvFile:
         if source not in self._opened:
             file = read_csv_file(self.spark, f"{self._folder}/{source.file}")
-            if "id" not in source.column_names(file.header):
-                # Numbering takes several passes, and Spark may cut the file differently in each.
-                file = CsvFile(file.header, Scratch(self.spark, "csv-records").keep(file.records))
-            self._opened[source] = file
+            # Giving rows an id takes several passes, which must all see the same record numbers.
+            has_id = "id" in source.column_names(file.header)
+            self._opened[source] = file if has_id else file.landed()
         return self._opened[source]
 
 
