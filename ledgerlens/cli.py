@@ -90,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     refresh.add_argument("--lenient", action="store_true", help="quarantine malformed records")
     refresh.add_argument("--jdbc-url", help="also publish the tables to this database")
-    refresh.add_argument("--namespace", help="also publish tables and views in this catalog database")
+    refresh.add_argument("--namespace", help="a catalog database for the tables and views")
     refresh.set_defaults(action=_refresh)
 
     check = commands.add_parser("check", help="fail if a stored table breaks a key constraint")

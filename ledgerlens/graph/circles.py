@@ -29,12 +29,13 @@ def circular_transfers(transactions: DataFrame, within: timedelta = DAY) -> Data
         .withColumn("slot", time_slot(F.col("created_at"), within))
         .withColumn("period", F.expr("explode(array(slot - 1, slot))"))
     )
-    scratch = Scratch(transactions.sparkSession, "round-trips")
+    scratch = Scratch(transactions.sparkSession, "circles")
     routes = scratch.keep(_routes_by_traffic(hops.select(_ROUTE).distinct()))
     legs = _circles(routes).selectExpr(
         "*",
-        """stack(3, 1, first_card, second_card, 2, second_card, third_card, 3, third_card, first_card)
-           AS (leg, sender, receiver)""",
+        """stack(3, 1, first_card, second_card,
+                    2, second_card, third_card,
+                    3, third_card, first_card) AS (leg, sender, receiver)""",
     )
     transfers = lookup(hops, legs, _ROUTE).select(*_TRIP, "period", "slot", "leg", "created_at")
 

@@ -27,8 +27,8 @@ def flagged_funds_trace(transactions: DataFrame, cards: DataFrame) -> DataFrame:
 
     reached = None
     for step in count(1):
-        previous = reached
-        reached, found = scratch.measure(_arrive(reached, taken, step), moved=F.count_if("improved"))
+        previous, arrivals = reached, _arrive(reached, taken, step)
+        reached, found = scratch.measure(arrivals, moved=F.count_if("improved"))
         scratch.release(previous)
         if not found["moved"]:
             break

@@ -72,7 +72,7 @@ def load_cards(
 
 
 def load_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the transactions file. Unreadable amounts become 0, and unreadable keys and times null."""
+    """Load the transactions file. Bad amounts become 0, and bad keys and times null."""
     return _load_table(spark, data_dir, output, "transactions")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.graph import communities, components, flow_rank, funds_trace, round_trips
+from ledgerlens.graph import circles, communities, components, flow_rank, funds_trace
 from ledgerlens.sources.dataset import Dataset
 
 
@@ -19,7 +19,7 @@ def duplicate_user_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def circular_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find money that passes through two other cards and returns to its sender within a day."""
-    return round_trips.circular_transfers(Dataset(spark, data_dir).transactions)
+    return circles.circular_transfers(Dataset(spark, data_dir).transactions)
 
 
 def flagged_funds_trace(spark: SparkSession, data_dir: str) -> DataFrame:

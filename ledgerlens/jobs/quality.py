@@ -62,7 +62,8 @@ def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def narrow_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the delivered tables with 32-bit keys, and list the cells that are no such key."""
-    return keys.load_with_narrow_keys(TableDelivery.at(spark, data_dir), warehouse_at(spark, output))
+    delivery = TableDelivery.at(spark, data_dir)
+    return keys.load_with_narrow_keys(delivery, warehouse_at(spark, output))
 
 
 def integrity_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

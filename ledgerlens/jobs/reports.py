@@ -43,7 +43,9 @@ def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(reconciliation.balance_reconciliation(data.users, data.cards))
 
 
-def scheduled_payment_risk(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def scheduled_payment_risk(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Warn which upcoming scheduled payments are bound to fail, and why."""
     data = Dataset(spark, data_dir)
     payments = data.read("scheduled_payments")

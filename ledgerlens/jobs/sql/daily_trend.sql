@@ -1,6 +1,7 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(created_at)::DATE, max(created_at)::DATE, INTERVAL 1 DAY))::DATE
-        AS transaction_date
+    SELECT unnest(
+        generate_series(min(created_at)::DATE, max(created_at)::DATE, INTERVAL 1 DAY)
+    )::DATE AS transaction_date
     FROM bank_transactions
 ),
 daily AS (

@@ -1,7 +1,8 @@
 WITH
 {{shared/delivery}},
 listed AS (
-    SELECT entry_key, column_no, raw_header, column_name, if(decoded, 'decoded', 'unmapped') AS origin
+    SELECT entry_key, column_no, raw_header, column_name,
+           if(decoded, 'decoded', 'unmapped') AS origin
     FROM headers
     UNION ALL
     SELECT entry_key, NULL, NULL, regexp_replace(name, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), 'absent'

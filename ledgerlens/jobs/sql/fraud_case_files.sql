@@ -15,5 +15,6 @@ trails AS (
 SELECT c.*, t.created_at AS previous_sent_at, coalesce(logs, 0) AS log_count, last_log_at,
        last_message
 FROM cases c
-ASOF LEFT JOIN bank_transactions t ON t.from_card_id = c.from_card_id AND c.created_at > t.created_at
+ASOF LEFT JOIN bank_transactions t
+    ON t.from_card_id = c.from_card_id AND c.created_at > t.created_at
 LEFT JOIN trails ON trails.transaction_id = c.transaction_id

@@ -27,4 +27,5 @@ rejected AS (
     FROM links l JOIN rejected p ON p.table_name = l.parent AND p.id = l.parent_id
 )
 SELECT c.table_name, c.id, coalesce(reason, 'parent_rejected') AS reason
-FROM checked c SEMI JOIN rejected r ON r.table_name = c.table_name AND r.id IS NOT DISTINCT FROM c.id
+FROM checked c
+SEMI JOIN rejected r ON r.table_name = c.table_name AND r.id IS NOT DISTINCT FROM c.id

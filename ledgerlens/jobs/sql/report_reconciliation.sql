@@ -14,7 +14,8 @@ figures AS (
     )
     WHERE report_day IS NOT NULL GROUP BY report_day
 )
-SELECT * REPLACE (reported_amount::DOUBLE AS reported_amount, actual_amount::DOUBLE AS actual_amount),
+SELECT * REPLACE (reported_amount::DOUBLE AS reported_amount,
+                  actual_amount::DOUBLE AS actual_amount),
        (f.reported_amount - f.actual_amount)::DOUBLE AS amount_gap,
        CASE WHEN report_count = 0 THEN 'no_report'
             WHEN actual_transactions = 0 THEN 'no_transactions'

@@ -8,7 +8,8 @@ chosen AS (
 applied AS (
     SELECT c.*, if(c.id IN (SELECT id FROM bank_transactions), 'updated', 'inserted') AS outcome
     FROM chosen c ANTI JOIN bank_transactions s
-        ON s.id = c.id AND coalesce(s.received_at, '-infinity') >= coalesce(c.received_at, '-infinity')
+        ON s.id = c.id
+       AND coalesce(s.received_at, '-infinity') >= coalesce(c.received_at, '-infinity')
 )
 SELECT * REPLACE (amount::DOUBLE AS amount) FROM (
     SELECT * FROM applied

@@ -33,7 +33,9 @@ def stream_latest_transactions(
     return money_as_double(store.read(transactions.LATEST_TABLE))
 
 
-def stream_fraud_signals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_fraud_signals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Raise fraud alerts as transactions arrive, and only once for a row that is sent again."""
     data, store = Dataset(spark, data_dir), warehouse_at(spark, output)
     alerts.stream_fraud_signals(data.stream("transactions"), data.cards, store).awaitTermination()
@@ -47,14 +49,18 @@ def stream_card_bursts(spark: SparkSession, data_dir: str, output: str | None =
     return store.read(alerts.BURSTS_TABLE)
 
 
-def stream_daily_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_daily_summary(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the daily summary current, correcting past days when late rows arrive."""
     data, store = Dataset(spark, data_dir), warehouse_at(spark, output)
     totals.stream_daily_summary(data.stream("transactions"), store).awaitTermination()
     return money_as_double(store.read(totals.DAILY_TABLE))
 
 
-def stream_user_standing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_user_standing(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep every user's VIP and inactivity standing current, also for users who fall silent."""
     data, store = Dataset(spark, data_dir), warehouse_at(spark, output)
     arriving = data.stream("transactions")

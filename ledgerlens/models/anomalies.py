@@ -26,14 +26,19 @@ def transaction_anomaly_scores(
     behind its own influence. Cards with little history lean on the habits of the whole bank.
     ``rule_flagged`` tells whether the fixed rules have caught the transaction anyway.
     """
+    part_shares = {
+        name: F.expr(f"({count} + 1) / (count(day_part) + {len(_DAY_PARTS)})")
+        for name, count in _DAY_PARTS.items()
+    }
     described, bank = Scratch(transactions.sparkSession, "anomalies").measure(
         _describe(transactions, cards, policy),
         size=F.expr("zeroifnull(avg(size))"),
         square=F.expr("zeroifnull(avg(size * size))"),
-        **{name: F.expr(f"({count} + 1) / (count(day_part) + 8)") for name, count in _DAY_PARTS.items()},
+        **part_shares,
     )
-    usual_size = f"(size_sum - size + {_PRIOR * bank['size']}D) / (sized - 1 + {_PRIOR})"
-    usual_square = f"(square_sum - size * size + {_PRIOR * bank['square']}D) / (sized - 1 + {_PRIOR})"
+    others = f"(sized - 1 + {_PRIOR})"
+    usual_size = f"(size_sum - size + {_PRIOR * bank['size']}D) / {others}"
+    usual_square = f"(square_sum - size * size + {_PRIOR * bank['square']}D) / {others}"
     variance = f"greatest({usual_square} - pow({usual_size}, 2), {_MIN_VARIANCE})"
     by_part = ", ".join(f"{name} - 1 + {_PRIOR * bank[name]}D" for name in _DAY_PARTS)
     surprises = {

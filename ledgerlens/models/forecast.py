@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BASELINE_WEEKS = 4
+BASELINE_DAYS = 28
 
 
 def daily_volume_forecast(
@@ -31,7 +31,7 @@ def daily_volume_forecast(
         """zeroifnull(try_divide(sum(age div 7 * count) - middle_week * sum(count),
                                  weeks * (weeks * weeks - 1) / 12)) AS slope""",
         f"array({', '.join(by_weekday)}) AS shares",
-        f"sum(count) FILTER (WHERE age div 7 < {BASELINE_WEEKS}) / {7 * BASELINE_WEEKS} AS baseline",
+        f"sum(count) FILTER (WHERE age < {BASELINE_DAYS}) / {BASELINE_DAYS} AS baseline",
     )
     week_total = "mean_total + slope * (floor(-ahead / 7) - middle_week)"
     return fitted.withColumn("ahead", F.expr(f"explode(sequence(1, {days}))")).selectExpr(

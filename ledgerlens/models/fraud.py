@@ -63,7 +63,7 @@ class FraudModel:
         return cls(fit_classifier(held_out, FEATURES, "fraud"), receivers)
 
     def score(self, transactions: DataFrame, cards: DataFrame, since: datetime) -> DataFrame:
-        """``fraud_score``, a probability, for each ``transaction_id`` first made at or after a time."""
+        """``fraud_score``, a probability, for each ``transaction_id`` first made since a time."""
         recent = _describe(transactions, cards).where(f"created_at >= {time_sql(since)}")
         described = lookup(recent, self.receivers, "to_card_id", "left")
         score = probability(self.classifier, FEATURES)

@@ -11,7 +11,7 @@ from ledgerlens.operators.accounts import user_ids, with_sender
 from ledgerlens.policy import DEFAULT_POLICY, Policy
 from ledgerlens.runtime.scratch import Scratch
 
-# Transactions a day while the user was sending, and how many the silence since has cost at that pace.
+# Transactions a day while the user was sending, and how many have been missed since at that pace.
 _PACE = "(recent + older) / (known_days - silent_days + 30)"
 _MISSED = f"{_PACE} * silent_days"
 FEATURES = (
@@ -34,7 +34,7 @@ def inactivity_prediction(
     cutoff: datetime,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """For users active at ``cutoff``, the probability of sending nothing for the rule's next period.
+    """For users active at ``cutoff``, the probability of being silent for the rule's next period.
 
     The model learns from the same question asked one period earlier, whose answer is known by the
     cutoff. Nothing from the cutoff on is read.

@@ -38,7 +38,9 @@ def card_limit_estimates(cards: DataFrame, users: DataFrame, held_out_from: date
     )
     is_example = "known_limit IS NOT NULL AND NOT held_out"
     type_levels = (
-        described.where(is_example).groupBy("type_key").agg(F.expr("avg(ln(known_limit)) AS type_level"))
+        described.where(is_example)
+        .groupBy("type_key")
+        .agg(F.expr("avg(ln(known_limit)) AS type_level"))
     )
     rows = lookup(described, type_levels, "type_key", "left")
     model = fit_regression(rows.where(is_example), FEATURES, "ln(known_limit)")
@@ -47,13 +49,14 @@ def card_limit_estimates(cards: DataFrame, users: DataFrame, held_out_from: date
 
 
 def _describe(cards: DataFrame, users: DataFrame) -> DataFrame:
+    type_key = F.when(F.isnotnull("card_type"), F.xxhash64(label("card_type")))
     per_card = (
         cards.where("id IS NOT NULL")
         .groupBy(F.col("id").alias("card_id"))
         .agg(
             F.min("limit_amount").alias("lowest_limit"),
             F.min("created_at").alias("issued_at"),
-            F.min(F.when(F.isnotnull("card_type"), F.xxhash64(label("card_type")))).alias("type_key"),
+            F.min(type_key).alias("type_key"),
             F.max("balance").alias("balance"),
             F.min("user_id").alias("user_id"),
         )

@@ -20,7 +20,7 @@ def feature_vector(features: Sequence[str]) -> Column:
 
 
 def fit_classifier(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """Logistic regression by Newton steps, which with few features take only a handful of passes."""
+    """Logistic regression by Newton steps, which take only a handful of passes."""
     return _fit(rows, features, label, "binomial", prior_weight=0.5)
 
 

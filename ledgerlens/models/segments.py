@@ -28,7 +28,9 @@ def user_segments(
     """
     scratch = Scratch(users.sparkSession, "segments")
     spreads = {name: F.stddev_pop(name) for name in _LEVELS}
-    levels, found = scratch.measure(_levels(users, cards, transactions), **spreads, users=F.count("*"))
+    levels, found = scratch.measure(
+        _levels(users, cards, transactions), users=F.count("*"), **spreads
+    )
     if not found["users"]:
         return levels.withColumn("segment", F.lit(0))
 

@@ -25,9 +25,8 @@ NUMBER_COLUMNS = MONEY_COLUMNS + COUNT_COLUMNS
 # Also catches names such as ``updated_by``, whose text is then lost.
 TIME_NAME = "_at$|date"
 
-# Where a row came from and how many cells it had. Both pass through cleaning untouched.
-RECORD_NO = "_record_no"
-CELL_COUNT = "_cell_count"
+# Columns that describe the record behind a row. They pass through cleaning untouched.
+PROVENANCE = RECORD_NO, RECORD_TEXT, CELL_COUNT = "_record_no", "_record_text", "_cell_count"
 
 
 def cleaning_of(name: str) -> str:
@@ -40,15 +39,15 @@ def cleaning_of(name: str) -> str:
 
 
 def text_table(records: DataFrame, header: Sequence[str]) -> DataFrame:
-    """A row per non-blank record: a text column per header cell, ``RECORD_NO`` and ``CELL_COUNT``.
+    """A row per non-blank record, with a text column per header cell and the ``PROVENANCE``.
 
     Missing tokens are null, and so are the cells that a short record lacks.
     """
     text = F.col("record_text")
-    split = records.where(~is_blank(text)).select("record_no", split_cells(text).alias("cells"))
+    split = records.where(~is_blank(text)).withColumn("cells", split_cells(text))
     values = [cells.unless_missing_sql(f"get(cells, {place})") for place in range(len(header))]
-    table = split.selectExpr(*values, "record_no", "size(cells)")
-    return table.toDF(*header, RECORD_NO, CELL_COUNT)
+    table = split.selectExpr(*values, "record_no", "record_text", "size(cells)")
+    return table.toDF(*header, *PROVENANCE)
 
 
 def decode_columns(table: DataFrame, source: Source) -> DataFrame:

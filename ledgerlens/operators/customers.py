@@ -63,7 +63,7 @@ def blocked_user_register(
 def vip_rule_agreement(
     users: DataFrame, cards: DataFrame, transactions: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Users who are VIPs by the staff's flag, the VIP table or the VIP view, and whether all agree."""
+    """VIPs by the staff's flag, the VIP table or the VIP view, and whether the three agree."""
     per_card = transactions.groupBy(F.col("from_card_id").alias("id")).agg(
         F.sum("amount").alias("sent")
     )
@@ -111,8 +111,9 @@ def user_risk_profile(
     )
     sums = ["sent_count", "sent_amount", "received_count", "received_amount"]
     sums += ["failed_count", "flagged_count"]
+    per_card = sent.join(received, "card_id", "full")
     per_user = (
-        lookup(card_owners(cards, "card_id"), sent.join(received, "card_id", "full"), "card_id", "left")
+        lookup(card_owners(cards, "card_id"), per_card, "card_id", "left")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("card_count"),
@@ -232,7 +233,7 @@ def inactivity_backfill(
     last_month: date,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Replay the inactivity rule at the start of each month, counting who left and who came back."""
+    """Replay the inactivity rule at each month start, counting who left and who came back."""
     first_check = f"DATE '{first_month.replace(day=1)}'"
     last_no = (last_month.year - first_month.year) * 12 + last_month.month - first_month.month
     if last_no < 0:

@@ -23,7 +23,7 @@ def approx_active_users(
     """Distinct users who sent money on each date, and in the inactivity rule's days up to it."""
     card_days = transactions.select("from_card_id", day_of("created_at").alias("day")).dropna()
     daily = (
-        with_sender(card_days, cards)
+        with_sender(card_days.distinct(), cards)
         .groupBy("day")
         .agg(F.hll_sketch_agg("user_id", _HLL_BITS).alias("users"))
     )
@@ -78,7 +78,10 @@ def approx_heavy_cards(
     return (
         sides.where("card IS NOT NULL")
         .groupBy("side")
-        .agg(F.count("*").alias("side_rows"), F.expr(f"approx_top_k(card, {most}, {tracked}) AS top"))
+        .agg(
+            F.count("*").alias("side_rows"),
+            F.expr(f"approx_top_k(card, {most}, {tracked}) AS top"),
+        )
         .selectExpr("side", "inline(top) AS (card_id, estimated_rows)", "side_rows")
         .where(f"estimated_rows >= {cut}D * side_rows")
     )
@@ -93,7 +96,8 @@ def approx_table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         sketch = f"hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {_HLL_BITS})"
         return f"""struct(
             {sql_text(column)} AS column_name, count(*) AS row_count,
-            count_if({name} IS NULL) AS null_rows, hll_sketch_estimate({sketch}) AS distinct_values)"""
+            count_if({name} IS NULL) AS null_rows,
+            hll_sketch_estimate({sketch}) AS distinct_values)"""
 
     return union_all(
         table.selectExpr(f"array({', '.join(map(profile, table.columns))}) AS profiles").selectExpr(

@@ -34,7 +34,7 @@ def daily_fraud_summary(
 def fraud_cases(
     transactions: DataFrame, cards: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """One case per flagged ``transaction_id``: its row with the gravest reason, then the earliest."""
+    """One case per flagged ``transaction_id``: its earliest row with the gravest reason."""
     gravest_first = Window.partitionBy("id").orderBy(
         reason_rank(), F.asc_nulls_last("created_at"), "from_card_id"
     )
@@ -111,8 +111,8 @@ def fraud_rule_precision(
         )
     )
     # One row per rule at most, so they are listed next to their total.
-    totalled = per_reason.selectExpr("collect_list(struct(*)) AS reasons", "sum(confirmed) AS frauds")
-    return totalled.selectExpr("inline(reasons)", "frauds").selectExpr(
+    listed = per_reason.selectExpr("collect_list(struct(*)) AS reasons", "sum(confirmed) AS frauds")
+    return listed.selectExpr("inline(reasons)", "frauds").selectExpr(
         *per_reason.columns,
         "try_divide(confirmed, decided) AS precision",
         "try_divide(confirmed, frauds) AS recall",

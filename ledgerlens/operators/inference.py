@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlens.errors import SourceError
 from ledgerlens.functions import cells
 from ledgerlens.functions.columns import named
-from ledgerlens.operators.cleaning import CELL_COUNT, RECORD_NO, text_table, unique_names
+from ledgerlens.operators.cleaning import CELL_COUNT, PROVENANCE, text_table, unique_names
 from ledgerlens.sources.csv_file import read_csv_file
 
 # Text that may look like a number, such as a phone number, and must not become one.
@@ -57,5 +57,5 @@ def scan_csv(spark: SparkSession, path: str, infer_types: bool = True) -> DataFr
     table = text_table(file.records, unique_names(file.header))
     if not table.where(F.col(CELL_COUNT) > len(file.header)).isEmpty():
         raise SourceError(f"too many cells in a record of {path}")
-    table = table.drop(RECORD_NO, CELL_COUNT)
+    table = table.drop(*PROVENANCE)
     return with_inferred_types(table) if infer_types else table

@@ -1,6 +1,6 @@
-"""Key constraints as checks. Parquet enforces none, so these report what a database would refuse."""
+"""Key constraints as checks. Parquet enforces none; these report what a database would refuse."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -118,7 +118,8 @@ def check_foreign_key(
         .groupBy(F.col(column).alias("missing_id"))
         .agg(F.count("*").alias("child_rows"), F.min(child_key).alias("first_child_id"))
     )
-    return lookup(wanted, parent.select(F.col(key).alias("missing_id")), "missing_id", "left_anti")
+    present = parent.select(F.col(key).alias("missing_id")).distinct()
+    return wanted.join(present, "missing_id", "left_anti")
 
 
 def duplicate_keys(tables: Mapping[str, DataFrame], constraints: Constraints = BANK) -> DataFrame:
@@ -206,14 +207,14 @@ def integrity_report(
         checks.append(check(*key, "primary_key", "1", f"value IS NOT NULL AND {rows(*key)} > 1"))
     for fk in constraints.foreign_keys:
         parents = rows(fk.parent, constraints.primary_keys[fk.parent])
-        orphaned = f"value IS NOT NULL AND {parents} = 0"
-        checks.append(check(fk.table, fk.column, "foreign_key", rows(fk.table, fk.column), orphaned))
+        key, orphaned = (fk.table, fk.column), f"value IS NOT NULL AND {parents} = 0"
+        checks.append(check(*key, "foreign_key", rows(*key), orphaned))
 
     report = counted.selectExpr(_inline(checks))
     return _require_clean(report, constraints) if strict else report
 
 
-def _inline(structs) -> str:
+def _inline(structs: Iterable[str]) -> str:
     return "inline(array(" + ", ".join(f"struct({fields})" for fields in structs) + "))"
 
 

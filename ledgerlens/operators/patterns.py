@@ -58,9 +58,10 @@ def split_limit_evasion(transactions: DataFrame, cards: DataFrame) -> DataFrame:
         .where("amount > 0")
         .dropna()
     )
-    payments = lookup(successes, sender_limits(cards), "from_card_id").where("amount <= limit_amount")
     return (
-        payments.distinct()
+        lookup(successes, sender_limits(cards), "from_card_id")
+        .where("amount <= limit_amount")
+        .distinct()
         .groupBy(
             F.col("from_card_id").alias("card_id"),
             day_of("created_at").alias("transaction_date"),
@@ -118,11 +119,12 @@ def merge_bursts(pieces: DataFrame, gap: timedelta = timedelta(minutes=5)) -> Da
         F.sum("attempts").alias("attempts"),
         F.sum("failed_attempts").alias("failed_attempts"),
     ]
-    slots = pieces.groupBy("card_id", time_slot(F.col("started_at"), gap).alias("slot")).agg(*totals)
     in_order = Window.partitionBy("card_id").orderBy("slot")
     quiet_since = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("after_gap", F.col("started_at") > quiet_since + interval(gap))
+        pieces.groupBy("card_id", time_slot(F.col("started_at"), gap).alias("slot"))
+        .agg(*totals)
+        .withColumn("after_gap", F.col("started_at") > quiet_since + interval(gap))
         .withColumn("burst", F.count_if("after_gap").over(in_order))
         .groupBy("card_id", "burst")
         .agg(*totals)

@@ -12,7 +12,9 @@ from ledgerlens.operators.ordered import running_total
 from ledgerlens.policy import DEFAULT_POLICY, Policy
 
 
-def report_reconciliation(reports: DataFrame, transactions: DataFrame, cards: DataFrame) -> DataFrame:
+def report_reconciliation(
+    reports: DataFrame, transactions: DataFrame, cards: DataFrame
+) -> DataFrame:
     """Day by day, the counts and amounts that the desks reported next to the recomputed ones."""
     declared = (
         reports.where("report_date IS NOT NULL")

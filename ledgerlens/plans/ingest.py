@@ -13,7 +13,9 @@ from ledgerlens.functions.columns import conform
 from ledgerlens.functions.records import cell_count
 from ledgerlens.operators.cleaning import (
     CELL_COUNT,
+    PROVENANCE,
     RECORD_NO,
+    RECORD_TEXT,
     clean_source,
     clean_table,
     text_table,
@@ -51,24 +53,26 @@ def load_source(delivery: Delivery, source: Source, warehouse: Warehouse) -> Loa
             F.count("*").alias("rows"),
             F.count_if(F.col(CELL_COUNT) > len(header)).alias("too_long"),
         )
-        warehouse.publish(source.table, rows.drop(RECORD_NO, CELL_COUNT), require_sound_records)
+        warehouse.publish(source.table, rows.drop(*PROVENANCE), require_sound_records)
     except SourceError as error:
         return LoadResult(source, error=str(error))
     return LoadResult(source, counts.get["rows"], counts.get["rows"])
 
 
 def stage_table(delivery: Delivery, table: str, scratch: Scratch) -> DataFrame | None:
-    """Clean one of the bank's delivered tables into scratch space, with ``RECORD_NO``.
+    """Clean one of the bank's delivered tables into scratch space, for a merge to read.
 
-    Returns ``None`` if ``load_source`` would fail, so that a merge never mistakes a failure for
-    an empty snapshot.
+    Rows keep their ``RECORD_NO``, and those without a usable id their ``RECORD_TEXT``. Returns
+    ``None`` if ``load_source`` would fail, so that a failure never looks like an empty snapshot.
     """
     for source in delivery.delivered(table):
-        header = delivery.header(source)
-        rows = clean_source(delivery, source)
-        staged, found = scratch.measure(rows, too_long=F.count_if(F.col(CELL_COUNT) > len(header)))
+        text_if_needed = F.when(F.isnull("id"), F.col(RECORD_TEXT))
+        staged, found = scratch.measure(
+            clean_source(delivery, source).withColumn(RECORD_TEXT, text_if_needed),
+            too_long=F.count_if(F.col(CELL_COUNT) > len(delivery.header(source))),
+        )
         if not found["too_long"]:
-            return conform(staged, f"{BANK_TABLES[table]}, {RECORD_NO} bigint")
+            return conform(staged, f"{BANK_TABLES[table]}, {RECORD_NO} long, {RECORD_TEXT} string")
     return None
 
 
@@ -129,7 +133,7 @@ def ingest_leniently(delivery: Delivery, warehouse: Warehouse, run_at: datetime)
         except SourceError as error:
             return LoadResult(source, error=str(error))
         sound = delivery.records(source).where(cell_count(F.col("record_text")) == len(header))
-        rows = clean_table(text_table(sound, header), source).drop(RECORD_NO, CELL_COUNT)
+        rows = clean_table(text_table(sound, header), source).drop(*PROVENANCE)
         counts = Observation()
         warehouse.publish(source.table, rows.observe(counts, F.count("*").alias("rows")))
         stored = counts.get["rows"]

@@ -13,7 +13,7 @@ from ledgerlens import schemas
 from ledgerlens.functions.columns import conform
 from ledgerlens.functions.times import time_sql
 from ledgerlens.operators import changes
-from ledgerlens.operators.cleaning import RECORD_NO
+from ledgerlens.operators.cleaning import RECORD_NO, RECORD_TEXT
 from ledgerlens.operators.views import daily_summary
 from ledgerlens.plans.ingest import stage_table
 from ledgerlens.policy import DEFAULT_POLICY, Policy
@@ -44,10 +44,12 @@ def upsert_transactions(delivery: Delivery, store: TableStore, run_at: datetime)
     with Scratch(store.spark, "upsert") as scratch:
         delivered = stage_table(delivery, TRANSACTIONS_TABLE, scratch)
         if delivered is not None:
-            unidentified = delivered.where("id IS NULL").withColumnRenamed(RECORD_NO, "record_no")
+            unidentified = delivered.where("id IS NULL").selectExpr(
+                f"{RECORD_NO} AS record_no", f"{RECORD_TEXT} AS record_text"
+            )
             _append_once(store, UNIDENTIFIED_TABLE, unidentified, run_at)
             stored = store.read(TRANSACTIONS_TABLE, near=delivered)
-            found = changes.transaction_changes(stored, delivered, RECORD_NO)
+            found = changes.transaction_changes(stored, delivered.drop(RECORD_TEXT), RECORD_NO)
             stamped = scratch.keep(found.selectExpr("*", f"{now} AS changed_at"))
             store.upsert(TRANSACTIONS_TABLE, stamped, ["id"])
 
@@ -76,7 +78,8 @@ def merge_card_history(delivery: Delivery, store: TableStore, run_at: datetime)
     with Scratch(store.spark, "card-history") as scratch:
         cards = stage_table(delivery, "cards", scratch)
         if cards is not None:
-            history, snapshot = store.read(CARD_HISTORY_TABLE), changes.card_states(cards, [RECORD_NO])
+            history = store.read(CARD_HISTORY_TABLE)
+            snapshot = changes.card_states(cards, [RECORD_NO])
             merged = changes.apply_snapshot(history, snapshot, "card_id", run_at)
             store.replace(CARD_HISTORY_TABLE, merged)
     return store.read(CARD_HISTORY_TABLE)

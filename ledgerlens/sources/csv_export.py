@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlens.functions.cells import unless_missing_sql
 from ledgerlens.functions.columns import sql_name
-from ledgerlens.sources.store import checked_name
+from ledgerlens.sources.store import folder_name
 
 # Spark's defaults would trim values, escape with backslashes and cut times to milliseconds.
 _DIALECT = {
@@ -24,7 +24,7 @@ ROWS_PER_PART = 1_000_000
 def write_csv(rows: DataFrame, location: str, table: str) -> None:
     """Replace the export ``<location>/<table>``, a folder of headered parts."""
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_PART)
-    writer.mode("overwrite").csv(f"{location}/{checked_name(table)}")
+    writer.mode("overwrite").csv(f"{location}/{folder_name(table)}")
 
 
 def scan_staged(
@@ -32,6 +32,6 @@ def scan_staged(
 ) -> DataFrame:
     """Read an export back. As in any delivered file, empty text and missing tokens are null."""
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    rows = reader.csv(f"{location}/{checked_name(table)}")
+    rows = reader.csv(f"{location}/{folder_name(table)}")
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     return rows.withColumns({name: F.expr(unless_missing_sql(sql_name(name))) for name in texts})

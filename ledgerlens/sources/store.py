@@ -6,14 +6,14 @@ to a new folder, and takes effect when a small version file names it::
     <root>/tables/<name>/versions/0000000002.json
     <root>/tables/<name>/data/rows-<id>/[table_bucket=<n>/]part-*.parquet
 
-Nothing large is ever renamed, so this works on object stores too. A table has one writer at a time.
+Nothing large is renamed, so this works on object stores too. A table has one writer at a time.
 """
 
 import dataclasses
 import json
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ from ledgerlens.errors import MissingTableError
 from ledgerlens.runtime.filesystem import OwnFolders
 
 MAX_BUCKETS = 1024
+MAX_FOLDERS_PER_BUCKET = 32
 # How many newer versions a reader can fall behind before its files may be removed.
 RETAINED_VERSIONS = 20
 _BUCKET = "table_bucket"
@@ -34,11 +35,9 @@ def id_ranges(column: str) -> str:
     return f"shiftright({column}, 24)"
 
 
-def checked_name(table: str) -> str:
-    """Table names come from manifests and become folder names, so they must not be paths."""
-    if not re.fullmatch(r"[^\W_][\w .-]*", table):
-        raise ValueError(f"{table!r} is not a usable table name")
-    return table
+def folder_name(table: str) -> str:
+    """A table's name as one plain folder name. Manifests supply names, and none may be a path."""
+    return re.sub(r"[^\w-]|\A_", lambda odd: f"~{odd[0].encode().hex()}", table) or "~"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -50,6 +49,9 @@ class _Version:
     progress: dict = dataclasses.field(default_factory=dict)
     written: Sequence[str] = ()
 
+    def without(self, folders: Sequence[str]) -> "_Version":
+        return dataclasses.replace(self, folders=sorted(set(self.folders) - set(folders)))
+
 
 class TableStore:
     """Named tables that change all at once or not at all.
@@ -81,7 +83,10 @@ class TableStore:
     def read(
         self, name: str, near: DataFrame | None = None, before_last_write: bool = False
     ) -> DataFrame:
-        """The table's rows; with ``near``, at least those that share a bucket with these rows."""
+        """The table's rows, now or as they were ``before_last_write``.
+
+        With ``near``, buckets that none of those rows fall into may be skipped.
+        """
         version = self._existing(name)
         if before_last_write:
             version = self._load(name, version.number - 1)
@@ -126,8 +131,7 @@ class TableStore:
         """Replace the stored rows of the buckets that ``changes`` touch with ``update(rows)``."""
         version = self._existing(name)
         touched = _touched(version, changes)
-        rest = dataclasses.replace(version, folders=sorted(set(version.folders) - set(touched)))
-        self._extend(name, rest, update(self._scan(version, touched)), progress)
+        self._extend(name, version.without(touched), update(self._scan(version, touched)), progress)
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], *, progress: dict | None = None
@@ -141,6 +145,14 @@ class TableStore:
 
         self.merge(name, rows, update, progress=progress)
 
+    def compact(self, name: str) -> None:
+        """Rewrite the buckets that many appends have left in many folders. No row changes."""
+        version = self._latest(name)
+        pieces = Counter(map(_bucket_of, version.folders))
+        scattered = [f for f in version.folders if pieces[_bucket_of(f)] > MAX_FOLDERS_PER_BUCKET]
+        if scattered:
+            self._extend(name, version.without(scattered), self._scan(version, scattered), None)
+
     def _extend(
         self,
         name: str,
@@ -150,7 +162,7 @@ class TableStore:
         check: Callable[[], None] | None = None,
     ) -> None:
         """Write ``rows`` and commit a version made of them and the folders of ``base``."""
-        folder = self._folder.fresh(f"tables/{checked_name(name)}/data/rows")
+        folder = self._folder.fresh(f"tables/{folder_name(name)}/data/rows")
         try:
             written = self._write(rows, folder, base.bucket_by)
             if check:
@@ -221,17 +233,21 @@ class TableStore:
 
     @staticmethod
     def _version_file(name: str, number: int) -> str:
-        return f"tables/{checked_name(name)}/versions/{number:010d}.json"
+        return f"tables/{folder_name(name)}/versions/{number:010d}.json"
 
 
 def _bucket_sql(bucket_by: str) -> str:
     return f"coalesce(pmod({bucket_by}, {MAX_BUCKETS}), 0)"
 
 
+def _bucket_of(folder: str) -> str:
+    return folder.rpartition("/")[2]
+
+
 def _touched(version: _Version, rows: DataFrame) -> Sequence[str]:
     """The folders of the buckets that ``rows`` fall into. Collects ``MAX_BUCKETS`` at most."""
     if version.bucket_by is None or len(version.folders) <= 1:
         return version.folders
     buckets = rows.selectExpr(_bucket_sql(version.bucket_by)).distinct().collect()
     wanted = {f"{_BUCKET}={bucket}" for (bucket,) in buckets}
-    return [folder for folder in version.folders if folder.rpartition("/")[2] in wanted]
+    return [folder for folder in version.folders if _bucket_of(folder) in wanted]

@@ -51,7 +51,7 @@ def stream_card_bursts(
     gap: timedelta = timedelta(minutes=5),
     min_attempts: int = 5,
 ) -> StreamingQuery:
-    """Keep in ``BURSTS_TABLE`` each card's runs of at least ``min_attempts``, at most ``gap`` apart.
+    """Keep in ``BURSTS_TABLE`` each card's runs of ``min_attempts`` or more, within ``gap``.
 
     ``ATTEMPTS_TABLE`` notes once that an attempt was made and once that it failed. A new note can
     only join stored bursts, or attempts in runs too short to be stored. Those lie close by, so a

@@ -113,8 +113,8 @@ def stream_unlogged_failures(
         "created_at",
         (F.col("created_at") + interval(within)).alias("due_at"),
     )
-    events = failed.unionByName(logs.select("transaction_id", "created_at"), allowMissingColumns=True)
-    events = events.dropna(subset=["transaction_id", "created_at"])
+    logged = logs.select("transaction_id", "created_at")
+    events = failed.unionByName(logged, allowMissingColumns=True).dropna(subset=logged.columns)
     return start_stream("unlogged_failures", events, store, match, every)
 
 
@@ -125,10 +125,13 @@ def _unexplained(failures: DataFrame, logs: DataFrame, within: timedelta) -> Dat
     first and last log decide. Many retries of one transaction are never paired with each other.
     """
     place = ["transaction_id", "slot"]
-    spans = logs.groupBy("transaction_id", time_slot(F.col("created_at"), within).alias("slot")).agg(
-        F.min("created_at").alias("first_log"), F.max("created_at").alias("last_log")
+    spans = (
+        logs.withColumn("slot", time_slot(F.col("created_at"), within))
+        .groupBy(place)
+        .agg(F.min("created_at").alias("first_log"), F.max("created_at").alias("last_log"))
     )
-    for end, explained in (("created_at", "last_log >= created_at"), ("due_at", "first_log <= due_at")):
+    tests = {"created_at": "last_log >= created_at", "due_at": "first_log <= due_at"}
+    for end, explained in tests.items():
         failures = (
             lookup(failures.withColumn("slot", time_slot(F.col(end), within)), spans, place, "left")
             .where(f"({explained}) IS NOT TRUE")

@@ -35,6 +35,7 @@ class Batch:
 
     def append(self, table: str, rows: DataFrame) -> None:
         if self.is_new_to(table):
+            self.store.compact(table)
             self.store.append(table, rows, progress=self.progress)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:

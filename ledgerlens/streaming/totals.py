@@ -14,7 +14,7 @@ from ledgerlens.policy import DEFAULT_POLICY, Policy
 from ledgerlens.sources.store import TableStore
 from ledgerlens.streaming.runner import Batch, start_stream
 
-DAILY_TABLE = "daily_summary"
+DAILY_TABLE = "live_daily_summary"
 STANDING_TABLE = "user_standing"
 _STANDING = """
     user_id bigint, sent_count bigint, sent_amount decimal(38,2), last_sent_at timestamp_ntz,

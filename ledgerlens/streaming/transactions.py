@@ -46,7 +46,8 @@ def stream_load_transactions(
         batch.append(LOADED_TABLE, conform(rows, LOADED_SCHEMA))
         batch.append(OVERLONG_TABLE, arrived.where(too_long))
         if batch.is_new_to(AUDIT_TABLE):
-            stored, set_aside = (store.last_written(t).count() for t in (LOADED_TABLE, OVERLONG_TABLE))
+            stored = store.last_written(LOADED_TABLE).count()
+            set_aside = store.last_written(OVERLONG_TABLE).count()
             result = LoadResult(source, stored + set_aside, stored)
             append_audit(store, [result], datetime.now(), batch.progress)
 
@@ -55,7 +56,7 @@ def stream_load_transactions(
 
 
 def current_versions(transactions: DataFrame) -> DataFrame:
-    """Each id's last received row. On a tie an outcome beats ``pending``, then greater values win."""
+    """Each id's last received row. On a tie ``pending`` loses, and then smaller values do."""
     tie_breaks = transactions.drop("id", "received_at").columns
     order = ["received_at", ~is_true(has_status("pending")), *tie_breaks]
     return greatest_per_key(transactions, "id", order)

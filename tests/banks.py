@@ -85,11 +85,11 @@ def crowded_tables(seed: int = 7) -> dict[str, list[dict]]:
     """A bank with so few ids, amounts and times that every tie, repeat and boundary occurs."""
     rng = random.Random(seed)
 
+    def pick(pool):
+        return None if rng.random() < 0.03 else rng.choice(pool)
+
     def rows(count: int, **choices) -> list[dict]:
-        made = [
-            {name: None if rng.random() < 0.03 else rng.choice(pool) for name, pool in choices.items()}
-            for _ in range(count)
-        ]
+        made = [{name: pick(pool) for name, pool in choices.items()} for _ in range(count)]
         made += rng.sample(made, count // 10)
         rng.shuffle(made)
         return made
@@ -183,7 +183,8 @@ def crowded_tables(seed: int = 7) -> dict[str, list[dict]]:
 def _crowded_delivery(rng: random.Random, tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
     """The bank's own rows as CSV, with some cells corrupted and some records short or blank."""
     dirt = ["", "NA", " NA", "007", "7.0", " 7 ", "7.5", "K7", "1,000.00", "inf", "12d", "1.005"]
-    dirt += ["-0.004", "2.5e+06", "1e18", "no", "0.0", "FALSE", "2025-02-30", "5/6/2025", "13/6/2025"]
+    dirt += ["-0.004", "2.5e+06", "1e18", "no", "0.0", "FALSE"]
+    dirt += ["2025-02-30", "5/6/2025", "13/6/2025"]
     dirt += ["09.03.2025 02:30", "2025-07-31T10:00:00.5+05:00", "2025-07-31 10:00", 'a "b"\nc']
 
     def record(row: dict, names: list[str]) -> str:

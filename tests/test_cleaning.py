@@ -18,12 +18,13 @@ def text_table(spark, header, *texts):
 
 def cleaned(spark, columns, header, *texts):
     table = cleaning.clean_table(text_table(spark, header, *texts), Source("01", "t", "f", columns))
-    return table.drop(cleaning.RECORD_NO, cleaning.CELL_COUNT)
+    return table.drop(*cleaning.PROVENANCE)
 
 
 def test_only_numbered_entries_with_columns_are_sources():
     entry = {"table": "t", "file": "f", "columns": {}}
-    manifest = {"02": entry, "notes": entry, "٣": entry, "7": {"table": "t"}, "8": "text", "01": entry}
+    manifest = {"02": entry, "notes": entry, "٣": entry, "01": entry}
+    manifest |= {"7": {"table": "t"}, "8": "text"}
     assert [source.key for source in sources_of(manifest)] == ["02", "01"]
 
 

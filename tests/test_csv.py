@@ -24,18 +24,21 @@ def file_with(tmp_path, content: str | bytes, name: str = "file.csv") -> str:
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("letters", ['ab,"', 'ab,"\n\n\r'])
-def test_records_keep_text_and_order_across_many_blocks(spark, tmp_path, settings, line_end, letters):
+def test_records_keep_text_and_order_across_many_blocks(
+    spark, tmp_path, settings, line_end, letters
+):
     settings({"spark.sql.files.maxPartitionBytes": "700"})
     rng = random.Random(1)
     records = [csv_record([n, "".join(rng.choices(letters, k=n % 40))]) for n in range(300)]
-    file = read_csv_file(spark, file_with(tmp_path, line_end.join(["﻿n,text", *records])))
+    file = read_csv_file(spark, file_with(tmp_path, line_end.join(["\ufeffn,text", *records])))
     assert file.header == ["n", "text"]
     assert file.records.rdd.getNumPartitions() > 1
     assert [text for _, text in rows_of(file.records)] == records
 
 
 def test_types_are_inferred_from_all_values(spark, tmp_path):
-    content = '\nn,x,flag,mixed,phone_number,nothing\n1,2,true,3,+155,\n\n -2 ,2.5,FALSE ,5" disk\nNA'
+    content = "\nn,x,flag,mixed,phone_number,nothing\n"
+    content += '1,2,true,3,+155,\n\n -2 ,2.5,FALSE ,5" disk\nNA'
     table = scan_csv(spark, file_with(tmp_path, gzip.compress(content.encode()), "file.csv.gz"))
     assert [kind for _, kind in table.dtypes] == ["bigint", "double", "boolean", *["string"] * 3]
     assert rows_of(table) == [
@@ -66,7 +69,7 @@ def test_broken_files_are_source_errors(spark, tmp_path, content, name, problem)
 
 def test_an_export_gives_back_every_value(spark, tmp_path):
     texts = ["".join(letters) for n in (1, 2, 3) for letters in product(' a,"\\\n\r\t#😀', repeat=n)]
-    texts += ["x" * 300_000, "﻿a", "a\0b", None]
+    texts += ["x" * 300_000, "\ufeffa", "a\0b", None]
     time, money = datetime(2025, 3, 9, 2, 30, 0, 1), Decimal("-123456789012345678.90")
     rows = [(text, number, money, time, False) for number, text in enumerate(texts)]
     schema = "text string, id bigint, money decimal(20,2), time timestamp_ntz, flag boolean"
@@ -83,7 +86,11 @@ def test_an_export_replaces_the_last_and_blanks_missing_tokens(spark, tmp_path):
     assert rows_of(read_back) == [(0, None), (1, None), (2, "NA ")]
 
 
-@pytest.mark.parametrize("name", ["", "..", "../other", "a/b", "*", "_hidden"])
-def test_a_table_name_cannot_point_elsewhere(spark, tmp_path, name):
-    with pytest.raises(ValueError, match="table name"):
-        write_csv(spark.range(1), str(tmp_path), name)
+def test_a_table_name_cannot_point_elsewhere(spark, tmp_path):
+    names = ["", "..", "../other", "a/b", "*", "_hidden"]
+    location = str(tmp_path / "exports")
+    for name in names:
+        write_csv(spark.range(0, 1, 1, 1), location, name)
+        assert rows_of(scan_staged(spark, location, name, "id bigint")) == [(0,)]
+    assert [path.name for path in tmp_path.iterdir()] == ["exports"]
+    assert len(list(tmp_path.glob("exports/*/_SUCCESS"))) == len(names)

@@ -64,7 +64,7 @@ def hot_card(spark, settings):
 
 
 def total_over_limit(transactions, cards):
-    limits = cards.groupBy(F.col("id").alias("from_card_id")).agg(F.min("limit_amount").alias("most"))
+    limits = cards.groupBy(F.col("id").alias("from_card_id")).agg(F.min("id").alias("most"))
     joined = lookup(transactions, limits, "from_card_id", "left")
     return joined.groupBy("from_card_id").agg(F.expr("sum(amount - most)"))
 

@@ -44,7 +44,7 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
 def test_fraud_scores(spark, data, tmp_path):
     cutoff, folder = datetime(2025, 4, 1), str(tmp_path / "model")
     scores = table_of(learning.fraud_model_scores(spark, data.folder, folder)).fraud_score
-    first_seen = "SELECT id, min(created_at) FROM bank_transactions WHERE id IS NOT NULL GROUP BY id"
+    first_seen = "SELECT id, min(created_at) FROM bank_transactions WHERE id NOTNULL GROUP BY id"
     assert list(scores.index) == list(truth(first_seen, data).loc[lambda t: t >= cutoff].index)
 
     verdicts = """
@@ -101,10 +101,13 @@ def test_segments_are_tight_and_settled(spark, data):
 
 def test_the_forecast_beats_the_flat_baseline(spark, data):
     forecast = table_of(learning.daily_volume_forecast(spark, data.folder))
-    daily = "SELECT created_at::DATE AS d, count(*) FROM bank_transactions WHERE d NOTNULL GROUP BY d"
+    daily = """
+        SELECT created_at::DATE, count(*) FROM bank_transactions
+        WHERE created_at IS NOT NULL GROUP BY ALL"""
     counts = truth(daily, data)
     assert list(forecast.index) == [date(2025, 6, 2) + timedelta(days=n) for n in range(28)]
-    assert np.allclose(forecast.baseline_count, counts[date(2025, 5, 5) : date(2025, 6, 1)].sum() / 28)
+    last_four_weeks = counts[date(2025, 5, 5) : date(2025, 6, 1)]
+    assert np.allclose(forecast.baseline_count, last_four_weeks.sum() / 28)
     errors = forecast.sub(counts[forecast.index], axis=0).abs().sum()
     assert errors.predicted_count < 0.5 * errors.baseline_count
 
@@ -149,12 +152,12 @@ def test_each_kind_of_anomaly_stands_out(spark):
 @pytest.fixture(scope="module")
 def lonely_bank(tmp_path_factory):
     """One user, one card and nothing to learn from."""
-    times = [datetime(2025, 3, 1), banks.NOW]
     tables = {
         "bank_users": [{"id": 1}],
         "bank_cards": [{"id": 1, "user_id": 1}],
         "bank_transactions": [
-            {"id": number, "from_card_id": 1, "created_at": time} for number, time in enumerate(times)
+            {"id": 1, "from_card_id": 1, "created_at": datetime(2025, 3, 1)},
+            {"id": 2, "from_card_id": 1, "created_at": banks.NOW},
         ],
     }
     return banks.write_tables(tmp_path_factory.mktemp("lonely"), tables)
@@ -165,4 +168,5 @@ def lonely_bank(tmp_path_factory):
 def test_odd_rows_still_get_finite_answers(spark, request, bank, job):
     result = table_of(job(spark, request.getfixturevalue(bank)))
     answers = result.drop(columns=["known_limit", "from_card_id"], errors="ignore").astype(float)
-    assert len(answers) > 0 and np.isfinite(answers).all(axis=None) and (answers >= 0).all(axis=None)
+    assert len(answers) > 0
+    assert np.isfinite(answers).all(axis=None) and (answers >= 0).all(axis=None)

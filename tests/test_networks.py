@@ -8,10 +8,10 @@ import pytest
 
 from ledgerlens import schemas
 from ledgerlens.functions.columns import small_table
+from ledgerlens.graph.circles import circular_transfers
 from ledgerlens.graph.communities import transfer_communities
 from ledgerlens.graph.components import connected_components
 from ledgerlens.graph.funds_trace import flagged_funds_trace
-from ledgerlens.graph.round_trips import circular_transfers
 from tests.banks import NOW, TICK, frame
 from tests.comparison import assert_scalable_plan, rows_of
 
@@ -40,11 +40,12 @@ def test_the_earliest_and_the_shortest_chain_can_differ(spark):
     slow_shortcut, too_early, same_time = (1, 9, hour(50)), (9, 20, hour(3)), (9, 21, hour(8))
     chain = [(card, card + 1, hour(card)) for card in range(10)]
     cards = frame(spark, schemas.CARDS, {"id": 0, "limit_amount": 1})
-    reached = flagged_funds_trace(transfers(spark, *chain, slow_shortcut, too_early, same_time), cards)
+    transactions = transfers(spark, *chain, slow_shortcut, too_early, same_time)
+    reached = flagged_funds_trace(transactions, cards)
     assert rows_of(reached) == [(n, hour(n - 1), 2 if n == 9 else n) for n in range(1, 11)]
 
 
-def test_a_round_trip_must_close_within_a_day(spark):
+def test_a_circle_must_close_within_a_day(spark):
     in_time = [(1, 2, hour(0)), (1, 2, hour(1)), (2, 3, hour(2)), (3, 1, hour(24))]
     too_slow = [(4, 5, hour(0)), (5, 6, hour(2)), (6, 4, hour(24) + TICK)]
     simultaneous = [(7, 8, hour(0)), (8, 9, hour(1)), (9, 7, hour(1))]

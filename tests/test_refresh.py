@@ -67,7 +67,9 @@ def run_log(tmp_path) -> list[str]:
     return file.read_text().splitlines()
 
 
-def test_a_failed_source_keeps_its_table_and_the_others_move_on(refresh, warehouse, inbox, tmp_path):
+def test_a_failed_source_keeps_its_table_and_the_others_move_on(
+    refresh, warehouse, inbox, tmp_path
+):
     assert refresh(FRIDAY).stale == set()
     users = rows_of(warehouse.read("users"), "id", "name", "phone_number")
     assert users == [(1, "Ana\nMaria", "+0015"), (2, "Bek", None)]

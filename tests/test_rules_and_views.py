@@ -99,7 +99,8 @@ def test_daily_summary(bank):
 
 
 def test_a_policy_changes_the_rules(bank):
-    policy = Policy(case_sensitive=True, min_failures=4, known_statuses=("it's", "failed", "success"))
+    statuses = ("it's fine", "failed", "success")
+    policy = Policy(case_sensitive=True, min_failures=4, known_statuses=statuses)
     failing = views.repeated_failure_users(**bank, policy=policy)
     assert rows_of(failing, "user_id", "failed_txns") == [(1, 4), (3, 4)]
     signals = views.fraud_signals(bank["transactions"], bank["cards"], policy)
@@ -136,7 +137,7 @@ def test_a_sound_bank_passes_the_strict_check(bank):
         ("users", {"id": 2**31}, "int_range on users.id"),
         ("cards", {"id": 99}, "not_null on cards.user_id"),
         ("transactions", {"id": 1, "from_card_id": 10, "to_card_id": 70}, "pk_transactions"),
-        ("transactions", {"id": 99, "from_card_id": 10, "to_card_id": 9}, "fk_transactions_to_card"),
+        ("transactions", {"id": 0, "from_card_id": 10, "to_card_id": 9}, "fk_transactions_to_card"),
     ],
 )
 def test_the_strict_check_names_the_one_broken_constraint(spark, bank, table, row, broken):
@@ -153,5 +154,6 @@ def test_null_counts_include_zeros(bank):
 def test_narrowing_keeps_every_row(spark):
     table = frame(spark, "id bigint", {"id": -(2**31)}, {"id": 2**31}, {})
     narrowed, violations = integrity.narrow_keys(table, ["id"])
-    assert (narrowed.dtypes, rows_of(narrowed)) == ([("id", "int")], [(None,), (None,), (-(2**31),)])
+    assert narrowed.dtypes == [("id", "int")]
+    assert rows_of(narrowed) == [(None,), (None,), (-(2**31),)]
     assert rows_of(violations) == [("id", None, "missing"), ("id", "2147483648", "out_of_range")]

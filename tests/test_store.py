@@ -30,8 +30,9 @@ def test_replace_swaps_schema_and_rows(spark, warehouse):
 
 def test_a_failed_write_leaves_the_table_and_no_files(spark, warehouse, tmp_path):
     warehouse.replace("t", spark.range(2))
+    failing = spark.range(100).selectExpr("if(id = 99, raise_error('no'), id) AS id")
     with pytest.raises(PySparkException):
-        warehouse.replace("t", spark.range(100).selectExpr("if(id = 99, raise_error('no'), id) AS id"))
+        warehouse.replace("t", failing)
     assert rows_of(warehouse.read("t")) == [(0,), (1,)]
     assert len(list(tmp_path.glob("store/tables/t/data/*/_SUCCESS"))) == 1
 
@@ -45,7 +46,7 @@ def test_appends_commit_their_progress_with_their_rows(spark, warehouse):
 
 
 def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, warehouse):
-    warehouse.replace("t", spark.range(40).selectExpr("id, 'old' AS v".split(", ")), bucket_by="id div 10")
+    warehouse.replace("t", spark.range(40).selectExpr("id", "'old' AS v"), bucket_by="id div 10")
     before = set(warehouse.paths("t"))
     changes = spark.range(39, 41).selectExpr("id", "'new' AS v")
     assert warehouse.read("t", near=changes).count() == 10
@@ -54,6 +55,16 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, warehouse):
     assert rows_of(warehouse.read("t")) == [(n, "new" if n >= 39 else "old") for n in range(41)]
 
 
+def test_compaction_gathers_only_scattered_buckets(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_BUCKET", 2)
+    warehouse.create("t", "id bigint", bucket_by="id div 10")
+    for number in (1, 2, 3, 11):
+        warehouse.append("t", spark.range(number, number + 1), progress={"last": number})
+    warehouse.compact("t")
+    assert (len(warehouse.paths("t")), warehouse.progress("t")) == (2, {"last": 11})
+    assert rows_of(warehouse.read("t")) == [(1,), (2,), (3,), (11,)]
+
+
 def test_a_writer_removes_only_its_own_superseded_folders(spark, warehouse, monkeypatch):
     monkeypatch.setattr(store_module, "RETAINED_VERSIONS", 1)
     folders = []

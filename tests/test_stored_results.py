@@ -53,7 +53,8 @@ def test_a_history_follows_a_key_that_leaves_and_returns(spark):
 
     history = changes.open_versions(snapshot((1, "a"), (2, None), (3, "c")), "key", NOW)
     history = changes.apply_snapshot(history, snapshot((2, None), (3, "d")), "key", LATER)
-    history = changes.apply_snapshot(history, snapshot((1, "a"), (2, None), (3, "d")), "key", LATEST)
+    all_back = snapshot((1, "a"), (2, None), (3, "d"))
+    history = changes.apply_snapshot(history, all_back, "key", LATEST)
     assert rows_of(history) == [
         (1, NOW, LATER, "a"),
         (1, LATEST, None, "a"),
