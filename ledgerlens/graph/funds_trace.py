@@ -23,7 +23,7 @@ def flagged_funds_trace(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     hops = completed_transfers(transactions).where("created_at IS NOT NULL")
     limits = sender_limits(cards).withColumnRenamed("from_card_id", "sender")
     taken = lookup(hops, limits, "sender").where("amount > limit_amount")
-    hops = hops.drop("amount")
+    hops = hops.drop("amount").distinct()
 
     reached = None
     for step in count(1):

@@ -22,7 +22,8 @@ UNLOGGED_TABLE = "unlogged_failures"
 
 _TALLIES = "user_id bigint, failed_txns bigint, earliest array<struct<at timestamp_ntz, id bigint>>"
 _BLOCKS = "user_id bigint, failed_txns bigint, blocked_at timestamp_ntz, block_reason string"
-_EVENT = "transaction_id bigint, created_at timestamp_ntz"
+_LOG_TIMES = "transaction_id bigint, slot bigint, first_log timestamp_ntz, last_log timestamp_ntz"
+_UNLOGGED = "transaction_id bigint, created_at timestamp_ntz, due_at timestamp_ntz"
 
 
 def stream_failure_blocks(
@@ -95,18 +96,17 @@ def stream_unlogged_failures(
     A failure is listed as soon as it arrives and taken off when its log does, however late. Log
     times are remembered, since a log may also come first.
     """
-    store.create(LOG_TIMES_TABLE, _EVENT, id_ranges("transaction_id"))
-    store.create(UNLOGGED_TABLE, f"{_EVENT}, due_at timestamp_ntz", id_ranges("transaction_id"))
+    store.create(LOG_TIMES_TABLE, _LOG_TIMES, id_ranges("transaction_id"))
+    store.create(UNLOGGED_TABLE, _UNLOGGED, id_ranges("transaction_id"))
 
     def match(arrived: DataFrame, batch: Batch) -> None:
-        batch.append(LOG_TIMES_TABLE, arrived.where("due_at IS NULL").drop("due_at"))
+        batch.append(LOG_TIMES_TABLE, _log_times(arrived.where("due_at IS NULL"), within))
 
         def update(listed: DataFrame) -> DataFrame:
             failures = listed.unionByName(arrived.where("due_at IS NOT NULL")).distinct()
             return _unexplained(failures, store.read(LOG_TIMES_TABLE, near=arrived), within)
 
-        if batch.is_new_to(UNLOGGED_TABLE):
-            store.merge(UNLOGGED_TABLE, arrived, update, progress=batch.progress)
+        batch.merge(UNLOGGED_TABLE, arrived, update)
 
     failed = transactions.where(has_status("failed")).select(
         F.col("id").alias("transaction_id"),
@@ -118,22 +118,27 @@ def stream_unlogged_failures(
     return start_stream("unlogged_failures", events, store, match, every)
 
 
-def _unexplained(failures: DataFrame, logs: DataFrame, within: timedelta) -> DataFrame:
+def _log_times(logs: DataFrame, within: timedelta) -> DataFrame:
+    """Each transaction's first and last log in every time slot of length ``within``."""
+    return logs.groupBy("transaction_id", time_slot(F.col("created_at"), within).alias("slot")).agg(
+        F.min("created_at").alias("first_log"), F.max("created_at").alias("last_log")
+    )
+
+
+def _unexplained(failures: DataFrame, log_times: DataFrame, within: timedelta) -> DataFrame:
     """The failures without a log from ``created_at`` to ``due_at``.
 
-    That span covers the end of one slot of its length and the start of the next, so each slot's
-    first and last log decide. Many retries of one transaction are never paired with each other.
+    That span covers the end of one slot and the start of the next, so each slot's first and last
+    log decide. The many retries of one transaction are never paired with each other.
     """
     place = ["transaction_id", "slot"]
-    spans = (
-        logs.withColumn("slot", time_slot(F.col("created_at"), within))
-        .groupBy(place)
-        .agg(F.min("created_at").alias("first_log"), F.max("created_at").alias("last_log"))
+    slots = log_times.groupBy(place).agg(
+        F.min("first_log").alias("first_log"), F.max("last_log").alias("last_log")
     )
     tests = {"created_at": "last_log >= created_at", "due_at": "first_log <= due_at"}
     for end, explained in tests.items():
         failures = (
-            lookup(failures.withColumn("slot", time_slot(F.col(end), within)), spans, place, "left")
+            lookup(failures.withColumn("slot", time_slot(F.col(end), within)), slots, place, "left")
             .where(f"({explained}) IS NOT TRUE")
             .drop("slot", "first_log", "last_log")
         )

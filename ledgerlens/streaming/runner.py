@@ -42,6 +42,12 @@ class Batch:
         if self.is_new_to(table):
             self.store.upsert(table, rows, key, progress=self.progress)
 
+    def merge(
+        self, table: str, changes: DataFrame, update: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        if self.is_new_to(table):
+            self.store.merge(table, changes, update, progress=self.progress)
+
     def append_unseen(self, table: str, rows: DataFrame) -> DataFrame:
         """Append the distinct rows that the table lacks, nulls being equal, and return them."""
         if self.is_new_to(table):
