@@ -12,8 +12,9 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import jobs
+from ledgerlens.constraints import BANK
 from ledgerlens.errors import IntegrityError, MissingTableError
-from ledgerlens.operators.integrity import BANK, integrity_report
+from ledgerlens.operators.integrity_report import integrity_report
 from ledgerlens.plans.refresh import refresh_from_folder
 from ledgerlens.runtime.session import build_session
 from ledgerlens.sources.database import Database

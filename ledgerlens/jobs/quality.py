@@ -13,6 +13,7 @@ from ledgerlens.operators import (
     integrity,
     reliability,
 )
+from ledgerlens.operators.integrity_report import integrity_report as count_violations
 from ledgerlens.operators.rules import rule_tables
 from ledgerlens.plans import keys
 from ledgerlens.sources.dataset import Dataset
@@ -70,7 +71,7 @@ def integrity_report(spark: SparkSession, data_dir: str, strict: bool = False) -
     """Count the violations of all 43 key checks on the loaded and the rule tables."""
     data = Dataset(spark, data_dir)
     tables = data.bank_tables() | rule_tables(data.users, data.cards, data.transactions)
-    return integrity.integrity_report(tables, strict=strict)
+    return count_violations(tables, strict=strict)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,76 +1,16 @@
-"""Key constraints as checks. Parquet enforces none; these report what a database would refuse."""
+"""List the keys that a database would refuse. Parquet itself enforces no constraint."""
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.errors import IntegrityError
+from ledgerlens.constraints import BANK, INT_RANGE, Constraints
 from ledgerlens.functions.cells import to_whole_number
-from ledgerlens.functions.columns import small_table, sql_name, sql_text, union_all
+from ledgerlens.functions.columns import sql_name, sql_text, union_all
 from ledgerlens.operators.joins import lookup
 from ledgerlens.runtime.scratch import Scratch
 
-INT_RANGE = f"BETWEEN {-(2**31)} AND {2**31 - 1}"
-_REPORT_SCHEMA = "table_name string, column_name string, kind string, violations bigint"
-
-
-@dataclass(frozen=True)
-class ForeignKey:
-    """``table.column`` must hold a primary key of ``parent``."""
-
-    name: str
-    table: str
-    column: str
-    parent: str
-
-
-@dataclass(frozen=True)
-class Constraints:
-    """Primary key columns by table, and foreign keys. All keys are required 32-bit integers."""
-
-    primary_keys: Mapping[str, str]
-    foreign_keys: tuple[ForeignKey, ...] = ()
-
-    def among(self, tables: Collection[str]) -> "Constraints":
-        """The constraints that involve no other tables than these."""
-        return Constraints(
-            {table: key for table, key in self.primary_keys.items() if table in tables},
-            tuple(fk for fk in self.foreign_keys if fk.table in tables and fk.parent in tables),
-        )
-
-    def foreign_keys_of(self, table: str) -> list[ForeignKey]:
-        return [fk for fk in self.foreign_keys if fk.table == table]
-
-    def key_columns(self, table: str) -> list[str]:
-        columns = [self.primary_keys[table], *(fk.column for fk in self.foreign_keys_of(table))]
-        return list(dict.fromkeys(columns))
-
-
-# The keys of the six loaded and the three derived tables.
-BANK = Constraints(
-    primary_keys={
-        "users": "id",
-        "cards": "id",
-        "transactions": "id",
-        "scheduled_payments": "id",
-        "logs": "id",
-        "reports": "id",
-        "fraud_detection": "transaction_id",
-        "vip_users": "user_id",
-        "blocked_users": "card_id",
-    },
-    foreign_keys=(
-        ForeignKey("fk_cards_users", "cards", "user_id", "users"),
-        ForeignKey("fk_transactions_from_card", "transactions", "from_card_id", "cards"),
-        ForeignKey("fk_transactions_to_card", "transactions", "to_card_id", "cards"),
-        ForeignKey("fk_sched_payments_card", "scheduled_payments", "card_id", "cards"),
-        ForeignKey("fk_logs_transaction", "logs", "transaction_id", "transactions"),
-        ForeignKey("fk_vip_users", "vip_users", "user_id", "users"),
-    ),
-)
-
 
 def narrow_keys(
     table: DataFrame, columns: Sequence[str], identify_by: Sequence[str] = ()
@@ -161,88 +101,3 @@ def orphan_keys(tables: Mapping[str, DataFrame], constraints: Constraints = BANK
         ).selectExpr(f"{sql_text(fk.name)} AS constraint_name", "*")
         for fk in constraints.among(tables).foreign_keys
     )
-
-
-def integrity_report(
-    tables: Mapping[str, DataFrame], constraints: Constraints = BANK, strict: bool = False
-) -> DataFrame:
-    """Count the violations of every constraint among ``tables``, zeros included.
-
-    ``int_range``, ``not_null`` and ``foreign_key`` count rows, and ``primary_key`` counts repeated
-    values. With ``strict``, any violation raises an ``IntegrityError`` that names what is broken.
-
-    All checks share one scan per table and one shuffle. Columns that refer to the same primary key
-    form a family. Counting each value per column of its family answers every check with no join,
-    and a hot value is summed up before it is shuffled.
-    """
-    constraints = constraints.among(tables)
-    places = _key_places(constraints)
-    values = union_all(
-        tables[table].selectExpr(
-            _inline(
-                "{} AS family, {} AS member, bigint({}) AS value".format(*places[table, name], name)
-                for name in constraints.key_columns(table)
-            )
-        )
-        for table in constraints.primary_keys
-    )
-    members = sorted({member for _, member in places.values()})
-    counted = values.groupBy("family", "value").agg(
-        *(F.expr(f"count_if(member = {member}) AS rows_{member}") for member in members)
-    )
-
-    def check(table: str, column: str, kind: str, found: str, when: str) -> str:
-        total = f"sum({found}) FILTER (WHERE family = {places[table, column][0]} AND {when})"
-        names = f"{sql_text(table)} AS table_name, {sql_text(column)} AS column_name"
-        return f"{names}, '{kind}' AS kind, coalesce({total}, 0) AS violations"
-
-    def rows(table: str, column: str) -> str:
-        return f"rows_{places[table, column][1]}"
-
-    checks = []
-    for key in places:
-        checks.append(check(*key, "int_range", rows(*key), f"value NOT {INT_RANGE}"))
-        checks.append(check(*key, "not_null", rows(*key), "value IS NULL"))
-    for key in constraints.primary_keys.items():
-        checks.append(check(*key, "primary_key", "1", f"value IS NOT NULL AND {rows(*key)} > 1"))
-    for fk in constraints.foreign_keys:
-        parents = rows(fk.parent, constraints.primary_keys[fk.parent])
-        key, orphaned = (fk.table, fk.column), f"value IS NOT NULL AND {parents} = 0"
-        checks.append(check(*key, "foreign_key", rows(*key), orphaned))
-
-    report = counted.selectExpr(_inline(checks))
-    return _require_clean(report, constraints) if strict else report
-
-
-def _inline(structs: Iterable[str]) -> str:
-    return "inline(array(" + ", ".join(f"struct({fields})" for fields in structs) + "))"
-
-
-def _key_places(constraints: Constraints) -> dict[tuple[str, str], tuple[int, int]]:
-    """Number each (table, key column) by its family and its place in the family."""
-    keys = constraints.primary_keys
-    families = [[(table, column)] for table in keys for column in constraints.key_columns(table)]
-    for fk in constraints.foreign_keys:
-        ends = {(fk.table, fk.column), (fk.parent, keys[fk.parent])}
-        joined = [key for family in families if ends.intersection(family) for key in family]
-        families = [family for family in families if ends.isdisjoint(family)] + [joined]
-    return {
-        key: (number, member)
-        for number, family in enumerate(families)
-        for member, key in enumerate(family)
-    }
-
-
-def _require_clean(report: DataFrame, constraints: Constraints) -> DataFrame:
-    """Raise on any violation. The report has one row per check, so it is safe to collect."""
-    names = {(fk.table, fk.column, "foreign_key"): fk.name for fk in constraints.foreign_keys}
-    names |= {(t, key, "primary_key"): f"pk_{t}" for t, key in constraints.primary_keys.items()}
-    checks = report.collect()
-    broken = [
-        f"{names.get((table, column, kind), f'{kind} on {table}.{column}')} ({violations})"
-        for table, column, kind, violations in checks
-        if violations
-    ]
-    if broken:
-        raise IntegrityError(f"Broken key constraints: {', '.join(broken)}")
-    return small_table(report.sparkSession, checks, _REPORT_SCHEMA)

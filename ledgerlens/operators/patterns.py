@@ -23,31 +23,31 @@ def velocity_alerts(
     A sliding window would recount its whole frame for every row. Instead each instant enters the
     count when it happens and leaves it once the span has passed, and a running sum does the rest.
     """
-    moment = ["from_card_id", "created_at"]
-    attempts = transactions.selectExpr("id AS transaction_id", *moment).dropna().distinct()
-    instants = attempts.groupBy(moment).agg(F.count("*").alias("attempts"))
-
-    slot = Window.partitionBy("from_card_id", "slot")
-    busy = (
-        overlapping_slots(instants, "created_at", _SLOT_FACTOR * within, within)
-        .withColumn("in_slot", F.sum("attempts").over(slot))
-        .where(f"in_slot >= {min_attempts}")
+    moment, place = ["from_card_id", "created_at"], ["from_card_id", "slot"]
+    rows = transactions.selectExpr("id AS transaction_id", *moment).dropna()
+    slotted = overlapping_slots(rows, "created_at", _SLOT_FACTOR * within, within)
+    attempts = _in_crowds(slotted, place, min_attempts).distinct()
+    events = (
+        attempts.groupBy(*moment, "slot", "is_own")
+        .agg(F.count("*").alias("attempts"))
         .withColumn("leaves_at", F.col("created_at") + interval(within))
+        .selectExpr("*", "stack(2, created_at, false, leaves_at, true) AS (at, leaves)")
     )
-    events = busy.selectExpr("*", "stack(2, created_at, false, leaves_at, true) AS (at, leaves)")
 
+    slot = Window.partitionBy(place)
     so_far = (Window.unboundedPreceding, Window.currentRow)
     forwards = slot.orderBy("at", "leaves").rowsBetween(*so_far)
     backwards = slot.orderBy(F.desc("at"), F.desc("leaves")).rowsBetween(*so_far)
     counted = events.select(
         *moment,
+        "slot",
         F.sum(F.expr("if(leaves, -attempts, attempts)")).over(forwards).alias("recent_attempts"),
         # The oldest attempt that still counts is the next one to leave.
         F.min(F.expr("if(leaves, created_at, NULL)")).over(backwards).alias("first_attempt_at"),
         F.expr("is_own AND NOT leaves AS reported"),
     )
     alerts = counted.where(f"reported AND recent_attempts >= {min_attempts}").drop("reported")
-    return lookup(attempts, alerts, moment)
+    return lookup(attempts, alerts, [*moment, "slot"]).drop("slot", "is_own")
 
 
 def split_limit_evasion(transactions: DataFrame, cards: DataFrame) -> DataFrame:
@@ -79,11 +79,14 @@ def split_limit_evasion(transactions: DataFrame, cards: DataFrame) -> DataFrame:
 def double_charges(transactions: DataFrame, within: timedelta = timedelta(minutes=1)) -> DataFrame:
     """Successful charges that repeat the one before, same cards and amount, under a new id."""
     same_charge = ["from_card_id", "to_card_id", "amount"]
-    charges = (
+    successes = (
         transactions.where(has_status("success"))
         .select("id", *same_charge, "created_at")
         .where("amount > 0")
         .dropna()
+    )
+    charges = (
+        _in_crowds(successes, same_charge, 2)
         .groupBy("id", *same_charge)
         .agg(F.min("created_at").alias("created_at"))
     )
@@ -130,3 +133,14 @@ def merge_bursts(pieces: DataFrame, gap: timedelta = timedelta(minutes=5)) -> Da
         .agg(*totals)
         .drop("burst")
     )
+
+
+def _in_crowds(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
+    """Skip rows whose keys occur fewer than ``size`` times, since they can form no pattern.
+
+    That is most rows, and counting hashes costs far less than the sorts that it saves. A collision
+    of hashes only lets a few rows through that the exact steps then pass over.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    crowded = hashed.groupBy("_hash").count().where(f"count >= {size}")
+    return lookup(hashed, crowded, "_hash", "left_semi").drop("_hash")

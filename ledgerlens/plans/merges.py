@@ -49,9 +49,12 @@ def upsert_transactions(delivery: Delivery, store: TableStore, run_at: datetime)
             )
             _append_once(store, UNIDENTIFIED_TABLE, unidentified, run_at)
             stored = store.read(TRANSACTIONS_TABLE, near=delivered)
-            found = changes.transaction_changes(stored, delivered.drop(RECORD_TEXT), RECORD_NO)
-            stamped = scratch.keep(found.selectExpr("*", f"{now} AS changed_at"))
-            store.upsert(TRANSACTIONS_TABLE, stamped, ["id"])
+            newer = changes.transaction_changes(stored, delivered.drop(RECORD_TEXT), RECORD_NO)
+            stamped, found = scratch.measure(
+                newer.selectExpr("*", f"{now} AS changed_at"), rows=F.count("*")
+            )
+            if found["rows"]:
+                store.upsert(TRANSACTIONS_TABLE, stamped, ["id"])
 
     stamps = "change string, changed_at timestamp_ntz"
     table = conform(store.read(TRANSACTIONS_TABLE), f"{schemas.TRANSACTIONS}, {stamps}")

@@ -55,7 +55,7 @@ class Scratch:
         self._names[kept] = name
         return kept
 
-    def measure(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    def measure(self, rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
         """Like ``keep``, and also return aggregates taken during the same pass."""
         observation = Observation()
         named = [metric.alias(name) for name, metric in metrics.items()]

@@ -1,11 +1,14 @@
 """CSV exports that give back exactly the values that went in."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlens.functions.cells import unless_missing_sql
 from ledgerlens.functions.columns import sql_name
+from ledgerlens.runtime.filesystem import Folder
 from ledgerlens.sources.store import folder_name
 
 # Spark's defaults would trim values, escape with backslashes and cut times to milliseconds.
@@ -19,12 +22,19 @@ _DIALECT = {
 }
 # A part whose cells may hold line breaks is read by one task, so parts are kept small.
 ROWS_PER_PART = 1_000_000
+_EXPORT_FILE = re.compile(r"part-.*\.csv|\..*\.crc|_.*")
 
 
 def write_csv(rows: DataFrame, location: str, table: str) -> None:
-    """Replace the export ``<location>/<table>``, a folder of headered parts."""
+    """Replace the export ``<location>/<table>``, a folder of headered parts.
+
+    A folder that holds anything but an earlier export, whole or interrupted, is refused.
+    """
+    exports, name = Folder(rows.sparkSession, location), folder_name(table)
+    if not all(map(_EXPORT_FILE.fullmatch, exports.names(name))):
+        raise FileExistsError(f"{exports.path(name)} is not a CSV export and was left as it is")
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_PART)
-    writer.mode("overwrite").csv(f"{location}/{folder_name(table)}")
+    writer.mode("overwrite").csv(exports.path(name))
 
 
 def scan_staged(

@@ -6,7 +6,7 @@ to a new folder, and takes effect when a small version file names it::
     <root>/tables/<name>/versions/0000000002.json
     <root>/tables/<name>/data/rows-<id>/[table_bucket=<n>/]part-*.parquet
 
-Nothing large is renamed, so this works on object stores too. A table has one writer at a time.
+The switch moves no data, so it works on object stores too. A table has one writer at a time.
 """
 
 import dataclasses

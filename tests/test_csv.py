@@ -86,6 +86,15 @@ def test_an_export_replaces_the_last_and_blanks_missing_tokens(spark, tmp_path):
     assert rows_of(read_back) == [(0, None), (1, None), (2, "NA ")]
 
 
+def test_an_export_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "things").mkdir()
+    letter = tmp_path / "things" / "letter.txt"
+    letter.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path), "things")
+    assert letter.read_text() == "keep me"
+
+
 def test_a_table_name_cannot_point_elsewhere(spark, tmp_path):
     names = ["", "..", "../other", "a/b", "*", "_hidden"]
     location = str(tmp_path / "exports")

@@ -8,6 +8,7 @@ import pytest
 from ledgerlens import schemas
 from ledgerlens.errors import IntegrityError
 from ledgerlens.operators import integrity, rules, views
+from ledgerlens.operators.integrity_report import integrity_report
 from ledgerlens.policy import Policy
 from tests.banks import NOW, frame
 from tests.comparison import rows_of
@@ -127,7 +128,7 @@ def test_a_view_function_leaves_its_input_cached(bank):
 
 
 def test_a_sound_bank_passes_the_strict_check(bank):
-    report = integrity.integrity_report(bank | rules.rule_tables(**bank), strict=True)
+    report = integrity_report(bank | rules.rule_tables(**bank), strict=True)
     assert rows_of(report, "violations") == [(0,)] * 28
 
 
@@ -143,7 +144,7 @@ def test_a_sound_bank_passes_the_strict_check(bank):
 def test_the_strict_check_names_the_one_broken_constraint(spark, bank, table, row, broken):
     spoiled = bank | {table: bank[table].union(frame(spark, schemas.BANK_TABLES[table], row))}
     with pytest.raises(IntegrityError, match=rf": {broken} \(1\)$"):
-        integrity.integrity_report(spoiled, strict=True)
+        integrity_report(spoiled, strict=True)
 
 
 def test_null_counts_include_zeros(bank):

@@ -4,11 +4,11 @@ from datetime import timedelta
 
 import pytest
 
+from ledgerlens.constraints import BANK
 from ledgerlens.functions.columns import small_table
 from ledgerlens.jobs import merging, quality
 from ledgerlens.jobs.statements import job_statements
 from ledgerlens.operators import changes, views
-from ledgerlens.operators.integrity import BANK
 from ledgerlens.plans import merges
 from ledgerlens.runtime.filesystem import Folder
 from ledgerlens.sources.dataset import Dataset
