@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import cells
 from ledgerlens.functions.columns import named, sql_name
 from ledgerlens.functions.records import is_blank, split_cells
+from ledgerlens.operators.inference import with_inferred_types
 from ledgerlens.operators.ordered import number_rows
 from ledgerlens.sources.delivery import Delivery
 from ledgerlens.sources.manifest import Source
@@ -29,13 +30,13 @@ TIME_NAME = "_at$|date"
 PROVENANCE = RECORD_NO, RECORD_TEXT, CELL_COUNT = "_record_no", "_record_text", "_cell_count"
 
 
-def cleaning_of(name: str) -> str:
+def cleaning_of(name: str, not_times: Collection[str] = ()) -> str:
     """The lossy cleaning that a column gets: ``flag``, ``number``, ``time`` or ``none``."""
     if name in FLAG_COLUMNS:
         return "flag"
     if name in NUMBER_COLUMNS:
         return "number"
-    return "time" if re.search(TIME_NAME, name) else "none"
+    return "time" if re.search(TIME_NAME, name) and name not in not_times else "none"
 
 
 def text_table(records: DataFrame, header: Sequence[str]) -> DataFrame:
@@ -113,7 +114,7 @@ def coerce_timestamps(
     table: DataFrame, forms: Sequence[cells.TimeForm] = (cells.ISO,), exclude: Collection[str] = ()
 ) -> DataFrame:
     """Read every column whose name suggests a time, but for ``exclude``. Bad values become null."""
-    columns = {name for name in table.columns if cleaning_of(name) == "time"} - set(exclude)
+    columns = [name for name in table.columns if cleaning_of(name, exclude) == "time"]
     return _convert(table, columns, lambda cell: cells.to_time(cell, forms))
 
 
@@ -122,14 +123,18 @@ def name_columns(table: DataFrame, source: Source) -> DataFrame:
     return trim_headers(decode_columns(table, source))
 
 
-def coerce_values(table: DataFrame) -> DataFrame:
-    """Type the flags, numbers and times, as a load does."""
-    return coerce_timestamps(coerce_numeric_zero(coerce_flags(table)))
+def coerce_values(table: DataFrame, source: Source) -> DataFrame:
+    """Type the flags, numbers and times of a source."""
+    forms = cells.LOCAL_TIME_FORMS if source.local_times else (cells.ISO,)
+    return coerce_timestamps(coerce_numeric_zero(coerce_flags(table)), forms, source.not_times)
 
 
 def clean_table(table: DataFrame, source: Source) -> DataFrame:
     """Name, type and, if need be, number the ``text_table`` of a source."""
-    return ensure_id(coerce_values(coerce_keys(name_columns(table, source))))
+    typed = coerce_values(coerce_keys(name_columns(table, source)), source)
+    if source.infer_types:
+        typed = with_inferred_types(typed, exclude=PROVENANCE)
+    return ensure_id(typed)
 
 
 def clean_source(delivery: Delivery, source: Source) -> DataFrame:

@@ -17,27 +17,31 @@ from ledgerlens.operators.delivery_shape import loadable_sources
 from ledgerlens.operators.inference import inferred_type
 from ledgerlens.sources.delivery import Delivery
 
-_COLUMN = "column_id int, entry_key string, column_no int, column_name string, cleaning string"
+_COLUMN = """
+    column_id int, entry_key string, column_no int, column_name string, cleaning string,
+    local_times boolean"""
 
 
 def infer_source_schema(delivery: Delivery) -> DataFrame:
     """Per column of each source: its inferred type, and its present and missing cells."""
-    columns, values = _columns_and_cells(delivery, lambda name: True)
+    columns, values = _columns_and_cells(delivery, lambda name, cleaning: True)
     found = values.groupBy("column_id").agg(
         inferred_type(F.col("cell"), F.col("column_name")).alias("inferred_type"),
         F.count("cell").alias("present_cells"),
         F.expr("count_if(cell IS NULL) AS missing_cells"),
     )
-    report = columns.join(found, "column_id", "left").drop("column_id", "cleaning")
+    report = columns.join(found, "column_id", "left").drop("column_id", "local_times", "cleaning")
     return report.fillna({"inferred_type": "empty", "present_cells": 0, "missing_cells": 0})
 
 
 def coercion_losses(delivery: Delivery) -> DataFrame:
     """Count, per flag, number and time column, the cells that cleaning would replace unnoticed."""
-    columns, values = _columns_and_cells(delivery, lambda name: cleaning_of(name) != "none")
+    columns, values = _columns_and_cells(delivery, lambda name, cleaning: cleaning != "none")
     cell, kind = F.col("cell"), F.col("cleaning")
+    local_time = cells.to_time(cell, cells.LOCAL_TIME_FORMS)
+    time = F.when(F.col("local_times"), local_time).otherwise(cells.to_time(cell))
     readable = (
-        F.when(kind == "time", cells.to_time(cell).isNotNull())
+        F.when(kind == "time", time.isNotNull())
         .when((kind == "flag") & cells.is_truth_word(cell), True)
         .otherwise(cells.to_number(cell).isNotNull())
     )
@@ -51,7 +55,7 @@ def coercion_losses(delivery: Delivery) -> DataFrame:
         F.expr("sum(records) FILTER (WHERE bad IS NOT NULL) AS bad_cells"),
         F.expr("min(nvl2(bad, struct(-records, bad), NULL)).bad AS commonest_bad"),
     )
-    report = columns.join(found, "column_id", "left").drop("column_id", "column_no")
+    report = columns.join(found, "column_id", "left").drop("column_id", "local_times", "column_no")
     return report.fillna(0, ["total_rows", "missing_cells", "bad_cells"])
 
 
@@ -62,7 +66,7 @@ def parsed_times(
 ) -> DataFrame:
     """Every cell of every time column, with the time it holds and the form it is written in."""
     _, values = _columns_and_cells(
-        delivery, lambda name: cleaning_of(name) == "time" and name not in exclude
+        delivery, lambda name, cleaning: cleaning == "time" and name not in exclude
     )
     readings = {f"_as_{form.name}": form for form in forms}
     matched = [F.when(F.isnotnull(name), form.name) for name, form in readings.items()]
@@ -78,16 +82,18 @@ def parsed_times(
 
 
 def _columns_and_cells(
-    delivery: Delivery, wanted: Callable[[str], bool]
+    delivery: Delivery, wanted: Callable[[str, str], bool]
 ) -> tuple[DataFrame, DataFrame]:
-    """The columns with a wanted name, and the same with ``record_no`` and ``cell`` per record."""
+    """The wanted columns, and the same with ``record_no`` and ``cell`` per record."""
     sources = loadable_sources(delivery)
     columns, by_file = [], {source.file: [] for source in sources}
     for source in sources:
         for number, name in enumerate(source.column_names(delivery.header(source)), start=1):
-            if wanted(name):
-                columns.append((len(columns), source.key, number, name, cleaning_of(name)))
-                by_file[source.file].append(columns[-1])
+            cleaning = cleaning_of(name, source.not_times)
+            if wanted(name, cleaning):
+                column = (len(columns), source.key, number, name, cleaning, source.local_times)
+                columns.append(column)
+                by_file[source.file].append(column)
 
     # One row per file that the manifest names.
     layouts = small_table(

@@ -53,9 +53,10 @@ def lost_limit_flags(delivery: Delivery, known_cards: DataFrame) -> DataFrame:
         .where(to_money(F.col("limit_amount")).isNull())
         .selectExpr("record_no", "id AS card_id", "limit_amount AS raw_limit")
     )
-    sent = cleaning.coerce_keys(tables["transactions"].select("from_card_id", "amount"))
+    sent = tables["transactions"].select("from_card_id", "amount")
+    sent = cleaning.coerce_numeric_zero(cleaning.coerce_keys(sent))
     flags = (
-        lookup(cleaning.coerce_values(sent), sender_limits(known_cards), "from_card_id", "left")
+        lookup(sent, sender_limits(known_cards), "from_card_id", "left")
         .groupBy(F.col("from_card_id").alias("card_id"))
         .agg(
             F.expr("count_if(amount > 0) AS flagged_transactions"),

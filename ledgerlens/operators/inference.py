@@ -1,13 +1,12 @@
 """Infer the types of text columns from all of their values."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.errors import SourceError
 from ledgerlens.functions import cells
 from ledgerlens.functions.columns import named
-from ledgerlens.operators.cleaning import CELL_COUNT, PROVENANCE, text_table, unique_names
-from ledgerlens.sources.csv_file import read_csv_file
 
 # Text that may look like a number, such as a phone number, and must not become one.
 TEXT_COLUMNS = ("name", "email", "phone_number", "status", "transaction_type")
@@ -35,9 +34,9 @@ def inferred_type(cell: Column, column_name: Column) -> Column:
     )
 
 
-def with_inferred_types(table: DataFrame) -> DataFrame:
+def with_inferred_types(table: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
     """Cast each text column to its inferred type. Takes one pass over the table."""
-    texts = [name for name, kind in table.dtypes if kind == "string"]
+    texts = [name for name, kind in table.dtypes if kind == "string" and name not in exclude]
     if not texts:
         return table
     values = table.unpivot([], [named(name) for name in texts], "column_name", "cell")
@@ -45,17 +44,3 @@ def with_inferred_types(table: DataFrame) -> DataFrame:
     return table.withColumns(
         {name: named(name).cast(kind) for name, kind in kinds.collect() if kind != "empty"}
     )
-
-
-def scan_csv(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
-    """Read a headered CSV file that no manifest describes.
-
-    Missing tokens become null, blank records are skipped and short ones padded. A record with too
-    many cells raises ``SourceError``.
-    """
-    file = read_csv_file(spark, path)
-    table = text_table(file.records, unique_names(file.header))
-    if not table.where(F.col(CELL_COUNT) > len(file.header)).isEmpty():
-        raise SourceError(f"too many cells in a record of {path}")
-    table = table.drop(*PROVENANCE)
-    return with_inferred_types(table) if infer_types else table

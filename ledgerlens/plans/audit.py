@@ -18,7 +18,7 @@ AUDIT_TABLE = "retrieveinfo"
 AUDIT_SCHEMA = f"{schemas.LOAD_AUDIT}, entry_key string"
 MAX_NOTE_LENGTH = 1000
 
-RUN_LOG = "retrieveinfo_log"
+RUN_LOG = "run_log"
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from ledgerlens.errors import MissingTableError
 from ledgerlens.functions.columns import conform, union_all
 from ledgerlens.operators.rules import RULE_INPUTS, rule_tables
 from ledgerlens.operators.views import VIEW_INPUTS, register_views
-from ledgerlens.plans.audit import export_run_log
+from ledgerlens.plans.audit import AUDIT_TABLE, export_run_log
 from ledgerlens.plans.ingest import ingest_leniently, ingest_manifest
 from ledgerlens.policy import DEFAULT_POLICY, Policy
 from ledgerlens.runtime.threads import map_concurrently
@@ -71,12 +71,15 @@ def refresh(
     """Load the delivery, replace the run log and rebuild the three rule tables.
 
     The rules read what is stored, so a failed source contributes its last good rows. If it has
-    none, the run ends with ``MissingTableError``. A warehouse with a catalog namespace also gets
-    the six views there.
+    none, the run ends with ``MissingTableError``. A warehouse's database and catalog namespace
+    also get the audit history, and the namespace gets the six views.
     """
     spark = delivery.spark
     audit = (ingest_leniently if lenient else ingest_manifest)(delivery, warehouse, run_at)
     export_run_log(audit, warehouse.exports)
+    if warehouse.database or warehouse.namespace:
+        history = warehouse.read(AUDIT_TABLE)
+        warehouse.publish(AUDIT_TABLE, history, progress=warehouse.progress(AUDIT_TABLE))
 
     never_loaded = [table for table in VIEW_INPUTS if not warehouse.exists(table)]
     if never_loaded:

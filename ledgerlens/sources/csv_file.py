@@ -79,9 +79,13 @@ def read_csv_file(spark: SparkSession, path: str) -> CsvFile:
     headers = {tuple(header_cells(part.header.text)) for part in parts}
     if len(headers) != 1:
         raise SourceError(f"{'headers differ' if headers else 'file has no header'}: {path}")
-    header_lines = small_table(spark, [[part.header.record_no] for part in parts], "record_no long")
-    records = lines.join(F.broadcast(header_lines), "record_no", "left_anti").selectExpr(
-        "record_no", f"{_WITHOUT_LINE_END} AS record_text"
+    header_lines = small_table(
+        spark, [(part.part, part.header.record_no) for part in parts], "part long, header_no long"
+    )
+    records = (
+        lines.join(F.broadcast(header_lines), "part")
+        .where("record_no > header_no")
+        .selectExpr("record_no", f"{_WITHOUT_LINE_END} AS record_text")
     )
     return CsvFile(list(headers.pop()), records, is_landed)
 

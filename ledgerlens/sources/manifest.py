@@ -6,12 +6,21 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class Source:
-    """A manifest entry that can be loaded. Its file's header cells read ``<key>-<code>``."""
+    """A manifest entry that can be loaded. Its file's header cells read ``<key>-<code>``.
+
+    Attributes:
+        local_times: also read times written as ``5/6/2025`` or ``06.05.2025 14:30``.
+        not_times: columns to leave alone although their names suggest a time.
+        infer_types: infer types for the columns that their names do not type.
+    """
 
     key: str
     table: str
     file: str
     columns: Mapping[str, str] = field(hash=False)
+    local_times: bool = False
+    not_times: tuple[str, ...] = ()
+    infer_types: bool = False
 
     def decode(self, header_cell: str) -> str:
         """The name that a header cell stands for, or the cell itself if it is no listed code."""
@@ -29,7 +38,15 @@ def sources_of(manifest: Mapping[str, object]) -> list[Source]:
     The other entries describe derived tables or are remarks.
     """
     return [
-        Source(key, entry["table"], entry["file"], entry["columns"])
+        Source(
+            key,
+            entry["table"],
+            entry["file"],
+            entry["columns"],
+            entry.get("local_times", False),
+            tuple(entry.get("not_times", ())),
+            entry.get("infer_types", False),
+        )
         for key, entry in manifest.items()
         if key.isascii()
         and key.isdigit()

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlens.errors import MissingTableError
+from ledgerlens.functions.columns import small_table
 from ledgerlens.runtime.filesystem import OwnFolders
 
 MAX_BUCKETS = 1024
@@ -202,9 +203,10 @@ class TableStore:
         return [f"{folder}/{part}" for part in self._folder.names(folder) if _BUCKET in part]
 
     def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        rows = reader.parquet(*map(self._folder.path, folders))
-        return rows if folders else rows.where("false")
+        schema = StructType.fromJson(version.schema).toNullable()
+        if not folders:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*map(self._folder.path, folders))
 
     def _commit(self, name: str, version: _Version) -> None:
         text = json.dumps(dataclasses.asdict(version))

@@ -32,13 +32,17 @@ class Warehouse(TableStore):
         self.namespace = namespace
 
     def publish(
-        self, name: str, rows: DataFrame, check: Callable[[], None] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        check: Callable[[], None] | None = None,
+        progress: dict | None = None,
     ) -> DataFrame:
         """Replace the table everywhere and return its stored rows.
 
         The copies are made from the stored table, so none is touched unless ``check`` has passed.
         """
-        self.replace(name, rows, check=check)
+        self.replace(name, rows, check=check, progress=progress)
         stored = self.read(name)
         write_csv(stored, self.exports, name)
         if self.database:

@@ -41,7 +41,7 @@ def stream_load_transactions(
 
     def load(arrived: DataFrame, batch: Batch) -> None:
         named = cleaning.name_columns(cleaning.text_table(arrived.where(~too_long), header), source)
-        typed = cleaning.coerce_values(cleaning.coerce_keys(named))
+        typed = cleaning.coerce_values(cleaning.coerce_keys(named), source)
         rows = typed.withColumn("record_no", F.col(cleaning.RECORD_NO))
         batch.append(LOADED_TABLE, conform(rows, LOADED_SCHEMA))
         batch.append(OVERLONG_TABLE, arrived.where(too_long))

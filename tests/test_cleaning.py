@@ -10,14 +10,17 @@ from ledgerlens.sources.delivery import TableDelivery
 from ledgerlens.sources.manifest import Source, sources_of
 from tests.comparison import rows_of
 
+PLAIN = Source("01", "t", "f", {})
+
 
 def text_table(spark, header, *texts):
     records = small_table(spark, enumerate(texts), "record_no bigint, record_text string")
     return cleaning.text_table(records, header)
 
 
-def cleaned(spark, columns, header, *texts):
-    table = cleaning.clean_table(text_table(spark, header, *texts), Source("01", "t", "f", columns))
+def cleaned(spark, columns, header, *texts, **options):
+    (source,) = sources_of({"01": {"table": "t", "file": "f", "columns": columns, **options}})
+    table = cleaning.clean_table(text_table(spark, header, *texts), source)
     return table.drop(*cleaning.PROVENANCE)
 
 
@@ -58,17 +61,24 @@ def test_time_columns_are_chosen_by_name(spark):
     assert times(cleaning.coerce_timestamps(table, exclude=["updated_by"])) == names[:2]
 
 
+def test_a_manifest_entry_can_adjust_its_cleaning(spark):
+    file = (["id", "due_date", "updated_by", "priority"], "1,5/6/2025,desk,3")
+    assert rows_of(cleaned(spark, {}, *file)) == [(1, None, None, "3")]
+    options = {"local_times": True, "not_times": ["updated_by"], "infer_types": True}
+    assert rows_of(cleaned(spark, {}, *file, **options)) == [(1, datetime(2025, 5, 6), "desk", 3)]
+
+
 def test_missing_values_can_stay_unknown(spark):
     table = text_table(spark, ["is_vip", "balance"], ",oops")
     kept_unknown = cleaning.coerce_numeric_null(cleaning.coerce_flags(table, missing_as=None))
     assert rows_of(kept_unknown, "is_vip", "balance") == [(None, None)]
-    assert rows_of(cleaning.coerce_values(table), "is_vip", "balance") == [(True, 0)]
+    assert rows_of(cleaning.coerce_values(table, PLAIN), "is_vip", "balance") == [(True, 0)]
 
 
 def test_cleaning_a_clean_table_changes_nothing(spark):
     header = ["id", "is_vip", "amount", "total_transactions", "created_at"]
     table = cleaned(spark, {}, header, "7.0,0,1e-2,7.5,2025-03-09T02:30:00.25", "x,no,,,")
-    assert rows_of(cleaning.coerce_values(cleaning.coerce_keys(table))) == rows_of(table)
+    assert rows_of(cleaning.coerce_values(cleaning.coerce_keys(table), PLAIN)) == rows_of(table)
 
 
 def test_the_header_report_foretells_what_a_load_does(spark, small_bank):

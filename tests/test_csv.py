@@ -10,9 +10,9 @@ import pytest
 
 from ledgerlens.errors import SourceError
 from ledgerlens.functions.columns import small_table
-from ledgerlens.operators.inference import scan_csv
 from ledgerlens.sources.csv_export import scan_staged, write_csv
 from ledgerlens.sources.csv_file import read_csv_file
+from ledgerlens.sources.scan import scan_csv
 from tests.banks import csv_record
 from tests.comparison import rows_of
 
@@ -36,6 +36,23 @@ def test_records_keep_text_and_order_across_many_blocks(
     assert [text for _, text in rows_of(file.records)] == records
 
 
+def test_parts_follow_each_other_by_name_and_share_a_header(spark, tmp_path):
+    parts = {"a 1%20+.csv": "n\n1\nn\n", "b.csv": ""}
+    parts |= {"c.csv": '\n"n"\n' + "2\n" * 50, "d.csv": "n\n3"}
+    for name, content in parts.items():
+        file_with(tmp_path, content, name)
+    records = read_csv_file(spark, str(tmp_path)).records
+    assert [text for _, text in rows_of(records)] == ["1", "n", *["2"] * 50, "3"]
+    file_with(tmp_path, "other\n4", "e.csv")
+    with pytest.raises(SourceError, match="headers differ"):
+        read_csv_file(spark, str(tmp_path))
+
+
+def test_a_declared_schema_takes_the_place_of_inference(spark, tmp_path):
+    table = scan_csv(spark, file_with(tmp_path, "code,n\n007,1"), "n double, code string")
+    assert rows_of(table) == [(1.0, "007")]
+
+
 def test_types_are_inferred_from_all_values(spark, tmp_path):
     content = "\nn,x,flag,mixed,phone_number,nothing\n"
     content += '1,2,true,3,+155,\n\n -2 ,2.5,FALSE ,5" disk\nNA'

@@ -5,6 +5,8 @@ import uuid
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from ledgerlens import cli
 from ledgerlens.errors import MissingTableError
@@ -12,8 +14,10 @@ from ledgerlens.plans import ingest
 from ledgerlens.plans.audit import AUDIT_TABLE, RUN_LOG, audit_of_run, export_run_log
 from ledgerlens.plans.refresh import refresh_from_folder
 from ledgerlens.sources.database import Database
-from ledgerlens.sources.delivery import FolderDelivery
+from ledgerlens.sources.dataset import Dataset
+from ledgerlens.sources.delivery import FolderDelivery, TableDelivery
 from ledgerlens.sources.warehouse import Warehouse
+from tests.banks import delivery_tables, write_tables
 from tests.comparison import rows_of
 
 FRIDAY = datetime(2025, 8, 1, 6, 0, 0, 750_000)
@@ -110,6 +114,7 @@ def test_catalog_views_and_the_database_follow_each_refresh(spark, refresh, inbo
     analyst = spark.newSession()
     assert rows_of(analyst.table("bank.vw_fraud_detection"), "transaction_id") == [(1,)]
     assert rows_of(database.read_table(spark, "fraud_detection"), "transaction_id") == [(1,)]
+    assert database.count(spark, AUDIT_TABLE) == analyst.table(f"bank.{AUDIT_TABLE}").count() == 6
 
 
 def test_a_lenient_load_accounts_for_every_record(refresh, warehouse, inbox):
@@ -141,6 +146,26 @@ def test_a_stopped_run_resumes_without_reloading_or_doubling(spark, warehouse, i
     assert warehouse.read("cards").count() == 2
 
 
+@pytest.mark.parametrize("column", ["id", "user_id"])
+def test_a_task_that_dies_doubles_neither_rows_nor_counts(spark, warehouse, tmp_path, column):
+    @F.udf("string")
+    def record(number):
+        if number % 500 == 499 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return str(number + 1)
+
+    data = Dataset(spark, write_tables(tmp_path, delivery_tables({"notes": ([column], [])})))
+    records = spark.range(0, 1000, 1, 2).select(
+        F.col("id").alias("record_no"),
+        F.lit("11.csv").alias("file_name"),
+        record("id").alias("record_text"),
+    )
+    delivery = TableDelivery(data.read("source_manifest"), data.read("source_files"), records)
+    audit = ingest.ingest_manifest(delivery, warehouse, FRIDAY)
+    assert rows_of(audit, "total_rows", "processed_rows") == [(1000, 1000)]
+    assert rows_of(warehouse.read("notes"), "id", column) == [(n, n) for n in range(1, 1001)]
+
+
 def test_the_last_source_of_a_table_wins(spark, warehouse, inbox):
     manifest = {"01": MANIFEST["01"], "02": MANIFEST["02"] | {"table": "users"}}
     (inbox / "manifest.json").write_text(json.dumps(manifest))
