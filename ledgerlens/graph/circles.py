@@ -31,13 +31,15 @@ def circular_transfers(transactions: DataFrame, within: timedelta = DAY) -> Data
     )
     scratch = Scratch(transactions.sparkSession, "circles")
     routes = scratch.keep(_routes_by_traffic(hops.select(_ROUTE).distinct()))
-    legs = _circles(routes).selectExpr(
+    circles = scratch.keep(_circles(routes))
+    scratch.release(routes)
+    legs = circles.selectExpr(
         "*",
         """stack(3, 1, first_card, second_card,
                     2, second_card, third_card,
                     3, third_card, first_card) AS (leg, sender, receiver)""",
     )
-    transfers = lookup(hops, legs, _ROUTE).select(*_TRIP, "period", "slot", "leg", "created_at")
+    on_circles = lookup(hops.drop("amount"), legs.select(_ROUTE).distinct(), _ROUTE, "left_semi")
 
     # Going back in time, carry the soonest third leg to each second leg, and on to each first.
     # Among equal times earlier legs come first, so that only strictly later legs are seen.
@@ -47,7 +49,7 @@ def circular_transfers(transactions: DataFrame, within: timedelta = DAY) -> Data
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        transfers.distinct()
+        lookup(on_circles.distinct(), legs, _ROUTE)
         .withColumn("next_third", F.min(F.expr("if(leg = 3, created_at, NULL)")).over(later))
         .withColumn("back_at", F.min(F.expr("if(leg = 2, next_third, NULL)")).over(later))
         .where("leg = 1 AND slot = period")
@@ -76,7 +78,7 @@ def _circles(routes: DataFrame) -> DataFrame:
     """Each circle of three routes in a period, once from each of its cards.
 
     A circle is sought only from its quietest card, so a hub never pairs its senders with its
-    receivers. That keeps the work within m^1.5 for m routes, the least possible in the worst case
+    receivers. That keeps the work within m^1.5 for m routes
     (Schank and Wagner, "Finding, counting and listing all triangles in large graphs", 2005).
     """
     into_quiet = routes.where("NOT uphill").selectExpr("receiver AS quiet", "sender AS a", "period")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.constraints import BANK, INT_RANGE, Constraints
 from ledgerlens.functions.cells import to_whole_number
 from ledgerlens.functions.columns import sql_name, sql_text, union_all
+from ledgerlens.operators.integrity_report import violating_values
 from ledgerlens.operators.joins import lookup
 from ledgerlens.runtime.scratch import Scratch
 
@@ -68,16 +69,11 @@ def duplicate_keys(tables: Mapping[str, DataFrame], constraints: Constraints = B
     The keys alone are shuffled to find the repeats. Whole rows are compared only for those.
     """
     keys = constraints.among(tables).primary_keys
-    found = union_all(
-        check_primary_key(tables[table], key).selectExpr(
-            f"{sql_text(table)} AS table_name", f"bigint({key}) AS id"
-        )
-        for table, key in keys.items()
-    )
+    found = violating_values(tables, Constraints(keys))
     found = Scratch(found.sparkSession, "duplicate-keys").keep(found)
 
     def versions(table: str, key: str) -> DataFrame:
-        repeated = found.where(F.col("table_name") == table).select(F.col("id").alias(key))
+        repeated = found.where(F.col("table_name") == table).select(F.col("value").alias(key))
         return (
             lookup(tables[table], repeated, key, "left_semi")
             .groupBy(*map(sql_name, tables[table].columns))

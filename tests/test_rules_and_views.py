@@ -152,6 +152,10 @@ def test_null_counts_include_zeros(bank):
     assert rows_of(nulls) == [("id", 0), ("limit_amount", 1)]
 
 
+def test_repeated_keys_are_counted(bank):
+    assert rows_of(integrity.check_primary_key(bank["cards"], "user_id")) == [(2, 2), (4, 2)]
+
+
 def test_narrowing_keeps_every_row(spark):
     table = frame(spark, "id bigint", {"id": -(2**31)}, {"id": 2**31}, {})
     narrowed, violations = integrity.narrow_keys(table, ["id"])
