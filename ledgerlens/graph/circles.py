@@ -78,8 +78,8 @@ def _circles(routes: DataFrame) -> DataFrame:
     """Each circle of three routes in a period, once from each of its cards.
 
     A circle is sought only from its quietest card, so a hub never pairs its senders with its
-    receivers. That keeps the work within m^1.5 for m routes
-    (Schank and Wagner, "Finding, counting and listing all triangles in large graphs", 2005).
+    receivers. That keeps the work within m^1.5 for m routes (Schank and Wagner, "Finding,
+    counting and listing all triangles in large graphs", 2005).
     """
     into_quiet = routes.where("NOT uphill").selectExpr("receiver AS quiet", "sender AS a", "period")
     from_quiet = routes.where("uphill").selectExpr("sender AS quiet", "receiver AS b", "period")

@@ -1,8 +1,8 @@
 """Divide cards into communities that mostly transfer among themselves.
 
 This is the Louvain method (Blondel et al., "Fast unfolding of communities in large networks",
-2008) with all moves of a sweep made at once. It maximises modularity, which discounts the traffic
-that a card's size alone explains, so shops and other hubs do not pull everyone into one community.
+2008) with all moves of a sweep made at once. It maximises modularity: the weight of the ties inside
+communities, beyond what their sizes alone explain.
 """
 
 from itertools import count
@@ -34,13 +34,7 @@ def transfer_communities(
         levels: how many times to group: cards first, then the groups found.
     """
     scratch = Scratch(transactions.sparkSession, "communities")
-    transfers = completed_transfers(transactions.where(label("transaction_type") == "transfer"))
-    card_ties, found = scratch.measure(
-        transfers.selectExpr("stack(2, sender, receiver, receiver, sender) AS (node, neighbour)")
-        .groupBy("node", "neighbour")
-        .agg(F.count("*").alias("weight")),
-        weight=F.sum("weight"),
-    )
+    card_ties, found = scratch.measure(_ties(transactions), weight=F.sum("weight"))
     total = found["weight"] or 1
 
     def group(ties: DataFrame) -> DataFrame:
@@ -64,13 +58,32 @@ def transfer_communities(
     per_card = (
         _with_communities(card_ties, members)
         .groupBy(F.col("node").alias("card_id"), "community")
-        .agg(F.expr("sum(if(other = community, weight, 0)) / sum(weight) AS internal_share"))
+        .agg(F.expr("sum(if(other = community, count, 0)) / sum(count) AS internal_share"))
     )
     return lookup(per_card, sizes, "community").select(
         "card_id", "community_id", "community_size", "internal_share"
     )
 
 
+def _ties(transactions: DataFrame) -> DataFrame:
+    """The ``count`` of transfers between each ``node`` and ``neighbour``, and the tie's ``weight``.
+
+    The weight is the tie's share in the transfers of the busier card. Dealing with a hub says
+    little about a card, and would otherwise draw all cards with few other ties to that hub.
+    """
+    ties = (
+        completed_transfers(transactions.where(label("transaction_type") == "transfer"))
+        .selectExpr("stack(2, sender, receiver, receiver, sender) AS (node, neighbour)")
+        .groupBy("node", "neighbour")
+        .count()
+    )
+    traffic = ties.groupBy("node").agg(F.sum("count"))
+    for end in ("node", "neighbour"):
+        ties = lookup(ties, traffic.toDF(end, f"of_{end}"), end)
+    weight = "count / greatest(of_node, of_neighbour) AS weight"
+    return ties.selectExpr("node", "neighbour", "count", weight)
+
+
 def _with_communities(ties: DataFrame, members: DataFrame) -> DataFrame:
     """Add the ``community`` of each tie's node and the ``other`` one of its neighbour."""
     of_node = members.select("node", "community")
@@ -118,7 +131,7 @@ def _sweep(ties: DataFrame, members: DataFrame, chance: float, seed: int) -> Dat
     homes = members.selectExpr("node", "strength", "community AS home")
     fit = f"weight - {chance}D * strength * (volume - if(community = home, strength, 0))"
     # Equal fits are settled the same way by all nodes, and never by the order of the rows.
-    tie_break = "if(community = home, 1e-6, xxhash64(community) * 1e-25)"
+    tie_break = "strength * if(community = home, 1e-8, xxhash64(community) * 1e-27)"
     choices = (
         lookup(lookup(offers, volumes, "community"), homes, "node")
         .groupBy("node", "strength", "home")

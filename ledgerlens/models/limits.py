@@ -13,7 +13,6 @@ from ledgerlens.runtime.scratch import Scratch
 
 FEATURES = (
     "type_level",
-    "type_level IS NULL",
     "ln(balance / 1e7)",
     "balance > 0",
     "ln(owner_balance / owner_cards / 1e7)",
@@ -29,18 +28,20 @@ def card_limit_estimates(cards: DataFrame, users: DataFrame, held_out_from: date
     Limits of cards issued from ``held_out_from`` on are not learned from, so those cards show how
     well the model does. It works on logarithms, because limits differ by factors.
     """
-    described = Scratch(cards.sparkSession, "card-limits").keep(
+    is_example = "known_limit IS NOT NULL AND NOT held_out"
+    described, found = Scratch(cards.sparkSession, "card-limits").measure(
         _describe(cards, users).selectExpr(
             "*",
             "if(lowest_limit > 0, lowest_limit, NULL) AS known_limit",
             f"(issued_at >= {time_sql(held_out_from)}) IS TRUE AS held_out",
-        )
+        ),
+        level=F.expr(f"zeroifnull(avg(if({is_example}, ln(known_limit), NULL)))"),
     )
-    is_example = "known_limit IS NOT NULL AND NOT held_out"
+    # Relative to all cards, so that a type that was never seen counts as an average one.
     type_levels = (
         described.where(is_example)
         .groupBy("type_key")
-        .agg(F.expr("avg(ln(known_limit)) AS type_level"))
+        .agg(F.expr(f"avg(ln(known_limit)) - {found['level']}D AS type_level"))
     )
     rows = lookup(described, type_levels, "type_key", "left")
     model = fit_regression(rows.where(is_example), FEATURES, "ln(known_limit)")

@@ -131,6 +131,17 @@ def test_limit_estimates(spark, data):
     assert np.allclose(again.estimated_limit, cards.estimated_limit, rtol=1e-9)
 
 
+def test_a_new_card_type_gets_an_average_limit(spark):
+    rows = [
+        {"id": 1, "card_type": "basic", "limit_amount": 1_000_000},
+        {"id": 2, "card_type": "gold", "limit_amount": 100_000_000},
+        {"id": 3, "card_type": "titanium"},
+    ]
+    cards, users = banks.frame(spark, schemas.CARDS, *rows), banks.frame(spark, schemas.USERS)
+    estimates = table_of(card_limit_estimates(cards, users, banks.NOW)).estimated_limit
+    assert list(estimates) == pytest.approx([1e6, 1e8, 1e7], rel=0.01)
+
+
 def test_each_kind_of_anomaly_stands_out(spark):
     def payment(number, **changes):
         usual = {"from_card_id": 1 + number % 2, "to_card_id": 9, "amount": 100 + number % 7}
@@ -149,6 +160,31 @@ def test_each_kind_of_anomaly_stands_out(spark):
     assert len(scores) == 84 and not scores.rule_flagged.any()
 
 
+def test_surprises_match_a_row_by_row_calculation(spark, crowded_bank):
+    scores = table_of(learning.transaction_anomaly_scores(spark, crowded_bank))
+    per_id = """
+        SELECT id, min(from_card_id) AS card, min(to_card_id) AS receiver,
+               ln(nullif(max(abs(amount)), 0)) AS level, hour(min(created_at)) // 3 AS part
+        FROM bank_transactions WHERE id IS NOT NULL GROUP BY id"""
+    bank = run_sql(per_id, crowded_bank).to_pandas().set_index("id")
+    for row in bank.dropna().itertuples():
+        card = bank[bank.card == row.card]
+        others = card.drop(row.Index)
+
+        def expected(values: pd.Series) -> float:
+            own = values.reindex(others.index)
+            return (own.sum() + 5 * values.mean()) / (own.count() + 5)
+
+        usual = expected(bank.level)
+        amount = (row.level - usual) ** 2 / (expected(bank.level**2) - usual**2) / 2
+        bank_share = ((bank.part == row.part).sum() + 1) / (bank.part.count() + 8)
+        hour = ((others.part == row.part).sum() + 5 * bank_share) / (others.part.count() + 5)
+        uses = card.receiver.value_counts()
+        receiver = (uses == 1).sum() / uses.sum() if uses[row.receiver] == 1 else 1
+        total = amount - np.log(hour) - np.log(receiver)
+        assert scores.anomaly_score[row.Index] == pytest.approx(total)
+
+
 @pytest.fixture(scope="module")
 def lonely_bank(tmp_path_factory):
     """One user, one card and nothing to learn from."""

@@ -12,8 +12,9 @@ from ledgerlens.graph.circles import circular_transfers
 from ledgerlens.graph.communities import transfer_communities
 from ledgerlens.graph.components import connected_components
 from ledgerlens.graph.funds_trace import flagged_funds_trace
+from ledgerlens.sources.dataset import Dataset
 from tests.banks import NOW, TICK, frame
-from tests.comparison import assert_scalable_plan, rows_of
+from tests.comparison import assert_scalable_plan, rows_of, run_sql
 
 
 def transfers(spark, *hops):
@@ -64,3 +65,22 @@ def test_planted_circles_are_found_despite_a_hub(spark):
     members = rows_of(found.where("card_id < 999"), "card_id", "community_id")
     assert members == [(card, circle[0]) for circle in circles for card in circle]
     assert found.selectExpr("avg(internal_share)").first()[0] > 0.8
+
+
+@pytest.mark.parametrize(("bank", "least_inside"), [("crowded_bank", 0), ("medium_bank", 0.55)])
+def test_community_figures_match_a_recount(spark, request, bank, least_inside):
+    data_dir = request.getfixturevalue(bank)
+    found = transfer_communities(Dataset(spark, data_dir).transactions)
+    cards = found.toArrow().to_pandas().set_index("card_id", drop=False).sort_index()
+    both_ways = """
+        SELECT unnest([from_card_id, to_card_id]) AS a, unnest([to_card_id, from_card_id]) AS b
+        FROM bank_transactions
+        WHERE lower(rtrim(status, ' ')) = 'success' AND amount > 0 AND from_card_id <> to_card_id
+          AND lower(rtrim(transaction_type, ' ')) = 'transfer'"""
+    ties = run_sql(both_ways, data_dir).to_pandas()
+    is_inside = ties.a.map(cards.community_id) == ties.b.map(cards.community_id)
+    assert cards.internal_share.to_dict() == is_inside.groupby(ties.a).mean().to_dict()
+    members = cards.groupby("community_id").card_id
+    assert cards.community_id.equals(members.transform("min"))
+    assert cards.community_size.equals(members.transform("size"))
+    assert is_inside.mean() >= least_inside

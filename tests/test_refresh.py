@@ -13,6 +13,7 @@ from ledgerlens.errors import MissingTableError
 from ledgerlens.plans import ingest
 from ledgerlens.plans.audit import AUDIT_TABLE, RUN_LOG, audit_of_run, export_run_log
 from ledgerlens.plans.refresh import refresh_from_folder
+from ledgerlens.plans.status import load_status, refresh_status
 from ledgerlens.sources.database import Database
 from ledgerlens.sources.dataset import Dataset
 from ledgerlens.sources.delivery import FolderDelivery, TableDelivery
@@ -82,7 +83,8 @@ def test_a_failed_source_keeps_its_table_and_the_others_move_on(
 
     (inbox / "cards.csv").write_text(FILES["cards.csv"] + "30,1,1,1,\n")
     (inbox / "transactions.csv").write_text(FILES["transactions.csv"] + "3,10,20,101\n")
-    assert refresh(SATURDAY).stale == {"cards", "fraud_detection", "blocked_users"}
+    stale = rows_of(refresh_status(refresh(SATURDAY)).where("stale"), "table_name", "row_count")
+    assert stale == [("blocked_users", 1), ("cards", 2), ("fraud_detection", 2)]
     assert rows_of(warehouse.read("cards")) == rows_of(warehouse.read_export("cards")) == cards
     assert rows_of(warehouse.read("fraud_detection"), "transaction_id") == [(2,), (3,)]
     history = rows_of(warehouse.read(AUDIT_TABLE), "retrieve_id", "total_rows", "errors")
@@ -139,6 +141,8 @@ def test_a_stopped_run_resumes_without_reloading_or_doubling(spark, warehouse, i
 
     with pytest.raises(OSError, match="disk full"):
         ingest.ingest_manifest(delivery, warehouse, FRIDAY, load)
+    halfway = rows_of(load_status(delivery.sources[:2], warehouse, FRIDAY))
+    assert halfway == [("01", "users", 1, 0, 2, 2), ("02", "cards", 0, None, 2, 2)]
     for _ in range(2):
         audit = ingest.ingest_manifest(delivery, Warehouse(spark, warehouse.root), FRIDAY, load)
         assert rows_of(audit, "retrieve_id", "entry_key") == [(1, "01"), (2, "02"), (3, "03")]
