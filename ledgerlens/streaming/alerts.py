@@ -69,7 +69,7 @@ def stream_card_bursts(
 
     def extend(arrived: DataFrame, batch: Batch) -> None:
         fresh = batch.append_unseen(ATTEMPTS_TABLE, arrived)
-        counted = fresh.unionByName(_loose_neighbours(fresh, store, gap, min_attempts - 1))
+        counted = fresh.unionByName(_loose_neighbours(fresh, store, gap, min_attempts * gap))
         batch.fold(
             BURSTS_TABLE,
             _as_bursts(counted),
@@ -90,28 +90,28 @@ def _as_bursts(notes: DataFrame) -> DataFrame:
     )
 
 
-def _loose_neighbours(fresh: DataFrame, store: TableStore, gap: timedelta, reach: int) -> DataFrame:
-    """Earlier notes within ``reach`` gaps of a fresh one that no stored burst has counted.
+def _loose_neighbours(
+    fresh: DataFrame, store: TableStore, gap: timedelta, reach: timedelta
+) -> DataFrame:
+    """Earlier notes that no stored burst has counted, at least all within ``reach`` of a fresh one.
 
-    All of a card's attempts in a slot one gap long are in the same burst, so slots turn both
-    range conditions into equi-joins.
+    Slots turn both range conditions into equi-joins. The second is exact, because all of a card's
+    attempts in a slot one gap long are in the same burst.
     """
     place = ["card_id", "slot"]
 
-    def slot(time: str):
-        return time_slot(F.col(time), gap)
+    def in_slots(notes: DataFrame, length: timedelta) -> DataFrame:
+        return notes.withColumn("slot", time_slot(F.col("created_at"), length))
 
-    around = fresh.withColumn("step", F.expr(f"explode(sequence({-reach}, {reach}))")).select(
-        "card_id", (F.col("created_at") + interval(gap) * F.col("step")).alias("created_at")
-    )
+    time = F.col("created_at")
+    either_side = F.array(time - interval(reach), time, time + interval(reach))
+    around = fresh.select("card_id", F.explode(either_side).alias("created_at"))
     earlier = store.read(ATTEMPTS_TABLE, near=around, before_last_write=True)
-    nearby = lookup(
-        earlier.withColumn("slot", slot("created_at")),
-        around.select("card_id", slot("created_at").alias("slot")).distinct(),
-        place,
-        "left_semi",
-    )
+    touched = in_slots(around, reach).select(place).distinct()
+    nearby = lookup(in_slots(earlier, reach), touched, place, "left_semi")
+
+    first, last = (time_slot(F.col(end), gap) for end in ("started_at", "ended_at"))
     in_bursts = store.read(BURSTS_TABLE, near=fresh).select(
-        "card_id", F.explode(F.sequence(slot("started_at"), slot("ended_at"))).alias("slot")
+        "card_id", F.explode(F.sequence(first, last)).alias("slot")
     )
-    return lookup(nearby, in_bursts, place, "left_anti").drop("slot")
+    return lookup(in_slots(nearby, gap), in_bursts, place, "left_anti").drop("slot")
