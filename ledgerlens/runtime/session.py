@@ -15,6 +15,8 @@ SETTINGS = {
     # Skew is measured by compressed size, and the rows of one key compress unusually well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
+    # Streams and iterations repeat more plans than the default of 100 compiled classes covers.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,5 +1,6 @@
 """Publish tables to a relational database over JDBC."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -29,6 +30,8 @@ class Database:
         Each task commits its own rows, so one that is lost just after its commit and then retried
         writes them twice. The row count is checked for that, and the write repeated if it is off.
         """
+        if not re.fullmatch(r"\w+(\.\w+)*", table):
+            raise ValueError(f"{table!r} is not a plain table name")
         expected = rows.count()
         options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.options}
         for _ in range(WRITE_ATTEMPTS):

@@ -104,6 +104,11 @@ def test_a_database_table_is_replaced_exactly(spark, database):
     assert (read_back.dtypes, rows_of(read_back)) == (cards.dtypes, rows_of(cards))
 
 
+def test_a_table_name_cannot_carry_sql(spark, database):
+    with pytest.raises(ValueError, match="plain table name"):
+        database.replace_table(spark.range(1), "cards, users")
+
+
 def test_a_write_that_doubled_rows_is_repeated(spark, database, monkeypatch):
     count, counts = Database.count, []
 
