@@ -30,6 +30,11 @@ def is_true(condition: Column | str) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def without_nulls(rows: DataFrame) -> DataFrame:
+    """Like ``dropna``, but as plain null tests, which reach the scan and let shuffles be shared."""
+    return rows.where(" AND ".join(f"{sql_name(name)} IS NOT NULL" for name in rows.columns))
+
+
 def money_as_double(rows: DataFrame) -> DataFrame:
     """Present exact decimals as doubles. Apply it last, after all sums and comparisons."""
     decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]

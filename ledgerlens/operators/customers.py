@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import without_nulls
 from ledgerlens.functions.signals import has_status, vip_reason_sql
 from ledgerlens.functions.times import DAY, interval, month_of, seconds_between, time_slot, time_sql
 from ledgerlens.operators.accounts import card_owners, user_ids, with_fraud_reason, with_sender
@@ -136,7 +137,7 @@ def _counterparties(cards: DataFrame, transactions: DataFrame) -> DataFrame:
     The receivers of a user's busiest card are only counted, and those of the other cards are
     checked against them. So a busy card with many owners is not spelled out once for each.
     """
-    routes = transactions.select("from_card_id", "to_card_id").dropna().distinct()
+    routes = transactions.select("from_card_id", "to_card_id").transform(without_nulls).distinct()
     held = with_sender(routes.groupBy("from_card_id").agg(F.count("*").alias("receivers")), cards)
     busiest = (
         held.groupBy("user_id")

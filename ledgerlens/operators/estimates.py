@@ -21,7 +21,9 @@ def approx_active_users(
     cards: DataFrame, transactions: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Distinct users who sent money on each date, and in the inactivity rule's days up to it."""
-    card_days = transactions.select("from_card_id", day_of("created_at").alias("day")).dropna()
+    card_days = transactions.where("created_at IS NOT NULL").select(
+        "from_card_id", day_of("created_at").alias("day")
+    )
     daily = (
         with_sender(card_days.distinct(), cards)
         .groupBy("day")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import without_nulls
 from ledgerlens.functions.signals import gravest_reason, reason_rank
 from ledgerlens.functions.times import HOUR, day_of, time_slot
 from ledgerlens.operators.accounts import flagged_transactions, with_fraud_reason
@@ -52,7 +53,7 @@ def fraud_case_files(
     """Each case with the time its card last sent before it, and the end of its log trail."""
     moment = ["from_card_id", "created_at"]
     card_history = with_previous(
-        transactions.select(moment).dropna().distinct(),
+        transactions.select(moment).transform(without_nulls).distinct(),
         "previous_sent_at",
         F.col("created_at"),
         keys=["from_card_id"],
@@ -145,9 +146,10 @@ def review_sample(
         order=["lot", "transaction_id"],
         chunk=F.shiftright("lot", 50),
     )
+    # One row per fraud rule.
     sizes = cases.groupBy("fraud_reason").agg(F.count("*").alias("reason_cases"))
     return (
-        placed.join(sizes, "fraud_reason")
+        placed.join(F.broadcast(sizes), "fraud_reason")
         .where(f"(place - 1) * {one_in} < reason_cases")
         .select("transaction_id", "fraud_reason", "reason_cases")
     )

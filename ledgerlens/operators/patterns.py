@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import without_nulls
 from ledgerlens.functions.signals import has_status
 from ledgerlens.functions.times import day_of, interval, time_slot
 from ledgerlens.operators.accounts import sender_limits
@@ -24,7 +25,7 @@ def velocity_alerts(
     count when it happens and leaves it once the span has passed, and a running sum does the rest.
     """
     moment, place = ["from_card_id", "created_at"], ["from_card_id", "slot"]
-    rows = transactions.selectExpr("id AS transaction_id", *moment).dropna()
+    rows = transactions.selectExpr("id AS transaction_id", *moment).transform(without_nulls)
     slotted = overlapping_slots(rows, "created_at", _SLOT_FACTOR * within, within)
     attempts = _in_crowds(slotted, place, min_attempts).distinct()
     events = (
@@ -56,7 +57,7 @@ def split_limit_evasion(transactions: DataFrame, cards: DataFrame) -> DataFrame:
         transactions.where(has_status("success"))
         .select("id", "from_card_id", "amount", "created_at")
         .where("amount > 0")
-        .dropna()
+        .transform(without_nulls)
     )
     return (
         lookup(successes, sender_limits(cards), "from_card_id")
@@ -83,7 +84,7 @@ def double_charges(transactions: DataFrame, within: timedelta = timedelta(minute
         transactions.where(has_status("success"))
         .select("id", *same_charge, "created_at")
         .where("amount > 0")
-        .dropna()
+        .transform(without_nulls)
     )
     charges = (
         _in_crowds(successes, same_charge, 2)
