@@ -7,10 +7,11 @@ import pytest
 
 from ledgerlens import schemas
 from ledgerlens.errors import IntegrityError
+from ledgerlens.jobs.rules import register_views
 from ledgerlens.operators import integrity, rules, views
 from ledgerlens.operators.integrity_report import integrity_report
 from ledgerlens.policy import Policy
-from tests.banks import NOW, frame
+from tests.banks import NOW, frame, write_part, write_tables
 from tests.comparison import rows_of
 
 BALANCES = {1: 900_000_000, 2: 800_000_000, 3: 500_000_000, 4: 0, 5: 850_000_000, 6: 10, 7: 10}
@@ -120,6 +121,12 @@ def test_views_follow_a_reloaded_table(spark, bank):
     assert rows_of(spark.sql(vips_to_block)) == [(1,), (5,)]
 
 
+def test_views_over_a_data_folder_see_files_that_arrive_later(spark, tmp_path):
+    register_views(spark, write_tables(tmp_path, {}))
+    write_part(tmp_path, "bank_users", [{"id": 1, "total_balance": 10**9}])
+    assert rows_of(spark.table("vw_vip_users"), "user_id") == [(1,)]
+
+
 def test_a_view_function_leaves_its_input_cached(bank):
     transactions = bank["transactions"].repartition(2).cache()
     views.daily_summary(transactions)
