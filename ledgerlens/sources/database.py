@@ -1,6 +1,7 @@
 """Publish tables to a relational database over JDBC."""
 
 import re
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -32,6 +33,7 @@ class Database:
         """
         if not re.fullmatch(r"\w+(\.\w+)*", table):
             raise ValueError(f"{table!r} is not a plain table name")
+        _warn_unless_utc(rows)
         expected = rows.count()
         options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.options}
         for _ in range(WRITE_ATTEMPTS):
@@ -60,3 +62,15 @@ class Database:
             ]
         options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
         return spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
+
+
+def _warn_unless_utc(rows: DataFrame) -> None:
+    """Spark's generic JDBC dialect passes zone-less times through the JVM's own time zone."""
+    zone = rows.sparkSession._jvm.java.util.TimeZone.getDefault()
+    is_utc = zone.getRawOffset() == 0 and not zone.useDaylightTime()
+    if not is_utc and "timestamp_ntz" in dict(rows.dtypes).values():
+        warnings.warn(
+            f"Spark's JVM runs in {zone.getID()}, so times may be shifted in the database. "
+            "Start all of its JVMs with -Duser.timezone=UTC.",
+            stacklevel=3,
+        )

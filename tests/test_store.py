@@ -104,6 +104,17 @@ def test_a_database_table_is_replaced_exactly(spark, database):
     assert (read_back.dtypes, rows_of(read_back)) == (cards.dtypes, rows_of(cards))
 
 
+def test_publishing_times_from_a_zoned_jvm_warns(spark, database):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Tokyo"))
+    try:
+        with pytest.warns(UserWarning, match="Asia/Tokyo"):
+            database.replace_table(frame(spark, schemas.CARDS, {}), "cards")
+    finally:
+        zones.setDefault(before)
+
+
 def test_a_table_name_cannot_carry_sql(spark, database):
     with pytest.raises(ValueError, match="plain table name"):
         database.replace_table(spark.range(1), "cards, users")
