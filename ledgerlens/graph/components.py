@@ -5,13 +5,14 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import small_table
 from ledgerlens.operators.accounts import flagged_transactions
 from ledgerlens.operators.joins import lookup
 from ledgerlens.policy import DEFAULT_POLICY, Policy
 from ledgerlens.runtime.scratch import Scratch
 
 _BOTH_WAYS = "stack(2, a, b, b, a) AS (node, neighbour)"
+# Links often form stars around their smallest id. Ranking by id, not hash, collapses those at once.
+_PASSES_BY_ID = 2
 
 
 def fraud_rings(
@@ -39,7 +40,7 @@ def duplicate_user_clusters(users: DataFrame) -> DataFrame:
     return clusters.drop("degree").toDF("user_id", "cluster_id", "cluster_size")
 
 
-def connected_components(links: DataFrame, finish_below: int = 20_000) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """For undirected links of ids ``a`` and ``b``: ``node``, ``component``, ``size``, ``degree``.
 
     A component is named after its smallest id. Loops and links with a null end are ignored.
@@ -48,9 +49,7 @@ def connected_components(links: DataFrame, finish_below: int = 20_000) -> DataFr
     analysis", 2020). In each pass every node merges into its neighbour of least hash, which
     removes a constant share of the nodes. So even a long chain takes only logarithmically many
     passes, each over fewer links, and no step gathers a node's neighbours or a component.
-
-    The last passes would be a dozen cluster-wide jobs on next to nothing. Once a pass leaves fewer
-    than ``finish_below`` links, those are collected and joined up directly.
+    The passes go on until no link is left.
     """
     scratch = Scratch(links.sparkSession, "components")
     links, merges = scratch.keep(_simple(links)), []
@@ -59,12 +58,12 @@ def connected_components(links: DataFrame, finish_below: int = 20_000) -> DataFr
         contracted, found = scratch.measure(_contract(links, merges[-1]), links=F.count("*"))
         scratch.release(links)
         links = contracted
-        if found["links"] < max(finish_below, 1):
+        if not found["links"]:
             break
 
     # A leader's id always stays within its component, so it can name the component at any pass.
-    members = _finish(links)
-    for merged in reversed(merges):
+    members = merges[-1]
+    for merged in reversed(merges[:-1]):
         onward = members.selectExpr("node AS leader", "leader AS root")
         members = lookup(merged, onward, "leader", "left").selectExpr(
             "node", "coalesce(root, leader) AS leader", "degree"
@@ -77,41 +76,28 @@ def connected_components(links: DataFrame, finish_below: int = 20_000) -> DataFr
     return lookup(members, sizes, "leader").select("node", "component", "size", "degree")
 
 
-def _finish(few_links: DataFrame) -> DataFrame:
-    """One ``leader`` for all nodes of each component, by union-find."""
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for a, b in few_links.collect():
-        parent[root(a)] = root(b)
-    leaders = [(node, root(node)) for node in parent]
-    return small_table(few_links.sparkSession, leaders, "node bigint, leader bigint")
-
-
 def _simple(links: DataFrame) -> DataFrame:
     return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``leader``: the one of least hash among itself and its neighbours."""
-    return (
+    """Each node's ``leader``: two steps on, each to the first among a node and its neighbours."""
+    rank = "{}" if seed < _PASSES_BY_ID else f"xxhash64({seed}, {{}})"
+    steps = (
         links.selectExpr(_BOTH_WAYS)
         .groupBy("node")
         .agg(
-            F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS best"),
+            F.expr(f"min_by(neighbour, {rank.format('neighbour')}) AS best"),
             F.count("*").alias("degree"),
         )
         .selectExpr(
             "node",
-            f"if(xxhash64({seed}, best) < xxhash64({seed}, node), best, node) AS leader",
+            f"if({rank.format('best')} < {rank.format('node')}, best, node) AS next",
             "degree",
         )
     )
+    onward = steps.selectExpr("node AS next", "next AS leader")
+    return lookup(steps, onward, "next").select("node", "leader", "degree")
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -37,13 +37,16 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode("utf-8"))
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         if self.exists(name):
             raise FileExistsError(self.path(name))
         draft = self._hadoop_path(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode("utf-8")))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if not self._fs.rename(draft, self._hadoop_path(name)):

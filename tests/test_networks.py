@@ -28,11 +28,10 @@ def hour(number: int):
     return NOW + timedelta(hours=number)
 
 
-@pytest.mark.parametrize("finish_below", [0, 300])
-def test_a_long_chain_and_a_hub_are_one_component_each(spark, finish_below):
+def test_a_long_chain_and_a_hub_are_one_component_each(spark):
     chain = random.Random(2).sample(range(-1000, 1000), 2000)
     links = [*pairwise(chain), *((9000, leaf) for leaf in range(5000, 6000)), (1, 1), (None, 7000)]
-    found = connected_components(small_table(spark, links, "a bigint, b bigint"), finish_below)
+    found = connected_components(small_table(spark, links, "a bigint, b bigint"))
     sizes = found.groupBy("component", "size").count()
     assert rows_of(sizes) == [(-1000, 2000, 2000), (5000, 1001, 1001)]
 
