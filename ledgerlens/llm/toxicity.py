@@ -27,6 +27,9 @@ from ledgerlens.llm.words import NOT_ALPHANUMERIC, Hashes, hash_runs, hash_words
 from ledgerlens.llm.workers import over_texts, text_slices
 
 _CODE_BYTES = 8
+# Zstandard seeks no match in the last bytes of its input, so those must not be words. Windows end
+# with this filler, and so do both dictionaries, which makes it cost the same with either.
+_FILLER = bytes(range(128, 160))
 _FOLDS = 4
 _THRESHOLDS = range(1, 13)
 # A word marks toxic text if it is this many times as common there, with this log-likelihood ratio.
@@ -59,7 +62,7 @@ class ToxicityModel:
         ends = np.minimum(starts + self.window_words, codes.offsets[text + 1])
         written = codes.values.tobytes()
         bounds = zip((starts * _CODE_BYTES).tolist(), (ends * _CODE_BYTES).tolist(), strict=True)
-        windows = [written[start:end] for start, end in bounds]
+        windows = [written[start:end] + _FILLER for start, end in bounds]
         as_ordinary = _compressed_sizes(windows, self.ordinary)
         return as_ordinary - _compressed_sizes(windows, self.toxic + self.ordinary), counts
 
@@ -175,7 +178,7 @@ def _dictionary(texts: list[np.ndarray], size: int) -> bytes:
 
 def _compressed_sizes(windows: list[bytes], dictionary: bytes) -> np.ndarray:
     # Loaded as plain content, dictionaries differ in their matches and not in entropy tables.
-    content = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
+    content = zstandard.ZstdCompressionDict(dictionary + _FILLER, zstandard.DICT_TYPE_RAWCONTENT)
     parameters = zstandard.ZstdCompressionParameters(**_PARAMETERS)
     content.precompute_compress(compression_params=parameters)
     compressor = zstandard.ZstdCompressor(dict_data=content, compression_params=parameters)
