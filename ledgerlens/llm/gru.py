@@ -45,14 +45,14 @@ class Network(NamedTuple):
         return _softmax(logits)
 
     def gradients(self, sequences: np.ndarray, labels: np.ndarray) -> "Network":
-        """Backpropagate through time the mean cross-entropy of all positions but the padding."""
+        """Backpropagate through time the mean cross-entropy of each real position's label."""
         walks, states, logits = [], [], self.bias
         for direction, order in enumerate(_DIRECTIONS):
             walks.append([*map(np.stack, zip(*self._walk(direction, sequences[order])))])
             states.append(walks[-1][0][order])
             logits = logits + self.output[direction] @ states[-1].transpose(0, 2, 1)
         errors = _softmax(logits)
-        errors[:, labels, np.arange(len(labels))] -= 1
+        errors -= labels[:, None, :] == np.arange(len(self.bias))[:, None]
         real = sequences != PADDING
         errors *= (real / max(real.sum(), 1))[:, None, :]
 

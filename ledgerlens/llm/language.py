@@ -45,8 +45,9 @@ class LanguageModel:
         by_length = np.argsort(read_to - read_from, kind="stable")
         for first in range(0, len(by_length), _STRETCHES_AT_ONCE):
             chosen = by_length[first : first + _STRETCHES_AT_ONCE]
-            sequences = _columns(data, read_from[chosen], read_to[chosen])
-            positions = read_from[chosen] + np.arange(len(sequences))[:, None]
+            steps = read_to[chosen[-1]] - read_from[chosen[-1]]
+            sequences = _columns(data, read_from[chosen], read_to[chosen], steps)
+            positions = read_from[chosen] + np.arange(steps)[:, None]
             labelled = (positions >= start[chosen]) & (positions < end[chosen])
             probabilities = self.network.probabilities(sequences)
             probabilities *= labelled[:, None, :]
@@ -124,20 +125,29 @@ def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
     return over_texts(documents.sparkSession, model.predict, "lang_pred string, score double")
 
 
-def _columns(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Byte ranges as the padded columns of one array."""
-    positions = starts + np.arange((ends - starts).max())[:, None]
+def _columns(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, steps: int) -> np.ndarray:
+    """Byte ranges as the columns of one array, padded or cut to ``steps`` rows."""
+    positions = starts + np.arange(steps)[:, None]
     return np.where(positions < ends, data.take(positions, mode="clip"), np.intp(PADDING))
 
 
 def _training_batches(
     texts: pa.Array, labels: np.ndarray, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Endless batches of short stretches from anywhere in the texts, with their labels."""
+    """Endless batches of short stretches from anywhere in the texts, with a label per byte.
+
+    Half of them switch to another text on the way, so that labels learn to follow the text.
+    """
     data, offsets = utf8(texts)
     chances = 1 / np.bincount(labels)[labels]
-    while True:
+
+    def stretches() -> tuple[np.ndarray, np.ndarray]:
         chosen = random.choice(len(labels), _TRAINING_BATCH, p=chances / chances.sum())
         first, end = offsets[chosen], offsets[chosen + 1]
         starts = random.integers(first, np.maximum(end - _TRAINING_BYTES, first), endpoint=True)
-        yield _columns(data, starts, np.minimum(starts + _TRAINING_BYTES, end)), labels[chosen]
+        return _columns(data, starts, end, _TRAINING_BYTES), labels[chosen]
+
+    steps = np.arange(_TRAINING_BYTES)[:, None]
+    while True:
+        before_switch = steps < random.integers(2 * _TRAINING_BYTES, size=_TRAINING_BATCH)
+        yield tuple(np.where(before_switch, *pair) for pair in zip(stretches(), stretches()))
