@@ -6,13 +6,15 @@ level's prior is estimated from how much its members differ, so a host with few
 its relatives, and one with many speaks for itself. Only built-in functions are used.
 """
 
+import math
 from collections.abc import Collection, Sequence
 from statistics import NormalDist
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import union_all
 from ledgerlens.runtime.scratch import Scratch
 
 ALLOW, BLOCK = "allow", "block"
@@ -45,38 +47,50 @@ def host_reputations(
     ``unseen_strength`` is that of a site below it about which nothing else is known.
     """
     scratch = Scratch(outcomes.sparkSession, "reputations")
-    labelled = _with_url_parts(outcomes.select("url", "bad"), suffixes)
-    sites, totals = scratch.measure(
-        labelled.where("bad IS NOT NULL AND site <> ''")
+    nodes = (
+        _with_url_parts(outcomes.select("url", "bad"), suffixes)
+        .where("bad IS NOT NULL AND site <> ''")
         .groupBy(_LEVELS)
-        .agg(F.count("*").alias("pages"), F.count_if("bad").alias("bad")),
-        mean=F.expr("(zeroifnull(sum(bad)) + 1) / (zeroifnull(sum(pages)) + 2)"),
+        .agg(F.count("*").alias("pages"), F.count_if("bad").alias("bad"))
+        .selectExpr("*", "double(pages) AS evidence", "bad / pages AS share")
     )
-    posteriors, priors = [], []
-    for depth, level in enumerate(_LEVELS):
-        lineage = _LEVELS[: depth + 1]
-        nodes = sites.groupBy(lineage).agg(*(F.sum(name).alias(name) for name in ("pages", "bad")))
-        if posteriors:
-            parents = posteriors[-1].select(*lineage[:-1], F.col("mean").alias("prior"))
-            nodes = scratch.keep(nodes).join(parents, lineage[:-1])
+    # Going up, a node tells its parent no more than its own prior is worth, however many pages it
+    # has. So one huge host does not decide for its siblings.
+    levels, strengths = [], []
+    for depth in reversed(range(len(_LEVELS))):
+        levels.insert(0, scratch.keep(nodes))
+        siblings = levels[0].groupBy(_LEVELS[:depth])
+        strengths.insert(0, _prior_strength(siblings))
+        passed_on = F.col("evidence") * (strengths[0] + 1) / (F.col("evidence") + strengths[0])
+        nodes = siblings.agg(
+            *(F.sum(name).alias(name) for name in ("pages", "bad")),
+            F.sum(passed_on).alias("evidence"),
+            (F.sum(passed_on * F.col("share")) / F.sum(passed_on)).alias("share"),
+        )
+    overall = nodes.selectExpr("coalesce((evidence * share + 1) / (evidence + 2), 0.5D)").first()[0]
+
+    reputations, parents = [], None
+    for depth, (level, nodes) in enumerate(zip(_LEVELS, levels, strict=True)):
+        if parents is None:
+            nodes = nodes.withColumn("prior", F.lit(overall))
         else:
-            nodes = nodes.withColumn("prior", F.lit(totals["mean"]))
-        priors.append(_prior_strength(nodes))
-        strength = F.col("pages") + priors[-1]
-        mean = (F.col("bad") + priors[-1] * F.col("prior")) / strength
-        named = {"level": F.lit(level), "name": F.col(level), "mean": mean, "strength": strength}
-        posteriors.append(scratch.keep(nodes.withColumns(named)))
-
-    reputations = None
-    for depth, posterior in enumerate(posteriors):
-        # Each further level adds its spread: the shares k / (k + 1) of certainty multiply.
-        certainty = F.col("strength") / (F.col("strength") + 1)
-        for prior in priors[depth + 1 :]:
-            certainty *= prior / (prior + 1)
-        unseen = (certainty / (1 - certainty)).alias("unseen_strength")
-        rows = posterior.select("level", "name", "pages", "bad", "mean", "strength", unseen)
-        reputations = rows if reputations is None else reputations.union(rows)
-    return reputations
+            nodes = nodes.join(parents, _LEVELS[:depth])
+        strength = F.col("evidence") + strengths[depth]
+        mean = (F.col("evidence") * F.col("share") + strengths[depth] * F.col("prior")) / strength
+        posterior = scratch.keep(nodes.withColumns({"mean": mean, "strength": strength}))
+        parents = posterior.select(*_LEVELS[: depth + 1], F.col("mean").alias("prior"))
+        # Each level below adds its spread: the shares k / (k + 1) of certainty multiply.
+        certainty = math.prod(k / (k + 1) for k in [F.col("strength"), *strengths[depth + 1 :]])
+        reputations.append(
+            posterior.select(
+                F.lit(level).alias("level"),
+                F.col(level).alias("name"),
+                *("pages", "bad", "mean", "strength"),
+                (certainty / (1 - certainty)).alias("unseen_strength"),
+            )
+        )
+    scratch.release(*levels)
+    return union_all(reputations)
 
 
 def judge_urls(
@@ -143,15 +157,22 @@ def _with_url_parts(rows: DataFrame, suffixes: Collection[str]) -> DataFrame:
     )
 
 
-def _prior_strength(nodes: DataFrame) -> float:
+def _prior_strength(siblings: GroupedData) -> float:
     """Alpha + beta of a level's prior, by the method of moments.
 
-    Around a prior mean m, a beta-binomial count of n pages has the variance
-    n m (1 - m) (1 + (n - 1) r), where r = 1 / (alpha + beta + 1). Every node weighs about the same
-    in the estimate of r, so one huge host does not set it for all.
+    Around a mean m, a beta-binomial share of n pages has the variance m (1 - m) (r + (1 - r) / n),
+    where r = 1 / (alpha + beta + 1). That is matched with the variance among siblings.
     """
-    excess = "(pow(bad - pages * prior, 2) / (pages * prior * (1 - prior)) - 1) / pages"
-    spread = nodes.agg(F.expr(f"try_divide(sum({excess}), sum((pages - 1) / pages))")).first()[0]
+    families = siblings.agg(
+        F.expr("count(*) - 1 AS freedom"),
+        F.expr("var_samp(share) AS observed"),
+        F.expr("avg(share) * (1 - avg(share)) + var_samp(share) / count(*) AS of_one_page"),
+        F.expr("avg(1 / evidence) AS by_chance"),
+    )
+    (spread,) = families.selectExpr(
+        """try_divide(sum(freedom * (observed - of_one_page * by_chance)),
+                      sum(freedom * of_one_page * (1 - by_chance)))"""
+    ).first()
     if spread is None:
         return _DEFAULT_PRIOR
     return max(1 / max(spread, 1 / (_STRONGEST_PRIOR + 1)) - 1, _WEAKEST_PRIOR)
