@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.graph.components import connected_components
 from ledgerlens.llm.arrays import as_lists, as_structs, offsets_of, ranges, unite
+from ledgerlens.llm.prefilter import rows_with_keys
 from ledgerlens.llm.setsketch import JointLikelihood, SetSketch
 from ledgerlens.llm.words import WHITE_SPACE, Hashes, hash_words, shingle_sets
 from ledgerlens.llm.workers import over_texts, whole_text
@@ -166,18 +167,17 @@ def _groups(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
         F.expr(f"1 + first(n_shingles) div {_SHINGLES_PER_WEIGHT} AS weight"),
         F.first("buckets").alias("buckets"),
     )
-    members, found = scratch.measure(_neighbourhoods(originals), weight=F.sum("weight"))
-    texts = scratch.keep(
-        rows.join(members.select("key").distinct(), "key", "left_semi")
-        .withColumn("text", whole_text())
-        .distinct()
+    members, found = scratch.measure(
+        _neighbourhoods(originals), rows=F.count("*"), weight=F.zeroifnull(F.sum("weight"))
     )
+    candidates = rows_with_keys(rows, members, found["rows"])
+    texts = scratch.keep(candidates.withColumn("text", whole_text()).distinct())
 
     def links_in(tiles: DataFrame, labelled_texts: DataFrame) -> DataFrame:
         filled = lookup(tiles, labelled_texts, "key").drop("key").groupBy("tile")
         return filled.applyInArrow(lambda tile: resemblance.link_tile(tile), "a long, b long")
 
-    tiles = _tiles_around_pivots(members, found["weight"] or 0, resemblance.tile_texts)
+    tiles = _tiles_around_pivots(members, found["weight"], resemblance.tile_texts)
     links = links_in(tiles, texts.withColumnRenamed("doc_id", "label"))
     components = connected_components(links.union(copies.select("doc_id", "b")))
 
