@@ -9,33 +9,46 @@ BASELINE_DAYS = 28
 
 
 def daily_volume_forecast(
-    transactions: DataFrame, last_day: date, days: int = 28, history_weeks: int = 26
+    transactions: DataFrame, last_day: date, days: int = 28, half_life_days: float = 56
 ) -> DataFrame:
-    """Predict the ``days`` after ``last_day`` from the weeks that end with it, and nothing later.
+    """Predict the ``days`` after ``last_day`` from all days up to it, and nothing later.
 
-    The model is a straight line through the weekly totals, times each weekday's share of a week.
+    Each weekday has its own level, and all grow along one straight line. The fit is by least
+    squares, in which a day's weight halves with every ``half_life_days`` of its age.
     ``baseline_count``, the daily mean of the last four weeks, is there to compare it with.
     """
     last = f"DATE '{last_day}'"
-    history = transactions.where(
-        f"""created_at >= cast({last} - {7 * history_weeks - 1} AS timestamp_ntz)
-            AND created_at < cast({last} + 1 AS timestamp_ntz)"""
+    history = transactions.where(f"created_at < cast({last} + 1 AS timestamp_ntz)")
+    busy_days = history.groupBy(F.expr(f"datediff({last}, date(created_at)) AS age")).count()
+    all_days = busy_days.agg(F.max("age").alias("oldest")).selectExpr(
+        "explode(sequence(0, greatest(oldest, 6))) AS age", "0L AS count"
     )
-    daily = history.groupBy(F.expr(f"datediff({last}, date(created_at)) AS age")).count()
-    by_weekday = (f"sum(if(age % 7 = {weekday}, count, 0)) / sum(count)" for weekday in range(7))
-    # Least squares from sums, in which weeks without transactions rightly count as zero.
-    fitted = daily.selectExpr(
-        "max(age) div 7 + 1 AS weeks",
-        "(weeks - 1) / 2 AS middle_week",
-        "sum(count) / weeks AS mean_total",
-        """zeroifnull(try_divide(sum(age div 7 * count) - middle_week * sum(count),
-                                 weeks * (weeks * weeks - 1) / 12)) AS slope""",
-        f"array({', '.join(by_weekday)}) AS shares",
-        f"sum(count) FILTER (WHERE age < {BASELINE_DAYS}) / {BASELINE_DAYS} AS baseline",
+    weekdays = (
+        busy_days.union(all_days)
+        .groupBy("age")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("weight", F.expr(f"pow(0.5, age / {half_life_days})"))
+        .groupBy(F.expr("age % 7 AS weekday"))
+        .agg(
+            F.expr("sum(weight * count) / sum(weight) AS level"),
+            F.expr("sum(weight * age) / sum(weight) AS mean_age"),
+            F.expr("sum(weight * age * count) - mean_age * sum(weight * count) AS covariance"),
+            F.expr("sum(weight * age * age) - mean_age * sum(weight * age) AS variance"),
+            F.expr(f"sum(if(age < {BASELINE_DAYS}, count, 0)) AS recent"),
+        )
     )
-    week_total = "mean_total + slope * (floor(-ahead / 7) - middle_week)"
-    return fitted.withColumn("ahead", F.expr(f"explode(sequence(1, {days}))")).selectExpr(
-        f"{last} + ahead AS forecast_date",
-        f"greatest(({week_total}) * shares[pmod(-ahead, 7)], 0D) AS predicted_count",
-        "zeroifnull(baseline) AS baseline_count",
+    fitted = weekdays.selectExpr(
+        "map_from_entries(collect_list(struct(weekday, struct(level, mean_age)))) AS weekdays",
+        "zeroifnull(try_divide(sum(covariance), sum(level * variance))) AS slope",
+        f"sum(recent) / {BASELINE_DAYS} AS baseline_count",
+    )
+    predicted = "usual.level * (1 - slope * (ahead + usual.mean_age))"
+    return (
+        fitted.withColumn("ahead", F.expr(f"explode(sequence(1, {days}))"))
+        .withColumn("usual", F.expr("weekdays[pmod(-ahead, 7)]"))
+        .selectExpr(
+            f"{last} + ahead AS forecast_date",
+            f"round(greatest({predicted}, 0D), 6) AS predicted_count",
+            "baseline_count",
+        )
     )

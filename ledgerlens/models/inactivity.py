@@ -1,6 +1,6 @@
 """Predict which active users the inactivity rule will block next."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +14,15 @@ from ledgerlens.runtime.scratch import Scratch
 # Transactions a day while the user was sending, and how many have been missed since at that pace.
 _PACE = "(recent + older) / (known_days - silent_days + 30)"
 _MISSED = f"{_PACE} * silent_days"
+# The scored users have a longer past than those learned from, so it counts as a rate, not a total.
+_EARLIER_QUARTER = "older / greatest(known_days / 90 - 1, 1)"
 FEATURES = (
     "silent_days",
     "sqrt(silent_days)",
     "log1p(latest)",
     "ln(recent)",
-    "log1p(older)",
-    "1 / (recent + older)",
+    f"log1p({_EARLIER_QUARTER})",
+    f"1 / (recent + {_EARLIER_QUARTER})",
     f"ln({_PACE})",
     f"log1p({_MISSED})",
     f"least({_MISSED}, 10)",
@@ -37,20 +39,19 @@ def inactivity_prediction(
     """For users active at ``cutoff``, the probability of being silent for the rule's next period.
 
     The model learns from the same question asked one period earlier, whose answer is known by the
-    cutoff. Nothing from the cutoff on is read.
+    cutoff. Features cover all history before their point in time, and nothing from the cutoff on
+    is read.
     """
     days = policy.inactive_days
-    start = cutoff - timedelta(days=3 * days)
     age = f"double(cast({time_sql(cutoff)} - created_at AS decimal(18,6))) / {DAY.total_seconds()}D"
     # Each transaction is seen from both points in time, by how many days before them it lies.
     seen = (
-        transactions.where(f"created_at >= {time_sql(start)} AND created_at < {time_sql(cutoff)}")
+        transactions.where(f"created_at < {time_sql(cutoff)}")
         .selectExpr("from_card_id", f"{age} AS before_cutoff")
         .selectExpr(
             "from_card_id",
             f"stack(2, false, before_cutoff, true, before_cutoff - {days}) AS (training, age)",
         )
-        .where(f"age <= {2 * days}")
     )
     counts = {
         "following": "age <= 0",

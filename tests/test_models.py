@@ -115,6 +115,16 @@ def test_the_forecast_beats_the_flat_baseline(spark, data):
     assert table_of(daily_volume_forecast(past, date(2025, 6, 1))).equals(forecast)
 
 
+def test_rows_over_a_year_old_count(spark, data):
+    long_ago = data.transactions.withColumn("created_at", F.expr("created_at - INTERVAL 2 YEARS"))
+    for predict in (
+        lambda rows: daily_volume_forecast(rows, date(2025, 6, 1)),
+        lambda rows: inactivity_prediction(data.users, data.cards, rows, datetime(2025, 4, 1, 12)),
+    ):
+        usual, longer = predict(data.transactions), predict(data.transactions.union(long_ago))
+        assert not np.allclose(table_of(usual), table_of(longer))
+
+
 def test_limit_estimates(spark, data):
     cards = table_of(learning.card_limit_estimates(spark, data.folder))
     held_out = cards[cards.held_out].dropna()
