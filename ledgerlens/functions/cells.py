@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.functions.columns import sql_text
 from ledgerlens.schemas import MONEY, TIME
@@ -43,9 +44,9 @@ def _whole_cell(pattern: str) -> str:
     return rf"\A *+(?:{pattern}) *+\z"
 
 
-# Exponents stop at three digits: far beyond any value that fits, and cheap to expand.
-_EXPONENT = r"(?:[eE][+-]?0*\d{1,3})?"
-_NUMBER = _whole_cell(rf"[+-]?(?:\d++\.?\d*+|\.\d++){_EXPONENT}")
+_DIGITS, _EXPONENT = r"[+-]?(?:\d++\.?\d*+|\.\d++)", r"(?:[eE]([+-]?\d++))?"
+_NUMBER = _whole_cell(_DIGITS + _EXPONENT)
+_NUMBER_WITH_SMALL_EXPONENT = _whole_cell(_DIGITS + r"(?:[eE][+-]?\d{1,3})?")
 _ZERO = _whole_cell(rf"[+-]?(?:0++\.?0*+|\.0++){_EXPONENT}")
 _INTEGER = _whole_cell(r"[+-]?0*\d{1,18}+")
 _TRUTH_WORD = _whole_cell("(?i:true|false)")
@@ -54,7 +55,7 @@ _FALSE = f"{_whole_cell('(?i:false)')}|{_ZERO}"
 # Holds every number below 10^18 in size, to 20 decimal places. The two patterns after it keep
 # digits beyond those places from rounding a fraction into a whole number.
 _WIDE_DECIMAL = "decimal(38,20)"
-_SHORT_NUMBER = rf"\A(?![^1-9]*+[1-9][\d.]{{19}}[0.]*+[1-9]){_NUMBER}"
+_SHORT_NUMBER = r"\A(?![^1-9]*+[1-9][\d.]{19}[0.]*+[1-9])"
 _NINE_THAT_ROUNDS_UP = r"(?<=[1-9][\d.]{19})9"
 
 
@@ -65,9 +66,17 @@ def unless_missing_sql(cell: str) -> str:
 
 
 def to_number(cell: Column, decimal_type: str = _WIDE_DECIMAL) -> Column:
-    """A plain or exponent-form number, rounded half away from zero to the type's scale."""
+    """A plain or exponent-form number, rounded half away from zero to the type's scale.
+
+    A cast would write out all the zeros that an exponent stands for. One that outweighs the cell's
+    digits and those of any decimal is settled without: the number rounds to zero or does not fit.
+    """
     value = F.coalesce(cell.try_cast(decimal_type), F.when(cell.rlike(_ZERO), 0))
-    return F.when(cell.rlike(_NUMBER), value)
+    exponent, digits = F.regexp_extract(cell, _NUMBER, 1).try_cast("double"), F.length(cell) + 38
+    with_large_exponent = F.when(cell.rlike(_ZERO) | (exponent < -digits), 0)
+    return F.when(cell.rlike(_NUMBER_WITH_SMALL_EXPONENT), value).when(
+        cell.rlike(_NUMBER), with_large_exponent.when(exponent < digits, value)
+    )
 
 
 def to_money(cell: Column) -> Column:
@@ -86,7 +95,7 @@ def is_integer_text(cell: Column) -> Column:
 
 def to_whole_number(cell: Column) -> Column:
     """A number whose fraction is zero, such as ``7``, ``007``, ``7.0`` or ``7e0``."""
-    number = F.when(cell.rlike(_SHORT_NUMBER), cell.try_cast(_WIDE_DECIMAL))
+    number = F.when(cell.rlike(_SHORT_NUMBER), to_number(cell))
     return (
         F.when(is_integer_text(cell), cell.try_cast("bigint"))
         .when(cell.rlike(_ZERO), 0)
@@ -133,3 +142,20 @@ LOCAL_TIME_FORMS = (ISO, MONTH_FIRST, DAY_FIRST)
 def to_time(cell: Column, forms: Sequence[TimeForm] = (ISO,)) -> Column:
     """The first of ``forms`` that gives a real date and time."""
     return F.coalesce(*[form.read(cell) for form in forms])
+
+
+def to_type(cell: Column, data_type: T.DataType) -> Column:
+    """The cell as a value of any type, by the reader that suits it."""
+    if isinstance(data_type, T.IntegralType):
+        # Integers of 19 digits are beyond the other readers, but may fit in 64 bits.
+        digits = F.when(cell.rlike(_whole_cell(r"[+-]?\d++")), cell).try_cast("bigint")
+        cell = F.coalesce(digits, to_whole_number(cell))
+    elif isinstance(data_type, T.DecimalType):
+        cell = to_number(cell, data_type.simpleString())
+    elif isinstance(data_type, T.FractionalType):
+        cell = F.when(cell.rlike(_NUMBER), cell)
+    elif isinstance(data_type, T.BooleanType):
+        cell = to_flag(cell, missing_as=None)
+    elif isinstance(data_type, T.DateType | T.TimestampType | T.TimestampNTZType):
+        cell = to_time(cell)
+    return cell.try_cast(data_type)

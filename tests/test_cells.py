@@ -32,6 +32,17 @@ def test_text_that_only_resembles_a_number_is_null(spark):
         assert read(spark, function, [*bad, None]) == dict.fromkeys([*bad, None])
 
 
+def test_exponents_may_have_any_length(spark):
+    seven = ["7" + "0" * 1500 + "e-1500", "0." + "0" * 1499 + "7e+01500"]
+    zero, tiny = ["0e1000", "-0.0e" + "9" * 400], ["1e-1000", "-5e-" + "9" * 400]
+    exact = dict.fromkeys(seven, 7) | dict.fromkeys(zero, 0) | {"1e1000": None}
+    for function in (cells.to_money, cells.to_count, cells.to_whole_number):
+        expected = exact | dict.fromkeys(tiny, None if function is cells.to_whole_number else 0)
+        assert read(spark, function, expected) == expected
+    flags = dict.fromkeys(zero, False) | dict.fromkeys(tiny, True)
+    assert read(spark, cells.to_flag, flags) == flags
+
+
 def test_whole_numbers_and_counts(spark):
     whole = {"007": 7, "7.0": 7, " -7 ": -7, "0.7e1": 7, "9" * 18: 10**18 - 1, "7.5": None}
     whole |= {"7." + "0" * 30 + "1": None, "1e-30": None, "0.0": 0, "700e-2": 7}
