@@ -6,7 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
@@ -54,3 +54,10 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The result's rows, or some of their columns, as sorted tuples with nulls first."""
     rows = map(tuple, result.select(*columns or "*").collect())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How much the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()

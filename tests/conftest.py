@@ -3,9 +3,13 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from ledgerlens.runtime.scratch import Scratch
 from ledgerlens.runtime.session import build_session
+from ledgerlens.sources.store import TableStore
 from ledgerlens.sources.warehouse import Warehouse
 from tests import banks
 
@@ -32,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder that holds the sample banks ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -60,6 +66,36 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def on_write(monkeypatch):
+    """Have a function called with every DataFrame that goes to scratch space or a table store."""
+
+    def watch(inspect) -> None:
+        for owner, name in ((Scratch, "keep"), (TableStore, "_write")):
+
+            def watched(self, rows, *more, write=getattr(owner, name)):
+                inspect(rows)
+                return write(self, rows, *more)
+
+            monkeypatch.setattr(owner, name, watched)
+
+    return watch
+
+
+@pytest.fixture
+def rows_written(monkeypatch):
+    """The sizes of the Parquet tables that Spark writes from now on, in order."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def counting(self, path):
+        write(self, path)
+        files = Path(path.removeprefix("file:")).rglob("*.parquet")
+        sizes.append(sum(pq.read_metadata(file).num_rows for file in files))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    return sizes
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""
