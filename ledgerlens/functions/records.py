@@ -35,10 +35,6 @@ def cell_count(record: Column) -> Column:
     return F.size(cells)
 
 
-def has_odd_quotes(line: Column) -> Column:
-    return F.size(F.split(line, '"')) % 2 == 0
-
-
 def ends_inside_quotes(line: Column) -> Column:
     """Whether a line that starts a record leaves a quoted cell open for the next line."""
     return line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)

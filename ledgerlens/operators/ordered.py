@@ -5,7 +5,7 @@ chunks, work inside each chunk, and pass one row per chunk on to the next. A ``c
 non-null expression that never decreases along the order, such as the hour of a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from itertools import accumulate
 
@@ -29,24 +29,55 @@ def running_total(
 
     Keys must not be null, and ``order`` must be unique within them.
     """
+
+    def add(earlier_chunks: Column, own_chunk: Column) -> Column:
+        return F.zeroifnull(earlier_chunks) + own_chunk
+
+    return _running(rows.withColumn("_chunk", chunk), name, value, F.sum, add, keys, order, 0)
+
+
+def running_max(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    *,
+    keys: Sequence[str],
+    order: Sequence[str],
+    chunk: Column,
+    before_only: bool = False,
+) -> DataFrame:
+    """Like ``running_total``, for the greatest value. ``before_only`` leaves the row's own out."""
+    chunked, last_row = rows.withColumn("_chunk", chunk), -1 if before_only else 0
+    return _running(chunked, name, value, F.max, F.greatest, keys, order, last_row)
+
+
+def _running(
+    chunked: DataFrame,
+    name: str,
+    value: Column,
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
+    keys: Sequence[str],
+    order: Sequence[str],
+    last_row: int,
+) -> DataFrame:
     chunk_keys = [*keys, "_chunk"]
-    chunked = rows.withColumn("_chunk", chunk)
     earlier_chunks = (
         Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
         chunked.groupBy(chunk_keys)
-        .agg(F.sum(value).alias("_total"))
-        .select(*chunk_keys, F.sum("_total").over(earlier_chunks).alias("_carried"))
+        .agg(aggregate(value).alias("_total"))
+        .select(*chunk_keys, aggregate(F.col("_total")).over(earlier_chunks).alias("_carried"))
     )
     so_far = (
         Window.partitionBy(chunk_keys)
         .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, last_row)
     )
     return (
         chunked.join(carried, chunk_keys)
-        .withColumn(name, F.zeroifnull("_carried") + F.sum(value).over(so_far))
+        .withColumn(name, combine(F.col("_carried"), aggregate(value).over(so_far)))
         .drop("_chunk", "_carried")
     )
 

@@ -5,6 +5,23 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def first_bytes(spark: SparkSession, file_uri: str, count: int = 2**16) -> bytes:
+    """The start of a file, unpacked if its name says that it is compressed."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, _hadoop_settings(spark)
+    path = hadoop.fs.Path(spark._jvm.java.net.URI(file_uri))
+    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path)
+    stream = path.getFileSystem(settings).open(path)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
+def _hadoop_settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 class Folder:
     """A folder reached through the session's Hadoop file system."""
 
@@ -12,7 +29,7 @@ class Folder:
         self._jvm = spark._jvm
         self._path_class = self._jvm.org.apache.hadoop.fs.Path
         root = self._path_class(str(location))
-        self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._fs = root.getFileSystem(_hadoop_settings(spark))
         self.location: str = self._fs.makeQualified(root).toString().rstrip("/")
 
     def path(self, name: str) -> str:

@@ -2,32 +2,31 @@
 
 Spark's CSV reader gives a file to a single task as soon as cells may hold line breaks, and keeps
 neither the order nor the text of records. Reading lines keeps every block of a file a task of its
-own, and the few records that span lines are put together afterwards.
+own, and the few records that span lines are put together afterwards. Records may end in a line
+feed, a carriage return or both, in any mixture.
 """
 
 import csv
 import io
+import re
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.errors import SourceError
 from ledgerlens.functions.columns import small_table
-from ledgerlens.functions.records import ends_inside_quotes, has_odd_quotes, is_blank
-from ledgerlens.operators.ordered import running_total
+from ledgerlens.functions.records import ends_inside_quotes, is_blank, split_cells
+from ledgerlens.operators.joins import lookup
+from ledgerlens.operators.ordered import running_max, running_total
+from ledgerlens.runtime.filesystem import first_bytes
 from ledgerlens.runtime.scratch import Scratch
 
-# A longer record means that a stray quote has swallowed the lines after it.
-MAX_RECORD_BYTES = 64 * 2**20
-# Bounds the list of parts, which is broadcast.
-MAX_PARTS = 2**18
-
 # A line's number is its block's place in the source, followed by its own place in its task.
 _BLOCK_BITS, _LINE_BITS = 30, 33
-_WITHOUT_LINE_END = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
+_LINE_WITH_END = r"[^\r\n]*+(?:\r\n?|\n)"
 
 
 @dataclass(frozen=True)
@@ -57,100 +56,152 @@ def header_cells(header_text: str) -> list[str]:
 def read_csv_file(spark: SparkSession, path: str) -> CsvFile:
     """Read a source through once, so that a ``SourceError`` comes now and not during a write.
 
-    The parts of a folder must all have the same header, and follow each other by name.
+    ``path`` is a name, not a pattern. The parts of a folder must all have the same header, and
+    follow each other by name. Blank records are left out.
     """
-    scratch = Scratch(spark, "csv-lines")
-    lines = _numbered_lines(spark, path)
     try:
-        parts = _inspect(lines)
+        return _read(spark, path)
     except (PySparkException, Py4JJavaError) as error:
         if "FAILED_READ_FILE" not in str(error):
             raise
         raise SourceError(f"file is unreadable: {path}") from error
 
-    spans_lines = any(part.spans_lines for part in parts)
-    is_landed = spans_lines or len(parts) > 1
-    if is_landed:
-        lines = scratch.keep(lines)
-        if spans_lines:
-            lines = _join_continued_lines(lines, scratch, path)
-        parts = _inspect(lines)
-
-    headers = {tuple(header_cells(part.header.text)) for part in parts}
-    if len(headers) != 1:
-        raise SourceError(f"{'headers differ' if headers else 'file has no header'}: {path}")
-    header_lines = small_table(
-        spark, [(part.part, part.header.record_no) for part in parts], "part long, header_no long"
-    )
-    records = (
-        lines.join(F.broadcast(header_lines), "part")
-        .where("record_no > header_no")
-        .selectExpr("record_no", f"{_WITHOUT_LINE_END} AS record_text")
-    )
-    return CsvFile(list(headers.pop()), records, is_landed)
 
+def _read(spark: SparkSession, path: str) -> CsvFile:
+    text, first_line = F.col("text"), F.min(F.struct("record_no", "text"))
+    lines = _lines(spark, path).where(~is_blank(text))
+    if (opening := lines.select("text").first()) is None:
+        raise SourceError(f"file has no header: {path}")
+    lines, is_header = _numbered(lines, path), text == opening.text
+    spans_lines, has_plain_headers = (
+        lines.groupBy("part")
+        .agg(
+            F.bool_or(ends_inside_quotes(text)).alias("spans_lines"),
+            (F.max(F.when(is_header, F.col("record_no"))) == F.min("record_no")).alias("plain"),
+        )
+        .selectExpr("bool_or(spans_lines)", "every(plain IS TRUE)")
+        .first()
+    )
+    if has_plain_headers and not spans_lines:
+        # Every line is a record, and headers can be told by their text: nothing needs a copy.
+        return CsvFile(header_cells(opening.text), _as_records(lines.where(~is_header)), False)
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``part``, ``record_no`` and ``text`` of every line."""
+    scratch = Scratch(spark, "csv-lines")
+    if spans_lines:
+        lines = scratch.keep(_numbered(_lines_with_ends(spark, path), path))
+        records = _join_continued_lines(lines, scratch, path).where(~is_blank(text))
+    else:
+        records = scratch.keep(lines)
+    headers = scratch.keep(records.groupBy("part").agg(first_line.alias("header")))
+    kinds = headers.select(split_cells(F.col("header.text"))).distinct().take(2)
+    if len(kinds) > 1:
+        raise SourceError(f"headers differ: {path}")
+    header_lines = headers.selectExpr("part", "header.record_no AS header_no")
+    after_header = lookup(records, header_lines, "part").where("record_no > header_no")
+    return CsvFile(kinds[0][0], _as_records(after_header), True)
+
+
+def _as_records(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("record_no", "text AS record_text")
+
+
+def _lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
+    """The ``text`` between any line ends, or only between ``separator``s, and its ``origin``."""
     try:
-        lines = spark.read.text(path, lineSep="\n")
+        lines = spark.read.text(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path), lineSep=separator)
     except AnalysisException as error:
         raise SourceError(f"file not found: {path}") from error
+    return lines.selectExpr("_metadata AS origin", "value AS text")
+
+
+def _lines_with_ends(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``_lines``, but with each line's own end, which inside quotes is part of a cell.
+
+    Spark cuts at the end that the source seems to use, and any other is found afterwards.
+    """
+    openings = (first_bytes(spark, file) for file in _lines(spark, path).inputFiles())
+    opening = next((start for start in openings if re.search(b"[\r\n]", start)), b"")
+    bare_returns = opening.count(b"\r") - opening.count(b"\r\n")
+    separator = "\r" if bare_returns > opening.count(b"\n") else "\n"
+    text = F.col("text")
+    ended = F.concat(text, F.lit(separator))
+    has_other_end = text.contains("\n") | F.instr(text, "\r").between(1, F.length(text) - 1)
+    lines = F.when(has_other_end, F.regexp_extract_all(ended, F.lit(_LINE_WITH_END), 0))
+    lines = lines.otherwise(F.array(ended))
+    return _lines(spark, path, separator).withColumn("text", F.explode(lines))
+
+
+def _numbered(lines: DataFrame, path: str) -> DataFrame:
+    """``part``, ``record_no`` and ``text`` of every line."""
     names = sorted(file.rpartition("/")[2] for file in lines.inputFiles())
-    if len(names) > MAX_PARTS or len(set(names)) < len(names):
-        raise SourceError(f"a folder must hold at most {MAX_PARTS} parts of distinct names: {path}")
-    parts = small_table(spark, enumerate(names), "part long, file_name string")
+    if len(set(names)) < len(names):
+        raise SourceError(f"the parts of a folder must have distinct names: {path}")
     blocks = 2**_BLOCK_BITS // max(len(names), 1)
     placed = lines.selectExpr(
-        "_metadata.file_name",
-        f"bigint(_metadata.file_block_start / _metadata.file_size * {blocks}) AS block",
+        "origin.file_name",
+        f"bigint(origin.file_block_start / origin.file_size * {blocks}) AS block",
         f"monotonically_increasing_id() & {2**_LINE_BITS - 1} AS line",
-        "value AS text",
+        "text",
     )
+    parts = small_table(lines.sparkSession, enumerate(names), "part long, file_name string")
     record_no = f"shiftleft(part * {blocks} + block, {_LINE_BITS}) + line AS record_no"
-    return placed.join(F.broadcast(parts), "file_name").selectExpr("part", record_no, "text")
+    return placed.join(parts, "file_name").selectExpr("part", record_no, "text")
 
 
-def _inspect(lines: DataFrame) -> list[Row]:
-    """Per part that is not blank: its first line, and whether a quoted cell ``spans_lines``."""
-    text = F.expr(_WITHOUT_LINE_END)
-    return (
-        lines.where(~is_blank(text))
-        .groupBy("part")
-        .agg(
-            F.min(F.struct("record_no", text.alias("text"))).alias("header"),
-            F.bool_or(ends_inside_quotes(F.col("text"))).alias("spans_lines"),
+def _in_file_order() -> dict:
+    return {"keys": ["part"], "order": ["record_no"], "chunk": F.shiftright("record_no", 18)}
+
+
+def _turning_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``record_no`` of each line that opens or closes a record of several lines.
+
+    The cell grammar says whether a line ends inside quotes, both if it starts outside and if it
+    starts inside them. Where the two agree, the line settles the state whatever came before.
+    Otherwise it keeps or flips it. So the state is the parity of the lines that end inside quotes
+    when started outside, counted from the last settling line.
+    """
+    text = F.col("text")
+    quoted = scratch.keep(
+        lines.where(text.contains('"')).select(
+            "part",
+            "record_no",
+            ends_inside_quotes(text).cast("int").alias("if_outside"),
+            ends_inside_quotes(F.concat(F.lit('"'), text)).cast("int").alias("if_inside"),
         )
-        .collect()
     )
+    counted = running_total(quoted, "flips", F.col("if_outside"), **_in_file_order())
+    at_settling = F.expr("if(if_outside = if_inside, flips - if_outside, NULL)")
+    settled = running_max(counted, "forgotten", at_settling, **_in_file_order(), before_only=True)
+    starts_inside = "(flips - if_outside - zeroifnull(forgotten)) % 2 = 1"
+    turning = settled.where(f"if({starts_inside}, if_inside = 0, if_outside = 1)")
+    turning = scratch.keep(turning.selectExpr("record_no", "1 AS turns"))
+    scratch.release(quoted)
+    return turning
 
 
 def _join_continued_lines(lines: DataFrame, scratch: Scratch, path: str) -> DataFrame:
-    """Merge the lines of each record that spans several.
+    """Merge the lines of each record that spans several, and take the ends off all records.
 
-    Lines with an odd number of quotes alternately open and close such a record, so a running
-    count of them tells every line which record, if any, it is part of.
+    Turning lines alternately open and close such a record, so a running count of them tells every
+    line which record, if any, it is part of.
     """
-    counted = running_total(
-        lines.withColumn("turns", has_odd_quotes(F.col("text")).cast("int")),
-        "turns_so_far",
-        F.col("turns"),
-        keys=["part"],
-        order=["record_no"],
-        chunk=F.shiftright("record_no", 18),
-    )
+    turning = _turning_lines(lines, scratch)
+    flagged = lookup(lines, turning, "record_no", "left").fillna({"turns": 0})
+    counted = running_total(flagged, "turns_so_far", F.col("turns"), **_in_file_order())
     span = "CASE WHEN turns = 1 OR turns_so_far % 2 = 1 THEN (turns_so_far + 1) div 2 END"
-    marked = scratch.keep(counted.withColumn("span", F.expr(span)))
-    scratch.release(lines)
-
-    spans = marked.where("span IS NOT NULL").groupBy("part", "span")
-    opens = F.expr("turns = 1 AND turns_so_far % 2 = 1") & ends_inside_quotes(F.col("text"))
-    whole = F.expr(f"sum(turns) = 2 AND sum(octet_length(text) + 1) <= {MAX_RECORD_BYTES}")
-    if not spans.agg((F.bool_or(opens) & whole).alias("sound")).where("NOT sound").isEmpty():
+    marked, found = scratch.measure(
+        counted.withColumn("span", F.expr(span)),
+        left_open=F.sum(F.expr("turns * if(turns_so_far % 2 = 1, 1, -1)")),
+    )
+    scratch.release(lines, turning)
+    if found["left_open"]:
         raise SourceError(f"unbalanced quotes: {path}")
 
     in_order = "sort_array(collect_list(struct(record_no, text))).text"
-    joined = spans.agg(
-        F.min("record_no").alias("record_no"), F.array_join(F.expr(in_order), "\n").alias("text")
+    joined = (
+        marked.where("span IS NOT NULL")
+        .groupBy("part", "span")
+        .agg(F.min("record_no").alias("record_no"), F.expr(f"array_join({in_order}, '') AS text"))
     )
-    return marked.where("span IS NULL").select(lines.columns).unionByName(joined.drop("span"))
+    records = marked.where("span IS NULL").select(lines.columns).unionByName(joined.drop("span"))
+    return records.withColumn("text", F.rtrim("text", F.lit("\r\n")))

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.errors import SourceError
-from ledgerlens.functions.columns import conform
+from ledgerlens.functions.cells import to_type
+from ledgerlens.functions.columns import conform, named, sql_name
 from ledgerlens.functions.records import cell_count
 from ledgerlens.operators.cleaning import PROVENANCE, text_table, unique_names
 from ledgerlens.operators.inference import with_inferred_types
@@ -15,11 +17,15 @@ def scan_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     """Read a headered file or folder of parts, with inferred types or those of a DDL ``schema``.
 
     Missing tokens become null, blank records are skipped and short ones padded. A record with too
-    many cells raises ``SourceError``.
+    many cells raises ``SourceError``. A cell that does not fit its declared type becomes null.
     """
     file = read_csv_file(spark, path)
     too_long = file.records.where(cell_count(F.col("record_text")) > len(file.header)).count()
     if too_long:
         raise SourceError(f"too many cells in {too_long} record(s) of {path}")
     table = text_table(file.records, unique_names(file.header)).drop(*PROVENANCE)
-    return conform(table, schema) if schema else with_inferred_types(table)
+    if not schema:
+        return with_inferred_types(table)
+    fields = StructType.fromDDL(schema)
+    texts = conform(table, ", ".join(f"{sql_name(name)} string" for name in fields.names))
+    return texts.withColumns({f.name: to_type(named(f.name), f.dataType) for f in fields})

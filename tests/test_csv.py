@@ -2,7 +2,7 @@
 
 import gzip
 import random
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from itertools import product
 
@@ -22,7 +22,7 @@ def file_with(tmp_path, content: str | bytes, name: str = "file.csv") -> str:
     return str(tmp_path / name)
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 @pytest.mark.parametrize("letters", ['ab,"', 'ab,"\n\n\r'])
 def test_records_keep_text_and_order_across_many_blocks(
     spark, tmp_path, settings, line_end, letters
@@ -53,6 +53,39 @@ def test_a_declared_schema_takes_the_place_of_inference(spark, tmp_path):
     assert rows_of(table) == [(1.0, "007")]
 
 
+def test_cells_that_do_not_fit_a_declared_type_are_null(spark, tmp_path):
+    content = f"n,x,money,day,flag\n7.0,12d,1.005,2025,\nK7,1e2,inf,2025-05-06,0\n{2**63 - 1}"
+    schema = "n bigint, x double, money decimal(5,2), day date, flag boolean, absent int"
+    assert rows_of(scan_csv(spark, file_with(tmp_path, content), schema)) == [
+        (None, 100, None, date(2025, 5, 6), False, None),
+        (7, None, Decimal("1.01"), None, None, None),
+        (2**63 - 1, *[None] * 5),
+    ]
+
+
+@pytest.mark.parametrize("cells", [["x", '5" disk'], ['5" disk', 'a"b"', '"\n"', '"a\r,""\r\n,"']])
+def test_literal_quotes_and_mixed_line_ends_lose_no_record(spark, tmp_path, settings, cells):
+    settings({"spark.sql.files.maxPartitionBytes": "900"})
+    rng = random.Random(2)
+    records = [",".join(rng.choices(cells, k=rng.randint(1, 3))) for _ in range(300)]
+    content = "".join(line + rng.choice(["\n", "\r", "\r\n"]) for line in ["a,b,c", *records])
+    file = read_csv_file(spark, file_with(tmp_path, content))
+    assert [text for _, text in rows_of(file.records)] == records
+
+
+def test_a_file_name_is_no_pattern(spark, tmp_path):
+    names = ["a[1].csv", "a1.csv", "a*.csv", "{a1}.csv"]
+    paths = [file_with(tmp_path, f"n\n{n}", name) for n, name in enumerate(names)]
+    assert [rows_of(scan_csv(spark, path, "n int")) for path in paths] == [[(n,)] for n in range(4)]
+
+
+def test_plain_parts_are_read_without_a_copy(spark, tmp_path, rows_written):
+    for number in range(3):
+        file_with(tmp_path, f"id\n{number}\n", f"{number}.csv")
+    records = read_csv_file(spark, str(tmp_path)).records
+    assert ([text for _, text in rows_of(records)], rows_written) == (["0", "1", "2"], [])
+
+
 def test_types_are_inferred_from_all_values(spark, tmp_path):
     content = "\nn,x,flag,mixed,phone_number,nothing\n"
     content += '1,2,true,3,+155,\n\n -2 ,2.5,FALSE ,5" disk\nNA'
