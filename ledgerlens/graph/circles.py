@@ -2,16 +2,20 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.times import DAY, interval, time_slot
+from ledgerlens.functions.times import DAY, HOUR, interval, time_slot
 from ledgerlens.operators.accounts import completed_transfers
 from ledgerlens.operators.joins import lookup
+from ledgerlens.operators.ordered import running_total, with_previous
 from ledgerlens.runtime.scratch import Scratch
 
 _TRIP = ["first_card", "second_card", "third_card"]
-_ROUTE = ["sender", "receiver", "period"]
+_FIRST_LEG, _SECOND_LEG, _THIRD_LEG = zip(_TRIP, _TRIP[1:] + _TRIP[:1], strict=True)
+_ENDS = ["sender", "receiver"]
+_ROUTE = [*_ENDS, "period"]
+_TICK = timedelta(microseconds=1)
 
 
 def circular_transfers(transactions: DataFrame, within: timedelta = DAY) -> DataFrame:
@@ -20,43 +24,84 @@ def circular_transfers(transactions: DataFrame, within: timedelta = DAY) -> Data
     The last transfer is at most ``within`` after the first. ``trip_starts`` counts the distinct
     times at which a trip begins.
 
-    A trip fits into a period of two slots of that length, starting in the first. Circles are found
-    among each period's distinct routes, and only their transfers are then put in time order.
+    A trip fits into a period of two slots of that length, so circles are found among each period's
+    distinct routes. The times of their routes are numbered once. A circle then costs a few lookups
+    per transfer on its quietest leg, however busy the other two are.
     """
-    hops = (
-        completed_transfers(transactions)
-        .where("created_at IS NOT NULL")
-        .withColumn("slot", time_slot(F.col("created_at"), within))
-        .withColumn("period", F.expr("explode(array(slot - 1, slot))"))
-    )
     scratch = Scratch(transactions.sparkSession, "circles")
-    routes = scratch.keep(_routes_by_traffic(hops.select(_ROUTE).distinct()))
-    circles = scratch.keep(_circles(routes))
-    scratch.release(routes)
-    legs = circles.selectExpr(
-        "*",
-        """stack(3, 1, first_card, second_card,
-                    2, second_card, third_card,
-                    3, third_card, first_card) AS (leg, sender, receiver)""",
+    hops = completed_transfers(transactions).where("created_at IS NOT NULL").drop("amount")
+    slot = time_slot(F.col("created_at"), within)
+    in_periods = hops.select(*_ENDS, F.explode(F.array(slot - 1, slot)).alias("period"))
+    routes = scratch.keep(_routes_by_traffic(in_periods.distinct()))
+    each_leg = """stack(3, 1, first_card, second_card,
+                           2, second_card, third_card,
+                           3, third_card, first_card) AS (leg, sender, receiver)"""
+    legs = scratch.keep(_circles(routes).select(_TRIP).distinct().selectExpr("*", each_leg))
+    on_circles = lookup(hops, legs.select(_ENDS).distinct(), _ENDS, "left_semi").distinct()
+    times = scratch.keep(_count_times(on_circles.withColumn("is_time", F.lit(1))))
+    middles = scratch.keep(_middle_hops(legs, times))
+    after_middle = F.col("middle_at") + interval(_TICK)
+    returns = _with_rank(middles, _THIRD_LEG, after_middle, times)
+    returns = scratch.keep(_with_time(returns, F.col("rank") + 1, times, "back_at"))
+    scratch.release(routes, legs, middles)
+
+    # Each middle hop serves the starts since the one before it that its return is in time for.
+    by_time = {"order": ["middle_at"], "chunk": time_slot(F.col("middle_at"), HOUR)}
+    spans = with_previous(returns, "previous_at", F.col("middle_at"), keys=_TRIP, **by_time)
+    bounds = scratch.keep(
+        spans.withColumn("since", F.greatest("previous_at", F.col("back_at") - interval(within)))
+        .where("since < middle_at")
+        .select(*_TRIP, "middle_at", F.explode(F.array("since", "middle_at")).alias("bound"))
     )
-    on_circles = lookup(hops.drop("amount"), legs.select(_ROUTE).distinct(), _ROUTE, "left_semi")
-
-    # Going back in time, carry the soonest third leg to each second leg, and on to each first.
-    # Among equal times earlier legs come first, so that only strictly later legs are seen.
-    later = (
-        Window.partitionBy(*_TRIP, "period")
-        .orderBy(F.desc("created_at"), "leg")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = (
+        _with_rank(bounds, _FIRST_LEG, F.col("bound"), times)
+        .groupBy(*_TRIP, *_ENDS, "middle_at")
+        .agg(F.min("rank").alias("before"), F.expr("max(rank) - min(rank) AS starts"))
+        .where("starts > 0")
+        .groupBy(*_TRIP, *_ENDS)
+        .agg(F.sum("starts").alias("trip_starts"), F.min("before").alias("before"))
     )
-    return (
-        lookup(on_circles.distinct(), legs, _ROUTE)
-        .withColumn("next_third", F.min(F.expr("if(leg = 3, created_at, NULL)")).over(later))
-        .withColumn("back_at", F.min(F.expr("if(leg = 2, next_third, NULL)")).over(later))
-        .where("leg = 1 AND slot = period")
-        .where(F.col("back_at") <= F.col("created_at") + interval(within))
+    return _with_time(starts, F.col("before") + 1, times, "first_started_at").drop("before")
+
+
+def _middle_hops(legs: DataFrame, times: DataFrame) -> DataFrame:
+    """Per circle, enough times ``middle_at`` of its second leg that every trip can use one.
+
+    Each transfer on the quietest leg names one: the next after it, itself, or the last before it.
+    """
+    sizes = times.groupBy(_ENDS).agg(F.count("*").alias("transfers"))
+    quietest = (
+        lookup(legs, sizes, _ENDS)
         .groupBy(_TRIP)
-        .agg(F.count("*").alias("trip_starts"), F.min("created_at").alias("first_started_at"))
+        .agg(F.min(F.struct("transfers", "leg", *_ENDS)).alias("quietest"))
+        .select(*_TRIP, "quietest.*")
     )
+    leading = lookup(quietest, times.select(*_ENDS, "created_at"), _ENDS)
+    time = F.col("created_at")
+    just_after = F.when(F.col("leg") < 3, time + interval(_TICK)).otherwise(time)
+    ranked = _with_rank(leading, _SECOND_LEG, just_after, times)
+    named = _with_time(ranked, F.expr("rank + int(leg = 1)"), times, "middle_at")
+    return named.select(*_TRIP, "middle_at").distinct()
+
+
+def _count_times(rows: DataFrame) -> DataFrame:
+    """Add ``rank``: the route's times so far. Other rows come before a time that they equal."""
+    in_order = {"order": ["created_at", "is_time"], "chunk": time_slot(F.col("created_at"), HOUR)}
+    return running_total(rows, "rank", F.col("is_time"), keys=_ENDS, **in_order)
+
+
+def _with_rank(rows: DataFrame, leg: tuple[str, str], time: Column, times: DataFrame) -> DataFrame:
+    """Add a leg's ``sender`` and ``receiver``, and as ``rank`` its transfers before ``time``."""
+    ends = dict(zip(_ENDS, map(F.col, leg), strict=True))
+    probes = rows.withColumns(ends | {"created_at": time, "is_time": F.lit(0)})
+    mixed = probes.unionByName(times.drop("rank"), allowMissingColumns=True)
+    return _count_times(mixed).where("is_time = 0").drop("created_at", "is_time")
+
+
+def _with_time(rows: DataFrame, rank: Column, times: DataFrame, name: str) -> DataFrame:
+    """Add as ``name`` the time that has this rank on each row's route. Rows without one go."""
+    named = times.select("rank", *_ENDS, F.col("created_at").alias(name))
+    return lookup(rows.withColumn("rank", rank), named, ["rank", *_ENDS]).drop("rank", *_ENDS)
 
 
 def _routes_by_traffic(routes: DataFrame) -> DataFrame:

@@ -15,12 +15,9 @@ from ledgerlens.operators.accounts import completed_transfers
 from ledgerlens.operators.joins import lookup
 from ledgerlens.runtime.scratch import Scratch
 
-# Neighbours that move at the same time can swap places for ever, so some sit out each sweep.
-_MOVING_PERCENT = 75
-
 
 def transfer_communities(
-    transactions: DataFrame, resolution: float = 1.0, min_gain: float = 0.02, levels: int = 2
+    transactions: DataFrame, resolution: float = 1.0, min_gain: float = 0.005
 ) -> DataFrame:
     """One row per card with a completed transfer to or from another card.
 
@@ -28,29 +25,35 @@ def transfer_communities(
     the card's transfers that stay inside it. Payments to shops say little about who knows whom, so
     only transactions of type ``transfer`` count.
 
+    Cards are grouped, then the groups found, and so on until no two gain by merging. Every card
+    ends up with at least one transfer inside its community.
+
     Args:
         resolution: above 1 gives smaller communities, below 1 larger ones.
-        min_gain: sweeps go on while each adds at least this much modularity.
-        levels: how many times to group: cards first, then the groups found.
+        min_gain: once a sweep adds less modularity than this, the next level takes over.
     """
     scratch = Scratch(transactions.sparkSession, "communities")
     card_ties, found = scratch.measure(_ties(transactions), weight=F.sum("weight"))
     total = found["weight"] or 1
+    chance = resolution / total
 
-    def group(ties: DataFrame) -> DataFrame:
-        return _group(ties, resolution / total, min_gain * total, scratch)
-
-    ties = card_ties
-    members = groups = group(ties)
-    for _ in range(levels - 1):
+    ties, levels = card_ties, []
+    while True:
+        groups, has_merged = _group(ties, chance, min_gain * total, scratch)
+        levels.append(groups)
+        if not has_merged:
+            break
         ties = scratch.keep(
             _with_communities(ties, groups)
             .groupBy(F.col("community").alias("node"), F.col("other").alias("neighbour"))
             .agg(F.sum("weight").alias("weight"))
         )
-        groups = group(ties)
-        wider = groups.selectExpr("node AS community", "community AS wider")
-        members = lookup(members, wider, "community").selectExpr("node", "wider AS community")
+    members = levels.pop()
+    for groups in reversed(levels):
+        wider = members.selectExpr("node AS community", "community AS wider")
+        members = lookup(groups, wider, "community")
+        members = members.selectExpr("node", "strength", "wider AS community")
+    members = _rehouse_stranded(card_ties, scratch.keep(members), chance, scratch)
 
     sizes = members.groupBy("community").agg(
         F.min("node").alias("community_id"), F.count("*").alias("community_size")
@@ -91,33 +94,68 @@ def _with_communities(ties: DataFrame, members: DataFrame) -> DataFrame:
     return lookup(lookup(ties, of_node, "node"), of_neighbour, "neighbour")
 
 
-def _group(ties: DataFrame, chance: float, min_gain: float, scratch: Scratch) -> DataFrame:
+def _group(
+    ties: DataFrame, chance: float, min_gain: float, scratch: Scratch
+) -> tuple[DataFrame, bool]:
     """Start with every node alone, and sweep until little was gained or is left to gain.
 
-    Modularity is bounded and must grow by ``min_gain`` each time, so this always ends.
+    Also returns whether any nodes merged. Modularity is bounded and must grow by ``min_gain`` each
+    time, so this always ends.
     """
     strengths = ties.groupBy("node").agg(F.sum("weight").alias("strength"))
     members = scratch.keep(strengths.withColumn("community", F.col("node")))
-    last_fit = float("-inf")
+    last_fit, has_merged = float("-inf"), False
     for seed in count():
+        # The first sweep allows no swap, so the best pair of all is sure to merge.
+        moves = f"{_downwards(seed)} OR ({seed} > 0 AND xxhash64(node, {seed}) > 0)"
         previous = members
         members, found = scratch.measure(
-            _sweep(ties, members, chance, seed),
+            _move(_choices(ties, members, chance), moves),
             fit=F.zeroifnull(F.sum("fit")),
             best_fit=F.zeroifnull(F.sum("best_fit")),
+            moved=F.count_if(F.expr("community <> home")),
         )
         scratch.release(previous)
+        has_merged |= found["moved"] > 0
         if min(found["fit"] - last_fit, found["best_fit"] - found["fit"]) <= min_gain:
             break
         last_fit = found["fit"]
-    return members
+    return members, has_merged
+
+
+def _rehouse_stranded(
+    ties: DataFrame, members: DataFrame, chance: float, scratch: Scratch
+) -> DataFrame:
+    """Move the cards whose neighbours have all left their community, until there are none.
+
+    Such a card has no neighbour to leave behind, so its move strands nobody.
+    """
+    for seed in count():
+        previous = members
+        choices = _choices(ties, members, chance).withColumn("best", F.col("best_tied"))
+        members, found = scratch.measure(
+            _move(choices, f"stranded AND ({seed} % 2 = 0 OR {_downwards(seed)})"),
+            stranded=F.count_if("stranded"),
+        )
+        scratch.release(previous)
+        if not found["stranded"]:
+            return members
+
+
+def _downwards(seed: int) -> str:
+    """Whether a move goes down a random order. Neighbours that only so move cannot swap places."""
+    return f"xxhash64({seed}, best) < xxhash64({seed}, home)"
+
+
+def _move(choices: DataFrame, moves: str) -> DataFrame:
+    return choices.withColumn("community", F.expr(f"if({moves}, best, home)"))
 
 
-def _sweep(ties: DataFrame, members: DataFrame, chance: float, seed: int) -> DataFrame:
-    """Move nodes to the neighbouring community that fits them best.
+def _choices(ties: DataFrame, members: DataFrame, chance: float) -> DataFrame:
+    """Per node: its ``home`` community and ``fit``, and the ``best`` community and ``best_fit``.
 
     A fit is the weight of a node's ties to a community, less what ``chance`` would give for their
-    sizes. The result has each node's ``fit`` before the sweep and its ``best_fit``.
+    sizes. A node is ``stranded`` without a tie at home; ``best_tied`` is its best with one.
     """
     of_neighbour = members.selectExpr("node AS neighbour", "community")
     offers = (
@@ -132,15 +170,14 @@ def _sweep(ties: DataFrame, members: DataFrame, chance: float, seed: int) -> Dat
     fit = f"weight - {chance}D * strength * (volume - if(community = home, strength, 0))"
     # Equal fits are settled the same way by all nodes, and never by the order of the rows.
     tie_break = "strength * if(community = home, 1e-8, xxhash64(community) * 1e-27)"
-    choices = (
+    return (
         lookup(lookup(offers, volumes, "community"), homes, "node")
         .groupBy("node", "strength", "home")
         .agg(
             F.expr(f"max_by(community, {fit} + {tie_break}) AS best"),
+            F.expr(f"max_by(community, if(weight > 0, {fit} + {tie_break}, NULL)) AS best_tied"),
             F.expr(f"max({fit}) AS best_fit"),
             F.expr(f"max({fit}) FILTER (WHERE community = home) AS fit"),
+            F.expr("bool_or(community = home AND weight = 0) AS stranded"),
         )
     )
-    moves = f"pmod(xxhash64({seed}, node), 100) < {_MOVING_PERCENT}"
-    community = f"if({moves}, best, home) AS community"
-    return choices.selectExpr("node", "strength", community, "fit", "best_fit")

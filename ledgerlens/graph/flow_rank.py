@@ -23,7 +23,9 @@ def card_flow_rank(
     """
     spark = transactions.sparkSession
     scratch = Scratch(spark, "flow-rank")
-    written, found = scratch.measure(_shares(transactions, slice_size), cards=F.count("slices"))
+    written, found = scratch.measure(
+        _shares(transactions, slice_size), cards=F.count("slices"), routes=F.count("*")
+    )
     cards = found["cards"]
     ranks = written.where("slices IS NOT NULL").select(
         "card_id", "slices", F.lit(1 / max(cards, 1)).alias("flow_rank")
@@ -31,7 +33,8 @@ def card_flow_rank(
     if not cards or not iterations:
         return ranks.drop("slices")
 
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-cards // slice_size))
+    most_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most_partitions, -(-found["routes"] // slice_size))
     shares = written.repartition(partitions, *_SLICE).sortWithinPartitions(_SLICE).persist()
     totals = [F.expr(f"{damping}D * sum(flow_rank * share) AS inflow"), F.expr("max(slices) AS n")]
     inflows = None

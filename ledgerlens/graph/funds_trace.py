@@ -2,66 +2,79 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import union_all
 from ledgerlens.operators.accounts import completed_transfers, sender_limits
 from ledgerlens.operators.joins import lookup
 from ledgerlens.runtime.scratch import Scratch
 
+HOPS_PER_STEP = 3
+# So many tables of improvements are merged into one, and likewise so many of those, and so on.
+_MERGED_AT_ONCE = 4
+
 
 def flagged_funds_trace(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     """Every card that a chain of transfers, each later than the last, reaches from a flagged one.
 
     Returns ``card_id``, ``first_reached_at`` and ``fewest_hops``.
 
-    Step k finds the earliest arrival at each card within k hops. An earlier arrival opens every
-    way on that a later one does, so only cards whose arrival has just improved are followed, and
-    chains are never listed. The search ends when nothing improves, however long that takes.
+    An earlier arrival opens every way on that a later one does, so only cards whose arrival has
+    just improved are followed, and chains are never listed. Each step goes a few hops further and
+    writes only the arrivals that it improves. The search ends when there are none, however long
+    that takes.
     """
     scratch = Scratch(transactions.sparkSession, "funds-trace")
     hops = completed_transfers(transactions).where("created_at IS NOT NULL")
     limits = sender_limits(cards).withColumnRenamed("from_card_id", "sender")
-    taken = lookup(hops, limits, "sender").where("amount > limit_amount")
-    hops = hops.drop("amount").distinct()
+    over_limit = lookup(hops, limits, "sender").where("amount > limit_amount")
+    frontier = scratch.keep(_arrivals(over_limit, 1))
+    hops, improvements = hops.drop("amount").distinct(), [frontier]
 
-    reached = None
     for step in count(1):
-        previous, arrivals = reached, _arrive(reached, taken, step)
-        reached, found = scratch.measure(arrivals, moved=F.count_if("improved"))
-        scratch.release(previous)
-        if not found["moved"]:
-            break
         if step.bit_count() == 1:
-            # After steps 1, 2, 4, 8, ...: most hops are soon useless, and deep steps skip them.
-            unpruned, hops = hops, scratch.keep(_still_useful(hops, reached))
+            # Before steps 1, 2, 4, 8, ...: most hops are soon useless, and deep steps skip them.
+            useful = _sooner(hops, "receiver", "created_at", union_all(improvements))
+            unpruned, hops = hops, scratch.keep(useful)
             scratch.release(unpruned)
-        frontier = reached.where("improved").selectExpr("card_id AS sender", "first_reached_at")
-        taken = lookup(hops, frontier, "sender").where("created_at > first_reached_at")
+        arrivals, deepest = [], 1 + step * HOPS_PER_STEP
+        for depth in range(deepest + 1 - HOPS_PER_STEP, deepest + 1):
+            onward = lookup(hops, frontier.withColumnRenamed("card_id", "sender"), "sender")
+            frontier = _arrivals(onward.where("created_at > first_reached_at"), depth)
+            arrivals.append(frontier)
+        # A card's best arrival has been followed already, unless the last hop made it.
+        unfollowed = F.expr(f"min(struct(first_reached_at, fewest_hops)).fewest_hops = {deepest}")
+        best = _best(arrivals, unfollowed.alias("unfollowed"))
+        improved, found = scratch.measure(
+            _sooner(best, "card_id", "first_reached_at", union_all(improvements)),
+            unfollowed=F.count_if("unfollowed"),
+        )
+        frontier = improved.where("unfollowed")
+        improvements.append(improved.drop("unfollowed"))
+        if not found["unfollowed"]:
+            break
+        while step % _MERGED_AT_ONCE == 0:
+            improvements[-_MERGED_AT_ONCE:] = [scratch.keep(_best(improvements[-_MERGED_AT_ONCE:]))]
+            step //= _MERGED_AT_ONCE
     scratch.release(hops)
-    return reached.drop("improved")
+    return _best(improvements)
 
 
-def _arrive(reached: DataFrame | None, taken: DataFrame, step: int) -> DataFrame:
-    """Add the arrivals of the hops taken, and mark the cards that they reach sooner than before."""
-    arrivals = taken.selectExpr(
-        "receiver AS card_id", "created_at AS first_reached_at", f"{step} AS fewest_hops"
-    )
-    if reached is not None:
-        arrivals = arrivals.unionByName(reached.drop("improved"))
-    before = f"min(first_reached_at) FILTER (WHERE fewest_hops < {step})"
-    return arrivals.groupBy("card_id").agg(
-        F.expr(f"NOT min(first_reached_at) <=> {before} AS improved"),
-        F.min("first_reached_at").alias("first_reached_at"),
-        F.min("fewest_hops").alias("fewest_hops"),
+def _arrivals(taken: DataFrame, depth: int) -> DataFrame:
+    """The earliest arrival at each card by the hops taken, which end chains of ``depth`` hops."""
+    return taken.groupBy(F.col("receiver").alias("card_id")).agg(
+        F.min("created_at").alias("first_reached_at"), F.lit(depth).alias("fewest_hops")
     )
 
 
-def _still_useful(hops: DataFrame, reached: DataFrame) -> DataFrame:
-    """The hops that would reach their receiver sooner than any chain found so far."""
-    arrivals = reached.selectExpr("card_id AS receiver", "first_reached_at")
-    return (
-        lookup(hops, arrivals, "receiver", "left")
-        .where("first_reached_at IS NULL OR created_at < first_reached_at")
-        .drop("first_reached_at")
-    )
+def _best(arrivals: list[DataFrame], *more: Column) -> DataFrame:
+    least = (F.min(name).alias(name) for name in ("first_reached_at", "fewest_hops"))
+    return union_all(arrivals).groupBy("card_id").agg(*least, *more)
+
+
+def _sooner(rows: DataFrame, card: str, time: str, known: DataFrame) -> DataFrame:
+    """The rows that reach their ``card`` at a ``time`` before any known arrival there."""
+    known = known.selectExpr("card_id AS known_card", "first_reached_at AS known_at")
+    # The key is inverted so that a hot card is split; ``lookup`` explains why.
+    return rows.join(known, F.expr(f"~{card} = ~known_card AND known_at <= {time}"), "left_anti")

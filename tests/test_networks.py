@@ -14,7 +14,7 @@ from ledgerlens.graph.components import connected_components
 from ledgerlens.graph.funds_trace import flagged_funds_trace
 from ledgerlens.sources.dataset import Dataset
 from tests.banks import NOW, TICK, frame
-from tests.comparison import assert_scalable_plan, rows_of, run_sql
+from tests.comparison import assert_scalable_plan, rows_of, run_sql, shuffled_bytes
 
 
 def transfers(spark, *hops):
@@ -53,6 +53,39 @@ def test_a_circle_must_close_within_a_day(spark):
     assert rows_of(trips) == [(1, 2, 3, 2, hour(0))]
 
 
+def test_a_hot_pair_on_many_circles_costs_in_proportion(spark):
+    def cost(size: int) -> int:
+        hops = spark.range(size).selectExpr(
+            """stack(3, -1L, -2L, 3 * id, -2L, id, 3 * id + 1, id, -1L, 3 * id + 2)
+               AS (from_card_id, to_card_id, second)"""
+        )
+        time = f"TIMESTAMP_NTZ '{NOW}' + make_dt_interval(0, 0, 0, second) AS created_at"
+        before = shuffled_bytes(spark)
+        trips = circular_transfers(hops.selectExpr("*", time, "5 AS amount", "'success' AS status"))
+        assert rows_of(trips) == [
+            *((-2, n, -1, 1, NOW + timedelta(seconds=3 * n + 1)) for n in range(size - 1)),
+            *((-1, -2, n, n + 1, NOW) for n in range(size)),
+        ]
+        return shuffled_bytes(spark) - before
+
+    assert cost(20_000) < 5 * cost(5_000)
+
+
+def test_tracing_writes_only_the_arrivals_that_it_improves(spark, rows_written):
+    fan = [(0, card, hour(0)) for card in range(1, 301)]
+    chain = [(card, card + 1, hour(card)) for card in range(300, 314)]
+    cards = frame(spark, schemas.CARDS, {"id": 0, "limit_amount": 1})
+    reached = flagged_funds_trace(transfers(spark, *fan, *chain), cards)
+    expected = [(card, max(card - 299, 1)) for card in range(1, 315)]
+    assert rows_of(reached, "card_id", "fewest_hops") == expected
+    assert rows_written[0] == len(fan) and max(rows_written[1:]) <= len(chain)
+
+
+def test_isolated_pairs_are_one_community_each(spark):
+    found = transfer_communities(transfers(spark, *((n, n + 1) for n in range(0, 2000, 2))))
+    assert rows_of(found) == [(n, n - n % 2, 2, 1) for n in range(2000)]
+
+
 def test_planted_circles_are_found_despite_a_hub(spark):
     rng = random.Random(4)
     circles = [range(first, first + 10) for first in range(0, 120, 10)]
@@ -83,3 +116,4 @@ def test_community_figures_match_a_recount(spark, request, bank, least_inside):
     assert cards.community_id.equals(members.transform("min"))
     assert cards.community_size.equals(members.transform("size"))
     assert is_inside.mean() >= least_inside
+    assert cards.internal_share.min() > 0
