@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import without_nulls
 from ledgerlens.functions.signals import gravest_reason, reason_rank
 from ledgerlens.functions.times import HOUR, day_of, time_slot
 from ledgerlens.operators.accounts import flagged_transactions, with_fraud_reason
 from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.ordered import running_total, with_previous
 from ledgerlens.policy import DEFAULT_POLICY, FRAUD_REASONS, Policy
+from ledgerlens.runtime.scratch import Scratch
 
 
 def daily_fraud_summary(
@@ -50,10 +50,17 @@ def fraud_cases(
 def fraud_case_files(
     transactions: DataFrame, cards: DataFrame, logs: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Each case with the time its card last sent before it, and the end of its log trail."""
+    """Each case with the time its card last sent before it, and the end of its log trail.
+
+    Cases are few, so they are found first. Only their logs are deduplicated, and only the history
+    of their cards is put in order.
+    """
+    cases = Scratch(logs.sparkSession, "cases").keep(fraud_cases(transactions, cards, policy))
     moment = ["from_card_id", "created_at"]
+    last_cases = cases.groupBy("from_card_id").agg(F.max("created_at").alias("last_case_at"))
+    earlier = lookup(transactions.select(moment), last_cases, "from_card_id")
     card_history = with_previous(
-        transactions.select(moment).transform(without_nulls).distinct(),
+        earlier.where("created_at <= last_case_at").select(moment).distinct(),
         "previous_sent_at",
         F.col("created_at"),
         keys=["from_card_id"],
@@ -61,12 +68,13 @@ def fraud_case_files(
         chunk=time_slot(F.col("created_at"), HOUR),
     )
     trails = (
-        logs.distinct()
+        lookup(logs, cases.select("transaction_id"), "transaction_id", "left_semi")
+        .distinct()
         .groupBy("transaction_id")
         .agg(F.count("*").alias("logs"), F.expr("max(struct(created_at, id, message)) AS last"))
     )
     return (
-        lookup(fraud_cases(transactions, cards, policy), card_history, moment, "left")
+        lookup(cases, card_history, moment, "left")
         .join(trails, "transaction_id", "left")
         .selectExpr(
             "transaction_id",

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerlens import schemas
 from ledgerlens.functions.columns import small_table
 from ledgerlens.operators import fraud_cases, rules, views
 from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.ordered import number_rows, running_total, with_previous
-from tests.comparison import plan_of, rows_of
+from tests.banks import NOW, frame
+from tests.comparison import plan_of, rows_of, shuffled_bytes
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +65,18 @@ def hot_card(spark, settings):
     return transactions, cards
 
 
+def test_case_files_shuffle_only_the_logs_of_cases(spark):
+    sent = {"id": 7, "from_card_id": 1, "amount": 9, "created_at": NOW}
+    transactions = frame(spark, schemas.TRANSACTIONS, sent)
+    cards = frame(spark, schemas.CARDS, {"id": 1, "limit_amount": 5})
+    logs = spark.range(100_000).selectExpr(
+        "id", "id div 2 AS transaction_id", "sha(string(id)) AS message", "id AS created_at"
+    )
+    before = shuffled_bytes(spark)
+    assert rows_of(fraud_cases.fraud_case_files(transactions, cards, logs), "log_count") == [(2,)]
+    assert shuffled_bytes(spark) - before < 10_000
+
+
 def total_over_limit(transactions, cards):
     limits = cards.groupBy(F.col("id").alias("from_card_id")).agg(F.min("id").alias("most"))
     joined = lookup(transactions, limits, "from_card_id", "left")
