@@ -63,9 +63,8 @@ def stream_user_standing(
 ) -> DataFrame:
     """Keep every user's VIP and inactivity standing current, also for users who fall silent."""
     data, store = Dataset(spark, data_dir), warehouse_at(spark, output)
-    arriving = data.stream("transactions")
-    totals.stream_user_standing(data.users, data.cards, arriving, store).awaitTermination()
-    return money_as_double(store.read(totals.STANDING_TABLE))
+    totals.stream_user_totals(data.cards, data.stream("transactions"), store).awaitTermination()
+    return money_as_double(totals.user_standing(data.users, store))
 
 
 def stream_failure_blocks(

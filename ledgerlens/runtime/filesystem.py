@@ -46,6 +46,17 @@ class Folder:
         entries = self._fs.listStatus(self._hadoop_path(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files under a subfolder."""
+        return self._fs.getContentSummary(self._hadoop_path(name)).getLength()
+
+    def stamp(self, name: str) -> str:
+        """Something that changes when a file or subfolder is replaced."""
+        if not self.exists(name):
+            return "absent"
+        modified = self._fs.getFileStatus(self._hadoop_path(name)).getModificationTime()
+        return f"{self.size(name)} bytes at {modified}"
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(name))
         try:

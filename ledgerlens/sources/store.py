@@ -13,7 +13,7 @@ import dataclasses
 import json
 import re
 from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +24,16 @@ from ledgerlens.errors import MissingTableError
 from ledgerlens.functions.columns import small_table
 from ledgerlens.runtime.filesystem import OwnFolders
 
-MAX_BUCKETS = 1024
-MAX_FOLDERS_PER_BUCKET = 32
+# Bucket numbers beyond this, either way, share the outermost bucket.
+OUTERMOST_BUCKET = 2**18
+# A bucket's folders of similar size are merged when there are more than this. Sizes are similar
+# if they are below a megabyte, or within the same power of eight.
+MAX_FOLDERS_PER_TIER = 8
 # How many newer versions a reader can fall behind before its files may be removed.
 RETAINED_VERSIONS = 20
 _BUCKET = "table_bucket"
+# How many copies of a row a folder adds; negative if it takes them back, and absent for one.
+_COPIES = "table_copies"
 
 
 def id_ranges(column: str) -> str:
@@ -49,6 +54,7 @@ class _Version:
     bucket_by: str | None = None
     progress: dict = dataclasses.field(default_factory=dict)
     written: Sequence[str] = ()
+    is_revised: bool = False
 
     def without(self, folders: Sequence[str]) -> "_Version":
         return dataclasses.replace(self, folders=sorted(set(self.folders) - set(folders)))
@@ -60,8 +66,8 @@ class TableStore:
     Writes take ``progress``, a small JSON object that is committed together with the rows. A job
     notes there which input it has applied, and so can be repeated without doubling anything.
 
-    A table may have ``bucket_by``, an integer SQL expression over its key. A merge then reads and
-    rewrites only the buckets that its changes fall into.
+    A table may have ``bucket_by``, an integer SQL expression over its key. A change then reads
+    only the buckets that it falls into.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -81,6 +87,21 @@ class TableStore:
         """The folders with the table's current rows. Its other data folders are superseded."""
         return [self._folder.path(folder) for folder in self._existing(name).folders]
 
+    def superseded(self, name: str, retained_versions: int = RETAINED_VERSIONS) -> list[str]:
+        """The folders that only versions before the current and the retained ones use.
+
+        No reader of those versions needs them, and no write in progress is among them. The store
+        leaves their removal to the tools that own the storage.
+        """
+        latest = self._existing(name).number
+        last_used = {
+            _write_of(folder): number
+            for number in range(1, latest + 1)
+            for folder in self._load(name, number).folders
+        }
+        old = (f for f, number in last_used.items() if latest - number > max(retained_versions, 0))
+        return [self._folder.path(folder) for folder in old if self._folder.exists(folder)]
+
     def read(
         self, name: str, near: DataFrame | None = None, before_last_write: bool = False
     ) -> DataFrame:
@@ -91,12 +112,12 @@ class TableStore:
         version = self._existing(name)
         if before_last_write:
             version = self._load(name, version.number - 1)
-        return self._scan(version, version.folders if near is None else _touched(version, near))
+        return self._rows(version, version.folders if near is None else _touched(version, near))
 
     def last_written(self, name: str) -> DataFrame:
         """The rows that the table's latest write put in."""
         version = self._existing(name)
-        return self._scan(version, version.written)
+        return self._rows(version, version.written)
 
     def create(self, name: str, schema: StructType | str, bucket_by: str | None = None) -> None:
         """Create an empty table unless it exists."""
@@ -119,40 +140,56 @@ class TableStore:
 
     def append(self, name: str, rows: DataFrame, *, progress: dict | None = None) -> None:
         """Add rows, creating the table if needed. New columns are null in earlier rows."""
-        self._extend(name, self._latest(name), rows, progress)
+        self._extend(name, self._compacted(name), rows, progress)
 
-    def merge(
-        self,
-        name: str,
-        changes: DataFrame,
-        update: Callable[[DataFrame], DataFrame],
-        *,
-        progress: dict | None = None,
+    def revise(
+        self, name: str, old: DataFrame, new: DataFrame, *, progress: dict | None = None
     ) -> None:
-        """Replace the stored rows of the buckets that ``changes`` touch with ``update(rows)``."""
-        version = self._existing(name)
-        touched = _touched(version, changes)
-        self._extend(name, version.without(touched), update(self._scan(version, touched)), progress)
+        """Put ``new`` in place of the stored rows ``old``, writing only the rows that differ.
+
+        Readers add up what was put in and taken back. This suits frequent small changes.
+        """
+        version = self._compacted(name)
+        if version.folders:
+            both = new.withColumn(_COPIES, F.lit(1)).unionByName(old.withColumn(_COPIES, F.lit(-1)))
+            version, new = dataclasses.replace(version, is_revised=True), _netted(both)
+        self._extend(name, version, new, progress)
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], *, progress: dict | None = None
     ) -> None:
-        """Add ``rows`` in place of any stored rows with their key. Null keys are equal."""
+        """Add ``rows`` in place of any stored rows with their key. Null keys are equal.
 
-        def update(stored: DataFrame) -> DataFrame:
-            same_key = [F.expr(f"stored.{column} <=> fresh.{column}") for column in key]
-            others = stored.alias("stored").join(rows.alias("fresh"), same_key, "left_anti")
-            return others.unionByName(rows, allowMissingColumns=True)
+        Their buckets are rewritten, so that reading costs nothing more. This suits bulk changes.
+        """
+        version = self._existing(name)
+        touched = _touched(version, rows)
+        same_key = [F.expr(f"stored.{column} <=> fresh.{column}") for column in key]
+        stored = self._rows(version, touched).alias("stored")
+        others = stored.join(rows.alias("fresh"), same_key, "left_anti")
+        merged = others.unionByName(rows, allowMissingColumns=True)
+        self._extend(name, version.without(touched), merged, progress)
 
-        self.merge(name, rows, update, progress=progress)
+    def _compacted(self, name: str) -> _Version:
+        """The latest version, after merging folders if its last write made a tier too crowded.
 
-    def compact(self, name: str) -> None:
-        """Rewrite the buckets that many appends have left in many folders. No row changes."""
-        version = self._latest(name)
-        pieces = Counter(map(_bucket_of, version.folders))
-        scattered = [f for f in version.folders if pieces[_bucket_of(f)] > MAX_FOLDERS_PER_BUCKET]
-        if scattered:
-            self._extend(name, version.without(scattered), self._scan(version, scattered), None)
+        A row is so rewritten once per tier, and a bucket keeps a few folders per tier.
+        """
+        version, buckets, tiers = self._latest(name), defaultdict(list), defaultdict(list)
+        for folder in version.folders:
+            buckets[_bucket_of(folder)].append(folder)
+        for bucket in set(map(_bucket_of, version.written)):
+            if len(buckets[bucket]) > MAX_FOLDERS_PER_TIER:
+                for folder in buckets[bucket]:
+                    megabytes = self._folder.size(folder) >> 20
+                    tiers[bucket, (megabytes.bit_length() + 2) // 3].append(folder)
+        crowded = [f for tier in tiers.values() if len(tier) > MAX_FOLDERS_PER_TIER for f in tier]
+        if not crowded:
+            return version
+        rows = self._scan(version, crowded)
+        rows = rows if version.bucket_by else rows.hint("rebalance")
+        self._extend(name, version.without(crowded), rows, None)
+        return self._latest(name)
 
     def _extend(
         self,
@@ -173,11 +210,12 @@ class TableStore:
             raise
         version = _Version(
             base.number + 1,
-            rows.schema.jsonValue(),
+            rows.drop(_COPIES).schema.jsonValue(),
             [*base.folders, *written],
             base.bucket_by,
             base.progress | (progress or {}),
             written,
+            base.is_revised,
         )
         self._commit(name, version)
         self._drop_superseded(name, version, folder)
@@ -185,7 +223,7 @@ class TableStore:
     def _drop_superseded(self, name: str, version: _Version, written: str) -> None:
         """Keep a long-running writer from filling the disk. Only its own folders are removed."""
         last_used = self._last_used[name]
-        in_use = {written, *(folder.partition(f"/{_BUCKET}=")[0] for folder in version.folders)}
+        in_use = {written, *map(_write_of, version.folders)}
         last_used.update(dict.fromkeys(in_use, version.number))
         for folder, number in list(last_used.items()):
             if version.number - number > RETAINED_VERSIONS:
@@ -202,11 +240,22 @@ class TableStore:
         writer.parquet(self._folder.path(folder))
         return [f"{folder}/{part}" for part in self._folder.names(folder) if _BUCKET in part]
 
+    def _rows(self, version: _Version, folders: Sequence[str]) -> DataFrame:
+        rows = self._scan(version, folders)
+        if not version.is_revised:
+            return rows
+        each_copy = F.explode(F.array_repeat(F.lit(0), F.col(_COPIES)))
+        return rows.withColumn(_COPIES, each_copy).drop(_COPIES)
+
     def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
+        """What the folders hold; for a revised table, each row once with its net copies."""
         schema = StructType.fromJson(version.schema).toNullable()
+        if version.is_revised:
+            schema.add(_COPIES, "integer")
         if not folders:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._folder.path, folders))
+        rows = self.spark.read.schema(schema).parquet(*map(self._folder.path, folders))
+        return _netted(rows) if version.is_revised else rows
 
     def _commit(self, name: str, version: _Version) -> None:
         text = json.dumps(dataclasses.asdict(version))
@@ -238,18 +287,28 @@ class TableStore:
         return f"tables/{folder_name(name)}/versions/{number:010d}.json"
 
 
+def _netted(rows: DataFrame) -> DataFrame:
+    total = F.expr(f"int(sum(coalesce({_COPIES}, 1))) AS {_COPIES}")
+    return rows.groupBy(rows.drop(_COPIES).columns).agg(total).where(f"{_COPIES} <> 0")
+
+
 def _bucket_sql(bucket_by: str) -> str:
-    return f"coalesce(pmod({bucket_by}, {MAX_BUCKETS}), 0)"
+    return f"least(greatest(coalesce({bucket_by}, 0), -{OUTERMOST_BUCKET}), {OUTERMOST_BUCKET})"
 
 
 def _bucket_of(folder: str) -> str:
-    return folder.rpartition("/")[2]
+    return folder.partition(f"/{_BUCKET}=")[2]
+
+
+def _write_of(folder: str) -> str:
+    """The folder that one write made, with all of its buckets."""
+    return folder.partition(f"/{_BUCKET}=")[0]
 
 
 def _touched(version: _Version, rows: DataFrame) -> Sequence[str]:
-    """The folders of the buckets that ``rows`` fall into. Collects ``MAX_BUCKETS`` at most."""
-    if version.bucket_by is None or len(version.folders) <= 1:
+    """The folders of the buckets that ``rows`` fall into. Only bucket numbers are collected."""
+    if len(set(map(_bucket_of, version.folders))) <= 1:
         return version.folders
     buckets = rows.selectExpr(_bucket_sql(version.bucket_by)).distinct().collect()
-    wanted = {f"{_BUCKET}={bucket}" for (bucket,) in buckets}
+    wanted = {str(bucket) for (bucket,) in buckets}
     return [folder for folder in version.folders if _bucket_of(folder) in wanted]

@@ -1,6 +1,7 @@
 """Streaming jobs that keep tables in a store current.
 
 A bank's rows arrive weeks late and must still count, so no job has a watermark. What a job must
-remember for good lives in bucketed tables, of which a batch reads only the buckets it falls into,
-and not in executor state. Results do not depend on arrival order, batch sizes or restarts.
+remember for good lives in bucketed tables and not in executor state. A batch reads only the buckets
+that it falls into, and writes only the rows that it changes. Results do not depend on arrival
+order, batch sizes or restarts.
 """

@@ -64,18 +64,23 @@ def stream_card_bursts(
             "id", "from_card_id AS card_id", "created_at", "explode(sequence(0, failed)) AS failure"
         )
     )
-    store.create(ATTEMPTS_TABLE, notes.schema, "year(created_at) * 12 + month(created_at)")
+    store.create(ATTEMPTS_TABLE, notes.schema, "unix_date(date(created_at))")
     store.create(BURSTS_TABLE, _as_bursts(notes).schema, id_ranges("card_id"))
 
     def extend(arrived: DataFrame, batch: Batch) -> None:
         fresh = batch.append_unseen(ATTEMPTS_TABLE, arrived)
-        counted = fresh.unionByName(_loose_neighbours(fresh, store, gap, min_attempts * gap))
-        batch.fold(
-            BURSTS_TABLE,
-            _as_bursts(counted),
-            "card_id",
-            lambda pieces: merge_bursts(pieces, gap).where(f"attempts >= {min_attempts}"),
-        )
+        if not batch.is_new_to(BURSTS_TABLE):
+            return
+        # Written once more, as the day folders of a backlog would be slow to read again and again.
+        fresh, reach = batch.scratch.keep(fresh), min_attempts * gap
+        bursts = _bursts_around(fresh, store, 2 * reach + gap)
+
+        def regroup(old: DataFrame) -> DataFrame:
+            counted = fresh.unionByName(_loose_neighbours(fresh, old, store, gap, reach))
+            merged = merge_bursts(old.unionByName(_as_bursts(counted)), gap)
+            return merged.where(f"attempts >= {min_attempts}")
+
+        batch.revise(BURSTS_TABLE, bursts, regroup)
 
     return start_stream("card_bursts", notes, store, extend, every)
 
@@ -90,10 +95,21 @@ def _as_bursts(notes: DataFrame) -> DataFrame:
     )
 
 
+def _bursts_around(fresh: DataFrame, store: TableStore, margin: timedelta) -> DataFrame:
+    """The stored bursts that come within ``margin`` of the span of their card's fresh notes."""
+    spans = fresh.groupBy("card_id").agg(
+        (F.min("created_at") - interval(margin)).alias("since"),
+        (F.max("created_at") + interval(margin)).alias("until"),
+    )
+    of_cards = lookup(store.read(BURSTS_TABLE, near=fresh), fresh, "card_id", "left_semi")
+    nearby = lookup(of_cards, spans, "card_id").where("ended_at >= since AND started_at <= until")
+    return nearby.drop("since", "until")
+
+
 def _loose_neighbours(
-    fresh: DataFrame, store: TableStore, gap: timedelta, reach: timedelta
+    fresh: DataFrame, bursts: DataFrame, store: TableStore, gap: timedelta, reach: timedelta
 ) -> DataFrame:
-    """Earlier notes that no stored burst has counted, at least all within ``reach`` of a fresh one.
+    """Earlier notes that none of ``bursts`` counts, at least all within ``reach`` of a fresh one.
 
     Slots turn both range conditions into equi-joins. The second is exact, because all of a card's
     attempts in a slot one gap long are in the same burst.
@@ -111,7 +127,5 @@ def _loose_neighbours(
     nearby = lookup(in_slots(earlier, reach), touched, place, "left_semi")
 
     first, last = (time_slot(F.col(end), gap) for end in ("started_at", "ended_at"))
-    in_bursts = store.read(BURSTS_TABLE, near=fresh).select(
-        "card_id", F.explode(F.sequence(first, last)).alias("slot")
-    )
+    in_bursts = bursts.select("card_id", F.explode(F.sequence(first, last)).alias("slot"))
     return lookup(in_slots(nearby, gap), in_bursts, place, "left_anti").drop("slot")

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.signals import has_status
 from ledgerlens.functions.times import HOUR, interval, time_slot
-from ledgerlens.operators.accounts import card_owners, user_ids
 from ledgerlens.operators.joins import lookup
 from ledgerlens.policy import DEFAULT_POLICY, EXCESSIVE_FAILURES, Policy
 from ledgerlens.sources.store import TableStore, id_ranges
@@ -42,12 +41,16 @@ def stream_failure_blocks(
     store.create(SEEN_TABLE, "user_id bigint, id bigint, at timestamp_ntz", id_ranges("id"))
     store.create(TALLIES_TABLE, _TALLIES, id_ranges("user_id"))
     store.create(BLOCKS_TABLE, _BLOCKS, id_ranges("user_id"))
-    owners = lookup(card_owners(cards), user_ids(users), "user_id", "left_semi")
+    owners = cards.selectExpr("id AS from_card_id", "user_id")
+    holders = users.selectExpr("id AS user_id")
     threshold = policy.min_failures
 
     def tally(arrived: DataFrame, batch: Batch) -> None:
+        arrived = batch.scratch.keep(arrived)
+        of_cards = lookup(owners, arrived, "from_card_id", "left_semi").distinct()
+        senders = lookup(holders, of_cards, "user_id").distinct()
         # A failure is noted once without a time, to be counted, and once with each time it has.
-        notes = lookup(arrived, owners, "from_card_id").selectExpr(
+        notes = lookup(arrived, senders, "from_card_id").selectExpr(
             "user_id", "id", "explode(array(NULL, created_at)) AS at"
         )
         changes = batch.append_unseen(SEEN_TABLE, notes).selectExpr(
@@ -61,7 +64,8 @@ def stream_failure_blocks(
             f"try_element_at(earliest, {threshold}).at AS blocked_at",
             f"'{EXCESSIVE_FAILURES}' AS block_reason",
         )
-        batch.upsert(BLOCKS_TABLE, blocks, ["user_id"])
+        outdated = batch.stored(BLOCKS_TABLE, blocks.select("user_id"))
+        batch.revise(BLOCKS_TABLE, outdated, lambda _: blocks)
 
     failures = transactions.where(has_status("failed", policy) & F.isnotnull("id"))
     failures = failures.select("id", "from_card_id", "created_at")
@@ -94,19 +98,21 @@ def stream_unlogged_failures(
     """Keep in ``UNLOGGED_TABLE`` the failures that have no log dated ``within`` after them.
 
     A failure is listed as soon as it arrives and taken off when its log does, however late. Log
-    times are remembered, since a log may also come first.
+    times are remembered, since a log may also come first. A batch rechecks only its own ids.
     """
     store.create(LOG_TIMES_TABLE, _LOG_TIMES, id_ranges("transaction_id"))
     store.create(UNLOGGED_TABLE, _UNLOGGED, id_ranges("transaction_id"))
 
     def match(arrived: DataFrame, batch: Batch) -> None:
+        arrived = batch.scratch.keep(arrived)
+        ids = arrived.select("transaction_id")
         batch.append(LOG_TIMES_TABLE, _log_times(arrived.where("due_at IS NULL"), within))
 
-        def update(listed: DataFrame) -> DataFrame:
+        def recheck(listed: DataFrame) -> DataFrame:
             failures = listed.unionByName(arrived.where("due_at IS NOT NULL")).distinct()
-            return _unexplained(failures, store.read(LOG_TIMES_TABLE, near=arrived), within)
+            return _unexplained(failures, batch.stored(LOG_TIMES_TABLE, ids), within)
 
-        batch.merge(UNLOGGED_TABLE, arrived, update)
+        batch.revise(UNLOGGED_TABLE, batch.stored(UNLOGGED_TABLE, ids), recheck)
 
     failed = transactions.where(has_status("failed")).select(
         F.col("id").alias("transaction_id"),

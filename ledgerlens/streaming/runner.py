@@ -1,7 +1,7 @@
 """Start a stream whose batches change stored tables exactly once."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -18,35 +18,41 @@ class Batch:
     """The writes of one micro-batch.
 
     After a stop Spark offers the last batch again. Each table commits the batch's number with its
-    rows, so every write here happens once, even if the stop fell between two tables.
+    rows, so every write here happens once, even if the stop fell between two tables. Any
+    ``notes`` are committed with it.
     """
 
     stream: str
     number: int
     store: TableStore
     scratch: Scratch
+    notes: dict = field(default_factory=dict)
 
     @property
     def progress(self) -> dict:
-        return {self.stream: self.number}
+        return {self.stream: self.number} | self.notes
 
     def is_new_to(self, table: str) -> bool:
         return self.store.progress(table).get(self.stream, -1) < self.number
 
     def append(self, table: str, rows: DataFrame) -> None:
         if self.is_new_to(table):
-            self.store.compact(table)
             self.store.append(table, rows, progress=self.progress)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         if self.is_new_to(table):
             self.store.upsert(table, rows, key, progress=self.progress)
 
-    def merge(
-        self, table: str, changes: DataFrame, update: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def revise(self, table: str, old: DataFrame, renew: Callable[[DataFrame], DataFrame]) -> None:
+        """Put ``renew(old)`` in place of the stored rows ``old``. Only differences are written."""
         if self.is_new_to(table):
-            self.store.merge(table, changes, update, progress=self.progress)
+            old = self._settled(old, table)
+            self.store.revise(table, old, renew(old), progress=self.progress)
+
+    def stored(self, table: str, keys: DataFrame) -> DataFrame:
+        """The table's rows with one of ``keys``, a single column of integers."""
+        rows = self.store.read(table, near=keys)
+        return lookup(rows, keys, keys.columns, "left_semi")
 
     def append_unseen(self, table: str, rows: DataFrame) -> DataFrame:
         """Append the distinct rows that the table lacks, nulls being equal, and return them."""
@@ -63,13 +69,8 @@ class Batch:
         """Replace the stored rows of each key in ``changes`` with ``combine`` of both together."""
         if self.is_new_to(table):
             changes = self._settled(changes, table)
-            keys = changes.select(key).distinct()
-
-            def update(stored: DataFrame) -> DataFrame:
-                met = lookup(stored, keys, key, "left_semi").unionByName(changes)
-                return lookup(stored, keys, key, "left_anti").unionByName(combine(met))
-
-            self.store.merge(table, changes, update, progress=self.progress)
+            met = self.stored(table, changes.select(key))
+            self.revise(table, met, lambda old: combine(old.unionByName(changes)))
 
     def _settled(self, rows: DataFrame, table: str) -> DataFrame:
         """Compute rows once if they are going to be compared with stored ones."""

@@ -1,24 +1,24 @@
 """Keep running totals: per day, and per user with the standing that follows from them."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlens.functions.columns import without_nulls
 from ledgerlens.functions.signals import vip_reason_sql
 from ledgerlens.functions.times import time_sql
-from ledgerlens.operators.accounts import with_sender
+from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.views import daily_summary
 from ledgerlens.policy import DEFAULT_POLICY, Policy
-from ledgerlens.sources.store import TableStore
+from ledgerlens.sources.store import TableStore, id_ranges
 from ledgerlens.streaming.runner import Batch, start_stream
 
 DAILY_TABLE = "live_daily_summary"
-STANDING_TABLE = "user_standing"
-_STANDING = """
-    user_id bigint, sent_count bigint, sent_amount decimal(38,2), last_sent_at timestamp_ntz,
-    vip_reason string, inactive boolean"""
+USER_TOTALS_TABLE = "user_totals"
+_TOTALS = "user_id bigint, sent_count bigint, sent_amount decimal(38,2), last_sent_at timestamp_ntz"
 
 
 def stream_daily_summary(
@@ -38,58 +38,68 @@ def stream_daily_summary(
     return start_stream("daily_summary", days, store, update, every, output_mode="update")
 
 
-def stream_user_standing(
-    users: DataFrame,
-    cards: DataFrame,
-    transactions: DataFrame,
-    store: TableStore,
-    every: timedelta | None = None,
-    policy: Policy = DEFAULT_POLICY,
+def stream_user_totals(
+    cards: DataFrame, transactions: DataFrame, store: TableStore, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep every user's totals, VIP reason and inactivity in ``STANDING_TABLE``.
+    """Keep what each user has sent in ``USER_TOTALS_TABLE``, for ``user_standing`` to read.
 
-    The latest transaction time seen is the clock. As it moves, users turn inactive without any
-    row of their own, so each batch renews the standing of all users.
+    A batch writes only the totals that it changes. The latest transaction time seen is the clock,
+    and is committed with them.
     """
-    store.create(STANDING_TABLE, _STANDING)
-    holders = (
-        users.where("id IS NOT NULL")
-        .groupBy(F.col("id").alias("user_id"))
-        .agg(F.max("total_balance").alias("balance"))
-    )
+    store.create(USER_TOTALS_TABLE, _TOTALS, id_ranges("user_id"))
+    owners = without_nulls(cards.selectExpr("id AS from_card_id", "user_id"))
     totals = [
         F.sum("sent_count").alias("sent_count"),
         F.sum("sent_amount").alias("sent_amount"),
         F.max("last_sent_at").alias("last_sent_at"),
     ]
 
-    def renew(arrived: DataFrame, batch: Batch) -> None:
-        if not batch.is_new_to(STANDING_TABLE):
+    def add(arrived: DataFrame, batch: Batch) -> None:
+        if not batch.is_new_to(USER_TOTALS_TABLE):
             return
         per_card, found = batch.scratch.measure(
             arrived.groupBy("from_card_id").agg(*totals), clock=F.max("last_sent_at").cast("string")
         )
-        clocks = filter(None, [found["clock"], store.progress(STANDING_TABLE).get("clock")])
-        clock = max(map(datetime.fromisoformat, clocks), default=datetime.min)
-        per_user = (
-            store.read(STANDING_TABLE)
-            .unionByName(with_sender(per_card, cards), allowMissingColumns=True)
-            .groupBy("user_id")
-            .agg(*totals)
-        )
-        recent = f"last_sent_at >= {time_sql(clock)} - INTERVAL '{policy.inactive_days}' DAY"
-        standing = holders.join(per_user, "user_id", "left").selectExpr(
+        clock = max(_as_time(found["clock"]), _clock(store))
+        replace(batch, notes={"clock": clock.isoformat()}).fold(
+            USER_TOTALS_TABLE,
+            lookup(per_card, owners, "from_card_id").distinct().drop("from_card_id"),
             "user_id",
-            "zeroifnull(sent_count) AS sent_count",
-            "sent_amount",
-            "last_sent_at",
-            f"{vip_reason_sql('balance', 'sent_amount', policy)} AS vip_reason",
-            f"({recent}) IS NOT TRUE AS inactive",
+            lambda rows: rows.groupBy("user_id").agg(*totals),
         )
-        progress = batch.progress | {"clock": clock.isoformat()}
-        store.replace(STANDING_TABLE, standing, progress=progress)
 
     sent = transactions.selectExpr(
         "from_card_id", "1 AS sent_count", "amount AS sent_amount", "created_at AS last_sent_at"
     )
-    return start_stream("user_standing", sent, store, renew, every)
+    return start_stream("user_totals", sent, store, add, every)
+
+
+def user_standing(
+    users: DataFrame, store: TableStore, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Every user's stored totals, with the VIP reason and inactivity that follow from them.
+
+    As the clock moves, users turn inactive without any row of their own being written.
+    """
+    holders = (
+        users.where("id IS NOT NULL")
+        .groupBy(F.col("id").alias("user_id"))
+        .agg(F.max("total_balance").alias("balance"))
+    )
+    recent = f"last_sent_at >= {time_sql(_clock(store))} - INTERVAL '{policy.inactive_days}' DAY"
+    return holders.join(store.read(USER_TOTALS_TABLE), "user_id", "left").selectExpr(
+        "user_id",
+        "zeroifnull(sent_count) AS sent_count",
+        "sent_amount",
+        "last_sent_at",
+        f"{vip_reason_sql('balance', 'sent_amount', policy)} AS vip_reason",
+        f"({recent}) IS NOT TRUE AS inactive",
+    )
+
+
+def _clock(store: TableStore) -> datetime:
+    return _as_time(store.progress(USER_TOTALS_TABLE).get("clock"))
+
+
+def _as_time(text: str | None) -> datetime:
+    return datetime.fromisoformat(text) if text else datetime.min

@@ -56,15 +56,50 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, warehouse):
 
 
 def test_compaction_gathers_only_scattered_buckets(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_BUCKET", 2)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_TIER", 2)
     warehouse.create("t", "id bigint", bucket_by="id div 10")
     for number in (1, 2, 3, 11):
         warehouse.append("t", spark.range(number, number + 1), progress={"last": number})
-    warehouse.compact("t")
     assert (len(warehouse.paths("t")), warehouse.progress("t")) == (2, {"last": 11})
     assert rows_of(warehouse.read("t")) == [(1,), (2,), (3,), (11,)]
 
 
+def test_a_hundred_appends_leave_few_folders_and_the_large_one_alone(spark, warehouse):
+    warehouse.replace("t", spark.range(200_000).selectExpr("xxhash64(id) AS id"))
+    (large,) = warehouse.paths("t")
+    for number in range(100):
+        warehouse.append("t", spark.range(number, number + 1, 1, 1))
+        assert len(warehouse.paths("t")) <= store_module.MAX_FOLDERS_PER_TIER + 2
+    assert large in warehouse.paths("t") and warehouse.read("t").count() == 200_100
+
+
+def test_revisions_write_only_differences_and_survive_compaction(
+    spark, warehouse, monkeypatch, rows_written
+):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_TIER", 2)
+    warehouse.replace("t", spark.range(50).union(spark.range(49, 50)))
+    for number in range(4):
+        old = warehouse.read("t").where("id < 10")
+        warehouse.revise("t", old, old.selectExpr(f"if(id = {number}, id + 100, id) AS id"))
+        assert (rows_written[-1], rows_of(warehouse.last_written("t"))) == (2, [(100 + number,)])
+    assert rows_of(warehouse.read("t")) == [(n,) for n in [*range(4, 50), 49, *range(100, 104)]]
+
+
+def test_far_apart_ids_share_no_bucket(spark, warehouse):
+    warehouse.replace("t", spark.range(0, 2**36, 2**34), bucket_by=store_module.id_ranges("id"))
+    assert rows_of(warehouse.read("t", near=spark.range(1))) == [(0,)]
+
+
+def test_a_new_process_can_list_superseded_folders(spark, warehouse):
+    folders = []
+    for _ in range(4):
+        warehouse.replace("t", spark.range(1))
+        folders += warehouse.paths("t")
+    warehouse.append("t", spark.range(1))
+    later = TableStore(spark, warehouse.root)
+    assert [later.superseded("t", kept) for kept in (0, 2, 4)] == [folders[:3], folders[:2], []]
+
+
 def test_a_writer_removes_only_its_own_superseded_folders(spark, warehouse, monkeypatch):
     monkeypatch.setattr(store_module, "RETAINED_VERSIONS", 1)
     folders = []
