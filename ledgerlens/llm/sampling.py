@@ -28,8 +28,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound)
     """
     labels = without_nulls(labels.select("doc_id", "label"))
     populations = labels.groupBy("label").agg(F.count("*").alias("population"))
+    # A sample has no room for more labels than rows, which bounds this broadcast.
+    populations = populations.orderBy(F.desc("population"), "label").limit(bound.rows)
     drawn = (
-        labels.join(populations, "label")
+        labels.join(F.broadcast(populations), "label")
         .withColumn("turn", F.expr("population * (xxhash64(doc_id) / pow(2, 64) + 0.5)"))
         .where(F.col("turn") <= bound.rows)
         .distinct()
