@@ -1,4 +1,4 @@
-"""The command line: ``python -m ledgerlens refresh | check | run | list``."""
+"""The command line, ``python -m ledgerlens``."""
 
 import argparse
 import importlib
@@ -13,18 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import jobs
 from ledgerlens.constraints import BANK
-from ledgerlens.errors import IntegrityError, MissingTableError
+from ledgerlens.errors import ChangedDeliveryError, IntegrityError, MissingTableError
 from ledgerlens.operators.integrity_report import integrity_report
+from ledgerlens.plans.constrained import publish_constrained_database
 from ledgerlens.plans.refresh import refresh_from_folder
 from ledgerlens.runtime.session import build_session
 from ledgerlens.sources.database import Database
-from ledgerlens.sources.store import TableStore
+from ledgerlens.sources.store import RETAINED_VERSIONS, TableStore
 
 # Exit codes besides 0, and 2 for a wrong command line.
 FAILED, STALE = 1, 3
 
 _OPTION_READERS = {
     datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
     date: date.fromisoformat,
     int: int,
     float: float,
@@ -69,7 +71,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             parser.error(f"unknown job, option or value: {error}")
     try:
         return arguments.action(spark or build_session(arguments.master), arguments)
-    except (IntegrityError, MissingTableError) as error:
+    except (ChangedDeliveryError, IntegrityError, MissingTableError) as error:
         print(error, file=sys.stderr)
         return FAILED
 
@@ -79,21 +81,31 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    refresh = commands.add_parser("refresh", help="load a CSV delivery and rebuild the rule tables")
-    refresh.add_argument("--manifest", required=True, help="the JSON manifest")
-    refresh.add_argument("--sources", required=True, help="the folder of CSV files")
-    refresh.add_argument("--output", required=True, help="the folder of the table store")
-    refresh.add_argument(
+    loading = argparse.ArgumentParser(add_help=False)
+    loading.add_argument("--manifest", required=True, help="the JSON manifest")
+    loading.add_argument("--sources", required=True, help="the folder of CSV files")
+    loading.add_argument("--output", required=True, help="the folder of the table store")
+    loading.add_argument(
         "--run-at",
         type=datetime.fromisoformat,
         default=datetime.now().replace(microsecond=0),
         help="the run's time; repeat that of a stopped run to resume it",
     )
+
+    refresh = commands.add_parser(
+        "refresh", parents=[loading], help="load a CSV delivery and rebuild the rule tables"
+    )
     refresh.add_argument("--lenient", action="store_true", help="quarantine malformed records")
     refresh.add_argument("--jdbc-url", help="also publish the tables to this database")
     refresh.add_argument("--namespace", help="a catalog database for the tables and views")
     refresh.set_defaults(action=_refresh)
 
+    publish = commands.add_parser(
+        "publish", parents=[loading], help="load a delivery into a database that enforces all keys"
+    )
+    publish.add_argument("--jdbc-url", required=True, help="the database")
+    publish.set_defaults(action=_publish)
+
     check = commands.add_parser("check", help="fail if a stored table breaks a key constraint")
     check.add_argument("--store", required=True, help="the folder of the table store")
     check.set_defaults(action=_check)
@@ -101,10 +113,18 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job over a data folder")
     run.add_argument("job")
     run.add_argument("options", nargs="*", metavar="name=value", help="the job's own options")
-    run.add_argument("--data", required=True, help="the data folder")
+    run.add_argument("--data", required=True, help="a data folder, a store or a CSV delivery")
     run.add_argument("--save", help="write the result as Parquet to this new folder")
     run.set_defaults(action=_run)
 
+    superseded = commands.add_parser("superseded", help="list the folders that may be removed")
+    superseded.add_argument("tables", nargs="+")
+    superseded.add_argument("--store", required=True, help="the folder of the table store")
+    superseded.add_argument(
+        "--keep", type=int, default=RETAINED_VERSIONS, help="earlier versions that stay readable"
+    )
+    superseded.set_defaults(action=_superseded)
+
     commands.add_parser("list", help="list the jobs")
     return parser
 
@@ -134,6 +154,25 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return STALE if done.stale else 0
 
 
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    print(f"Run time: {arguments.run_at.isoformat()}")
+    places = arguments.manifest, arguments.sources, arguments.output, Database(arguments.jdbc_url)
+    published = publish_constrained_database(spark, *places, arguments.run_at)
+    for table, rows in published.items():
+        print(f"{table}: {rows.count()} rows")
+    if not published:
+        print("A source failed, so the database is unchanged. See the audit.", file=sys.stderr)
+    return 0 if published else STALE
+
+
+def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    store = TableStore(spark, arguments.store)
+    for table in arguments.tables:
+        for folder in store.superseded(table, arguments.keep):
+            print(folder)
+    return 0
+
+
 def _check(spark: SparkSession, arguments: argparse.Namespace) -> int:
     store = TableStore(spark, arguments.store)
     tables = {name: store.read(name) for name in BANK.primary_keys if store.exists(name)}

@@ -31,6 +31,10 @@ class Constraints:
             tuple(fk for fk in self.foreign_keys if fk.table in tables and fk.parent in tables),
         )
 
+    def parents(self) -> dict[str, list[str]]:
+        """For each table, the tables that it refers to."""
+        return {t: [fk.parent for fk in self.foreign_keys_of(t)] for t in self.primary_keys}
+
     def foreign_keys_of(self, table: str) -> list[ForeignKey]:
         return [fk for fk in self.foreign_keys if fk.table == table]
 

@@ -5,6 +5,10 @@ class SourceError(Exception):
     """A delivered file is absent or unreadable. It fails that source and no other."""
 
 
+class ChangedDeliveryError(Exception):
+    """A run is being repeated with other files than it first had."""
+
+
 class MissingTableError(LookupError):
     """A job needs a table that was never loaded."""
 

@@ -15,3 +15,8 @@ RUN_AT = datetime(2025, 8, 1, 6)
 def warehouse_at(spark: SparkSession, output: str | None) -> Warehouse:
     """The warehouse in ``output``, or else an empty one in the cluster's shared folder."""
     return Warehouse(spark, output or work_folder(spark, "warehouse"))
+
+
+def run_time(output: str | None, run_at: datetime | None) -> datetime:
+    """The time of a load. Into a warehouse that lasts, each load is a new run unless told so."""
+    return run_at or (datetime.now() if output else RUN_AT)

@@ -7,32 +7,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import schemas
 from ledgerlens.functions.columns import conform, money_as_double, small_table
-from ledgerlens.jobs.defaults import RUN_AT, warehouse_at
+from ledgerlens.jobs.defaults import run_time, warehouse_at
 from ledgerlens.plans import audit, ingest
 from ledgerlens.plans.refresh import refresh, rule_rows
 from ledgerlens.sources.dataset import Dataset
-from ledgerlens.sources.delivery import TableDelivery
+from ledgerlens.sources.delivery import delivery_at
+from ledgerlens.sources.warehouse import Warehouse
 
 
 def full_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_at: datetime = RUN_AT
+    spark: SparkSession, data_dir: str, output: str | None = None, run_at: datetime | None = None
 ) -> DataFrame:
     """Load and audit every source, rebuild the three rule tables and return all their rows.
 
     ``plans.refresh.refresh_from_folder`` does the same for a JSON manifest and a folder of files.
     """
     warehouse = warehouse_at(spark, output)
-    audit.import_history(warehouse, Dataset(spark, data_dir).read("load_audit"))
-    refresh(TableDelivery.at(spark, data_dir), warehouse, run_at)
+    _import_history(Dataset(spark, data_dir), warehouse)
+    refresh(delivery_at(spark, data_dir), warehouse, run_time(output, run_at))
     return rule_rows(warehouse)
 
 
 def ingest_manifest(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_at: datetime = RUN_AT
+    spark: SparkSession, data_dir: str, output: str | None = None, run_at: datetime | None = None
 ) -> DataFrame:
     """Load every source of the manifest, carrying on past failures, and return the run's audit."""
-    delivery = TableDelivery.at(spark, data_dir)
-    rows = ingest.ingest_manifest(delivery, warehouse_at(spark, output), run_at)
+    delivery = delivery_at(spark, data_dir)
+    rows = ingest.ingest_manifest(delivery, warehouse_at(spark, output), run_time(output, run_at))
     return rows.selectExpr("entry_key", "* EXCEPT (entry_key, retrieve_id)")
 
 
@@ -40,22 +41,26 @@ def append_audit(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    run_times: Sequence[datetime] = (RUN_AT, RUN_AT + timedelta(days=1)),
+    run_times: Sequence[datetime] = (),
 ) -> DataFrame:
-    """Load the delivery once per run time, and return the audit history that this extends."""
-    delivery, warehouse = TableDelivery.at(spark, data_dir), warehouse_at(spark, output)
-    audit.import_history(warehouse, Dataset(spark, data_dir).read("load_audit"))
-    for run_at in run_times:
+    """Load the delivery once per run time, and return the audit history that this extends.
+
+    Without run times, a lasting ``output`` gets one run now, and a trial gets two a day apart.
+    """
+    delivery, warehouse = delivery_at(spark, data_dir), warehouse_at(spark, output)
+    _import_history(Dataset(spark, data_dir), warehouse)
+    first = run_time(output, None)
+    for run_at in run_times or ([first] if output else [first, first + timedelta(days=1)]):
         ingest.ingest_manifest(delivery, warehouse, run_at)
     return warehouse.read(audit.AUDIT_TABLE).drop("entry_key")
 
 
 def quarantine_malformed_records(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_at: datetime = RUN_AT
+    spark: SparkSession, data_dir: str, output: str | None = None, run_at: datetime | None = None
 ) -> DataFrame:
     """Load every source leniently, and return the records set aside for their number of cells."""
     warehouse = warehouse_at(spark, output)
-    ingest.ingest_leniently(TableDelivery.at(spark, data_dir), warehouse, run_at)
+    ingest.ingest_leniently(delivery_at(spark, data_dir), warehouse, run_time(output, run_at))
     return warehouse.read(ingest.MALFORMED_TABLE)
 
 
@@ -95,6 +100,11 @@ def load_reports(spark: SparkSession, data_dir: str, output: str | None = None)
     return _load_table(spark, data_dir, output, "reports")
 
 
+def _import_history(data: Dataset, warehouse: Warehouse) -> None:
+    if data.has_file("load_audit"):
+        audit.import_history(warehouse, data.read("load_audit"))
+
+
 def _load_table(
     spark: SparkSession,
     data_dir: str,
@@ -105,7 +115,7 @@ def _load_table(
 ) -> DataFrame:
     """Replace one table and its export, and return the rows loaded: none if the source fails."""
     schema = ", ".join(filter(None, [schemas.BANK_TABLES[table], extra_column]))
-    delivery, warehouse = TableDelivery.at(spark, data_dir), warehouse_at(spark, output)
+    delivery, warehouse = delivery_at(spark, data_dir), warehouse_at(spark, output)
     source = delivery.source_of(table)
     if source is None or ingest.load_source(delivery, source, warehouse).error:
         return money_as_double(small_table(spark, [], schema))

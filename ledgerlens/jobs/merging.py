@@ -8,7 +8,7 @@ from ledgerlens.functions.columns import money_as_double
 from ledgerlens.jobs.defaults import AS_OF, RUN_AT, warehouse_at
 from ledgerlens.plans import merges
 from ledgerlens.sources.dataset import Dataset
-from ledgerlens.sources.delivery import TableDelivery
+from ledgerlens.sources.delivery import delivery_at
 
 
 def upsert_transactions(
@@ -17,7 +17,7 @@ def upsert_transactions(
     """Add new transactions, apply newer versions and ignore stale ones."""
     store = warehouse_at(spark, output)
     merges.start_transactions(store, Dataset(spark, data_dir).transactions)
-    merged = merges.upsert_transactions(TableDelivery.at(spark, data_dir), store, run_at)
+    merged = merges.upsert_transactions(delivery_at(spark, data_dir), store, run_at)
     return money_as_double(merged)
 
 
@@ -31,7 +31,7 @@ def card_change_history(
     """Keep dated versions of each card's owner, limit and block flag, which a reload would lose."""
     store = warehouse_at(spark, output)
     merges.start_card_history(store, Dataset(spark, data_dir).cards, as_of)
-    history = merges.merge_card_history(TableDelivery.at(spark, data_dir), store, run_at)
+    history = merges.merge_card_history(delivery_at(spark, data_dir), store, run_at)
     return money_as_double(history)
 
 
@@ -45,4 +45,4 @@ def merge_vip_users(
     """Add and revoke VIPs, keeping the time at which each user first became one."""
     store = warehouse_at(spark, output)
     merges.start_vip_register(store, Dataset(spark, data_dir).users, as_of)
-    return merges.merge_vip_users(TableDelivery.at(spark, data_dir), store, run_at)
+    return merges.merge_vip_users(delivery_at(spark, data_dir), store, run_at)

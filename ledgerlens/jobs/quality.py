@@ -1,11 +1,15 @@
-"""Check a delivery before it is loaded, and the stored tables and the audit afterwards."""
+"""Check a delivery before it is loaded, and the stored tables and the audit afterwards.
+
+Jobs that hold a delivery against the bank's tables take it from ``inbox``, if it lies elsewhere.
+"""
 
 from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.columns import money_as_double
-from ledgerlens.jobs.defaults import warehouse_at
+from ledgerlens.jobs.defaults import AS_OF, warehouse_at
 from ledgerlens.operators import (
     delivery_cells,
     delivery_effects,
@@ -13,11 +17,12 @@ from ledgerlens.operators import (
     integrity,
     reliability,
 )
+from ledgerlens.operators.customers import blocked_cards
 from ledgerlens.operators.integrity_report import integrity_report as count_violations
 from ledgerlens.operators.rules import rule_tables
 from ledgerlens.plans import keys
 from ledgerlens.sources.dataset import Dataset
-from ledgerlens.sources.delivery import TableDelivery
+from ledgerlens.sources.delivery import delivery_at
 
 
 def decode_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,42 +33,51 @@ def decode_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every delivered column from all of its cells."""
-    return delivery_cells.infer_source_schema(TableDelivery.at(spark, data_dir))
+    return delivery_cells.infer_source_schema(delivery_at(spark, data_dir))
 
 
 def coerce_numeric_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read delivered balances so that bad ones are unknown, not 0, and apply the balance rules."""
-    return money_as_double(delivery_effects.parsed_balances(TableDelivery.at(spark, data_dir)))
+    return money_as_double(delivery_effects.parsed_balances(delivery_at(spark, data_dir)))
 
 
 def coerce_timestamps(
     spark: SparkSession, data_dir: str, exclude: Collection[str] = ("updated_by",)
 ) -> DataFrame:
     """Read every delivered time, also in local forms, sparing the columns in ``exclude``."""
-    return delivery_cells.parsed_times(TableDelivery.at(spark, data_dir), exclude=exclude)
+    return delivery_cells.parsed_times(delivery_at(spark, data_dir), exclude=exclude)
 
 
 def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cells that a load turns into 0, true or null without the audit showing it."""
-    return delivery_cells.coercion_losses(TableDelivery.at(spark, data_dir))
+    return delivery_cells.coercion_losses(delivery_at(spark, data_dir))
 
 
-def lost_limit_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def lost_limit_flags(spark: SparkSession, data_dir: str, inbox: str | None = None) -> DataFrame:
     """Find the fraud flags that exist only because a card's unreadable limit was loaded as 0."""
-    delivery, known_cards = TableDelivery.at(spark, data_dir), Dataset(spark, data_dir).cards
+    delivery, known_cards = delivery_at(spark, inbox or data_dir), Dataset(spark, data_dir).cards
     return money_as_double(delivery_effects.lost_limit_flags(delivery, known_cards))
 
 
-def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_changes(spark: SparkSession, data_dir: str, inbox: str | None = None) -> DataFrame:
     """List the users and cards that loading the delivery would add, drop or change."""
     data = Dataset(spark, data_dir)
     stored = {"users": data.users, "cards": data.cards}
-    return delivery_effects.delivery_changes(TableDelivery.at(spark, data_dir), stored)
+    return delivery_effects.delivery_changes(delivery_at(spark, inbox or data_dir), stored)
+
+
+def block_breaches(
+    spark: SparkSession, data_dir: str, inbox: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Find cards that the delivery shows sending money after they or their owners were blocked."""
+    data, delivery = Dataset(spark, data_dir), delivery_at(spark, inbox or data_dir)
+    blocks = blocked_cards(data.users, data.cards, data.transactions, as_of)
+    return money_as_double(delivery_effects.block_breaches(delivery, blocks, as_of))
 
 
 def narrow_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the delivered tables with 32-bit keys, and list the cells that are no such key."""
-    delivery = TableDelivery.at(spark, data_dir)
+    delivery = delivery_at(spark, data_dir)
     return keys.load_with_narrow_keys(delivery, warehouse_at(spark, output))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.functions.columns import money_as_double, sql_name, union_all
 from ledgerlens.jobs.defaults import AS_OF, warehouse_at
 from ledgerlens.operators import rules, views
+from ledgerlens.plans.analysis import open_views
 from ledgerlens.runtime.threads import map_concurrently
 from ledgerlens.sources.dataset import Dataset
 
@@ -74,7 +75,11 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_views(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Publish the six views over the folder's current files, and return the size of each."""
     data = Dataset(spark, data_dir)
-    tables = {table: f"parquet.{sql_name(data.path(table))}" for table in views.VIEW_INPUTS}
+    if all(map(data.is_stored, views.VIEW_INPUTS)):
+        names = open_views(data.store, as_of)
+    else:
+        tables = {table: f"parquet.{sql_name(data.path(table))}" for table in views.VIEW_INPUTS}
+        names = views.register_views(spark, tables, as_of)
 
     def describe(name: str) -> DataFrame:
         view = spark.table(name)
@@ -85,4 +90,4 @@ def register_views(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
             f"count(DISTINCT {view.columns[0]}) AS distinct_keys",
         )
 
-    return union_all(map_concurrently(spark, describe, views.register_views(spark, tables, as_of)))
+    return union_all(map_concurrently(spark, describe, names))

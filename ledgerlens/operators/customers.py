@@ -61,6 +61,28 @@ def blocked_user_register(
     )
 
 
+def blocked_cards(
+    users: DataFrame,
+    cards: DataFrame,
+    transactions: DataFrame,
+    as_of: datetime | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """The cards that are overdrawn (``card_blocked``), or have an owner whom a view lists."""
+    listed = blocked_user_register(users, cards, transactions, as_of, policy).selectExpr(
+        "user_id", "inactive OR repeated_failures OR zero_limit AS is_listed"
+    )
+    return (
+        lookup(cards.where("id IS NOT NULL"), listed, "user_id", "left")
+        .groupBy(F.col("id").alias("card_id"))
+        .agg(
+            F.expr("bool_or(balance < 0) IS TRUE AS card_blocked"),
+            F.expr("bool_or(is_listed) IS TRUE AS owner_blocked"),
+        )
+        .where("card_blocked OR owner_blocked")
+    )
+
+
 def vip_rule_agreement(
     users: DataFrame, cards: DataFrame, transactions: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -4,6 +4,7 @@ A source that a strict load would refuse has no effect, and gives no rows.
 """
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from ledgerlens.functions.cells import to_money
 from ledgerlens.functions.columns import conform, small_table, union_all
+from ledgerlens.functions.signals import has_status
+from ledgerlens.functions.times import time_sql
 from ledgerlens.operators import cleaning
 from ledgerlens.operators.accounts import sender_limits
 from ledgerlens.operators.changes import snapshot_changes
@@ -78,6 +81,28 @@ def delivery_changes(delivery: Delivery, stored: Mapping[str, DataFrame]) -> Dat
     return union_all(found)
 
 
+def block_breaches(delivery: Delivery, blocks: DataFrame, blocked_at: datetime) -> DataFrame:
+    """The rows of ``blocks`` whose ``card_id`` made payments after ``blocked_at``, with totals.
+
+    A payment is a successful transaction of a positive amount. Copies of one count once.
+    """
+    sent = cleaning.coerce_keys(_text_tables(delivery, "transactions")["transactions"])
+    payments = (
+        cleaning.coerce_timestamps(cleaning.coerce_numeric_zero(sent))
+        .where(has_status("success"))
+        .where(f"amount > 0 AND created_at > {time_sql(blocked_at)}")
+        .selectExpr("id", "from_card_id AS card_id", "amount", "created_at")
+        .distinct()
+    )
+    totals = payments.groupBy("card_id").agg(
+        F.count("*").alias("payment_count"),
+        F.sum("amount").alias("sent_amount"),
+        F.min("created_at").alias("first_sent_at"),
+        F.max("created_at").alias("last_sent_at"),
+    )
+    return blocks.join(totals, "card_id")
+
+
 def _text_tables(delivery: Delivery, *tables: str) -> dict[str, DataFrame]:
     """The bank's delivered tables as text, with ``record_no``; empty if a load would fail."""
     loadable = {source.table: source for source in loadable_sources(delivery, *tables)}

@@ -7,15 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens import schemas
 from ledgerlens.functions.columns import conform, small_table
 from ledgerlens.functions.times import time_sql
+from ledgerlens.schemas import AUDIT_TABLE, LOAD_AUDIT
 from ledgerlens.sources.csv_export import scan_staged, write_csv
 from ledgerlens.sources.manifest import Source
 from ledgerlens.sources.store import TableStore
 
-AUDIT_TABLE = "retrieveinfo"
-AUDIT_SCHEMA = f"{schemas.LOAD_AUDIT}, entry_key string"
+AUDIT_SCHEMA = f"{LOAD_AUDIT}, entry_key string"
 MAX_NOTE_LENGTH = 1000
 
 RUN_LOG = "run_log"

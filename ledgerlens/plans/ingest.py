@@ -8,7 +8,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ledgerlens.errors import SourceError
+from ledgerlens.errors import ChangedDeliveryError, SourceError
 from ledgerlens.functions.columns import conform
 from ledgerlens.functions.records import cell_count
 from ledgerlens.operators.cleaning import (
@@ -83,12 +83,19 @@ def ingest_manifest(
 
     Sources load side by side and are audited in manifest order. One that fails is audited as such
     and stops no other, but a failure to write ends the run. ``run_at`` identifies the run: start
-    it again with the same time, and it loads only the sources that have no audit row yet.
+    it again with the same time, and it loads only the sources that have no audit row yet. If
+    the files have changed meanwhile, that raises ``ChangedDeliveryError`` and skips nothing.
     """
     reserved = {AUDIT_TABLE, RUN_LOG, MALFORMED_TABLE} & {s.table for s in delivery.sources}
     if reserved:
         raise ValueError(f"The manifest would replace the load's own {', '.join(sorted(reserved))}")
     audited = {row.entry_key for row in audit_of_run(warehouse, run_at).collect()}
+    run = {"run": f"{run_at.isoformat()} of {delivery.stamp()}"}
+    if audited and warehouse.progress(AUDIT_TABLE).get("run", run["run"]) != run["run"]:
+        raise ChangedDeliveryError(
+            f"The run at {run_at} had other files, or another run has followed it. "
+            "Load this delivery with a new run time."
+        )
 
     def load_after(earlier: Future | None, source: Source) -> LoadResult:
         if earlier:
@@ -104,18 +111,27 @@ def ingest_manifest(
                 task = in_session(delivery.spark, load_after)
                 loads.append(pool.submit(task, last_of_table.get(source.table), source))
                 last_of_table[source.table] = loads[-1]
-        _audit_in_order(loads, warehouse, run_at)
+        _audit_in_order(loads, warehouse, run_at, run)
     finally:
         pool.shutdown(cancel_futures=True)
     return audit_of_run(warehouse, run_at)
 
 
-def _audit_in_order(loads: list[Future], warehouse: Warehouse, run_at: datetime) -> None:
+def loaded_tables(delivery: Delivery, run_audit: DataFrame) -> set[str]:
+    """The tables whose last source a run has loaded."""
+    loaded = {row.entry_key for row in run_audit.where("errors = 0").collect()}
+    last_keys = {source.table: source.key for source in delivery.sources}
+    return {table for table, key in last_keys.items() if key in loaded}
+
+
+def _audit_in_order(
+    loads: list[Future], warehouse: Warehouse, run_at: datetime, progress: dict
+) -> None:
     """Audit each load as soon as it and all before it have ended, several at once if possible."""
     while loads:
         loads[0].result()
         ended = list(takewhile(lambda load: load.done() and not load.exception(), loads))
-        append_audit(warehouse, [load.result() for load in ended], run_at)
+        append_audit(warehouse, [load.result() for load in ended], run_at, progress)
         loads = loads[len(ended) :]
 
 

@@ -11,7 +11,7 @@ from ledgerlens.functions.columns import conform, union_all
 from ledgerlens.operators.rules import RULE_INPUTS, rule_tables
 from ledgerlens.operators.views import VIEW_INPUTS, register_views
 from ledgerlens.plans.audit import AUDIT_TABLE, export_run_log
-from ledgerlens.plans.ingest import ingest_leniently, ingest_manifest
+from ledgerlens.plans.ingest import ingest_leniently, ingest_manifest, loaded_tables
 from ledgerlens.policy import DEFAULT_POLICY, Policy
 from ledgerlens.runtime.threads import map_concurrently
 from ledgerlens.sources.database import Database
@@ -106,8 +106,6 @@ def rule_rows(warehouse: Warehouse) -> DataFrame:
 
 
 def _stale_tables(delivery: Delivery, audit: DataFrame) -> frozenset[str]:
-    loaded = {row.entry_key for row in audit.where("errors = 0").collect()}
-    is_fresh = dict.fromkeys(VIEW_INPUTS, False)
-    is_fresh |= {source.table: source.key in loaded for source in delivery.sources}
-    stale = {table for table, fresh in is_fresh.items() if not fresh}
+    expected = {*VIEW_INPUTS, *(source.table for source in delivery.sources)}
+    stale = expected - loaded_tables(delivery, audit)
     return frozenset(stale | {rule for rule, inputs in RULE_INPUTS.items() if stale & set(inputs)})

@@ -3,10 +3,15 @@
 import re
 import warnings
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
+from graphlib import TopologicalSorter
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerlens.constraints import Constraints
 
 WRITE_ATTEMPTS = 3
 
@@ -43,6 +48,41 @@ class Database:
                 return
         raise RuntimeError(f"Database table {table} holds {stored} rows, not {expected}")
 
+    def replace_with_constraints(
+        self, tables: Mapping[str, DataFrame], constraints: Constraints
+    ) -> None:
+        """Replace tables whose rows meet ``constraints``, and have the database enforce those.
+
+        Children are replaced first, which also drops the foreign keys of an earlier publication.
+        Keys are declared once all rows are in, so that each index is built in one go.
+        """
+        constraints = constraints.among(tables)
+        parents_first = list(TopologicalSorter(constraints.parents()).static_order())
+        for table in reversed(parents_first):
+            keys = constraints.key_columns(table)
+            self.replace_table(tables[table].withColumns({k: _required(k) for k in keys}), table)
+
+        for table in parents_first:
+            spark = tables[table].sparkSession
+            quoted = self._dialect(spark).quoteIdentifier
+            add, key = f"ALTER TABLE {table} ADD CONSTRAINT", constraints.primary_keys[table]
+            statements = [f"{add} pk_{table} PRIMARY KEY ({quoted(key)})"]
+            statements += [
+                f"{add} {fk.name} FOREIGN KEY ({quoted(fk.column)}) "
+                f"REFERENCES {fk.parent} ({quoted(constraints.primary_keys[fk.parent])})"
+                for fk in constraints.foreign_keys_of(table)
+            ]
+            self.execute(spark, *statements)
+
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run SQL statements inside the database, each in a transaction of its own."""
+        jvm = spark._jvm
+        settings = jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": "none"})
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        with closing(self._dialect(spark).createConnectionFactory(options).apply(-1)) as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+
     def count(self, spark: SparkSession, table: str) -> int:
         """Count rows inside the database."""
         return self.read_table(spark, f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0]
@@ -53,8 +93,7 @@ class Database:
         """Read a table, with one task per range between the ascending values ``at``."""
         ranges = None
         if at:
-            dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-            key = dialect.quoteIdentifier(split_by)
+            key = self._dialect(spark).quoteIdentifier(split_by)
             ranges = [
                 f"{key} IS NULL OR {key} < {at[0]}",
                 *(f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(at)),
@@ -63,6 +102,14 @@ class Database:
         options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
         return spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
 
+    def _dialect(self, spark: SparkSession):
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+
+def _required(key: str) -> Column:
+    """A 32-bit key that Spark knows cannot be null, and so declares ``NOT NULL``."""
+    return F.coalesce(F.col(key).cast("int"), F.raise_error(f"{key} is null"), F.lit(0))
+
 
 def _warn_unless_utc(rows: DataFrame) -> None:
     """Spark's generic JDBC dialect passes zone-less times through the JVM's own time zone."""

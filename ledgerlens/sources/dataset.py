@@ -5,6 +5,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import schemas
+from ledgerlens.errors import MissingTableError
+from ledgerlens.functions.columns import conform
+from ledgerlens.runtime.filesystem import Folder
+from ledgerlens.sources.store import TableStore
 
 _SCHEMAS = schemas.BANK_TABLES | {
     "load_audit": schemas.LOAD_AUDIT,
@@ -20,6 +24,8 @@ class Dataset:
     """Reads the tables of a data folder with their declared schemas.
 
     The bank's own tables are stored as ``bank_<name>.parquet``, the others as ``<name>.parquet``.
+    The folder may also be a table store, such as a refresh leaves. A table that has no file of its
+    own is then read from there.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -29,11 +35,23 @@ class Dataset:
     def path(self, table: str) -> str:
         return f"{self.folder}/{_file_name(table)}"
 
+    def has_file(self, table: str) -> bool:
+        return self._files.exists(_file_name(table))
+
+    def is_stored(self, table: str) -> bool:
+        """Whether the table is to be found in the folder's store."""
+        return self._files.exists("tables") and not self.has_file(table)
+
     def read(self, table: str) -> DataFrame:
+        if self.is_stored(table):
+            name = schemas.AUDIT_TABLE if table == "load_audit" else table
+            return conform(self.store.read(name), _SCHEMAS[table])
         return self.spark.read.schema(_SCHEMAS[table]).parquet(self.path(table))
 
     def stream(self, table: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
         """The table's files as they arrive, in batches of about ``batch_bytes`` at most."""
+        if self.is_stored(table):
+            raise MissingTableError(f"A stream needs arriving files, in {self.path(table)}")
         # The file source refuses the path of a single file, but not a pattern that matches it.
         pattern = f"{self.folder}/{{{_file_name(table)}}}"
         reader = self.spark.readStream.schema(_SCHEMAS[table])
@@ -42,6 +60,14 @@ class Dataset:
     def bank_tables(self) -> dict[str, DataFrame]:
         return {table: self.read(table) for table in schemas.BANK_TABLES}
 
+    @cached_property
+    def store(self) -> TableStore:
+        return TableStore(self.spark, self.folder)
+
+    @cached_property
+    def _files(self) -> Folder:
+        return Folder(self.spark, self.folder)
+
     @cached_property
     def users(self) -> DataFrame:
         return self.read("users")

@@ -14,6 +14,8 @@ from ledgerlens.sources.csv_file import CsvFile, header_cells, read_csv_file
 from ledgerlens.sources.dataset import Dataset
 from ledgerlens.sources.manifest import Source, sources_of
 
+MANIFEST_FILE = "manifest.json"
+
 
 class Delivery(ABC):
     """What the load jobs need to know of a delivery, wherever it lies."""
@@ -33,6 +35,10 @@ class Delivery(ABC):
         ``record_no`` is unique within a file and gives its order.
         """
 
+    def stamp(self) -> str | None:
+        """Something that changes when the delivered files do, if that can be told."""
+        return None
+
     def source_of(self, table: str) -> Source | None:
         """The last source that fills ``table``, since it replaces the rows of any other."""
         return next((source for source in reversed(self.sources) if source.table == table), None)
@@ -69,6 +75,10 @@ class FolderDelivery(Delivery):
         files = {source.file: self._open(source).records for source in sources}
         return union_all(rows.withColumn("file_name", F.lit(name)) for name, rows in files.items())
 
+    def stamp(self) -> str:
+        folder = Folder(self.spark, self._folder)
+        return "; ".join(folder.stamp(str(source.file)) for source in self.sources)
+
     def _open(self, source: Source) -> CsvFile:
         if source not in self._opened:
             file = read_csv_file(self.spark, f"{self._folder}/{source.file}")
@@ -84,20 +94,26 @@ class TableDelivery(Delivery):
     The manifest and the headers it names are configuration and are collected. Records never are.
     """
 
-    def __init__(self, manifest: DataFrame, files: DataFrame, records: DataFrame):
+    def __init__(
+        self, manifest: DataFrame, files: DataFrame, records: DataFrame, stamp: str | None = None
+    ):
         file_name = F.get_json_object("entry_json", "$.file")
         entries = manifest.withColumn("file_name", file_name).join(files, "file_name", "left")
         entries = sorted(entries.collect(), key=lambda entry: entry.entry_no)
         parsed = {entry.entry_key: json.loads(entry.entry_json) for entry in entries}
         super().__init__(records.sparkSession, sources_of(parsed))
         self._header_texts = {entry.entry_key: entry.header_text for entry in entries}
-        self._records = records
+        self._records, self._stamp = records, stamp
 
     @classmethod
     def at(cls, spark: SparkSession, data_dir: str) -> "TableDelivery":
         """The delivery in the ``source_`` tables of a data folder."""
         data = Dataset(spark, data_dir)
-        return cls(*map(data.read, ("source_manifest", "source_files", "source_records")))
+        tables = map(data.read, ("source_manifest", "source_files", "source_records"))
+        return cls(*tables, Folder(spark, data_dir).stamp("source_records.parquet"))
+
+    def stamp(self) -> str | None:
+        return self._stamp
 
     def header(self, source: Source) -> list[str]:
         header_text = self._header_texts[source.key]
@@ -107,3 +123,11 @@ class TableDelivery(Delivery):
 
     def records(self, *sources: Source) -> DataFrame:
         return self._records.where(F.col("file_name").isin([source.file for source in sources]))
+
+
+def delivery_at(spark: SparkSession, folder: str) -> Delivery:
+    """The CSV files of a folder that has a ``manifest.json``, or else its ``source_`` tables."""
+    files = Folder(spark, folder)
+    if files.exists(MANIFEST_FILE):
+        return FolderDelivery(spark, files.path(MANIFEST_FILE), folder)
+    return TableDelivery.at(spark, folder)

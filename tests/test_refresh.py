@@ -5,12 +5,15 @@ import uuid
 from datetime import datetime, timedelta
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ledgerlens import cli
-from ledgerlens.errors import MissingTableError
-from ledgerlens.plans import ingest
+from ledgerlens.constraints import BANK
+from ledgerlens.errors import ChangedDeliveryError, MissingTableError
+from ledgerlens.jobs import loading
+from ledgerlens.plans import analysis, ingest
 from ledgerlens.plans.audit import AUDIT_TABLE, RUN_LOG, audit_of_run, export_run_log
 from ledgerlens.plans.refresh import refresh_from_folder
 from ledgerlens.plans.status import load_status, refresh_status
@@ -201,6 +204,79 @@ def test_the_command_line_refreshes_and_checks(spark, inbox, warehouse, capsys):
     assert "fk_cards_users (1)" in errors
 
 
+def test_jobs_run_on_what_a_refresh_loaded_and_on_the_next_delivery(
+    spark, refresh, inbox, warehouse, tmp_path
+):
+    def run(job, data, *options):
+        words = ["run", job, *options, "--data", data, "--save", tmp_path / job]
+        assert cli.main([str(word) for word in words], spark) == 0
+        return spark.read.parquet(str(tmp_path / job))
+
+    refresh(FRIDAY)
+    signals = run("fraud_signals", warehouse.root)
+    assert rows_of(signals, "transaction_id", "fraud_reason") == [(2, "Over limit")]
+    assert run("register_views", warehouse.root).count() == 6
+    assert run("load_health", warehouse.root).count() == 3
+    (inbox / "cards.csv").write_text(FILES["cards.csv"] + "30,1,1,K7\n")
+    changes = run("delivery_changes", warehouse.root, f"inbox={inbox}")
+    assert rows_of(changes, "table_name", "id", "change") == [("cards", 30, "added")]
+    assert rows_of(run("coerce_numeric_null", inbox).where("balance IS NULL"), "id") == [(30,)]
+
+
+def test_a_second_delivery_is_loaded_or_refused_but_never_skipped(spark, refresh, inbox, warehouse):
+    refresh(FRIDAY)
+    for extra in (1, 2):
+        (inbox / "cards.csv").write_text(FILES["cards.csv"] + "30,1,1,1\n" * extra)
+        with pytest.raises(ChangedDeliveryError, match="new run time"):
+            refresh(FRIDAY)
+        loading.ingest_manifest(spark, str(inbox), warehouse.root)
+        assert warehouse.read("cards").count() == 2 + extra
+
+
+def test_a_new_session_opens_the_views_from_the_store_alone(spark, inbox, warehouse, capsys):
+    places = str(inbox / "manifest.json"), str(inbox), warehouse.root
+    analysis.refresh_to_views(spark, *places, FRIDAY)
+    earlier = warehouse.paths("cards")
+    (inbox / "cards.csv").write_bytes(b"02-0,02-1,02-3,02-2\r10,1,99,0\r20,2,50,0\r")
+    views = analysis.refresh_to_views(spark, *places, SATURDAY)
+    assert rows_of(spark.table("vw_fraud_detection"), "transaction_id") == [(1,)]
+    analyst = spark.newSession()
+    assert analysis.open_views(Warehouse(analyst, warehouse.root), SATURDAY) == views
+    assert rows_of(analysis.view_rows(analyst, views)) == rows_of(analysis.view_rows(spark, views))
+    cli.main(["superseded", "cards", "--store", warehouse.root, "--keep", "0"], spark)
+    assert capsys.readouterr().out.split() == earlier
+
+
+def test_a_constrained_database_enforces_its_keys_and_can_be_replaced(spark, inbox, warehouse):
+    more = {
+        "04": (entry("scheduled_payments", "id", "card_id"), "1,10\n2,99"),
+        "05": (entry("logs", "transaction_id", "message"), '1,"a\nb"\n2,5" disk'),
+        "06": (entry("reports", "id", "total_amount"), f"1,0.01\n{2**31},5"),
+    }
+    manifest = MANIFEST | {key: source for key, (source, _) in more.items()}
+    (inbox / "manifest.json").write_text(json.dumps(manifest))
+    for key, (source, records) in more.items():
+        (inbox / source["file"]).write_text(f"{key}-0,{key}-1\n{records}")
+    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+    def publish(run_at):
+        words = ["publish", "--manifest", inbox / "manifest.json", "--sources", inbox]
+        words += ["--output", warehouse.root, "--jdbc-url", database.url, "--run-at", run_at]
+        return cli.main([str(word) for word in words], spark)
+
+    assert (publish(FRIDAY), publish(SATURDAY)) == (0, 0)
+    (inbox / "users.csv").write_text("")
+    assert publish(SATURDAY + timedelta(days=1)) == cli.STALE
+    sizes = [database.count(spark, table) for table in BANK.primary_keys]
+    assert sizes == [2, 2, 2, 1, 2, 1, 1, 1, 1]
+    rejected = Warehouse(spark, f"{warehouse.root}/constrained").read("rejected_scheduled_payments")
+    assert rows_of(rejected) == [(2, 99, "orphan")]
+    refused = {"1, 10": "duplicate key", "5, 99": "FK_SCHED_PAYMENTS_CARD", "5, NULL": "NULL value"}
+    for values, problem in (refused | {f"{2**31}, 10": "outside the range"}).items():
+        with pytest.raises(Py4JJavaError, match=problem):
+            database.execute(spark, f"INSERT INTO scheduled_payments VALUES ({values})")
+
+
 def test_the_command_line_runs_a_job_with_options(spark, small_bank, tmp_path, capsys):
     words = ["run", "high_balance_users", "as_of=2030-01-02", "--data", small_bank]
     assert cli.main([*words, "--save", str(tmp_path / "vips")], spark) == 0
