@@ -2,7 +2,8 @@
 
 One zstandard dictionary is trained on ordinary text and one on the passages that set toxic text
 apart. Every window of a text is compressed twice, and its gain is the number of bytes that the
-toxic dictionary saves. Windows that gain more than a calibrated threshold decide the score.
+toxic dictionary saves. Windows that reach a calibrated threshold are flagged, and the passage with
+the most flagged gain decides the score, so no amount of harmless text around it hides it.
 
 Abuse is usually a few short words among thousands. Two choices let it show in a compressed length:
 
@@ -30,6 +31,7 @@ _CODE_BYTES = 8
 # Zstandard seeks no match in the last bytes of its input, so those must not be words. Windows end
 # with this filler, and so do both dictionaries, which makes it cost the same with either.
 _FILLER = bytes(range(128, 160))
+_PASSAGE_WINDOWS = 32
 _FOLDS = 4
 _THRESHOLDS = range(1, 13)
 # A word marks toxic text if it is this many times as common there, with this log-likelihood ratio.
@@ -68,8 +70,8 @@ class ToxicityModel:
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         gains, windows = self.gains(_word_codes(texts))
-        flagged = _flagged(gains, windows, self.threshold)
-        score = _logistic(_features(flagged, windows) @ self.weights)
+        flagged = np.bincount(owners(windows)[gains >= self.threshold], minlength=len(texts))
+        score = _logistic(_features(gains, windows, self.threshold) @ self.weights)
         return as_structs(score=score * (windows > 0), n_windows=windows, n_flagged=flagged)
 
 
@@ -185,15 +187,14 @@ def _compressed_sizes(windows: list[bytes], dictionary: bytes) -> np.ndarray:
     return np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
 
 
-def _flagged(gains: np.ndarray, windows: np.ndarray, threshold: int) -> np.ndarray:
-    return np.bincount(owners(windows)[gains >= threshold], minlength=len(windows))
-
-
-def _features(flagged: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """A constant, and for a text with flags: that it has some, how many, and how densely."""
-    some = flagged > 0
-    density = np.log(np.maximum(flagged, 1) / np.maximum(windows, 1))
-    return np.column_stack([np.ones(len(some)), some, np.log1p(flagged), some * density])
+def _features(gains: np.ndarray, windows: np.ndarray, threshold: int) -> np.ndarray:
+    """A constant, and for a text with flags: that it has some, and its worst passage's figures."""
+    text, totals = owners(windows), offsets_of(gains * (gains >= threshold))
+    ends = np.minimum(np.arange(len(gains)) + _PASSAGE_WINDOWS, offsets_of(windows)[text + 1])
+    worst = np.zeros(len(windows), np.int64)
+    np.maximum.at(worst, text, totals[ends] - totals[:-1])
+    figures = np.maximum(worst / threshold, 1), windows.clip(1, _PASSAGE_WINDOWS)
+    return np.column_stack([np.ones(len(windows)), worst > 0, *((worst > 0) * np.log(figures))])
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
@@ -206,8 +207,7 @@ def _calibrate(
     """The threshold whose flags explain the labels best, and the weights that go with it."""
     fits = []
     for threshold in _THRESHOLDS:
-        features = _features(_flagged(gains, windows, threshold), windows)
-        loss, weights = _regress(features, toxic, shares)
+        loss, weights = _regress(_features(gains, windows, threshold), toxic, shares)
         fits.append((loss, threshold, tuple(weights.tolist())))
     return min(fits)[1:]
 

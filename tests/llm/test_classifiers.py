@@ -118,8 +118,9 @@ def test_unseen_toxic_texts_score_high_and_others_low(spark, toxicity_model):
 
 def test_abuse_at_the_end_of_a_long_text_is_flagged(toxicity_model):
     harmless = " ".join(prose(random.Random(13), 100_000))
-    verdicts = toxicity_model.predict(pa.array([harmless, f"{harmless} ZORK, blargh!"]))
+    verdicts = toxicity_model.predict(pa.array([harmless, f"{harmless} ZORK, blargh frobnitz!"]))
     assert verdicts.field("n_flagged").to_pylist() == [0, 1]
+    assert verdicts.field("score").to_numpy().round().tolist() == [0, 1]
 
 
 def test_odd_rows_get_low_scores(spark, toxicity_model):
