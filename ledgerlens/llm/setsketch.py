@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from ledgerlens.llm.arrays import mix, owners
-from ledgerlens.llm.words import GOLDEN_RATIO, Hashes
+from ledgerlens.llm.words import GOLDEN_RATIO, HASHES_AT_ONCE, Hashes
 
 # With this base and rate, 16 bits cover sets of one to 10^18 elements.
 _BASE, _RATE, _LARGEST = 1.001, 20.0, 2**16 - 1
@@ -39,7 +39,16 @@ class SetSketch:
         return self.bands * self.band_size
 
     def registers(self, sets: Hashes) -> np.ndarray:
-        """One row of registers per set; all zero for an empty set.
+        """One row of registers per set; all zero for an empty set. Huge sets go in parts."""
+        merged = np.zeros((len(sets.counts), self.size), np.uint16)
+        for start in range(0, len(sets.values), HASHES_AT_ONCE):
+            values = sets.values[start : start + HASHES_AT_ONCE]
+            part = Hashes(values, (sets.offsets - start).clip(0, len(values)))
+            merged = merge(merged, self._draw(part))
+        return merged
+
+    def _draw(self, sets: Hashes) -> np.ndarray:
+        """The registers of some sets.
 
         An element stops drawing once its points are too large to lower any minimum, so nearly
         all elements of a large set draw a single point.

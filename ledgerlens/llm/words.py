@@ -12,6 +12,8 @@ from ledgerlens.llm.arrays import mix, offsets_of, ranges, utf8
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
+# Bounds the working arrays for a single huge text.
+HASHES_AT_ONCE = 2**19
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -41,16 +43,22 @@ def hash_words(texts: pa.Array, separators: bytes) -> Hashes:
     continues[offsets] = False
     starts = np.flatnonzero(inside & ~continues[:-1])
     lengths = np.flatnonzero(inside & ~continues[1:]) + 1 - starts
+    at_each_byte = np.ndarray(len(data), "<u8", folded + bytes(8), strides=(1,))
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), HASHES_AT_ONCE):
+        some = slice(first, first + HASHES_AT_ONCE)
+        hashes[some] = _hash_spans(at_each_byte, starts[some], lengths[some])
+    return Hashes(hashes, np.searchsorted(starts, offsets))
+
 
-    # A word is read eight bytes at a time, and each load is scrambled with the bytes still to come.
+def _hash_spans(at_each_byte: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Read spans eight bytes at a time, and scramble each load with the length still to come."""
     loads = (lengths + 7) // 8
     skipped = 8 * ranges(0, loads)
     remaining = np.repeat(lengths, loads) - skipped
-    at_each_byte = np.ndarray(len(data), "<u8", folded + bytes(8), strides=(1,))
     loaded = at_each_byte[np.repeat(starts, loads) + skipped] & _LOW_BYTES[np.minimum(remaining, 8)]
     scrambled = mix(mix(loaded) + remaining.astype(np.uint64) * GOLDEN_RATIO)
-    hashes = np.add.reduceat(scrambled, offsets_of(loads)[:-1])
-    return Hashes(hashes, np.searchsorted(starts, offsets))
+    return np.add.reduceat(scrambled, offsets_of(loads)[:-1])
 
 
 def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
