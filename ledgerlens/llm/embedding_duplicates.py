@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.graph.components import connected_components
 from ledgerlens.llm.arrays import unite
-from ledgerlens.llm.workers import ship_library
+from ledgerlens.llm.workers import prepare_workers
 from ledgerlens.operators.joins import lookup
 from ledgerlens.runtime.scratch import Scratch
 
@@ -87,7 +87,7 @@ def embedding_duplicate_groups(
     """
     if threshold > 1:
         raise ValueError("No cosine is above 1")
-    ship_library(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     scratch = Scratch(embeddings.sparkSession, "embedding-duplicates")
     rows = embeddings.selectExpr(
         "bigint(vec_id) AS vec_id", f"if({_USABLE}, embedding, NULL) AS vector"

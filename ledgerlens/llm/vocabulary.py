@@ -7,10 +7,8 @@ without look-behind, as byte-level and word-end vocabularies do.
 import hashlib
 import os
 import unicodedata
-from array import array
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -21,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.arrays import as_lists, offsets_of, utf8
-from ledgerlens.llm.workers import ship_library, whole_text
+from ledgerlens.llm.arrays import as_lists, utf8
+from ledgerlens.llm.workers import prepare_workers, whole_text
 from ledgerlens.runtime.scratch import Scratch
 
 MAX_FILE_BYTES = 2**27
-_REMEMBERED_PIECES = 400_000
+_MEMORY_BYTES, _PIECES_AT_ONCE = 2**24, 256
 # Holds every kind of place where texts are cut into pieces.
 _PROBE = "It's so,  isn't it.\n\n Café 12 345 (x) ...a.b\n"
 
@@ -43,7 +41,7 @@ class Encoder:
         added = self.tokenizer.get_added_tokens_decoder().values()
         #: How many characters or tokens a cut can disturb, other than through a chain of merges.
         self.reach = 4 + max((len(token.content.encode()) for token in added), default=0)
-        self._known: dict[str, bytes] = {}
+        self._memory = _PieceMemory(self.tokenizer)
         probe = _PROBE + "".join(f"a {token.content} b{token.content}\n" for token in added)
         self._works_by_piece = self._by_piece(pa.array([probe]))[0].as_py() == self.ids(probe)
 
@@ -75,29 +73,48 @@ class Encoder:
         """Cut texts where words end, and ask the library only about pieces not seen before."""
         data, offsets = utf8(texts)
         cuts = _word_ends(data, offsets)
-        pieces = pa.LargeStringArray.from_buffers(
-            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
+        pieces = pa.StringArray.from_buffers(
+            len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)
         ).dictionary_encode()
-        if len(self._known) > _REMEMBERED_PIECES:
-            # The pieces that were met first are mostly the frequent ones.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_PIECES * 3 // 4))
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
-        new = [index for index, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(new), 1024):
-            indexes = new[first : first + 1024]
-            encodings = self.tokenizer.encode_batch_fast(
-                [distinct[index] for index in indexes], add_special_tokens=False
-            )
-            for index, encoding in zip(indexes, encodings, strict=True):
-                packed[index] = self._known[distinct[index]] = array("i", encoding.ids).tobytes()
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed))
-        of_distinct = as_lists(np.frombuffer(b"".join(packed), np.int32), offsets_of(sizes // 4))
-        of_pieces = of_distinct.take(pieces.indices)
+        of_pieces = self._memory.ids_of(pieces.dictionary).take(pieces.indices)
         text_starts = of_pieces.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
         return as_lists(of_pieces.values, text_starts)
 
 
+class _PieceMemory:
+    """The ids of the pieces met most recently, packed into about ``_MEMORY_BYTES``."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._idle_calls = np.empty(0, np.int32)
+
+    def ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        wanted_as = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        known, places = np.flatnonzero(wanted_as >= 0), np.full(len(distinct), -1)
+        places[wanted_as[known]] = known
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._pieces) + np.arange(len(new))
+        self._idle_calls += 1
+        self._idle_calls[known] = 0
+        self._learn(distinct.take(new))
+        ids = self._ids.take(places)
+        while self._pieces.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            kept = np.argsort(self._idle_calls, kind="stable")[: len(self._pieces) * 3 // 4]
+            self._pieces, self._ids = self._pieces.take(kept), self._ids.take(kept)
+            self._idle_calls = self._idle_calls[kept]
+        return ids
+
+    def _learn(self, pieces: pa.Array) -> None:
+        ids = [self._ids]
+        for first in range(0, len(pieces), _PIECES_AT_ONCE):
+            some = pieces[first : first + _PIECES_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
+        self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces]), pa.concat_arrays(ids)
+        self._idle_calls = np.append(self._idle_calls, np.zeros(len(pieces), np.int32))
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer file on its way to the executors, which need no copy of their own."""
@@ -109,7 +126,7 @@ class Vocabulary:
     def load(cls, spark: SparkSession, path: str | Path) -> "Vocabulary":
         if Path(path).stat().st_size > MAX_FILE_BYTES:
             raise ValueError(f"{path} is too large for a tokenizer file")
-        ship_library(spark)
+        prepare_workers(spark)
         content = Path(path).read_bytes()
         definition = spark.sparkContext.broadcast(content.decode())
         return cls(hashlib.sha256(content).hexdigest(), definition)

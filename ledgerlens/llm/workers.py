@@ -19,11 +19,22 @@ from ledgerlens.runtime.scratch import work_folder
 
 # Working arrays are some tens of times the size of their text, so this bounds a task's memory.
 SLICE_BYTES = 2**21
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_contexts = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and have rows sent to Python in small batches unless the session differs.
+
+    Spark's default lets a batch grow to 64 MB, of which the JVM and the worker keep several copies.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 3 // 4)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on all executors, also on those that join later."""
     context = spark.sparkContext
     if context in _supplied_contexts:
@@ -50,7 +61,7 @@ def over_texts(
 
     Only the text travels to Python; the row's other columns stay in the JVM.
     """
-    ship_library(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(result_type)
     def per_text(texts: pa.Array) -> pa.Array:
@@ -68,3 +79,5 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
         stop = max(int(np.searchsorted(ends, limit, "right")), start + 1)
         yield slice(start, stop)
         start = stop
+    # A worker outlives its task, and should not sit on memory that the next one may not need.
+    pa.default_memory_pool().release_unused()
