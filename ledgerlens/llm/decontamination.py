@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrays import as_lists, as_structs, offsets_of, ranges
+from ledgerlens.llm.prefilter import text_key, unlisted_documents
 from ledgerlens.llm.words import NOT_ALPHANUMERIC, Hashes, hash_runs, hash_words
 from ledgerlens.llm.workers import over_texts
 from ledgerlens.operators.joins import lookup
@@ -74,9 +75,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` finds no hit."""
     _, hits = _rows_and_hits(documents, benchmark, window_words)
-    key = F.xxhash64(documents["doc_id"], documents["text"])
-    same_text = (key == hits["key"]) & documents["doc_id"].eqNullSafe(hits["doc_id"])
-    return documents.join(hits, same_text, "left_anti")
+    return unlisted_documents(documents, hits, hits.count())
 
 
 def winnow(words: Hashes, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +114,7 @@ def _rows_and_hits(
     )
     rows = scratch.keep(
         documents.select(
-            "doc_id", F.xxhash64("doc_id", "text").alias("key"), of_document.alias("winnowed")
+            "doc_id", text_key(documents).alias("key"), of_document.alias("winnowed")
         ).select("doc_id", "key", "winnowed.*")
     )
     probes = rows.selectExpr("doc_id", "key", "inline(fingerprints)")

@@ -20,12 +20,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.graph.components import connected_components
 from ledgerlens.llm.arrays import as_lists, as_structs, offsets_of, ranges, unite
-from ledgerlens.llm.prefilter import rows_with_keys
+from ledgerlens.llm.prefilter import listed_documents, text_key, unlisted_documents
 from ledgerlens.llm.setsketch import JointLikelihood, SetSketch
 from ledgerlens.llm.words import WHITE_SPACE, Hashes, hash_words, shingle_sets
 from ledgerlens.llm.workers import over_texts, whole_text
@@ -138,26 +138,21 @@ def drop_near_duplicates(
     )
     scratch = Scratch(documents.sparkSession, "duplicates")
     surplus, found = scratch.measure(
-        per_text.where("NOT kept OR count > 1"), repeated=F.count_if("kept")
+        per_text.where("NOT kept OR count > 1"), rows=F.count("*"), repeated=F.count_if("kept")
     )
-    is_listed = (documents["doc_id"] == surplus["doc_id"]) & (_key(documents) == surplus["key"])
-    single = documents.join(surplus, is_listed, "left_anti")
+    single = unlisted_documents(documents, surplus, found["rows"])
     if not found["repeated"]:
         return single
-    repeated = documents.join(surplus, is_listed & surplus["kept"], "left_semi")
+    is_repeated = [documents["doc_id"] == surplus["doc_id"], text_key(documents) == surplus["key"]]
+    repeated = documents.join(surplus, [*is_repeated, surplus["kept"]], "left_semi")
     return single.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
-def _key(documents: DataFrame) -> Column:
-    """Finds a row's text again. A collision would only bring one more text to a tile."""
-    return F.xxhash64(documents["doc_id"], documents["text"])
-
-
 def _groups(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
     scratch = Scratch(documents.sparkSession, "near-duplicates")
-    rows = documents.select(F.col("doc_id").cast("long"), _key(documents).alias("key"), "text")
     sketch = over_texts(documents.sparkSession, resemblance.sketch, _SKETCH)
-    sketches = scratch.keep(rows.withColumn("sketch", sketch).select("doc_id", "key", "sketch.*"))
+    sketched = _keyed(documents).withColumn("sketch", sketch)
+    sketches = scratch.keep(sketched.select("doc_id", "key", "sketch.*"))
 
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = linkable.groupBy(_DIGEST)
@@ -170,8 +165,8 @@ def _groups(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
     members, found = scratch.measure(
         _neighbourhoods(originals), rows=F.count("*"), weight=F.zeroifnull(F.sum("weight"))
     )
-    candidates = rows_with_keys(rows, members, found["rows"])
-    texts = scratch.keep(candidates.withColumn("text", whole_text()).distinct())
+    candidates = listed_documents(documents.select("doc_id", "text"), members, found["rows"])
+    texts = scratch.keep(_keyed(candidates).withColumn("text", whole_text()).distinct())
 
     def links_in(tiles: DataFrame, labelled_texts: DataFrame) -> DataFrame:
         filled = lookup(tiles, labelled_texts, "key").drop("key").groupBy("tile")
@@ -193,6 +188,11 @@ def _groups(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
     return _with_component(sketches, components).selectExpr("*", "doc_id <=> component_id AS kept")
 
 
+def _keyed(documents: DataFrame) -> DataFrame:
+    """Rows with their ``key``. A collision of keys would only bring one more text to a tile."""
+    return documents.select(F.col("doc_id").cast("long"), text_key(documents).alias("key"), "text")
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     found = lookup(rows, components.selectExpr("node AS doc_id", "component"), "doc_id", "left")
     return found.withColumn("component_id", F.coalesce("component", "doc_id")).drop("component")

@@ -1,6 +1,6 @@
-"""Pick a few wide rows out of many without shuffling them all."""
+"""Pick a few wide rows out of many, or drop them, without shuffling them all."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A Bloom filter in pages of 2^15 bits, the size of Spark's bitmaps. A key sets four bits of a page.
@@ -9,20 +9,47 @@ _PAGE_BITS, _KEYS_PER_PAGE, _SHIFTS = 2**15, 2**11, (0, 15, 30, 45)
 _MAX_PAGES = 2**16
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame, expected_keys: int) -> DataFrame:
-    """The ``rows`` whose ``key``, a 64-bit hash, is among ``keys``.
+def text_key(documents: DataFrame) -> Column:
+    """A 64-bit hash of a row's id and text, by which its text is found again."""
+    return F.xxhash64(documents["doc_id"], documents["text"])
 
-    A Bloom filter of bounded size stops most other rows where they are read, and a semi-join of
-    the rest makes the result exact.
+
+def listed_documents(documents: DataFrame, listed: DataFrame, count: int) -> DataFrame:
+    """The rows whose ``text_key`` is the ``key`` of one of about ``count`` listed rows."""
+    likely = _through_filter(documents, listed, count, "left_semi")
+    return likely.join(listed, text_key(likely) == listed["key"], "left_semi")
+
+
+def unlisted_documents(documents: DataFrame, listed: DataFrame, count: int) -> DataFrame:
+    """The rows but for those with the ``key`` and ``doc_id`` of one of about ``count`` listed rows.
+
+    The documents are read twice, which costs far less than shuffling them once.
     """
-    page = F.expr(f"pmod(xxhash64(key), {min(expected_keys // _KEYS_PER_PAGE + 1, _MAX_PAGES)})")
-    bits = [f"int(shiftright(key, {shift}) & {_PAGE_BITS - 1})" for shift in _SHIFTS]
+    likely = _through_filter(documents, listed, count, "left_semi")
+    is_listed = [text_key(likely) == listed["key"], likely["doc_id"].eqNullSafe(listed["doc_id"])]
+    cleared = _through_filter(documents, listed, count, "left_anti")
+    return cleared.union(likely.join(listed, is_listed, "left_anti"))
+
+
+def _through_filter(documents: DataFrame, listed: DataFrame, count: int, how: str) -> DataFrame:
+    """Match rows, where they are read, with a Bloom filter of the listed keys."""
+
+    def page(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(min(count // _KEYS_PER_PAGE + 1, _MAX_PAGES)))
+
+    def bits(key: Column) -> list[Column]:
+        return [F.shiftright(key, by).bitwiseAND(_PAGE_BITS - 1).cast("int") for by in _SHIFTS]
+
+    def is_set(bit: Column) -> Column:
+        byte = F.substring(pages["bitmap"], F.shiftright(bit, 3) + 1, 1)
+        return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit % 8) == 1
+
     pages = (
-        keys.select(page.alias("_page"), F.expr(f"explode(array({', '.join(bits)})) AS bit"))
-        .groupBy("_page")
-        .agg(F.bitmap_construct_agg("bit").alias("_bitmap"))
+        listed.select(page(listed["key"]), F.explode(F.array(bits(listed["key"]))))
+        .toDF("page", "bit")
+        .groupBy("page")
+        .agg(F.bitmap_construct_agg("bit").alias("bitmap"))
     )
-    is_set = "getbit(int(conv(hex(substring(_bitmap, ({0} >> 3) + 1, 1)), 16, 10)), {0} & 7) = 1"
-    all_set = F.expr(" AND ".join(map(is_set.format, bits)))
-    likely = rows.join(F.broadcast(pages), (page == F.col("_page")) & all_set, "left_semi")
-    return likely.join(keys.select("key").distinct(), "key", "left_semi")
+    keyed = documents.select(F.struct("*").alias("row"), text_key(documents).alias("key"))
+    matches = [page(keyed["key"]) == pages["page"], *map(is_set, bits(keyed["key"]))]
+    return keyed.join(F.broadcast(pages), matches, how).select("row.*")
