@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 import ledgerlens
-from ledgerlens.runtime.filesystem import Folder
+from ledgerlens.runtime.filesystem import OwnFolders
 from ledgerlens.runtime.scratch import work_folder
 
 # Working arrays are some tens of times the size of their text, so this bounds a task's memory.
@@ -43,7 +43,8 @@ def _ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as zipped:
         for module in package.rglob("*.py"):
             zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder, name = Folder(spark, work_folder(spark, "library")), "ledgerlens-modules.zip"
+    folder = OwnFolders(spark, work_folder(spark, "library"))
+    name = f"{folder.fresh('ledgerlens')}.zip"
     folder.create_file(name, archive.getvalue())
     context.addPyFile(folder.path(name))
     _supplied_contexts.add(context)

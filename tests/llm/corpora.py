@@ -7,7 +7,8 @@ from ledgerlens.functions.columns import small_table
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """
     key row label sketch score tile block chunk leaf prediction verdict findings winnowed hit count
-    kept n_tokens token_ids component_id digest vector point host site rule bad place turn""".split()
+    kept n_tokens token_ids component_id digest vector point host site rule bad place turn
+""".split()
 
 ODD_TEXTS = [None, "", " \t\r\n", "1234 ?!", "x", "Ünï Çödé 😀 中文\x00\u00a0a\u0301", "same", "same"]
 SYLLABLES = {

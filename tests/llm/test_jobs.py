@@ -96,7 +96,8 @@ def test_shards_report_sizes_and_growth(spark, corpus, texts):
 def test_pages_get_reputations_from_the_labels_of_their_documents(spark, corpus):
     found = jobs.url_verdicts(spark, corpus)
     ((pages,),) = pairs_of("SELECT count(*) FROM pages", corpus)
-    assert found.where("lower_bound < bad_share AND bad_share BETWEEN 0.05 AND 0.6").count() == pages
+    plausible = found.where("lower_bound < bad_share AND bad_share BETWEEN 0.05 AND 0.6")
+    assert plausible.count() == pages
     assert len(set(rows_of(found, "rule", "verdict"))) == len(jobs.URL_RULES) + 1
 
 

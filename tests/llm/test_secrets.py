@@ -19,7 +19,7 @@ def literals_in(text: str) -> list[str]:
 
 
 def plain_matches(text: str) -> list[tuple]:
-    named = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    named = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
     found = [("assign", *m.span(2)) for m in re.finditer(named, text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
@@ -43,7 +43,7 @@ def test_patterns_find_the_plain_matches(spark):
     ("text", "secrets"),
     [
         ('a = "Tr0ub4dor&3"\nb = a\ndb_pwd = b', ["Tr0ub4dor&3"]),
-        ("head = 'sk-a1'; tail = 'b2!'\nconst accessKey = head + '-' + tail;", ["sk-a1", "b2!", "-"]),
+        ("one = 'sk-a1'; two = 'b2!'\nconst accessKey = one + '-' + two;", ["sk-a1", "b2!", "-"]),
         ('pw = "x7!"\npw += "Qr9#"\nself.passphrase: str = pw', ["x7!", "Qr9#"]),
         ("BASE=h4nd!Out9\nexport DB_PASS=${BASE}", ["h4nd!Out9"]),
         ('{"client-credentials": "two words \\" 1", "user": "someone"}', ['two words \\" 1']),

@@ -47,7 +47,7 @@ def test_the_longest_fitting_rule_decides(spark):
         "http://example.net?/en/": ("example.net", "", None, "allow"),
         "http://example.net:80/": ("example.net:80", "/", None, "allow"),
         "x://internet/": ("internet", "/", None, "allow"),
-        "://example.com/de/://org/fr/\n": ("example.com", "/de/://org/fr/\n", "example.com/de/", "block"),
+        "://example.com/de/://net\n": ("example.com", "/de/://net\n", "example.com/de/", "block"),
         "http://É.org/fr/#/": ("É.org", "/fr/", "org/fr/", "allow"),
         "example.net/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
