@@ -7,9 +7,10 @@
 3. A task takes a tile of some hundred texts. For those that share a bucket and are not yet
    connected, it estimates the similarity by likelihood and verifies it on the full sets. It
    returns one link per text, never the pairs.
-4. A neighbourhood too large for a tile is cut into blocks that each get the pivot, which connects
-   a true group of copies in linear time. Texts that are still apart from the pivot then meet every
-   other block, so no pair is passed over.
+4. A neighbourhood too large for a tile is dealt into tiles twice over, independently. That
+   connects any large group of copies in it in linear time.
+5. No pair is passed over: texts still outside its largest group then meet all of its blocks. Most
+   are spared that, by sharing too few shingles with all other groups together to link with any.
 """
 
 from dataclasses import dataclass
@@ -67,6 +68,10 @@ class Resemblance:
     def sets(self, texts: pa.Array) -> Hashes:
         return shingle_sets(hash_words(texts, WHITE_SPACE), self.shingle_words)
 
+    def shingles(self, texts: pa.Array) -> pa.ListArray:
+        sets = self.sets(texts)
+        return as_lists(sets.values.view(np.int64), sets.offsets)
+
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """Per text: the size of its set, a 128-bit digest of the set, and a bucket per band."""
         sets = self.sets(texts)
@@ -172,19 +177,22 @@ def _groups(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
         filled = lookup(tiles, labelled_texts, "key").drop("key").groupBy("tile")
         return filled.applyInArrow(lambda tile: resemblance.link_tile(tile), "a long, b long")
 
-    tiles = _tiles_around_pivots(members, found["weight"], resemblance.tile_texts)
+    tiles = _dealt_tiles(members, found["weight"], resemblance.tile_texts)
     links = links_in(tiles, texts.withColumnRenamed("doc_id", "label"))
     components = connected_components(links.union(copies.select("doc_id", "b")))
 
     labelled = _with_component(texts, components).selectExpr("key", "component_id AS label", "text")
-    tiles, found = scratch.measure(
-        _tiles_across_blocks(members, labelled.drop("text"), resemblance.tile_texts),
-        rows=F.count("*"),
+    unsettled, found = scratch.measure(
+        _unsettled(members, labelled.drop("text"), resemblance.tile_texts), rows=F.count("*")
     )
     if found["rows"]:
-        known = components.select("node", "component")
-        components = connected_components(links_in(tiles, labelled).union(known))
-    scratch.release(members, texts, tiles)
+        labelled = scratch.keep(lookup(labelled, unsettled, "key", "left_semi"))
+        hopeless = _hopeless(labelled, unsettled.where("outside"), resemblance)
+        hopeful = scratch.keep(unsettled.join(hopeless, "key", "left_anti"))
+        links = links_in(_tiles_across_blocks(hopeful, resemblance.tile_texts), labelled)
+        components = connected_components(links.union(components.select("node", "component")))
+        scratch.release(labelled, hopeful)
+    scratch.release(members, texts, unsettled)
     return _with_component(sketches, components).selectExpr("*", "doc_id <=> component_id AS kept")
 
 
@@ -213,30 +221,62 @@ def _neighbourhoods(originals: DataFrame) -> DataFrame:
     )
 
 
-def _tiles_around_pivots(members: DataFrame, total_weight: int, capacity: int) -> DataFrame:
-    """Give each block of a large neighbourhood a tile with the pivot; small ones share tiles."""
+def _dealt_tiles(members: DataFrame, total_weight: int, capacity: int) -> DataFrame:
+    """Small neighbourhoods share a tile, others get one, and the largest are dealt out twice."""
     sizes = members.groupBy("pivot").agg(F.sum("weight").alias("total"))
-    shared_tiles = total_weight // capacity + 1
-    block = "if(key = pivot, sequence(0L, blocks - 1), array(pmod(xxhash64(key), blocks)))"
-    tile = f"if(8 * total > {capacity}, xxhash64(pivot, part), pmod(pivot, {shared_tiles}))"
+    own_tile = f"xxhash64(pivot, deal, pmod(xxhash64(pivot, deal, key), ceil(total / {capacity})))"
+    shared_tile = f"pmod(pivot, {total_weight // capacity + 1})"
     return (
         lookup(members, sizes, "pivot")
-        .withColumn("blocks", F.expr(f"ceil(total / {capacity})"))
-        .withColumn("part", F.explode(F.expr(block)))
-        .selectExpr(f"{tile} AS tile", "0L AS block", "key", "bands")
+        .withColumn("deal", F.expr(f"explode(sequence(0, int(total > {capacity})))"))
+        .withColumn("tile", F.expr(f"if(8 * total > {capacity}, {own_tile}, {shared_tile})"))
+        .selectExpr("tile", "0L AS block", "key", "bands")
+    )
+
+
+def _unsettled(members: DataFrame, labels: DataFrame, capacity: int) -> DataFrame:
+    """Members of neighbourhoods that were dealt out and have texts ``outside`` their main group."""
+    totals = members.groupBy("pivot").agg(F.sum("weight").alias("total"))
+    dealt = lookup(members, totals.where(f"total > {capacity}"), "pivot", "left_semi")
+    labelled = lookup(dealt, labels, "key")
+    divided = (
+        labelled.groupBy("pivot", "label")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("pivot")
+        .agg(F.expr("max(struct(weight, label)).label AS main"), F.count("*").alias("groups"))
+        .where("groups > 1")
     )
+    sided = lookup(labelled, divided, "pivot")
+    return sided.selectExpr(*members.columns, "label <> main AS outside")
 
 
-def _tiles_across_blocks(members: DataFrame, labels: DataFrame, capacity: int) -> DataFrame:
-    """In neighbourhoods that were cut, pair each block outside the pivot's group with all blocks.
+def _hopeless(texts: DataFrame, outsiders: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The ``key`` of outsiders with too few shingles that any text of another label has.
 
-    Blocks of outsiders are numbered from 0, and those of the pivot's group follow them.
+    Such are the texts that share only boilerplate, however many they are.
     """
-    cut = members.groupBy("pivot").agg(F.sum("weight").alias("total")).where(f"total > {capacity}")
-    of_pivots = cut.join(labels.selectExpr("key AS pivot", "label AS pivot_label"), "pivot")
-    sided = lookup(lookup(members, of_pivots, "pivot"), labels, "key").withColumn(
-        "outside", F.expr("label <> pivot_label")
+    shingles = over_texts(texts.sparkSession, resemblance.shingles, "array<long>")
+    sets = texts.select("key", "label", shingles.alias("shingles"))
+    widespread = (
+        sets.selectExpr("label", "explode(shingles) AS shingle")
+        .groupBy("shingle")
+        .agg(F.expr("min(label) < max(label) AS shared"))
+        .where("shared")
     )
+    own = sets.join(outsiders, "key", "left_semi").selectExpr("key", "explode(shingles) AS shingle")
+    return (
+        lookup(own, widespread, "shingle", "left")
+        .groupBy("key")
+        .agg(F.expr("count(shared) / count(*) AS share"))
+        .where(F.col("share") < resemblance.threshold)
+    )
+
+
+def _tiles_across_blocks(sided: DataFrame, capacity: int) -> DataFrame:
+    """In each neighbourhood, pair every block of texts ``outside`` its main group with all blocks.
+
+    Blocks of outsiders are numbered from 0, and those of the main group follow them.
+    """
     blocks = sided.groupBy("pivot").agg(
         F.expr(f"ceil(sum(if(outside, weight, 0)) / {capacity}) AS outer_blocks"),
         F.expr(f"ceil(sum(if(outside, 0, weight)) / {capacity}) AS inner_blocks"),

@@ -140,7 +140,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, planted):
 
 @pytest.mark.parametrize(
     ("name", "dropped"),
-    zip(dict(corpus_pipeline.STAGES), [4, 2, 0, 0, 0], strict=True),
+    list(zip(dict(corpus_pipeline.STAGES), [4, 2, 0, 0, 0], strict=True)),
 )
 def test_a_stage_copes_with_odd_rows_failing_tasks_and_no_rows(spark, planted, name, dropped):
     @F.udf("string")

@@ -43,15 +43,19 @@ def edited(rng: random.Random, words: list[str], edits: int) -> str:
 
 
 @pytest.mark.parametrize("size", [1, 7, 20_000])
-def test_merged_registers_are_those_of_the_union(size):
+def test_merged_registers_are_those_of_the_union(monkeypatch, size):
     one, other, union, empty = registers_of(
         ELEMENTS[:size], ELEMENTS[size // 2 : 2 * size], ELEMENTS[: 2 * size], ELEMENTS[:0]
     )
     assert (setsketch.merge(one, other) == union).all()
     assert one.all() and not empty.any()
+    monkeypatch.setattr(setsketch, "HASHES_AT_ONCE", size // 3 + 1)
+    assert (registers_of(ELEMENTS[:size], ELEMENTS[: 2 * size]) == [one, union]).all()
 
 
-@pytest.mark.parametrize(("shared", "left", "right"), [(8, 1, 1), (300, 0, 700), (5000, 2500, 2500)])
+@pytest.mark.parametrize(
+    ("shared", "left", "right"), [(8, 1, 1), (300, 0, 700), (5000, 2500, 2500)]
+)
 def test_registers_collide_and_estimate_at_the_similarity(shared, left, right):
     total = shared + left + right
     one, other = registers_of(ELEMENTS[: left + shared], ELEMENTS[left:total])
@@ -80,24 +84,28 @@ def test_groups_equal_brute_force(spark, threshold, tile_texts):
     assert rows_of(found) == brute_force(rows, threshold)
 
 
-def test_a_huge_group_of_near_copies_needs_few_tiles_per_text(spark, monkeypatch):
-    base, tiled = " ".join(prose(random.Random(2), 150)), []
-    for name in ("_tiles_around_pivots", "_tiles_across_blocks"):
+@pytest.mark.parametrize(("own_words", "groups"), [(1, 1), (60, 1500)])
+def test_copies_and_boilerplate_need_few_tiles_per_text(spark, monkeypatch, own_words, groups):
+    shared, tiled = " ".join(prose(random.Random(2), 150)), {}
+    for name in ("_dealt_tiles", "_tiles_across_blocks"):
 
         def counting(*arguments, make_tiles=getattr(near_duplicates, name)):
             tiles = make_tiles(*arguments)
-            tiled.extend(size for _, size in tiles.groupBy("tile").count().collect())
+            tiled[make_tiles.__name__] = [n for _, n in tiles.groupBy("tile").count().collect()]
             return tiles
 
         monkeypatch.setattr(near_duplicates, name, counting)
-    rows = [(number, f"{base} page {number}") for number in range(3000)]
+    own = [" ".join(f"w{n // 2}-{word}" for word in range(own_words)) for n in range(3000)]
+    rows = [(n, f"{shared} {words} v{n % 2}") for n, words in enumerate(own)]
     found = near_duplicate_groups(documents(spark, rows), Resemblance(tile_texts=50))
-    assert rows_of(found.groupBy("component_id").count()) == [(0, 3000)]
-    assert max(tiled) < 150 and sum(tiled) < 4 * len(rows)
+    assert rows_of(found.groupBy("component_id").count(), "count") == [(3000 // groups,)] * groups
+    assert max(tiled["_dealt_tiles"]) < 150 and sum(tiled.get("_tiles_across_blocks", [])) < 150
+    assert sum(tiled["_dealt_tiles"]) < (4 if groups == 1 else 16) * len(rows)
 
 
 def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
-    rows = [(5, "a b"), (5, "a b"), (7, "A B"), (8, None), (9, ""), (9, ""), (None, "a b"), (3, "c")]
+    rows = [(5, "a b"), (5, "a b"), (7, "A B"), (8, None), (9, ""), (9, "")]
+    rows += [(None, "a b"), (3, "c")]
     table = documents(spark, rows)
     kept = drop_near_duplicates(table)
     assert kept.dtypes == table.dtypes
