@@ -10,6 +10,7 @@ No link is missed. The price is that the number of tiles grows with the square o
 vectors, while each stays the same size.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,6 +33,7 @@ _VERIFIED = "point long, links long, a long, b long"
 # Far more than rounding in single precision can take from a bound near 1.
 _ROUNDING_SLACK = 1e-5
 _PRODUCTS_AT_ONCE = 2**20
+_TILES_PER_CORE = 4
 
 
 class Quantised(NamedTuple):
@@ -74,7 +76,7 @@ class Quantised(NamedTuple):
 
 
 def embedding_duplicate_groups(
-    embeddings: DataFrame, threshold: float = 0.9, block_rows: int = 4096
+    embeddings: DataFrame, threshold: float = 0.9, block_bytes: int = 2**22
 ) -> DataFrame:
     """Per row: ``vec_id``, ``n_links``, its group's smallest id as ``component_id``, and ``kept``.
 
@@ -84,6 +86,10 @@ def embedding_duplicate_groups(
     A vector that is null, empty, zero or has a null or non-finite component links with nothing.
     Nor does a row with a null id, which is kept. Vectors of different lengths never link. Rows
     that share an id count separately in ``n_links``, and are in one group.
+
+    Args:
+        block_bytes: about the most codes in a block, which bounds a task's memory. Every block is
+            sent to all others, so there are only as many as this bound or the cores call for.
     """
     if threshold > 1:
         raise ValueError("No cosine is above 1")
@@ -97,9 +103,10 @@ def embedding_duplicate_groups(
         .groupBy("digest", "vector")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("point", F.monotonically_increasing_id()),
-        count=F.count("*"),
+        codes=F.zeroifnull(F.sum(F.size("vector"))),
     )
-    blocks = found["count"] // block_rows + 1
+    cores = embeddings.sparkSession.sparkContext.defaultParallelism
+    blocks = max(found["codes"] // block_bytes + 1, math.isqrt(2 * _TILES_PER_CORE * cores))
     blocked = points.selectExpr("*", "size(vector) AS dims", f"pmod(digest, {blocks}) AS block")
 
     tile = ["dims", "low", "high"]

@@ -39,8 +39,8 @@ def test_the_bound_keeps_every_close_pair_and_few_others(dimensions):
     assert not possible[true < 0.9 - 4.2 * codes.errors.max()].any()
 
 
-@pytest.mark.parametrize("block_rows", [40, 4096])
-def test_groups_equal_brute_force(spark, block_rows):
+@pytest.mark.parametrize("block_bytes", [300, 2**22])
+def test_groups_equal_brute_force(spark, block_bytes):
     vectors = clustered(300, 16).astype(np.float32)
     vectors = np.concatenate([vectors, vectors[:20], vectors[:1].repeat(30, 0), 2 * vectors[40:45]])
     ids = np.random.default_rng(1).permutation(len(vectors)) - 100
@@ -51,7 +51,7 @@ def test_groups_equal_brute_force(spark, block_rows):
         for vec_id, links in zip(ids.tolist(), linked.sum(axis=1).tolist())
     ]
     table = embeddings(spark, zip(ids.tolist(), vectors.tolist()))
-    assert rows_of(embedding_duplicate_groups(table, block_rows=block_rows)) == sorted(expected)
+    assert rows_of(embedding_duplicate_groups(table, block_bytes=block_bytes)) == sorted(expected)
 
 
 def test_odd_vectors_have_defined_results(spark):
