@@ -89,13 +89,7 @@ def ingest_manifest(
     reserved = {AUDIT_TABLE, RUN_LOG, MALFORMED_TABLE} & {s.table for s in delivery.sources}
     if reserved:
         raise ValueError(f"The manifest would replace the load's own {', '.join(sorted(reserved))}")
-    audited = {row.entry_key for row in audit_of_run(warehouse, run_at).collect()}
-    run = {"run": f"{run_at.isoformat()} of {delivery.stamp()}"}
-    if audited and warehouse.progress(AUDIT_TABLE).get("run", run["run"]) != run["run"]:
-        raise ChangedDeliveryError(
-            f"The run at {run_at} had other files, or another run has followed it. "
-            "Load this delivery with a new run time."
-        )
+    audited, progress = _earlier_work(delivery, warehouse, run_at)
 
     def load_after(earlier: Future | None, source: Source) -> LoadResult:
         if earlier:
@@ -111,7 +105,7 @@ def ingest_manifest(
                 task = in_session(delivery.spark, load_after)
                 loads.append(pool.submit(task, last_of_table.get(source.table), source))
                 last_of_table[source.table] = loads[-1]
-        _audit_in_order(loads, warehouse, run_at, run)
+        _audit_in_order(loads, warehouse, run_at, progress)
     finally:
         pool.shutdown(cancel_futures=True)
     return audit_of_run(warehouse, run_at)
@@ -124,6 +118,20 @@ def loaded_tables(delivery: Delivery, run_audit: DataFrame) -> set[str]:
     return {table for table, key in last_keys.items() if key in loaded}
 
 
+def _earlier_work(
+    delivery: Delivery, warehouse: Warehouse, run_at: datetime
+) -> tuple[set[str], dict]:
+    """The keys of the sources that this run has audited already, and what to note with the rest."""
+    audited = {row.entry_key for row in audit_of_run(warehouse, run_at).collect()}
+    stamp = delivery.stamp()
+    if audited and warehouse.progress(AUDIT_TABLE).get("delivery", stamp) != stamp:
+        raise ChangedDeliveryError(
+            f"There has been a run at {run_at}, and these are not the files last loaded. "
+            "Load them with a new run time."
+        )
+    return audited, {"delivery": stamp}
+
+
 def _audit_in_order(
     loads: list[Future], warehouse: Warehouse, run_at: datetime, progress: dict
 ) -> None:
@@ -140,7 +148,9 @@ def ingest_leniently(delivery: Delivery, warehouse: Warehouse, run_at: datetime)
 
     They go to ``MALFORMED_TABLE``, and the audit counts them as read but not stored.
     """
-    warehouse.replace(MALFORMED_TABLE, malformed_records(delivery))
+    audited, _ = _earlier_work(delivery, warehouse, run_at)
+    if not audited or not warehouse.exists(MALFORMED_TABLE):
+        warehouse.replace(MALFORMED_TABLE, malformed_records(delivery))
     quarantined = dict(warehouse.read(MALFORMED_TABLE).groupBy("entry_key").count().collect())
 
     def load_sound_records(delivery: Delivery, source: Source, warehouse: Warehouse) -> LoadResult:
