@@ -66,17 +66,19 @@ def unless_missing_sql(cell: str) -> str:
 
 
 def to_number(cell: Column, decimal_type: str = _WIDE_DECIMAL) -> Column:
-    """A plain or exponent-form number, rounded half away from zero to the type's scale.
+    """A plain or exponent-form number, rounded half away from zero to the type's scale."""
+    return F.coalesce(_castable(cell).try_cast(decimal_type), F.when(cell.rlike(_ZERO), 0))
 
-    A cast would write out all the zeros that an exponent stands for. One that outweighs the cell's
-    digits and those of any decimal is settled without: the number rounds to zero or does not fit.
+
+def _castable(cell: Column) -> Column:
+    """The text of a number, as far as it is safe to cast.
+
+    A cast writes out all the zeros that an exponent stands for. One that outweighs the digits of
+    the cell and of the widest decimal is settled here: the number rounds to zero or does not fit.
     """
-    value = F.coalesce(cell.try_cast(decimal_type), F.when(cell.rlike(_ZERO), 0))
-    exponent, digits = F.regexp_extract(cell, _NUMBER, 1).try_cast("double"), F.length(cell) + 38
-    with_large_exponent = F.when(cell.rlike(_ZERO) | (exponent < -digits), 0)
-    return F.when(cell.rlike(_NUMBER_WITH_SMALL_EXPONENT), value).when(
-        cell.rlike(_NUMBER), with_large_exponent.when(exponent < digits, value)
-    )
+    excess = F.regexp_extract(cell, _NUMBER, 1).try_cast("double") / (F.length(cell) + 38)
+    settled = F.when(excess < -1, "0").when(excess <= 1, cell)
+    return F.when(cell.rlike(_NUMBER_WITH_SMALL_EXPONENT), cell).when(cell.rlike(_NUMBER), settled)
 
 
 def to_money(cell: Column) -> Column:
@@ -95,7 +97,7 @@ def is_integer_text(cell: Column) -> Column:
 
 def to_whole_number(cell: Column) -> Column:
     """A number whose fraction is zero, such as ``7``, ``007``, ``7.0`` or ``7e0``."""
-    number = F.when(cell.rlike(_SHORT_NUMBER), to_number(cell))
+    number = F.when(cell.rlike(_SHORT_NUMBER), _castable(cell).try_cast(_WIDE_DECIMAL))
     return (
         F.when(is_integer_text(cell), cell.try_cast("bigint"))
         .when(cell.rlike(_ZERO), 0)

@@ -26,8 +26,7 @@ class Folder:
     """A folder reached through the session's Hadoop file system."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_class(str(location))
         self._fs = root.getFileSystem(_hadoop_settings(spark))
         self.location: str = self._fs.makeQualified(root).toString().rstrip("/")
