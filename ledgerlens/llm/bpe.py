@@ -52,7 +52,7 @@ def encode_documents(
     """
     spark = documents.sparkSession
     vocabulary = Vocabulary.load(spark, tokenizer_file)
-    short, long = split_by_length(documents, leaf_chars, Scratch(spark, "encoding"))
+    short, long, tasks = split_by_length(documents, leaf_chars, Scratch(spark, "encoding"))
     schema = "doc_id long, token_ids array<int>" + (", decoded string" if with_decoded else "")
 
     def result(doc_ids: pa.Array, ids: pa.ListArray) -> pa.RecordBatch:
@@ -77,7 +77,7 @@ def encode_documents(
 
     from_leaves = (
         long.mapInArrow(lambda batches: _leaves(batches, leaf_chars), _LEAVES)
-        .repartition("row", "leaf")
+        .repartition(tasks, "row", "leaf")
         .mapInArrow(encode_leaves, f"{_LEAVES}, token_ids array<int>")
         .groupBy("row")
         .applyInArrow(concatenate_leaves, schema)

@@ -58,7 +58,7 @@ def count_tokens(
         raise ValueError("Chunks and overlaps need at least one character")
     spark = documents.sparkSession
     vocabulary, scratch = Vocabulary.load(spark, tokenizer_file), Scratch(spark, "token-counts")
-    short, pending = split_by_length(documents, chunk_chars, scratch)
+    short, pending, tasks = split_by_length(documents, chunk_chars, scratch)
 
     def lengths(texts: pa.Array) -> pa.Array:
         return pc.list_value_length(vocabulary.encoder().encode(texts)).cast(pa.int64())
@@ -71,7 +71,7 @@ def count_tokens(
         cut = partial(_chunks, stride=max(chunk_chars, 2 * overlap_chars), overlap=overlap_chars)
         chunks = (
             pending.mapInArrow(cut, from_arrow_schema(_CHUNKS))
-            .repartition("row", "chunk")
+            .repartition(tasks, "row", "chunk")
             .mapInArrow(partial(_count, vocabulary=vocabulary), from_arrow_schema(_COUNTED))
         )
         spliced, found = scratch.measure(_splice(chunks), failed=F.count_if(~F.col("aligned")))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlens.llm.arrays import as_lists, utf8
-from ledgerlens.llm.workers import prepare_workers, whole_text
+from ledgerlens.llm.workers import SLICE_BYTES, prepare_workers, whole_text
 from ledgerlens.runtime.scratch import Scratch
 
 MAX_FILE_BYTES = 2**27
@@ -138,15 +138,22 @@ class Vocabulary:
 
 def split_by_length(
     documents: DataFrame, max_chars: int, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, int]:
     """The ``doc_id`` and ``text`` of rows with up to ``max_chars`` characters, and of the others.
 
     The others get a unique ``row``. They are written out, so that it stays the same in a retry.
+    Also returns how many tasks their parts call for: encoding costs far more per byte than Spark
+    assumes when it sizes partitions.
     """
     is_long = (F.octet_length("text") > max_chars) & (F.length("text") > max_chars)
     columns = F.col("doc_id").cast("long"), whole_text().alias("text")
-    long = documents.where(is_long).select(F.monotonically_increasing_id().alias("row"), *columns)
-    return documents.where(~is_long | F.isnull("text")).select(*columns), scratch.keep(long)
+    long, found = scratch.measure(
+        documents.where(is_long).select(F.monotonically_increasing_id().alias("row"), *columns),
+        size=F.zeroifnull(F.sum(F.octet_length("text"))),
+    )
+    short = documents.where(~is_long | F.isnull("text")).select(*columns)
+    most_tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return short, long, min(found["size"] // SLICE_BYTES + 1, most_tasks)
 
 
 def cut_near(text: str, position: int) -> int:
