@@ -103,7 +103,8 @@ def _rows_and_hits(
     of_item = over_texts(spark, partial(_winnow_items, window_words=window_words), _WINNOWED)
     items, found = scratch.measure(
         benchmark.select("item_id", of_item.alias("winnowed"))
-        .selectExpr("item_id", "inline(winnowed.fingerprints)")
+        .selectExpr("item_id", "inline_outer(winnowed.fingerprints)")
+        .where("fingerprint IS NOT NULL")
         .selectExpr("item_id", "fingerprint", "window", "before item_before", "after item_after")
         .distinct(),
         windows=F.collect_set("window"),

@@ -256,14 +256,14 @@ def _hopeless(texts: DataFrame, outsiders: DataFrame, resemblance: Resemblance)
     Such are the texts that share only boilerplate, however many they are.
     """
     shingles = over_texts(texts.sparkSession, resemblance.shingles, "array<long>")
-    sets = texts.select("key", "label", shingles.alias("shingles"))
+    shingle = F.explode_outer(shingles).alias("shingle")
     widespread = (
-        sets.selectExpr("label", "explode(shingles) AS shingle")
+        texts.select("label", shingle)
         .groupBy("shingle")
         .agg(F.expr("min(label) < max(label) AS shared"))
         .where("shared")
     )
-    own = sets.join(outsiders, "key", "left_semi").selectExpr("key", "explode(shingles) AS shingle")
+    own = texts.join(outsiders, "key", "left_semi").select("key", shingle)
     return (
         lookup(own, widespread, "shingle", "left")
         .groupBy("key")

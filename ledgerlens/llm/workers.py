@@ -60,7 +60,8 @@ def over_texts(
 ) -> Column:
     """A column of ``compute``'s values for the whole ``text`` of each row.
 
-    Only the text travels to Python; the row's other columns stay in the JVM.
+    Only the text travels to Python; the row's other columns stay in the JVM. Unnest an array
+    result with an outer generator: for any other, Spark adds a filter that computes it once more.
     """
     prepare_workers(spark)
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 import zlib
 
 import pytest
@@ -12,8 +13,9 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from ledgerlens.functions.columns import small_table
 from ledgerlens.llm import jobs, statements
+from ledgerlens.llm.__main__ import main
 from ledgerlens.llm.corpus import tokenizer_path
-from tests.comparison import assert_matches_sql, rows_of, run_sql
+from tests.comparison import assert_matches_sql, plan_of, rows_of, run_sql
 from tests.llm.corpora import odd_rows, prose, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -113,6 +115,11 @@ def test_secret_spans_are_spelled_out_in_order(spark, tmp_path):
     ]
 
 
+def test_the_command_line_saves_a_result(spark, corpus, texts, tmp_path):
+    main(["secret_findings", "--data", corpus, "--save", str(tmp_path / "found")], spark)
+    assert spark.read.parquet(str(tmp_path / "found")).count() == len(texts)
+
+
 @pytest.fixture(scope="module")
 def planted(spark, tmp_path_factory):
     """Twenty clean documents, and one for each stage to act on. The credential is made up."""
@@ -131,7 +138,12 @@ def planted(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, planted):
+def test_every_stage_of_the_pipeline_takes_effect(spark, planted, on_write):
+    def assert_texts_go_to_python_once(rows):
+        assert plan_of(rows).count("ArrowEvalPython") <= 1
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan_of(rows))
+
+    on_write(assert_texts_go_to_python_once)
     tokenizer = Tokenizer.from_file(str(tokenizer_path(jobs.WORD_TOKENIZER)))
     ids = dict(rows_of(corpus_pipeline.run(spark, planted), "doc_id", "token_ids"))
     assert list(ids) == [*range(20), 23]
