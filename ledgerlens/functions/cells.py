@@ -57,6 +57,7 @@ _FALSE = f"{_whole_cell('(?i:false)')}|{_ZERO}"
 _WIDE_DECIMAL = "decimal(38,20)"
 _SHORT_NUMBER = r"\A(?![^1-9]*+[1-9][\d.]{19}[0.]*+[1-9])"
 _NINE_THAT_ROUNDS_UP = r"(?<=[1-9][\d.]{19})9"
+_WHOLE_AND_NOT_ZERO = r"\A(-?[1-9]\d*+)\.0++\z"
 
 
 def unless_missing_sql(cell: str) -> str:
@@ -98,11 +99,10 @@ def is_integer_text(cell: Column) -> Column:
 def to_whole_number(cell: Column) -> Column:
     """A number whose fraction is zero, such as ``7``, ``007``, ``7.0`` or ``7e0``."""
     number = F.when(cell.rlike(_SHORT_NUMBER), _castable(cell).try_cast(_WIDE_DECIMAL))
-    return (
-        F.when(is_integer_text(cell), cell.try_cast("bigint"))
-        .when(cell.rlike(_ZERO), 0)
-        .when((number % 1 == 0) & (number != 0), number.cast("bigint"))
-    )
+    # Each mention of the number would be compiled anew, so one pattern both tests and reads it.
+    digits = F.regexp_extract(number.cast("string"), _WHOLE_AND_NOT_ZERO, 1)
+    plain = F.when(is_integer_text(cell), cell).when(cell.rlike(_ZERO), "0").otherwise(digits)
+    return plain.try_cast("bigint")
 
 
 def is_truth_word(cell: Column) -> Column:

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
     # Streams and iterations repeat more plans than the default of 100 compiled classes covers.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets methods of more bytes than this, as the cleaning of a wide table has.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,5 +1,6 @@
 """Reading cells and splitting records. The corrupted cells are made up for these tests."""
 
+import re
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -51,6 +52,12 @@ def test_whole_numbers_and_counts(spark):
     assert read(spark, cells.to_count, counts) == counts
 
 
+def test_a_table_with_three_keys_is_read_by_code_that_the_jvm_compiles(spark, capsys):
+    table = spark.range(1).selectExpr(*(f"string(id + {n}) AS key{n}" for n in range(3)))
+    table.select([cells.to_whole_number(table[name]) for name in table.columns]).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 @few_examples
 @given(st.lists(st.decimals(-(10**17), 10**17, places=5), min_size=30, max_size=60))
 def test_money_agrees_with_decimal_arithmetic(spark, numbers):
