@@ -6,6 +6,9 @@ The choice depends on the window alone, so two texts that share a window share a
 Fingerprints of documents and items are joined, and each hit is extended over the words on either
 side, which travel with it. So every shared window is found, and no text is shuffled.
 
+A hit is extended to the few windows that hold it, and those are looked up among the items' own.
+A stock phrase in many documents and many items therefore never pairs them all.
+
 A bit filter of fixed size over the items' fingerprints stops nearly all of the documents' before
 the join. It never stops a match; a huge benchmark only makes it let more through.
 """
@@ -29,12 +32,11 @@ from ledgerlens.runtime.scratch import Scratch
 _FILTER_WORDS = 2**20
 _FILTER_SHIFTS = (20, 26, 32)
 
+# The columns that identify a document's text, and the words of a window.
+_TEXT, _PASSAGE = ["doc_id", "key"], ["extension", "fingerprint"]
 _WINNOWED = """n_words long, fingerprints array<struct<
     fingerprint long, window int, gram int, position long, before array<long>, after array<long>
 >>"""
-# How many words agree, going away from a fingerprint, before one differs or a text ends.
-_AGREEING = """array_position(
-    array_append(zip_with({0}, item_{0}, (ours, theirs) -> ours <=> theirs), false), false) - 1"""
 # The maximal runs among sorted word positions.
 _RUNS = """zip_with(
     filter(hit, (word, index) -> NOT get(hit, index - 1) <=> word - 1),
@@ -55,7 +57,19 @@ def find_contamination(
     Null texts have no words. Repeated rows and null ids are judged like any other row, each by its
     own text. An item without an id hits words but is not listed. Items may share an id.
     """
-    rows, hits = _rows_and_hits(documents, benchmark, window_words)
+    scratch = Scratch(documents.sparkSession, "decontamination")
+    rows, shared, items = _shared_windows(documents, benchmark, window_words, scratch)
+    words = shared.selectExpr(*_TEXT, "explode(sequence(first, first + window - 1)) AS word")
+    sources = lookup(shared.select(*_TEXT, *_PASSAGE).distinct(), items, _PASSAGE)
+    hits = scratch.keep(
+        words.unionByName(sources, allowMissingColumns=True)
+        .groupBy(_TEXT)
+        .agg(
+            F.sort_array(F.collect_set("word")).alias("hit"),
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        )
+    )
+    scratch.release(shared, items)
     same_text = (rows["key"] == hits["key"]) & rows["doc_id"].eqNullSafe(hits["doc_id"])
     return (
         rows.join(hits, same_text, "left")
@@ -74,8 +88,11 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window_words: int = 10
 ) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` finds no hit."""
-    _, hits = _rows_and_hits(documents, benchmark, window_words)
-    return unlisted_documents(documents, hits, hits.count())
+    scratch = Scratch(documents.sparkSession, "decontamination")
+    rows, shared, items = _shared_windows(documents, benchmark, window_words, scratch)
+    contaminated, found = scratch.measure(shared.select(_TEXT).distinct(), rows=F.count("*"))
+    scratch.release(rows, shared, items)
+    return unlisted_documents(documents, contaminated, found["rows"])
 
 
 def winnow(words: Hashes, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,18 +111,17 @@ def winnow(words: Hashes, window: int, gram: int) -> tuple[np.ndarray, np.ndarra
     return hashes[positions], positions
 
 
-def _rows_and_hits(
-    documents: DataFrame, benchmark: DataFrame, window_words: int
-) -> tuple[DataFrame, DataFrame]:
-    """All rows with ``n_words``, and per contaminated text its ``hit`` words and ``item_ids``."""
+def _shared_windows(
+    documents: DataFrame, benchmark: DataFrame, window_words: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All rows with ``n_words``, their windows that some item has, and all windows of the items."""
     spark = documents.sparkSession
-    scratch = Scratch(spark, "decontamination")
     of_item = over_texts(spark, partial(_winnow_items, window_words=window_words), _WINNOWED)
     items, found = scratch.measure(
         benchmark.select("item_id", of_item.alias("winnowed"))
         .selectExpr("item_id", "inline_outer(winnowed.fingerprints)")
-        .where("fingerprint IS NOT NULL")
-        .selectExpr("item_id", "fingerprint", "window", "before item_before", "after item_after")
+        .transform(_extended)
+        .select("item_id", "window", *_PASSAGE)
         .distinct(),
         windows=F.collect_set("window"),
     )
@@ -116,24 +132,24 @@ def _rows_and_hits(
     rows = scratch.keep(
         documents.select(
             "doc_id", text_key(documents).alias("key"), of_document.alias("winnowed")
-        ).select("doc_id", "key", "winnowed.*")
+        ).select(*_TEXT, "winnowed.*")
     )
-    probes = rows.selectExpr("doc_id", "key", "inline(fingerprints)")
-    hits = scratch.keep(
-        lookup(probes, items, ["fingerprint", "window"])
-        .withColumn("first", F.expr(f"position - ({_AGREEING.format('before')})"))
-        .withColumn("last", F.expr(f"position + gram - 1 + {_AGREEING.format('after')}"))
-        .where("last - first + 1 >= window")
-        .withColumn("word", F.explode(F.sequence("first", "last")))
-        .groupBy("doc_id", "key")
-        .agg(
-            F.sort_array(F.collect_set("word")).alias("hit"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
-    )
-    scratch.release(items)
     wanted.destroy()
-    return rows, hits
+    probes = rows.selectExpr(*_TEXT, "inline(fingerprints)")
+    hits = lookup(probes, items, "fingerprint", "left_semi")
+    windows = _extended(hits).selectExpr(*_TEXT, *_PASSAGE, "window", "position - lead AS first")
+    return rows, scratch.keep(lookup(windows, items, _PASSAGE, "left_semi")), items
+
+
+def _extended(fingerprints: DataFrame) -> DataFrame:
+    """A row for each window around a fingerprint, with a hash of its words as ``extension``.
+
+    The window begins ``lead`` words before the fingerprint.
+    """
+    added = "slice(before, 1, lead), slice(after, 1, window - gram - lead)"
+    return fingerprints.selectExpr(
+        "*", "explode(sequence(window - gram - array_size(after), array_size(before))) AS lead"
+    ).selectExpr("*", f"xxhash64(fingerprint, window, lead, {added}) AS extension")
 
 
 def _bit_filter(items: DataFrame) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 
@@ -56,6 +57,17 @@ def test_hits_equal_brute_force(spark, width):
     assert rows_of(found) == in_order(brute_force(*row, items, width) for row in rows)
 
 
+def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark):
+    phrase = "which of the following is the best answer to"
+    texts = [f"d{n} {phrase} d{n}" for n in range(40_000)] + [f"{phrase} i7"]
+    items = [(n, f"i{n} {phrase} i{n}") for n in range(40_000)]
+    started = time.perf_counter()
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, items))
+    assert rows_of(found.where("n_hit > 0")) == [(40_000, 10, 10, [7], [(0, 10)])]
+    # Trying the billion pairs that share a fingerprint would take many minutes.
+    assert time.perf_counter() - started < 90
+
+
 def test_dropping_judges_each_row_by_its_own_text(spark):
     clean = [(None, "fine"), (1, "the question"), (2, None), (3, "fine"), (3, "fine")]
     table = documents(spark, [*clean, (1, "so: The Answer!"), (None, "the answer")])
