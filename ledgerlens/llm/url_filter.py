@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import union_all
+from ledgerlens.operators.joins import lookup
 from ledgerlens.runtime.scratch import Scratch
 
 ALLOW, BLOCK = "allow", "block"
@@ -111,15 +112,12 @@ def judge_urls(
     A URL that is null or has no ``://`` has an empty host and path. It is allowed, with no
     reputation, as is a host of an unknown suffix. Repeated rows and null ids are judged like any.
     """
-    judged = _with_url_parts(pages.select("page_id", "url"), suffixes).drop("url")
-    for level in _LEVELS:
-        strength = "strength" if level == _LEVELS[-1] else "unseen_strength"
-        known = reputations.where(F.col("level") == level).select(
-            F.col("name").alias(level),
-            F.struct("mean", F.col(strength).alias("strength")).alias(f"of_{level}"),
-        )
-        judged = judged.join(known, level, "left")
-    nearest = F.coalesce(*(f"of_{level}" for level in reversed(_LEVELS)))
+    parts = _with_url_parts(pages.select("page_id", "url"), suffixes).drop("url")
+    parts = parts.withColumn("site_hash", F.xxhash64("site"))
+    # Inheritance is settled once per site, so that pages are never shuffled by domain or suffix.
+    sites = _with_nearest(parts.select("site_hash", *_LEVELS).distinct(), reputations)
+    sites = Scratch(pages.sparkSession, "sites").keep(sites.select("site_hash", "site", "nearest"))
+    judged, nearest = lookup(parts, sites, ["site_hash", "site"], "left"), F.col("nearest")
     bound = _beta_quantile(nearest.mean, nearest.strength, NormalDist().inv_cdf(1 - confidence))
     by_reputation = F.when(F.col("lower_bound") > max_bad_share, BLOCK).otherwise(ALLOW)
     return judged.withColumns(
@@ -135,6 +133,18 @@ def judge_urls(
     )
 
 
+def _with_nearest(sites: DataFrame, reputations: DataFrame) -> DataFrame:
+    """Add the ``mean`` and ``strength`` of the ``nearest`` level that is labelled, if any is."""
+    for level in _LEVELS:
+        strength = "strength" if level == _LEVELS[-1] else "unseen_strength"
+        known = reputations.where(F.col("level") == level).select(
+            F.col("name").alias(level),
+            F.struct("mean", F.col(strength).alias("strength")).alias(f"of_{level}"),
+        )
+        sites = sites.join(known, level, "left")
+    return sites.withColumn("nearest", F.coalesce(*(f"of_{level}" for level in reversed(_LEVELS))))
+
+
 def _with_url_parts(rows: DataFrame, suffixes: Collection[str]) -> DataFrame:
     """Add ``host`` and ``path``, and the ``site`` (no user or port), ``domain`` and ``suffix``."""
     url, parts = F.coalesce(F.col("url").cast("string"), F.lit("")), "://([^/?#]*)([^?#]*)"

@@ -1,5 +1,7 @@
 """Rules, and reputations that shrink towards a host's relatives. All hosts are made up."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +95,24 @@ def test_the_prior_strength_is_recovered_and_shrinking_pays(spark):
     assert ((sites["mean"] - true) ** 2).mean() < 0.6 * ((bad / 10 - true) ** 2).mean()
 
 
+def test_pages_are_shuffled_once_and_a_hot_host_is_split(spark, reputations, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        }
+    )
+    host = "if(id % 2 = 0, 's1.junk', concat('s', id % 96, '.site', id % 8))"
+    table = spark.range(0, 60_000, 1, 8).selectExpr(
+        "id AS page_id", f"concat('http://', {host}, '.co.uk/', md5(string(id))) AS url"
+    )
+    verdicts = judge_urls(table, reputations).select("path", "verdict")
+    assert Counter(row.verdict for row in verdicts.collect()) == {"allow": 30_000, "block": 30_000}
+    plan = plan_of(verdicts).partition("== Initial Plan ==")[0]
+    assert plan.count("Join") == 1 and "skew=true" in plan
+
+
 def test_every_row_gets_a_verdict_and_no_other(spark, reputations):
     table = pages(spark, ["http://s1.junk.co.uk/"] * 2).withColumn("page_id", F.lit(None))
     assert rows_of(judge_urls(table, reputations), "page_id", "verdict") == [(None, "block")] * 2
