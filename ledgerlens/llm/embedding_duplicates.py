@@ -3,8 +3,9 @@
 1. Of identical vectors, one stands for all. The rest are dealt into blocks and quantised.
 2. Every two blocks meet in a tile. The product of their codes, plus a bound on each vector's
    quantisation error, rules out nearly all pairs. A tile returns the vectors that it cannot clear.
-3. Only those travel in full precision, and only their undecided pairs are recomputed. A tile then
-   returns one count and one link per vector, never the pairs.
+3. Only those travel in full precision, and only their undecided pairs are recomputed. The same
+   bound proves the links within a group of close copies, which so cost little more than screening.
+   A tile returns one count and one link per vector, never the pairs.
 
 No link is missed. The price is that the number of tiles grows with the square of the distinct
 vectors, while each stays the same size.
@@ -12,6 +13,7 @@ vectors, while each stays the same size.
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +38,14 @@ _PRODUCTS_AT_ONCE = 2**20
 _TILES_PER_CORE = 4
 
 
+class Strip(NamedTuple):
+    """Some ``rows`` of a tile by all its columns: which pairs may link, and which surely do."""
+
+    rows: np.ndarray
+    possible: np.ndarray
+    certain: np.ndarray
+
+
 class Quantised(NamedTuple):
     """Unit vectors as ``scales * codes``, each within ``errors`` of the true one in length."""
 
@@ -51,10 +61,8 @@ class Quantised(NamedTuple):
         errors = np.linalg.norm(units - codes * scales[:, None], axis=1)
         return cls(codes.astype(np.int8), scales, errors.astype(np.float32))
 
-    def possible_pairs(
-        self, other: "Quantised", threshold: float
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """In strips, the indexes of all pairs whose cosine the codes cannot put below a threshold.
+    def strips(self, other: "Quantised", threshold: float) -> Iterator[Strip]:
+        """What the codes say about the cosine of each pair. Rows with no chance are left out.
 
         For unit vectors with errors e and f, the codes' product is off by e + f + ef at most.
         """
@@ -66,13 +74,14 @@ class Quantised(NamedTuple):
             codes, scales, errors = (part[top : top + height] for part in self)
             products = codes.astype(exact) @ theirs
             products *= other.scales
-            floors = threshold - _ROUNDING_SLACK - errors
+            own = errors + _ROUNDING_SLACK
             # Most rows are cleared by their best product, even with the other side's worst error.
-            hopeful = products.max(axis=1) * scales + (1 + errors) * other.errors.max() >= floors
-            rows = np.flatnonzero(hopeful)
-            bounds = products[rows] * scales[rows, None] + np.outer(1 + errors[rows], other.errors)
-            left, right = np.nonzero(bounds >= floors[rows, None])
-            yield top + rows[left], right
+            best = products.max(axis=1) * scales + own + (1 + errors) * other.errors.max()
+            rows = np.flatnonzero(best >= threshold)
+            excess = products[rows] * scales[rows, None] - threshold
+            margins = own[rows, None] + np.outer(1 + errors[rows], other.errors)
+            if len(rows):
+                yield Strip(top + rows, excess >= -margins, excess >= margins)
 
 
 def embedding_duplicate_groups(
@@ -167,9 +176,10 @@ def _screen(tile: pa.Table, threshold: float) -> pa.Table:
     blocks = tile.to_pylist()
     (points, codes), (other_points, other_codes) = _unpack(blocks[0]), _unpack(blocks[-1])
     undecided, other_undecided = np.zeros(len(points), bool), np.zeros(len(other_points), bool)
-    for left, right in codes.possible_pairs(other_codes, threshold):
-        distinct = points[left] != other_points[right]
-        undecided[left[distinct]] = other_undecided[right[distinct]] = True
+    for rows, possible, _ in codes.strips(other_codes, threshold):
+        possible &= points[rows, None] != other_points
+        undecided[rows] = possible.any(axis=1)
+        other_undecided |= possible.any(axis=0)
     found = np.union1d(points[undecided], other_points[other_undecided])
     names = {name: np.full_like(found, blocks[0][name]) for name in ("low", "high")}
     return pa.table(names | {"point": found})
@@ -179,20 +189,31 @@ def _verify(tile: pa.Table, threshold: float) -> pa.Table:
     """Per point with partners in the tile: how many rows they are, and a link to its group."""
     tile = tile.sort_by("first_id")
     vectors, copies = _vectors(tile), tile["copies"].to_numpy()
-    squares = np.einsum("ij,ij->i", vectors, vectors)
     low, high = (np.flatnonzero(pc.equal(tile["block"], tile[end])) for end in ("low", "high"))
     one_block = tile["low"][0] == tile["high"][0]
     links, roots = np.zeros(tile.num_rows, np.int64), np.arange(tile.num_rows)
-    strips = Quantised.of(vectors[low]).possible_pairs(Quantised.of(vectors[high]), threshold)
-    for left, right in strips:
-        pairs = np.column_stack([low[left], high[right]])[(left < right) | (not one_block)]
-        for some in np.array_split(pairs, len(pairs) * vectors.shape[1] // _PRODUCTS_AT_ONCE + 1):
-            one, other = some.T
-            products = np.einsum("ij,ij->i", vectors[one], vectors[other])
-            one, other = some[products / np.sqrt(squares[one] * squares[other]) >= threshold].T
-            np.add.at(links, one, copies[other])
-            np.add.at(links, other, copies[one])
-            unite(roots, one, other)
+    strips = Quantised.of(vectors[low]).strips(Quantised.of(vectors[high]), threshold)
+    for rows, possible, certain in strips:
+        if one_block:
+            possible &= low[rows, None] < high
+        linked = possible & certain
+        left, right = np.nonzero(possible & ~certain)
+        linked[left, right] = _cosines(vectors, low[rows[left]], high[right]) >= threshold
+        links[low[rows]] += linked @ copies[high]
+        links[high] += copies[low[rows]] @ linked
+        left, right = np.nonzero(linked & (roots[low[rows], None] != roots[high]))
+        unite(roots, low[rows[left]], high[right])
     ids = tile["first_id"].to_numpy()
     found = pa.table({"point": tile["point"], "links": links, "a": ids, "b": ids[roots]})
     return found.filter(links > 0)
+
+
+def _cosines(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The cosine of each pair of indexes, in double precision."""
+    cosines, step = np.empty(len(left)), max(_PRODUCTS_AT_ONCE // vectors.shape[1], 1)
+    dots = partial(np.einsum, "ij,ij->i")
+    for start in range(0, len(left), step):
+        some = slice(start, start + step)
+        one, other = vectors[left[some]], vectors[right[some]]
+        cosines[some] = dots(one, other) / np.sqrt(dots(one, one) * dots(other, other))
+    return cosines

@@ -28,14 +28,15 @@ def clustered(count: int, dimensions: int) -> np.ndarray:
 
 
 @pytest.mark.parametrize("dimensions", [2, 64, 1500])
-def test_the_bound_keeps_every_close_pair_and_few_others(dimensions):
+def test_the_bounds_are_never_wrong_and_leave_few_pairs_undecided(dimensions):
     vectors = clustered(600, dimensions)
     codes, true = Quantised.of(vectors), cosines(vectors)
-    possible = np.zeros(true.shape, bool)
-    for left, right in codes.possible_pairs(codes, 0.9):
-        possible[left, right] = True
+    possible, certain = np.zeros((2, *true.shape), bool)
+    for strip in codes.strips(codes, 0.9):
+        possible[strip.rows], certain[strip.rows] = strip.possible, strip.certain
     assert codes.codes.dtype == np.int8
-    assert possible[true >= 0.9].all()
+    assert possible[true >= 0.9].all() and not certain[true < 0.9].any()
+    assert certain[true > 0.9 + 4.2 * codes.errors.max()].all()
     assert not possible[true < 0.9 - 4.2 * codes.errors.max()].any()
 
 
