@@ -160,15 +160,8 @@ def _groups(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
     sketches = scratch.keep(sketched.select("doc_id", "key", "sketch.*"))
 
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = linkable.groupBy(_DIGEST)
-    copies = lookup(linkable, sets.agg(F.min("doc_id").alias("b")), _DIGEST)
-    originals = sets.agg(
-        F.min("key").alias("key"),
-        F.expr(f"1 + first(n_shingles) div {_SHINGLES_PER_WEIGHT} AS weight"),
-        F.first("buckets").alias("buckets"),
-    )
     members, found = scratch.measure(
-        _neighbourhoods(originals), rows=F.count("*"), weight=F.zeroifnull(F.sum("weight"))
+        _neighbourhoods(linkable), rows=F.count("*"), weight=F.zeroifnull(F.sum("weight"))
     )
     candidates = listed_documents(documents.select("doc_id", "text"), members, found["rows"])
     texts = scratch.keep(_keyed(candidates).withColumn("text", whole_text()).distinct())
@@ -177,23 +170,30 @@ def _groups(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
         filled = lookup(tiles, labelled_texts, "key").drop("key").groupBy("tile")
         return filled.applyInArrow(lambda tile: resemblance.link_tile(tile), "a long, b long")
 
-    tiles = _dealt_tiles(members, found["weight"], resemblance.tile_texts)
+    def components_of(links: DataFrame) -> DataFrame:
+        return scratch.keep(connected_components(links).select("node", "component"))
+
+    capacity = resemblance.tile_texts
+    large = scratch.keep(_large_neighbourhoods(members, capacity))
+    tiles = _dealt_tiles(members, large, found["weight"], capacity)
     links = links_in(tiles, texts.withColumnRenamed("doc_id", "label"))
-    components = connected_components(links.union(copies.select("doc_id", "b")))
+    merges = [components_of(links.union(_copies(linkable)))]
 
-    labelled = _with_component(texts, components).selectExpr("key", "component_id AS label", "text")
-    unsettled, found = scratch.measure(
-        _unsettled(members, labelled.drop("text"), resemblance.tile_texts), rows=F.count("*")
-    )
+    labelled = _with_component(texts, merges).selectExpr("key", "component_id AS label", "text")
+    dealt = lookup(members, large.where(f"total > {capacity}"), "pivot", "left_semi")
+    unsettled, found = scratch.measure(_unsettled(dealt, labelled.drop("text")), rows=F.count("*"))
     if found["rows"]:
         labelled = scratch.keep(lookup(labelled, unsettled, "key", "left_semi"))
         hopeless = _hopeless(labelled, unsettled.where("outside"), resemblance)
-        hopeful = scratch.keep(unsettled.join(hopeless, "key", "left_anti"))
-        links = links_in(_tiles_across_blocks(hopeful, resemblance.tile_texts), labelled)
-        components = connected_components(links.union(components.select("node", "component")))
+        hopeful, found = scratch.measure(
+            unsettled.join(hopeless, "key", "left_anti"), outsiders=F.count_if("outside")
+        )
+        if found["outsiders"]:
+            links = links_in(_tiles_across_blocks(hopeful, capacity), labelled)
+            merges.append(components_of(links))
         scratch.release(labelled, hopeful)
-    scratch.release(members, texts, unsettled)
-    return _with_component(sketches, components).selectExpr("*", "doc_id <=> component_id AS kept")
+    scratch.release(members, large, texts, unsettled)
+    return _with_component(sketches, merges).selectExpr("*", "doc_id <=> component_id AS kept")
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
@@ -201,43 +201,71 @@ def _keyed(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), text_key(documents).alias("key"), "text")
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    found = lookup(rows, components.selectExpr("node AS doc_id", "component"), "doc_id", "left")
-    return found.withColumn("component_id", F.coalesce("component", "doc_id")).drop("component")
+def _with_component(rows: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    """Add ``component_id``. Each table of merges joins up groups that those before it left."""
+    rows = rows.withColumn("component_id", F.col("doc_id"))
+    for merged in merges:
+        rows = (
+            lookup(rows, merged.withColumnRenamed("node", "component_id"), "component_id", "left")
+            .withColumn("component_id", F.coalesce("component", "component_id"))
+            .drop("component")
+        )
+    return rows
+
+
+def _copies(sketches: DataFrame) -> DataFrame:
+    """Links from the documents that share a set to the first of them."""
+    firsts = (
+        sketches.groupBy(_DIGEST)
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .where("first < last")
+    )
+    return lookup(sketches, firsts, _DIGEST).selectExpr("doc_id AS a", "first AS b")
 
 
-def _neighbourhoods(originals: DataFrame) -> DataFrame:
-    """Per ``pivot``, the ``key`` of every text in its buckets, with those buckets' ``bands``."""
-    entries = originals.selectExpr("key", "weight", "posexplode(buckets) AS (band, bucket)")
+def _neighbourhoods(sketches: DataFrame) -> DataFrame:
+    """Per ``pivot``, one ``key`` for every set in its buckets, with those buckets' ``bands``."""
+    weight = f"1 + n_shingles div {_SHINGLES_PER_WEIGHT} AS weight"
+    entries = sketches.selectExpr(*_DIGEST, "key", weight, "posexplode(buckets) AS (band, bucket)")
     shared = (
         entries.groupBy("bucket")
-        .agg(F.min("key").alias("pivot"), F.count("*").alias("texts"))
-        .where("texts > 1")
+        .agg(F.min("key").alias("pivot"), F.expr("min(digest_high) < max(digest_high) AS mixed"))
+        .where("mixed")
     )
     return (
-        lookup(entries, shared.drop("texts"), "bucket")
-        .groupBy("pivot", "key")
-        .agg(F.max("weight").alias("weight"), F.collect_set("band").alias("bands"))
+        lookup(entries, shared, "bucket")
+        .groupBy("pivot", *_DIGEST)
+        .agg(
+            F.min("key").alias("key"),
+            F.max("weight").alias("weight"),
+            F.collect_set("band").alias("bands"),
+        )
+        .drop(*_DIGEST)
     )
 
 
-def _dealt_tiles(members: DataFrame, total_weight: int, capacity: int) -> DataFrame:
+def _large_neighbourhoods(members: DataFrame, capacity: int) -> DataFrame:
+    """The ``pivot`` and ``total`` weight of the neighbourhoods too large to share a tile."""
+    totals = members.groupBy("pivot").agg(F.sum("weight").alias("total"))
+    return totals.where(f"8 * total > {capacity}")
+
+
+def _dealt_tiles(
+    members: DataFrame, large: DataFrame, total_weight: int, capacity: int
+) -> DataFrame:
     """Small neighbourhoods share a tile, others get one, and the largest are dealt out twice."""
-    sizes = members.groupBy("pivot").agg(F.sum("weight").alias("total"))
     own_tile = f"xxhash64(pivot, deal, pmod(xxhash64(pivot, deal, key), ceil(total / {capacity})))"
     shared_tile = f"pmod(pivot, {total_weight // capacity + 1})"
     return (
-        lookup(members, sizes, "pivot")
-        .withColumn("deal", F.expr(f"explode(sequence(0, int(total > {capacity})))"))
-        .withColumn("tile", F.expr(f"if(8 * total > {capacity}, {own_tile}, {shared_tile})"))
+        lookup(members, large, "pivot", "left")
+        .withColumn("deal", F.expr(f"explode(sequence(0, if(total > {capacity}, 1, 0)))"))
+        .withColumn("tile", F.expr(f"if(total IS NULL, {shared_tile}, {own_tile})"))
         .selectExpr("tile", "0L AS block", "key", "bands")
     )
 
 
-def _unsettled(members: DataFrame, labels: DataFrame, capacity: int) -> DataFrame:
+def _unsettled(dealt: DataFrame, labels: DataFrame) -> DataFrame:
     """Members of neighbourhoods that were dealt out and have texts ``outside`` their main group."""
-    totals = members.groupBy("pivot").agg(F.sum("weight").alias("total"))
-    dealt = lookup(members, totals.where(f"total > {capacity}"), "pivot", "left_semi")
     labelled = lookup(dealt, labels, "key")
     divided = (
         labelled.groupBy("pivot", "label")
@@ -247,7 +275,7 @@ def _unsettled(members: DataFrame, labels: DataFrame, capacity: int) -> DataFram
         .where("groups > 1")
     )
     sided = lookup(labelled, divided, "pivot")
-    return sided.selectExpr(*members.columns, "label <> main AS outside")
+    return sided.selectExpr(*dealt.columns, "label <> main AS outside")
 
 
 def _hopeless(texts: DataFrame, outsiders: DataFrame, resemblance: Resemblance) -> DataFrame:
