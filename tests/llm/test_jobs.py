@@ -108,13 +108,25 @@ def test_secret_spans_are_spelled_out_in_order(spark, tmp_path):
     rows = [(1, f"😀 pwd='a1!b2?' token={'0f' * 12} AKIA{'Z' * 16}"), (2, None)]
     table = small_table(spark, rows, "doc_id long, text string")
     table.write.parquet(str(tmp_path / "documents.parquet"))
-    base = "assign:21:45,hex:21:45,access:46:66"
+    base = "assign:15:45,hex:21:45,access:46:66"
     assert rows_of(jobs.secret_findings(spark, str(tmp_path))) == [
         (1, 1, 1, 1, sha256(base), f"literal:7:13,{base}"),
         (2, 0, 0, 0, sha256(""), ""),
     ]
 
 
+def test_an_assignment_is_located_and_ordered_by_its_whole_match(spark, tmp_path):
+    # The credentials are made up.
+    texts = [f"é API_KEY': 'AKIA{'Z' * 16}'", f"{'0f' * 12}apikey=abcdef token=short"]
+    table = small_table(spark, list(enumerate(texts)), "doc_id long, text string")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.secret_findings(spark, str(tmp_path)).drop("spans")
+    assert rows_of(found) == [
+        (0, 1, 1, 0, sha256("assign:2:33,access:13:33")),
+        (1, 1, 0, 1, sha256("hex:0:25,assign:24:37")),
+    ]
+
+
 def test_the_command_line_saves_a_result(spark, corpus, texts, tmp_path):
     main(["secret_findings", "--data", corpus, "--save", str(tmp_path / "found")], spark)
     assert spark.read.parquet(str(tmp_path / "found")).count() == len(texts)
