@@ -45,11 +45,9 @@ class FraudModel:
             "transaction_id", "int(is_fraud) AS fraud"
         )
         reviewed = lookup(transactions, labels.selectExpr("transaction_id AS id"), "id")
-        examples = Scratch(transactions.sparkSession, "fraud-examples").keep(
-            _describe(reviewed, cards)
-            .where(f"created_at < {time_sql(before)}")
-            .join(labels, "transaction_id")
-        )
+        scratch = Scratch(transactions.sparkSession, "fraud-examples")
+        described = _describe(reviewed, cards, f"created_at < {time_sql(before)}", scratch)
+        examples = scratch.keep(described.join(labels, "transaction_id"))
         receivers = examples.groupBy("to_card_id").agg(
             F.expr("sum(fraud) AS receiver_frauds"), F.expr("sum(1 - fraud) AS receiver_cleared")
         )
@@ -64,7 +62,8 @@ class FraudModel:
 
     def score(self, transactions: DataFrame, cards: DataFrame, since: datetime) -> DataFrame:
         """``fraud_score``, a probability, for each ``transaction_id`` first made since a time."""
-        recent = _describe(transactions, cards).where(f"created_at >= {time_sql(since)}")
+        scratch = Scratch(transactions.sparkSession, "fraud-scores")
+        recent = _describe(transactions, cards, f"created_at >= {time_sql(since)}", scratch)
         described = lookup(recent, self.receivers, "to_card_id", "left")
         score = probability(self.classifier, FEATURES)
         return described.select("transaction_id", score.alias("fraud_score"))
@@ -80,18 +79,50 @@ class FraudModel:
         return cls(classifier, spark.read.parquet(f"{folder}/receivers"))
 
 
-def _describe(transactions: DataFrame, cards: DataFrame) -> DataFrame:
-    """One row per ``transaction_id``, summing up its repeats and versions."""
+def _describe(
+    transactions: DataFrame, cards: DataFrame, period: str, scratch: Scratch
+) -> DataFrame:
+    """One row per ``transaction_id`` first made in ``period``, with its senders' strictest limit.
+
+    Transactions are summed up and picked before they meet the cards. Otherwise the task that joins
+    a busy card would also hold a group for each transaction that the card has ever sent.
+    """
+    summaries = scratch.keep(_summarise(transactions).where(period))
+    limits = sender_limits(cards).withColumn("limit_amount", F.col("limit_amount").cast("double"))
+    of_one_sender = lookup(summaries.where("NOT senders_differ"), limits, "from_card_id", "left")
+
+    disputed = scratch.keep(summaries.where("senders_differ"))
+    senders = transactions.selectExpr("id AS transaction_id", "from_card_id")
+    senders = lookup(senders, disputed.select("transaction_id"), "transaction_id", "left_semi")
+    strictest = (
+        lookup(senders, limits, "from_card_id")
+        .groupBy("transaction_id")
+        .agg(F.min("limit_amount").alias("limit_amount"))
+    )
+    return of_one_sender.unionByName(disputed.join(strictest, "transaction_id", "left"))
+
+
+def _summarise(transactions: DataFrame) -> DataFrame:
+    """One row per ``transaction_id``, summing up its repeats and versions.
+
+    Nearly every row is a group of its own, so the flags share one number to keep the groups small.
+    """
+    flags = {"failed": has_status("failed")}
+    flags |= {kind: F.col("kind") == kind for kind in _TYPES}
+    bits = {name: 1 << place for place, name in enumerate(flags)}
+    packed = sum(F.when(flags[name], bit).otherwise(0) for name, bit in bits.items())
     return (
-        lookup(transactions.where("id IS NOT NULL"), sender_limits(cards), "from_card_id", "left")
+        transactions.where("id IS NOT NULL")
         .withColumn("kind", label("transaction_type"))
         .groupBy(F.col("id").alias("transaction_id"))
         .agg(
             F.min("created_at").alias("created_at"),
             F.expr("max(double(amount)) AS amount"),
-            F.expr("min(double(limit_amount)) AS limit_amount"),
+            F.min("from_card_id").alias("from_card_id"),
+            F.expr("min(from_card_id) IS DISTINCT FROM max(from_card_id) AS senders_differ"),
             F.max("to_card_id").alias("to_card_id"),
-            F.bool_or(has_status("failed")).alias("failed"),
-            *(F.expr(f"any(kind = '{kind}') AS {kind}") for kind in _TYPES),
+            F.bit_or(packed).alias("flags"),
         )
+        .withColumns({name: F.col("flags").bitwiseAND(bit) != 0 for name, bit in bits.items()})
+        .drop("flags")
     )

@@ -1,10 +1,12 @@
 """Models are accurate on what they have not seen, and cannot have seen it."""
 
 from datetime import date, datetime, timedelta
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
@@ -12,12 +14,12 @@ from ledgerlens.cli import public_functions
 from ledgerlens.jobs import learning
 from ledgerlens.models.anomalies import transaction_anomaly_scores
 from ledgerlens.models.forecast import daily_volume_forecast
-from ledgerlens.models.fraud import FraudModel
+from ledgerlens.models.fraud import FEATURES, FraudModel
 from ledgerlens.models.inactivity import inactivity_prediction
 from ledgerlens.models.limits import card_limit_estimates
 from ledgerlens.sources.dataset import Dataset
 from tests import banks
-from tests.comparison import assert_scalable_plan, run_sql
+from tests.comparison import assert_scalable_plan, rows_of, run_sql, shuffled_bytes
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +64,30 @@ def test_fraud_scores(spark, data, tmp_path):
         assert np.allclose(again, scores, rtol=0, atol=1e-9)
 
 
+def test_transactions_are_summed_up_before_they_meet_a_busy_card(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    # Transaction 0 names two senders, 1 an unknown one, and 3 was first made before the cutoff.
+    transactions = spark.range(0, 100_000, 1, 2).selectExpr(
+        "id % 4 AS id",
+        "CASE WHEN id = 0 THEN 2 WHEN id % 4 = 1 THEN 99 WHEN id <> 2 THEN 1 END AS from_card_id",
+        "5L AS to_card_id",
+        "id AS amount",
+        "'success' AS status",
+        "'transfer' AS transaction_type",
+        "make_timestamp_ntz(if(id = 3, 2024, 2025), 5, 1, 12, 0, 0) AS created_at",
+    )
+    cards = spark.range(0, 100_000, 1, 1).selectExpr(
+        "id % 3 AS id", "if(id % 3 = 2, 10, 1000000) AS limit_amount"
+    )
+    weights = Vectors.dense([feature == "amount > limit_amount" for feature in FEATURES])
+    receivers = spark.sql("SELECT 5L AS to_card_id, 0 AS receiver_frauds, 0 AS receiver_cleared")
+    model = FraudModel(SimpleNamespace(coefficients=weights, intercept=0.0), receivers)
+    before = shuffled_bytes(spark)
+    scores = rows_of(model.score(transactions, cards, datetime(2025, 4, 1)))
+    assert scores == [(0, pytest.approx(1 / (1 + np.exp(-1)))), (1, 0.5), (2, 0.5)]
+    assert shuffled_bytes(spark) - before < 20_000
+
+
 def test_inactivity_scores(spark, data):
     cutoff = datetime(2025, 4, 1, 12)
     scores = table_of(learning.inactivity_prediction(spark, data.folder)).inactive_score
