@@ -53,14 +53,27 @@ def check_primary_key(table: DataFrame, key: str = "id") -> DataFrame:
 def check_foreign_key(
     child: DataFrame, column: str, parent: DataFrame, key: str = "id", child_key: str = "id"
 ) -> DataFrame:
-    """Values of ``column`` that no parent row has, with the child rows that hold them."""
-    wanted = (
-        child.where(F.isnotnull(column))
-        .groupBy(F.col(column).alias("missing_id"))
-        .agg(F.count("*").alias("child_rows"), F.min(child_key).alias("first_child_id"))
+    """Values of ``column`` that no parent row has, with the child rows that hold them.
+
+    Children and parents are counted per value in one aggregation, so nothing is sorted or joined.
+    """
+    references = child.select(
+        F.col(column).alias("value"), F.col(child_key).alias("child"), F.lit(True).alias("refers")
+    )
+    present = parent.select(F.col(key).alias("value"), F.lit(False).alias("refers"))
+    missing_id = F.col("value").try_cast(references.schema["value"].dataType).alias("missing_id")
+    return (
+        references.unionByName(present, allowMissingColumns=True)
+        .where("value IS NOT NULL")
+        .groupBy("value")
+        .agg(
+            F.bool_and("refers").alias("is_missing"),
+            F.count("*").alias("child_rows"),
+            F.min("child").alias("first_child_id"),
+        )
+        .where("is_missing")
+        .select(missing_id, "child_rows", "first_child_id")
     )
-    present = parent.select(F.col(key).alias("missing_id")).distinct()
-    return wanted.join(present, "missing_id", "left_anti")
 
 
 def duplicate_keys(tables: Mapping[str, DataFrame], constraints: Constraints = BANK) -> DataFrame:
@@ -89,11 +102,17 @@ def duplicate_keys(tables: Mapping[str, DataFrame], constraints: Constraints = B
 
 
 def orphan_keys(tables: Mapping[str, DataFrame], constraints: Constraints = BANK) -> DataFrame:
-    """``check_foreign_key`` for every relationship, labelled by ``constraint_name``."""
+    """``check_foreign_key`` for every relationship, labelled by ``constraint_name``.
+
+    Spark runs a union of equally partitioned inputs in shared tasks. Rebalancing the orphans that
+    each check found gives every check tasks of its own.
+    """
     keys = constraints.primary_keys
     return union_all(
         check_foreign_key(
             tables[fk.table], fk.column, tables[fk.parent], keys[fk.parent], keys[fk.table]
-        ).selectExpr(f"{sql_text(fk.name)} AS constraint_name", "*")
+        )
+        .hint("rebalance")
+        .selectExpr(f"{sql_text(fk.name)} AS constraint_name", "*")
         for fk in constraints.among(tables).foreign_keys
     )
