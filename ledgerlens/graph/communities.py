@@ -5,9 +5,11 @@ This is the Louvain method (Blondel et al., "Fast unfolding of communities in la
 communities, beyond what their sizes alone explain.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.signals import label
@@ -15,6 +17,11 @@ from ledgerlens.operators.accounts import completed_transfers
 from ledgerlens.operators.joins import lookup
 from ledgerlens.runtime.scratch import Scratch
 
+# A node with more ties than this is a hub: its ties are split into parts for several tasks.
+_TIES_PER_PART = 2**15
+_TIES_PER_TASK = 2**19
+_MEMBER = ("node", "strength", "parts", "community")
+
 
 def transfer_communities(
     transactions: DataFrame, resolution: float = 1.0, min_gain: float = 0.005
@@ -33,88 +40,166 @@ def transfer_communities(
         min_gain: once a sweep adds less modularity than this, the next level takes over.
     """
     scratch = Scratch(transactions.sparkSession, "communities")
-    card_ties, found = scratch.measure(_ties(transactions), weight=F.sum("weight"))
-    total = found["weight"] or 1
+    card_ties, total = _ties(transactions, scratch)
     chance = resolution / total
 
-    ties, levels = card_ties, []
-    while True:
-        groups, has_merged = _group(ties, chance, min_gain * total, scratch)
-        levels.append(groups)
-        if not has_merged:
-            break
-        ties = scratch.keep(
-            _with_communities(ties, groups)
-            .groupBy(F.col("community").alias("node"), F.col("other").alias("neighbour"))
-            .agg(F.sum("weight").alias("weight"))
-        )
-    members = levels.pop()
-    for groups in reversed(levels):
-        wider = members.selectExpr("node AS community", "community AS wider")
-        members = lookup(groups, wider, "community")
-        members = members.selectExpr("node", "strength", "wider AS community")
-    members = _rehouse_stranded(card_ties, scratch.keep(members), chance, scratch)
-
+    with _Graph(card_ties, scratch) as cards:
+        members = _group_by_levels(cards, chance, min_gain * total, scratch)
+        per_card, stranded = _internal_shares(cards, members, scratch)
+        if stranded:
+            members = _rehouse_stranded(cards, members, chance, scratch)
+            per_card, _ = _internal_shares(cards, members, scratch)
     sizes = members.groupBy("community").agg(
         F.min("node").alias("community_id"), F.count("*").alias("community_size")
     )
-    per_card = (
-        _with_communities(card_ties, members)
-        .groupBy(F.col("node").alias("card_id"), "community")
-        .agg(F.expr("sum(if(other = community, count, 0)) / sum(count) AS internal_share"))
-    )
     return lookup(per_card, sizes, "community").select(
         "card_id", "community_id", "community_size", "internal_share"
     )
 
 
-def _ties(transactions: DataFrame) -> DataFrame:
+def _ties(transactions: DataFrame, scratch: Scratch) -> tuple[DataFrame, float]:
     """The ``count`` of transfers between each ``node`` and ``neighbour``, and the tie's ``weight``.
 
     The weight is the tie's share in the transfers of the busier card. Dealing with a hub says
     little about a card, and would otherwise draw all cards with few other ties to that hub.
+    Also returns the total weight. A tie is the same both ways, so it is weighed and stored once.
     """
-    ties = (
+    pairs = scratch.keep(
         completed_transfers(transactions.where(label("transaction_type") == "transfer"))
-        .selectExpr("stack(2, sender, receiver, receiver, sender) AS (node, neighbour)")
-        .groupBy("node", "neighbour")
+        .selectExpr("least(sender, receiver) AS a", "greatest(sender, receiver) AS b")
+        .groupBy("a", "b")
         .count()
     )
-    traffic = ties.groupBy("node").agg(F.sum("count"))
-    for end in ("node", "neighbour"):
-        ties = lookup(ties, traffic.toDF(end, f"of_{end}"), end)
-    weight = "count / greatest(of_node, of_neighbour) AS weight"
-    return ties.selectExpr("node", "neighbour", "count", weight)
+    ends = pairs.selectExpr("stack(2, a, b) AS node", "count")
+    traffic = scratch.keep(ends.groupBy("node").agg(F.sum("count").alias("count")))
+    weighed = pairs
+    for end in ("a", "b"):
+        weighed = lookup(weighed, traffic.toDF(end, f"of_{end}"), end)
+    weighed, found = scratch.measure(
+        weighed.selectExpr("a", "b", "count", "count / greatest(of_a, of_b) AS weight"),
+        weight=2 * F.sum("weight"),
+    )
+    scratch.release(pairs, traffic)
+    ties = weighed.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "count", "weight")
+    return ties, found["weight"] or 1
 
 
-def _with_communities(ties: DataFrame, members: DataFrame) -> DataFrame:
-    """Add the ``community`` of each tie's node and the ``other`` one of its neighbour."""
-    of_node = members.select("node", "community")
-    of_neighbour = members.selectExpr("node AS neighbour", "community AS other")
-    return lookup(lookup(ties, of_node, "node"), of_neighbour, "neighbour")
+class _Graph:
+    """One level's ties, dealt out by neighbour once and cached while the context is open.
+
+    A sweep then sends the communities to the ties, instead of shuffling the ties to meet them.
+
+    Attributes:
+        nodes: each ``node``, its ``strength`` and the number of ``parts`` that its ties form.
+        ties: the ties, partitioned by ``neighbour`` and ``part``. ``is_hub`` marks those whose node
+            is a hub, and ``to_hub`` those whose neighbour is.
+    """
+
+    def __init__(self, ties: DataFrame, scratch: Scratch):
+        nodes = ties.groupBy("node").agg(
+            F.sum("weight").alias("strength"), F.count("*").alias("degree")
+        )
+        self.nodes, found = scratch.measure(
+            nodes.withColumn("parts", F.ceil(F.col("degree") / _TIES_PER_PART)),
+            ties=F.zeroifnull(F.sum("degree")),
+            max_strength=F.zeroifnull(F.max("strength")),
+            hubs=F.count_if(F.col("parts") > 1),
+        )
+        self.max_strength, self.has_hubs = found["max_strength"], found["hubs"] > 0
+        cores, size = ties.sparkSession.sparkContext.defaultParallelism, found["ties"]
+        self.tasks = max(size // _TIES_PER_TASK + 1, min(cores, size // _TIES_PER_PART))
+
+        hubs = F.broadcast(self.nodes.where("parts > 1").select("node", "parts"))
+        part = "pmod(xxhash64(node), ifnull(other_parts, 1)) AS part"
+        ends = "parts IS NOT NULL AS is_hub", "other_parts IS NOT NULL AS to_hub"
+        self.ties = (
+            ties.join(hubs, "node", "left")
+            .join(hubs.toDF("neighbour", "other_parts"), "neighbour", "left")
+            .selectExpr(*ties.columns, *ends, part)
+            .repartition(self.tasks, "neighbour", "part")
+            # In this order the rows that each sweep sends on compress better.
+            .sortWithinPartitions("weight", "node")
+        )
+
+    def __enter__(self) -> "_Graph":
+        # Spark relies on the partitioning of a cache only once it is filled.
+        self.ties.persist().count()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.ties.unpersist()
+
+    def with_other(self, members: DataFrame) -> DataFrame:
+        """The ties, each with the community of its neighbour as ``other``."""
+        each_part = "explode(sequence(0, parts - 1)) AS part"
+        of_neighbour = (
+            # Spark infers this filter for some readers only, which then cannot share the shuffle.
+            members.where("community IS NOT NULL")
+            .selectExpr("node AS neighbour", "community AS other", each_part)
+            .repartition(self.tasks, "neighbour", "part")
+        )
+        return self.ties.join(of_neighbour.hint("shuffle_hash"), ["neighbour", "part"])
+
+    def with_communities(self, members: DataFrame) -> DataFrame:
+        """The ties, each with the ``community`` of its node and the ``other`` of its neighbour."""
+        return lookup(self.with_other(members), members.select("node", "community"), "node")
+
+
+def _group_by_levels(cards: _Graph, chance: float, min_gain: float, scratch: Scratch) -> DataFrame:
+    """Group the cards, then the groups, and so on. Each card gets the last level's community."""
+    levels = []
+
+    def ties_of_groups(graph: _Graph) -> DataFrame | None:
+        groups, has_merged = _group(graph, chance, min_gain, scratch)
+        levels.append(groups)
+        if not has_merged:
+            return None
+        # One direction of each tie is looked up, and then mirrored. A loop is its own mirror image.
+        return scratch.keep(
+            graph.with_communities(groups)
+            .where("node <= neighbour")
+            .selectExpr(
+                "stack(2, community, other, other, community) AS (a, b)",
+                "if(node = neighbour, weight / 2, weight) AS weight",
+            )
+            .groupBy(F.col("a").alias("node"), F.col("b").alias("neighbour"))
+            .agg(F.sum("weight").alias("weight"))
+        )
+
+    ties = ties_of_groups(cards)
+    while ties is not None:
+        with _Graph(ties, scratch) as graph:
+            ties = ties_of_groups(graph)
+    members = levels.pop()
+    for groups in reversed(levels):
+        wider = members.selectExpr("node AS community", "community AS wider")
+        members = lookup(groups, wider, "community")
+        members = members.selectExpr("node", "strength", "parts", "wider AS community")
+    return scratch.keep(members)
 
 
 def _group(
-    ties: DataFrame, chance: float, min_gain: float, scratch: Scratch
+    graph: _Graph, chance: float, min_gain: float, scratch: Scratch
 ) -> tuple[DataFrame, bool]:
     """Start with every node alone, and sweep until little was gained or is left to gain.
 
     Also returns whether any nodes merged. Modularity is bounded and must grow by ``min_gain`` each
     time, so this always ends.
     """
-    strengths = ties.groupBy("node").agg(F.sum("weight").alias("strength"))
-    members = scratch.keep(strengths.withColumn("community", F.col("node")))
+    members = graph.nodes.withColumn("community", F.col("node"))
     last_fit, has_merged = float("-inf"), False
     for seed in count():
         # The first sweep allows no swap, so the best pair of all is sure to merge.
         moves = f"{_downwards(seed)} OR ({seed} > 0 AND xxhash64(node, {seed}) > 0)"
         previous = members
-        members, found = scratch.measure(
-            _move(_choices(ties, members, chance), moves),
-            fit=F.zeroifnull(F.sum("fit")),
-            best_fit=F.zeroifnull(F.sum("best_fit")),
-            moved=F.count_if(F.expr("community <> home")),
-        )
+        with _choices(graph, members, chance, scratch, all_alone=seed == 0) as choices:
+            members, found = scratch.measure(
+                _move(choices.drop("best_tied", "stranded"), moves),
+                *_MEMBER,
+                fit=F.zeroifnull(F.sum("fit")),
+                best_fit=F.zeroifnull(F.sum("best_fit")),
+                moved=F.count_if(F.expr("community <> home")),
+            )
         scratch.release(previous)
         has_merged |= found["moved"] > 0
         if min(found["fit"] - last_fit, found["best_fit"] - found["fit"]) <= min_gain:
@@ -123,8 +208,19 @@ def _group(
     return members, has_merged
 
 
+def _internal_shares(cards: _Graph, members: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """Each card's ``internal_share``, and how many cards have no transfer in their community."""
+    per_card, found = scratch.measure(
+        cards.with_communities(members)
+        .groupBy(F.col("node").alias("card_id"), "community")
+        .agg(F.expr("sum(if(other = community, count, 0)) / sum(count) AS internal_share")),
+        stranded=F.count_if(F.col("internal_share") == 0),
+    )
+    return per_card, found["stranded"]
+
+
 def _rehouse_stranded(
-    ties: DataFrame, members: DataFrame, chance: float, scratch: Scratch
+    graph: _Graph, members: DataFrame, chance: float, scratch: Scratch
 ) -> DataFrame:
     """Move the cards whose neighbours have all left their community, until there are none.
 
@@ -132,11 +228,13 @@ def _rehouse_stranded(
     """
     for seed in count():
         previous = members
-        choices = _choices(ties, members, chance).withColumn("best", F.col("best_tied"))
-        members, found = scratch.measure(
-            _move(choices, f"stranded AND ({seed} % 2 = 0 OR {_downwards(seed)})"),
-            stranded=F.count_if("stranded"),
-        )
+        moves = f"stranded AND ({seed} % 2 = 0 OR {_downwards(seed)})"
+        with _choices(graph, members, chance, scratch) as choices:
+            members, found = scratch.measure(
+                _move(choices.withColumn("best", F.col("best_tied")), moves),
+                *_MEMBER,
+                stranded=F.count_if("stranded"),
+            )
         scratch.release(previous)
         if not found["stranded"]:
             return members
@@ -151,33 +249,91 @@ def _move(choices: DataFrame, moves: str) -> DataFrame:
     return choices.withColumn("community", F.expr(f"if({moves}, best, home)"))
 
 
-def _choices(ties: DataFrame, members: DataFrame, chance: float) -> DataFrame:
+@contextmanager
+def _choices(
+    graph: _Graph, members: DataFrame, chance: float, scratch: Scratch, all_alone: bool = False
+) -> Iterator[DataFrame]:
+    """Each node's ``_best_offer``, which can be computed while the context is open."""
+    if all_alone:
+        volumes = members.selectExpr("community", "strength AS volume")
+        max_volume = graph.max_strength
+    else:
+        volumes, found = scratch.measure(
+            members.groupBy("community").agg(F.sum("strength").alias("volume")),
+            max_volume=F.zeroifnull(F.max("volume")),
+        )
+        max_volume = found["max_volume"]
+    # No volume or tie-break makes up for more weight than this, so a lighter offer cannot win.
+    slack = graph.max_strength * (abs(chance) * max_volume + 1e-7)
+    ordinary, of_hubs = (_lone_offers if all_alone else _offers)(graph, members, slack)
+
+    def best(offers: DataFrame, homes: DataFrame) -> DataFrame:
+        return _best_offer(lookup(offers, volumes, "community").join(homes, "node"), chance)
+
+    homes = members.withColumnRenamed("community", "home")
+    choices = best(ordinary, homes)
+    if graph.has_hubs:
+        choices = choices.union(best(of_hubs, F.broadcast(homes.where("parts > 1"))))
+    yield choices
+    scratch.release(volumes)
+
+
+def _offers(graph: _Graph, members: DataFrame, slack: float) -> tuple[DataFrame, DataFrame]:
+    """The ``weight`` of a ``node``'s ties per ``community``: of ordinary nodes, and of hubs.
+
+    An ordinary node's offers are summed up in one task, which drops the foreign ones that trail the
+    heaviest by more than ``slack``. A hub's are summed up in many tasks.
+    """
+    offers = (
+        graph.with_other(members)
+        .where("node <> neighbour")
+        .selectExpr("node", "other AS community", "weight", "is_hub")
+        .union(_home_offers(members))
+    )
+
+    def summed(offers: DataFrame) -> DataFrame:
+        return offers.groupBy("node", "community").agg(
+            F.sum("weight").alias("weight"), (F.min("weight") == 0).alias("is_home")
+        )
+
+    contenders = (
+        summed(offers.where("NOT is_hub").repartition(graph.tasks, "node"))
+        .withColumn("heaviest", F.max("weight").over(Window.partitionBy("node")))
+        .where(f"is_home OR weight >= heaviest - {slack}D")
+    )
+    return contenders, summed(offers.where("is_hub"))
+
+
+def _lone_offers(graph: _Graph, members: DataFrame, slack: float) -> tuple[DataFrame, DataFrame]:
+    """``_offers`` while every node is alone: each tie is one, read backwards where it lies."""
+    offers = (
+        graph.ties.where("node <> neighbour")
+        .withColumn("heaviest", F.max("weight").over(Window.partitionBy("neighbour", "part")))
+        .where(f"weight >= heaviest - {slack}D")
+        .selectExpr("neighbour AS node", "node AS community", "weight", "to_hub AS is_hub")
+        .union(_home_offers(members))
+    )
+    return offers.where("NOT is_hub"), offers.where("is_hub")
+
+
+def _home_offers(members: DataFrame) -> DataFrame:
+    """Every node may stay where it is. These are the only offers without weight."""
+    return members.selectExpr("node", "community", "0D AS weight", "parts > 1 AS is_hub")
+
+
+def _best_offer(offers: DataFrame, chance: float) -> DataFrame:
     """Per node: its ``home`` community and ``fit``, and the ``best`` community and ``best_fit``.
 
     A fit is the weight of a node's ties to a community, less what ``chance`` would give for their
     sizes. A node is ``stranded`` without a tie at home; ``best_tied`` is its best with one.
     """
-    of_neighbour = members.selectExpr("node AS neighbour", "community")
-    offers = (
-        lookup(ties.where("node <> neighbour"), of_neighbour, "neighbour")
-        .select("node", "community", "weight")
-        .union(members.selectExpr("node", "community", "0L AS weight"))
-        .groupBy("node", "community")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
-    homes = members.selectExpr("node", "strength", "community AS home")
     fit = f"weight - {chance}D * strength * (volume - if(community = home, strength, 0))"
     # Equal fits are settled the same way by all nodes, and never by the order of the rows.
     tie_break = "strength * if(community = home, 1e-8, xxhash64(community) * 1e-27)"
-    return (
-        lookup(lookup(offers, volumes, "community"), homes, "node")
-        .groupBy("node", "strength", "home")
-        .agg(
-            F.expr(f"max_by(community, {fit} + {tie_break}) AS best"),
-            F.expr(f"max_by(community, if(weight > 0, {fit} + {tie_break}, NULL)) AS best_tied"),
-            F.expr(f"max({fit}) AS best_fit"),
-            F.expr(f"max({fit}) FILTER (WHERE community = home) AS fit"),
-            F.expr("bool_or(community = home AND weight = 0) AS stranded"),
-        )
+    return offers.groupBy("node", "strength", "parts", "home").agg(
+        F.expr(f"max_by(community, {fit} + {tie_break}) AS best"),
+        F.expr(f"max_by(community, if(weight > 0, {fit} + {tie_break}, NULL)) AS best_tied"),
+        F.expr(f"max({fit}) AS best_fit"),
+        F.expr(f"max({fit}) FILTER (WHERE community = home) AS fit"),
+        F.expr("bool_or(community = home AND weight = 0) AS stranded"),
     )

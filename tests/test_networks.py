@@ -99,6 +99,31 @@ def test_planted_circles_are_found_despite_a_hub(spark):
     assert found.selectExpr("avg(internal_share)").first()[0] > 0.8
 
 
+def circles_around_a_hub(spark, cards: int):
+    """Circles of 20 cards that all pay each other, and every card pays the card -1."""
+    return spark.range(0, cards * 20, 1, 2).selectExpr(
+        "id div 20 AS from_card_id",
+        "if(id % 20 = id div 20 % 20, -1, id div 400 * 20 + id % 20) AS to_card_id",
+        "5 AS amount",
+        "'success' AS status",
+        "'transfer' AS transaction_type",
+        "NULL AS created_at",
+    )
+
+
+def test_sweeps_shuffle_little_also_with_a_split_hub(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("ledgerlens.graph.communities._TIES_PER_PART", 64)
+    before = shuffled_bytes(spark)
+    found = transfer_communities(circles_around_a_hub(spark, 2000))
+    members = rows_of(found.where("card_id >= 0"), "card_id", "community_id")
+    shuffled = shuffled_bytes(spark) - before
+    assert [card for card, _ in members] == list(range(2000))
+    assert len({(card // 20, community) for card, community in members}) == 100
+    assert len({community for _, community in members}) == 100
+    assert shuffled < 4_000_000
+
+
 @pytest.mark.parametrize(("bank", "least_inside"), [("crowded_bank", 0), ("medium_bank", 0.55)])
 def test_community_figures_match_a_recount(spark, request, bank, least_inside):
     data_dir = request.getfixturevalue(bank)
